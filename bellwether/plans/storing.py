@@ -1,0 +1,52 @@
+"""Steps that several jobs share: appending bars under new ids, and the quarantine tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from bellwether.operators.bars import INDEX, STOCK, Series
+from bellwether.operators.keys import with_new_ids
+from bellwether.operators.listings import with_known_symbol
+from bellwether.sources.tables import INDEX_OBSERVATIONS, OBSERVATIONS, Table
+from bellwether.sources.warehouse import Warehouse
+
+HISTORY_OF = {STOCK: OBSERVATIONS, INDEX: INDEX_OBSERVATIONS}
+
+REJECTED_DOCUMENTS = Table(
+    "rejected_documents",
+    {"document_id": "bigint", "marketsymbol": "string", "observation_date": "date", "reason": "string"},
+)
+REJECTED_ENTRIES = Table(
+    "rejected_entries", {"document_id": "bigint", "marketsymbol": "string", "entry_key": "string", "reason": "string"}
+)
+REJECTED_PAGES = Table(
+    "rejected_pages",
+    {"page_id": "bigint", "symbol": "string", "fetched_at": "timestamp_ntz", "reason": "string"},
+    key=("page_id",),
+)
+REJECTED_RECORDS = Table(
+    "rejected_records",
+    {"record_id": "bigint", "received_at": "timestamp_ntz", "marketsymbol": "string", "reason": "string"},
+    key=("record_id",),
+)
+
+
+def append_bars(warehouse: Warehouse, series: Series, bars: DataFrame) -> DataFrame:
+    """Append bars that the history lacks under new ids, and return them as stored."""
+    table = HISTORY_OF[series]
+    return warehouse.append(table, with_new_ids(bars, warehouse.read_before(table), series.day_key)).select(table.columns)
+
+
+def not_ok(parsed: DataFrame) -> DataFrame:
+    """The rows that a parser refused, with their status as the ``reason``."""
+    return parsed.where("status != 'ok'").withColumnRenamed("status", "reason")
+
+
+def quarantine_records(warehouse: Warehouse, records: DataFrame, stocks: DataFrame) -> None:
+    """Set aside, once each, the parsed records that are invalid or match no active stock."""
+    rejected = (
+        with_known_symbol(records, stocks, "record_id")
+        .where("status != 'ok' OR NOT known_symbol")
+        .selectExpr("record_id", "received_at", "marketsymbol", "if(status = 'ok', 'unknown_stock', status) AS reason")
+    )
+    warehouse.upsert(REJECTED_RECORDS, rejected.distinct())
