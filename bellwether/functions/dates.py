@@ -17,9 +17,14 @@ def bar_date(run_date: date, days_ago: int = 1) -> date:
     return run_date - timedelta(days=days_ago)
 
 
+def days_before(day: date, days: int) -> date:
+    """An earlier date, or the earliest there is: the feed can send any year."""
+    return date.fromordinal(max(day.toordinal() - days, 1))
+
+
 def trailing_year(day: date) -> tuple[date, date]:
     """The first and last date of the 52-week range that ends on ``day``."""
-    return day - timedelta(days=LOOKBACK_DAYS), day
+    return days_before(day, LOOKBACK_DAYS), day
 
 
 def reading_date() -> Column:
@@ -27,7 +32,7 @@ def reading_date() -> Column:
     return F.expr("date_sub(CAST(fetched_at AS DATE), 1)")
 
 
-def fetched_for(day: date) -> Column:
-    """Whether the reading date is ``day``, stated as a range of ``fetched_at`` that a scan can use."""
-    start, end = day + timedelta(days=1), day + timedelta(days=2)
+def fetched_for(first: date, last: date) -> Column:
+    """Whether the reading date lies in a range, stated in terms of ``fetched_at`` so that a scan can use it."""
+    start, end = first + timedelta(days=1), last + timedelta(days=2)
     return F.expr(f"fetched_at >= TIMESTAMP_NTZ '{start}' AND fetched_at < TIMESTAMP_NTZ '{end}'")

@@ -39,12 +39,16 @@ def bad_tick_scores(observations: DataFrame, stocks: DataFrame) -> DataFrame:
         median = near + middle + far - F.greatest(near, middle, far) - F.least(near, middle, far)
         return F.coalesce(median, near, middle, far)
 
+    def distance_back(bars: int) -> Column:
+        return F.abs(F.col("level") - F.lag("level", bars).over(by_date))
+
     levels = daily_bars(observations).where("close_price IS NOT NULL").withColumn("level", F.log("close_price"))
     neighbours = levels.withColumns(
         {
             "before": median_level(-1),
             "after": median_level(1),
-            "move": F.abs(F.col("level") - F.lag("level").over(by_date)),
+            "move": distance_back(1),
+            "jump": F.least(*map(distance_back, (1, 2, 3))),
         }
     )
     moves = F.count("move").over(whole)
@@ -78,7 +82,7 @@ def bad_tick_scores(observations: DataFrame, stocks: DataFrame) -> DataFrame:
                      WHEN apart > {EVEN_ODDS_MOVES} AND confirmed THEN 'spike'
                      WHEN stray > {EVEN_ODDS_MOVES} THEN 'stray_price'
                      WHEN apart > {EVEN_ODDS_MOVES} THEN 'unconfirmed'
-                     WHEN least(move, abs(level - before)) > typical_move * {EVEN_ODDS_MOVES} THEN 'level_shift'
+                     WHEN jump > typical_move * {EVEN_ODDS_MOVES} THEN 'level_shift'
                      ELSE 'normal' END AS verdict""",
         )
     )

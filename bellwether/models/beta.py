@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bellwether.models.vectors import return_vectors
 from bellwether.operators.bars import INDEX, STOCK
 from bellwether.operators.listings import active_stocks
-from bellwether.operators.memberships import MEMBERSHIPS_PER_TASK, to_indexes
+from bellwether.operators.memberships import SERIES_FAN_OUT, to_indexes
 from bellwether.operators.skew import salted_join
 from bellwether.operators.trading_days import trading_calendar
 
@@ -26,7 +26,7 @@ def member_beta(
     index_series = return_vectors(index_observations, calendar, INDEX, "NULL").selectExpr("index_id", "vector AS market")
     held = to_indexes(stock_series.join(active_stocks(stocks), "stock_id"), memberships)
     pairs = salted_join(
-        held, index_series, ["index_id"], salt_by=["stock_id"], rows_per_task=MEMBERSHIPS_PER_TASK, sized_by=memberships
+        held, index_series, ["index_id"], salt_by=["stock_id"], fan_out=SERIES_FAN_OUT, sized_by=memberships
     )
     return (
         pairs.selectExpr("index_id", "stock_id", "inline(arrays_zip(own, market)) AS (own, market)")

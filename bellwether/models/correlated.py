@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from bellwether.functions.expressions import evaluated_once
 from bellwether.models.vectors import as_matrix, dot, unit_vectors
+from bellwether.operators.memberships import SERIES_FAN_OUT
 from bellwether.operators.skew import salted_join
 from bellwether.runtime import checkpointed
 
@@ -26,7 +27,6 @@ SKETCH_BITS = 1024
 MISS_RATE = 0.01
 TYPICAL_BUCKET = 256
 BLOCK_SIZE = 2048
-VECTORS_PER_TASK = 20_000
 
 
 def correlated_pairs(
@@ -46,7 +46,7 @@ def correlated_pairs(
     others = vectors.toDF("other_stock_id", "other_vector")
     pairs = candidates
     for lookup, key, partner in ((vectors, "stock_id", "other_stock_id"), (others, "other_stock_id", "stock_id")):
-        pairs = salted_join(pairs, lookup, [key], salt_by=[partner], rows_per_task=VECTORS_PER_TASK, sized_by=candidates)
+        pairs = salted_join(pairs, lookup, [key], salt_by=[partner], fan_out=SERIES_FAN_OUT, sized_by=candidates)
     return (
         evaluated_once(pairs, similarity=dot("vector", "other_vector"))
         .where(f"similarity >= {min_similarity}D")

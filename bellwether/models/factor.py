@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bellwether.models.vectors import as_matrix, dot, return_vectors
 from bellwether.operators.trading_days import trading_calendar

@@ -7,8 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bellwether.functions.dates import reading_date
 from bellwether.functions.expressions import names_that_hold
+from bellwether.functions.symbols import page_symbol
 from bellwether.operators.bars import STOCK, daily_bars
+from bellwether.operators.keys import latest_per_key
 from bellwether.operators.listings import active_stocks
 from bellwether.operators.skew import salted_join
 from bellwether.sources.tables import BAR_VALUES
@@ -59,6 +62,22 @@ def snapshot_drift(stocks: DataFrame, observations: DataFrame, as_of: date) -> D
     )
 
 
+def price_discrepancies(shown: DataFrame, observations: DataFrame, stocks: DataFrame, tolerance: float) -> DataFrame:
+    """Active stocks' bars whose close is null or off the page price by more than ``tolerance`` times that price.
+
+    A day's page price is that of the last page with a readable one fetched on the day after.
+    """
+    dated = shown.where("price IS NOT NULL").withColumn("observation_date", reading_date())
+    listed = active_stocks(stocks, "symbol").withColumn("symbol", page_symbol())
+    return (
+        latest_per_key(dated, ["symbol", "observation_date"], ["fetched_at", "page_id"], ["price"])
+        .join(listed, "symbol")
+        .join(daily_bars(observations), STOCK.day_key)
+        .where(f"(abs(close_price - price) <= price * {tolerance}) IS NOT TRUE")
+        .selectExpr(*STOCK.day_key, "page_id", "close_price", "price AS page_price")
+    )
+
+
 def set_aside_by_compaction(observations: DataFrame, compacted: DataFrame) -> DataFrame:
     """The rows whose information compaction loses: ``no_date`` rows, and dropped copies in ``conflict``."""
     values = f"struct({', '.join(BAR_VALUES)})"

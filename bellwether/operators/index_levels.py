@@ -16,6 +16,7 @@ from bellwether.functions.money import index_points
 from bellwether.operators.bars import INDEX, STOCK, Series, daily_bars
 from bellwether.operators.listings import active_indexes, active_stocks
 from bellwether.operators.memberships import to_indexes
+from bellwether.operators.skew import salted_join
 from bellwether.operators.snapshots import due_on
 from bellwether.operators.trading_days import carry_forward, trading_calendar
 from bellwether.sources.tables import INDEX_BAR, LEVEL
@@ -33,18 +34,17 @@ def stored_points(stocks: DataFrame) -> DataFrame:
 def current_levels(members: DataFrame, stocks: DataFrame) -> DataFrame:
     """The high, low and close of every index with a capped member, from the stored caps however stale."""
     levels = (F.expr(f"try_cast(sum({side}_points) AS {LEVEL}) AS {side}_value") for side in CAPS)
-    return members.join(stored_points(stocks), "stock_id").groupBy("index_id").agg(*levels)
+    return salted_join(members, stored_points(stocks), ["stock_id"], salt_by=["id"]).groupBy("index_id").agg(*levels)
 
 
 def new_index_bars(
     indexes: DataFrame, members: DataFrame, stocks: DataFrame, index_observations: DataFrame, day: date
 ) -> DataFrame:
     """A bar dated ``day`` for each due index that has a level and no bar on that day yet."""
-    stored = index_observations.where(f"observation_date = DATE '{day}'").groupBy("index_id").count()
+    stored = index_observations.where(f"observation_date = DATE '{day}'").select("index_id").distinct()
     return (
         active_indexes(indexes.where(due_on(day)), "current_value AS open_value", f"DATE '{day}' AS observation_date")
-        .join(stored, "index_id", "left")
-        .where("count IS NULL")
+        .join(stored, "index_id", "left_anti")
         .join(current_levels(members, stocks), "index_id")
         .select(*INDEX_BAR)
     )
@@ -71,18 +71,6 @@ def steps_of_levels(index_bars: DataFrame) -> DataFrame:
     return _steps(index_bars.selectExpr(*INDEX.day_key, *points), INDEX)
 
 
-def step_difference(after: DataFrame, before: DataFrame) -> DataFrame:
-    """The stock steps to add to ``before`` to get ``after``. A new step stays even if zero: it may start an index."""
-    undone = before.selectExpr(*STOCK.day_key, *(f"-{side}_step" for side in CAPS))
-    return (
-        after.union(undone)
-        .groupBy(*STOCK.day_key)
-        .agg(*(F.expr(f"sum({side}_step) AS {side}_step") for side in CAPS), F.expr("count(*) = 1 AS is_new"))
-        .where(" OR ".join(["is_new", *(f"{side}_step != 0" for side in CAPS)]))
-        .drop("is_new")
-    )
-
-
 def index_steps(steps: DataFrame, memberships: DataFrame) -> DataFrame:
     """The members' steps, weighted by their number of listings, one row per member and date."""
     weighted = (f"{side}_step * copies AS {side}_step" for side in CAPS)

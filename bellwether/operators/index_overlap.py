@@ -16,14 +16,15 @@ from bellwether.operators.listings import active_stocks
 from bellwether.operators.skew import rank_in_groups, salted_join
 from bellwether.runtime import checkpointed
 
-PROBES_PER_TASK = 2_000
+# A stock that leads many sets is met by about as many probes, so its work is split early.
+PROBE_FAN_OUT = 500
 
 
 def similar_indexes(memberships: DataFrame, stocks: DataFrame, min_overlap: Fraction) -> DataFrame:
     """Every pair of indexes whose shared active members are at least ``min_overlap`` of their union."""
     if not 0 < min_overlap <= 1:
         raise ValueError("The overlap must be above 0 and at most 1.")
-    held = memberships.join(active_stocks(stocks), "stock_id").select("index_id", "stock_id")
+    held = salted_join(memberships.drop("copies"), active_stocks(stocks), ["stock_id"], "left_semi", salt_by=["index_id"])
     holders = held.groupBy("stock_id").agg(F.expr("count(*) AS holders"))
     counted = salted_join(held, holders, ["stock_id"], salt_by=["index_id"])
     ranked = rank_in_groups(counted, ["index_id"], [F.asc("holders"), F.asc("stock_id")])
@@ -61,7 +62,7 @@ def _candidate_pairs(sets: DataFrame, overlap: Fraction) -> DataFrame:
     small = side("small").where(_enough("small_rest", "2 * small_size", overlap))
     large = side("large").where(_enough("large_rest", "large_size + large_rest", overlap))
     return (
-        salted_join(large, small, ["stock_id"], salt_by=["large_id"], rows_per_task=PROBES_PER_TASK)
+        salted_join(large, small, ["stock_id"], salt_by=["large_id"], fan_out=PROBE_FAN_OUT)
         .where("small_size < large_size OR small_size = large_size AND small_id < large_id")
         .where(_enough("least(small_rest, large_rest)", "small_size + large_size", overlap))
         .selectExpr("small_id", "large_id", "small_size + large_size AS both_sizes")

@@ -12,11 +12,12 @@ from bellwether.operators.bars import positive_closes
 from bellwether.operators.index_levels import stored_points
 from bellwether.operators.listings import active_stocks
 from bellwether.operators.skew import rank_in_groups, salted_join
+from bellwether.runtime import checkpointed
 
 
 def holdings(memberships: DataFrame, stocks: DataFrame) -> DataFrame:
     """The ``points`` that each capped member adds to its index, counting every listing of the pair."""
-    valued = memberships.join(stored_points(stocks), "stock_id")
+    valued = salted_join(memberships, stored_points(stocks), ["stock_id"], salt_by=["index_id"])
     return valued.selectExpr("index_id", "stock_id", "close_points * copies AS points")
 
 
@@ -53,7 +54,7 @@ def capped_weights(held: DataFrame, limit: float) -> DataFrame:
     if not 0 < limit < 1:
         raise ValueError("The weight limit must lie between 0 and 1.")
     most_cut = math.ceil(1 / limit) - 1
-    positive = held.where("points > 0")
+    positive = checkpointed(held.where("points > 0"))
     totals = positive.groupBy("index_id").agg(F.expr("count(*) AS holdings"), F.expr("sum(points) AS total"))
     by_size = Window.partitionBy("index_id").orderBy(F.desc("points"), "stock_id")
     # Spark applies a limit on row_number in every map task before it shuffles.

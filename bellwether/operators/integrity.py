@@ -93,8 +93,7 @@ def _broken_rules(rows: DataFrame, constraints: Constraints, tables: Mapping[str
     yield repeated_ids.withColumn("rule_name", F.lit("repeated_id"))
     for kind in constraints.parents:
         parents = tables[PARENT_TABLES[kind]].selectExpr(f"id AS {kind}_id")
-        unknown = rows.select(f"{kind}_id").distinct().join(parents.withColumn("known", F.lit(True)), f"{kind}_id", "left")
-        orphans = salted_join(rows, unknown.where("known IS NULL"), [f"{kind}_id"], "left_semi", salt_by=["id"])
+        orphans = salted_join(rows, parents, [f"{kind}_id"], "left_anti", salt_by=["id"])
         yield orphans.withColumn("rule_name", F.lit(f"orphan_{kind}"))
     if key := constraints.natural_key:
         keyed = rows.dropna(subset=list(key))

@@ -24,10 +24,14 @@ def active_indexes(indexes: DataFrame, *columns: str) -> DataFrame:
     return indexes.where("NOT inactive").selectExpr("id AS index_id", *columns)
 
 
-def with_known_symbol(rows: DataFrame, stocks: DataFrame, row_id: str) -> DataFrame:
-    """Add ``known_symbol``: whether an active stock has exactly the row's ``marketsymbol``."""
+def with_known_symbol(rows: DataFrame, stocks: DataFrame, row_id: str, unparsed: DataFrame | None = None) -> DataFrame:
+    """Add ``known_symbol``: whether an active stock has exactly the row's ``marketsymbol``.
+
+    If the rows are costly to compute, heavy symbols are counted in the ``unparsed`` input instead.
+    """
     known = active_stocks(stocks, "marketsymbol").selectExpr("marketsymbol", "true AS known_symbol").distinct()
-    return salted_join(rows, known, ["marketsymbol"], "left", salt_by=[row_id]).fillna({"known_symbol": False})
+    flagged = salted_join(rows, known, ["marketsymbol"], "left", salt_by=[row_id], sized_by=unparsed)
+    return flagged.fillna({"known_symbol": False})
 
 
 def display_labels(stocks: DataFrame, indexes: DataFrame) -> DataFrame:

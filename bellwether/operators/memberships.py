@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from bellwether.operators.listings import active_indexes
 from bellwether.operators.skew import salted_join
 
-# Each membership fans out to a row per trading day, so a task takes far fewer of them than of plain rows.
-MEMBERSHIPS_PER_TASK = 10_000
+# The order of magnitude of the days in a series, each of which a membership has to carry.
+SERIES_FAN_OUT = 100
 
 
 def active_memberships(indexes: DataFrame, members: DataFrame) -> DataFrame:
     """The distinct (``index_id``, ``stock_id``) pairs of active indexes, and how many ``copies`` list each."""
-    listed = members.join(active_indexes(indexes), "index_id", "left_semi")
+    listed = salted_join(members, active_indexes(indexes), ["index_id"], "left_semi", salt_by=["id"])
     return listed.groupBy("index_id", "stock_id").agg(F.expr("count(*) AS copies"))
 
 
 def to_indexes(stock_rows: DataFrame, memberships: DataFrame) -> DataFrame:
     """Hand each stock's rows to every index that holds it. A widely held stock is split over tasks."""
-    return salted_join(memberships, stock_rows, ["stock_id"], salt_by=["index_id"], rows_per_task=MEMBERSHIPS_PER_TASK)
+    return salted_join(memberships, stock_rows, ["stock_id"], salt_by=["index_id"], fan_out=SERIES_FAN_OUT)

@@ -11,11 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bellwether.runtime import checkpointed
+from bellwether.runtime import checkpointed, estimated_bytes
 
 ROWS_PER_TASK = 1_000_000
 MAX_SALTED_KEYS = 1024
 MAX_SALTS = 4096
+MAX_BROADCAST_BYTES = 8 * 2**20
+MAX_BROADCAST_IDS = 1_000_000
+# About the least that a row with a unique id takes up in Parquet.
+MIN_ROW_BYTES = 4
 
 
 def salted_join(
@@ -25,34 +29,41 @@ def salted_join(
     how: str = "inner",
     *,
     salt_by: Sequence[str],
-    rows_per_task: int = ROWS_PER_TASK,
+    fan_out: int = 1,
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` with every heavy key of ``rows`` split over several tasks.
 
     Adaptive execution does not split a skewed join next to an aggregate or window on the join key, which is
-    where most lookups come from. Here a heavy key's rows are dealt out by a hash of ``salt_by``, so retried
-    tasks deal them alike, and only that key's lookup rows are copied. The broadcast list of heavy keys has at
-    most ``MAX_SALTED_KEYS`` rows; a key beyond it holds under a thousandth of the rows and joins unsalted.
-    Keys are counted in ``rows``, or in ``sized_by`` if that is cheaper to compute and has them as often.
+    where most lookups come from. So the keys are counted first, in ``rows`` or in a cheaper ``sized_by`` that
+    has them as often. A heavy key's rows are dealt out by a hash of ``salt_by``, alike in retried tasks, and
+    only that key's lookup rows are copied. ``fan_out`` is how many rows' worth of work each row brings.
+
+    The count is skipped if the lookup is small enough to broadcast, or the rows fit into one task anyway.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows.")
-    heavy = F.broadcast(
-        (rows if sized_by is None else sized_by)
-        .groupBy(*on)
-        .agg(F.expr(f"least(ceil(count(*) / {rows_per_task}), {MAX_SALTS}) AS _salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), *on)
-        .limit(MAX_SALTED_KEYS)
-    )
-    one_salt = F.expr(f"if(_salts IS NULL, 0L, pmod(xxhash64({', '.join(salt_by)}), _salts))")
-    every_salt = F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    dealt = rows.join(heavy, list(on), "left").withColumn("_salt", one_salt).drop("_salts")
-    copied = lookup.join(heavy, list(on), "left").withColumn("_salt", every_salt).drop("_salts")
+    if fan_out == 1 and estimated_bytes(lookup) < MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    types = dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'CAST({column} AS {types[column]})' for column in on)})"
+    heavy = _salts_of_heavy_keys((rows if sized_by is None else sized_by), key_hash, max(ROWS_PER_TASK // fan_out, 1))
+    if not heavy:
+        return rows.join(lookup, list(on), how)
+    salts = f"coalesce(try_element_at(map({', '.join(f'{key}L, {count}L' for key, count in heavy)}), {key_hash}), 1)"
+    dealt = rows.selectExpr("*", f"pmod(xxhash64({', '.join(salt_by)}), {salts}) AS _salt")
+    copied = lookup.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def rows_of_stocks(history: DataFrame, stocks: DataFrame) -> DataFrame:
+    """The history rows of the stocks in a checkpointed frame. If those are few, the history is not shuffled."""
+    ids = stocks.select("stock_id")
+    if ids.count() <= MAX_BROADCAST_IDS:
+        return history.join(F.broadcast(ids), "stock_id", "left_semi")
+    return salted_join(history, ids.distinct(), ["stock_id"], "left_semi", salt_by=["id"])
+
+
 def rank_in_groups(rows: DataFrame, group: Sequence[str], order: Sequence[Column], amount: str = "1") -> DataFrame:
     """Number each group's rows and total an ``amount`` along them, without putting a group in one task.
 
@@ -88,3 +99,11 @@ def rank_in_groups(rows: DataFrame, group: Sequence[str], order: Sequence[Column
         )
         .drop("_slice", "_rows_before", "_amount_before")
     )
+
+
+def _salts_of_heavy_keys(rows: DataFrame, key_hash: str, rows_per_task: int) -> list[tuple[int, int]]:
+    """At most ``MAX_SALTED_KEYS`` pairs of numbers. Any key beyond them holds under a thousandth of the rows."""
+    if estimated_bytes(rows) <= rows_per_task * MIN_ROW_BYTES:
+        return []
+    salts = rows.groupBy(F.expr(key_hash)).agg(F.expr(f"least(ceil(count(*) / {rows_per_task}), {MAX_SALTS}) AS salts"))
+    return salts.where("salts > 1").orderBy(F.desc("salts")).take(MAX_SALTED_KEYS)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellwether.operators.bars import STOCK, Series
@@ -14,12 +17,19 @@ def trading_calendar(observations: DataFrame) -> DataFrame:
 
     Its size is bounded by time and not by the data, at 366 rows a year, so it is safe to broadcast.
     """
-    return (
-        observations.select("observation_date")
-        .distinct()
-        .agg(F.expr("sort_array(collect_list(observation_date)) AS days"))
-        .selectExpr("posexplode(days) AS (day_number, observation_date)", "size(days) AS day_count")
-    )
+    days = observations.select("observation_date").distinct().agg(F.expr("sort_array(collect_list(observation_date)) AS days"))
+    return _numbered(days)
+
+
+def distinct_dates(rows: DataFrame) -> set[date]:
+    """The dates that occur in some rows: at most 366 values for each year they span."""
+    return {row.observation_date for row in rows.select("observation_date").dropna().distinct().collect()}
+
+
+def calendar_of(spark: SparkSession, dates: Iterable[date]) -> DataFrame:
+    """The :func:`trading_calendar` of dates that are known already."""
+    listed = ",".join(day.isoformat() for day in sorted(dates))
+    return _numbered(spark.sql(f"SELECT CAST(split('{listed}', ',') AS ARRAY<DATE>) AS days"))
 
 
 def carry_forward(bars: DataFrame, calendar: DataFrame, series: Series = STOCK) -> DataFrame:
@@ -57,6 +67,10 @@ def missing_bar_gaps(observations: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(days: DataFrame) -> DataFrame:
+    return days.selectExpr("posexplode(days) AS (day_number, observation_date)", "size(days) AS day_count")
+
+
 def _with_next_day_number(bars: DataFrame, calendar: DataFrame, series: Series) -> DataFrame:
     numbered = bars.join(F.broadcast(calendar), "observation_date")
     return numbered.withColumn("next_day_number", F.coalesce(F.lead("day_number").over(series.by_date()), "day_count"))

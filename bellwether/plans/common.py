@@ -1,14 +1,15 @@
-"""Steps that several jobs share: appending bars under new ids, and the quarantine tables."""
+"""Steps that several jobs share: reading memberships, appending bars under new ids, and quarantining."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from bellwether.operators.bars import INDEX, STOCK, Series
 from bellwether.operators.keys import with_new_ids
 from bellwether.operators.listings import with_known_symbol
-from bellwether.sources.tables import INDEX_OBSERVATIONS, OBSERVATIONS, Table
-from bellwether.sources.warehouse import Warehouse
+from bellwether.operators.memberships import active_memberships
+from bellwether.sources.tables import INDEX_MEMBERS, INDEX_OBSERVATIONS, MARKET_INDEXES, OBSERVATIONS, Table
+from bellwether.sources.warehouse import Warehouse, read_tables
 
 HISTORY_OF = {STOCK: OBSERVATIONS, INDEX: INDEX_OBSERVATIONS}
 
@@ -31,6 +32,11 @@ REJECTED_RECORDS = Table(
 )
 
 
+def read_memberships(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The distinct memberships of a data folder's active indexes."""
+    return active_memberships(*read_tables(spark, input_dir, MARKET_INDEXES, INDEX_MEMBERS))
+
+
 def append_bars(warehouse: Warehouse, series: Series, bars: DataFrame) -> DataFrame:
     """Append bars that the history lacks under new ids, and return them as stored."""
     table = HISTORY_OF[series]

@@ -11,12 +11,13 @@ from bellwether.functions.dates import bar_date
 from bellwether.operators import audits, ingest, listings
 from bellwether.operators.skew import salted_join
 from bellwether.plans.sample_dates import EXPORT_RUN_DATE, RUN_DATE
-from bellwether.plans.storing import REJECTED_PAGES, not_ok
+from bellwether.plans.common import REJECTED_PAGES, not_ok
 from bellwether.runtime import checkpointed, concurrently
 from bellwether.sources import files, pages
 from bellwether.sources.quotes import quotes_on
-from bellwether.sources.tables import BAR_RECORDS, BAR_VALUES, QUOTE_DOCUMENTS, QUOTE_PAGES, STOCKS, SYMBOL_LISTS, Table
-from bellwether.sources.warehouse import Warehouse, read_table
+from bellwether.sources.records import parse_records
+from bellwether.sources.tables import BAR_RECORDS, BAR_VALUES, OBSERVATIONS, QUOTE_DOCUMENTS, QUOTE_PAGES, STOCKS, SYMBOL_LISTS, Table
+from bellwether.sources.warehouse import Warehouse, read_table, read_tables
 
 REQUEST_MANIFEST = Table(
     "request_manifest", {"request_kind": "string", "stock_id": "bigint", "request_symbol": "string", "url": "string"}
@@ -32,6 +33,11 @@ WATCHLIST_EXPORT = Table("watchlist_export", {"export_line": "string"}, file_for
 EXPORT_DAYS_AGO = 2
 
 
+def active_symbols(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the market symbol of every active stock; stocks that share one each keep their row."""
+    return listings.active_stocks(read_table(spark, input_dir, STOCKS), "marketsymbol")
+
+
 def request_manifest(
     spark: SparkSession,
     input_dir: str,
@@ -46,9 +52,21 @@ def request_manifest(
     return warehouse.replace(REQUEST_MANIFEST, requests)
 
 
+def quote_json_day(spark: SparkSession, input_dir: str, run_date: date = RUN_DATE, days_ago: int = 1) -> DataFrame:
+    """Show the bar that each document gives for one day, before retries are collapsed or compared."""
+    quotes = quotes_on(read_table(spark, input_dir, QUOTE_DOCUMENTS), bar_date(run_date, days_ago))
+    return quotes.where("status = 'ok'").drop("status", "dates")
+
+
+def records_to_bars(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show every delivered bar record with its typed values and whether it is valid."""
+    return parse_records(read_table(spark, input_dir, BAR_RECORDS))
+
+
 def quote_document_triage(spark: SparkSession, input_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Say for every fetched document whether it can serve the daily run, why not, and which days it covers."""
-    quotes = quotes_on(read_table(spark, input_dir, QUOTE_DOCUMENTS), bar_date(run_date)).selectExpr(
+    documents, stocks = read_tables(spark, input_dir, QUOTE_DOCUMENTS, STOCKS)
+    quotes = quotes_on(documents, bar_date(run_date)).selectExpr(
         "document_id",
         "marketsymbol",
         "status",
@@ -56,7 +74,7 @@ def quote_document_triage(spark: SparkSession, input_dir: str, run_date: date =
         "array_min(dates) AS first_date",
         "array_max(dates) AS last_date",
     )
-    return listings.with_known_symbol(quotes, read_table(spark, input_dir, STOCKS), "document_id").drop("marketsymbol")
+    return listings.with_known_symbol(quotes, stocks, "document_id", documents).drop("marketsymbol")
 
 
 def collect_all_stock_quotes(
@@ -131,7 +149,13 @@ def page_table_token(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def page_price_change(spark: SparkSession, input_dir: str) -> DataFrame:
     """Read the displayed price and price change from every fetched page."""
-    return pages.scrape_price_change(read_table(spark, input_dir, QUOTE_PAGES))
+    return pages.scrape_price_change(read_table(spark, input_dir, QUOTE_PAGES)).drop("fetched_at")
+
+
+def page_price_discrepancies(spark: SparkSession, input_dir: str, tolerance: float = 0.01) -> DataFrame:
+    """Cross-check the two sources: find stored closes that differ from the price on the next day's quote page."""
+    fetched, observations, stocks = read_tables(spark, input_dir, QUOTE_PAGES, OBSERVATIONS, STOCKS)
+    return audits.price_discrepancies(pages.scrape_price_change(fetched), observations, stocks, tolerance)
 
 
 def heavy_symbols(spark: SparkSession, input_dir: str, min_share: float = 0.02) -> DataFrame:

@@ -7,10 +7,13 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bellwether.operators import bars, index_levels, index_overlap, index_performance, index_weights, ranges
+from bellwether.functions.dates import trailing_year
+from bellwether.operators import bars, index_levels, index_overlap, index_performance, index_weights, ranges, snapshots
 from bellwether.operators.bars import INDEX
+from bellwether.operators.listings import active_indexes
 from bellwether.operators.memberships import active_memberships
 from bellwether.plans.sample_dates import LAST_FINISHED_DAY, LAST_YEAR_END
+from bellwether.plans.common import read_memberships
 from bellwether.sources.tables import (
     INDEX_MEMBERS,
     INDEX_OBSERVATIONS,
@@ -36,6 +39,17 @@ LARGE_CAP_MEMBERS = Table(
 )
 
 
+def index_level(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show each active index's high, low and close by the stored caps, without writing a bar."""
+    indexes, members, stocks = read_tables(spark, input_dir, MARKET_INDEXES, INDEX_MEMBERS, STOCKS)
+    return index_levels.current_levels(members, stocks).join(active_indexes(indexes), "index_id")
+
+
+def index_52w_range(spark: SparkSession, input_dir: str, as_of: date = LAST_FINISHED_DAY) -> DataFrame:
+    """Compute each index's own 52-week high and low on one date."""
+    return snapshots.year_range(read_table(spark, input_dir, INDEX_OBSERVATIONS, trailing_year(as_of)), INDEX, as_of)
+
+
 def index_history_replay(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild every active index's daily bars from the whole stock history, replacing any earlier replay."""
     warehouse = Warehouse.open(spark, input_dir, output_dir)
@@ -122,11 +136,6 @@ def similar_indexes(spark: SparkSession, input_dir: str, min_overlap: Fraction =
     return index_overlap.similar_indexes(read_memberships(spark, input_dir), stocks, min_overlap)
 
 
-def read_memberships(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The distinct memberships of a data folder's active indexes."""
-    return active_memberships(*read_tables(spark, input_dir, MARKET_INDEXES, INDEX_MEMBERS))
-
-
 def _member_history(spark: SparkSession, input_dir: str) -> list[DataFrame]:
     return [*read_tables(spark, input_dir, OBSERVATIONS, STOCKS), read_memberships(spark, input_dir)]
 

@@ -1,4 +1,4 @@
-"""Bulk loads into the bar history: from records, quote documents and delivered files."""
+"""Bulk loads into the bar history: from records, quote documents and delivered files; and its export."""
 
 from __future__ import annotations
 
@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bellwether.operators import ingest
-from bellwether.operators.bars import STOCK
-from bellwether.plans.storing import REJECTED_ENTRIES, REJECTED_RECORDS, append_bars, not_ok, quarantine_records
-from bellwether.runtime import cached, checkpointed, concurrently
+from bellwether.operators.bars import STOCK, daily_bars
+from bellwether.plans.common import REJECTED_ENTRIES, REJECTED_RECORDS, append_bars, not_ok, quarantine_records
+from bellwether.runtime import cached, checkpointed, concurrently, scratch_dir
 from bellwether.sources import files
 from bellwether.sources.quotes import quote_entries
 from bellwether.sources.records import parse_records
 from bellwether.sources.tables import BAR_RECORDS, BAR_VALUES, OBSERVATIONS, QUOTE_DOCUMENTS, STOCKS, Table
-from bellwether.sources.warehouse import Warehouse
+from bellwether.sources.warehouse import Warehouse, date_span, read_table
 
 _FILE = {"file_id": "bigint", "file_name": "string"}
 _IMPORTED = {**_FILE, "observation_date": "date", "day_number": "int", **BAR_VALUES}
@@ -32,9 +32,9 @@ def append_bar_records(spark: SparkSession, input_dir: str, output_dir: str | No
     Equal records collapse. Invalid, unmatched and conflicting ones are quarantined.
     """
     warehouse = Warehouse.open(spark, input_dir, output_dir)
-    stocks, observations = warehouse.read(STOCKS), warehouse.read(OBSERVATIONS)
     with cached(parse_records(warehouse.read(BAR_RECORDS))) as records:
-        screened = checkpointed(ingest.screen_by_symbol(records.where("status = 'ok'"), stocks, observations))
+        valid = records.where("status = 'ok'")
+        screened = checkpointed(ingest.screen_by_symbol(valid, *_stored_for(warehouse, valid)))
         rejected = ingest.rejected_inputs(records, screened, ingest.SYMBOL_DAY, ["record_id"])
         appended, _ = concurrently(
             spark,
@@ -50,10 +50,10 @@ def upsert_bar_corrections(spark: SparkSession, input_dir: str, output_dir: str
     A corrected bar keeps its id. If the job stops halfway, a rerun does what is left.
     """
     warehouse = Warehouse.open(spark, input_dir, output_dir)
-    stocks, observations = warehouse.read(STOCKS), warehouse.read(OBSERVATIONS)
     with cached(parse_records(warehouse.read(BAR_RECORDS))) as records:
-        latest = ingest.latest_records(records.where("status = 'ok'"))
-        actions = checkpointed(ingest.corrections(latest, stocks, observations))
+        valid = records.where("status = 'ok'")
+        stocks, observations = _stored_for(warehouse, valid)
+        actions = checkpointed(ingest.corrections(ingest.latest_records(valid), stocks, observations))
         concurrently(
             spark,
             lambda: append_bars(warehouse, STOCK, actions.where("action = 'insert'")),
@@ -70,8 +70,8 @@ def backfill_from_quote_documents(spark: SparkSession, input_dir: str, output_di
     """
     warehouse = Warehouse.open(spark, input_dir, output_dir)
     with cached(quote_entries(warehouse.read(QUOTE_DOCUMENTS))) as entries:
-        latest = ingest.latest_quotes(entries.where("status = 'ok'"))
-        recovered = checkpointed(ingest.missing_bars(latest, warehouse.read(STOCKS), warehouse.read(OBSERVATIONS)))
+        valid = entries.where("status = 'ok'")
+        recovered = checkpointed(ingest.missing_bars(ingest.latest_quotes(valid), *_stored_for(warehouse, valid)))
         concurrently(
             spark,
             lambda: append_bars(warehouse, STOCK, recovered),
@@ -87,9 +87,9 @@ def load_csv_history(spark: SparkSession, input_dir: str, files_dir: str, output
     ``appended``. Only appended days show values. This load's refused lines go to the quarantine.
     """
     warehouse = Warehouse.open(spark, input_dir, output_dir)
-    stocks, observations = warehouse.read(STOCKS), warehouse.read(OBSERVATIONS)
     with cached(files.read_csv_history(spark, files_dir)) as lines:
-        screened = checkpointed(ingest.screen_by_stock_id(lines.where("status = 'ok'"), stocks, observations))
+        valid = lines.where("status = 'ok'")
+        screened = checkpointed(ingest.screen_by_stock_id(valid, *_stored_for(warehouse, valid)))
         rejected = ingest.rejected_inputs(lines, screened, STOCK.day_key, ["file_id", "line"])
         concurrently(
             spark,
@@ -100,6 +100,25 @@ def load_csv_history(spark: SparkSession, input_dir: str, files_dir: str, output
     return screened.selectExpr(*STOCK.day_key, "status", "copies AS line_count", *values)
 
 
+def export_csv_history(spark: SparkSession, input_dir: str, files_dir: str | None = None) -> DataFrame:
+    """Export the daily bars to a new folder of CSV price files, and return what each stock got there.
+
+    The summary is read back from the files. ``loadable_lines`` counts those that a load would accept.
+    """
+    files_dir = files_dir or scratch_dir(spark)
+    files.write_csv_history(daily_bars(read_table(spark, input_dir, OBSERVATIONS)), files_dir)
+    return (
+        files.read_csv_history(spark, files_dir)
+        .groupBy(F.expr(f"CAST(split_part(line, ',', {files.CSV_FIELDS.index('stock_id') + 1}) AS BIGINT) AS stock_id"))
+        .agg(
+            F.expr("count(*) AS line_count"),
+            F.expr("count_if(status = 'ok') AS loadable_lines"),
+            F.expr("min(observation_date) AS first_date"),
+            F.expr("max(observation_date) AS last_date"),
+        )
+    )
+
+
 def import_json_history(spark: SparkSession, files_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn a folder of date-keyed JSON files into one typed row per file and day, written in date order.
 
@@ -116,3 +135,8 @@ def import_json_history(spark: SparkSession, files_dir: str, output_dir: str | N
             lambda: warehouse.replace(REJECTED_FILE_ENTRIES, not_ok(entries)),
         )
     return imported
+
+
+def _stored_for(warehouse: Warehouse, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stock table, and the months of the history that incoming bars can concern."""
+    return warehouse.read(STOCKS), warehouse.read(OBSERVATIONS, date_span(incoming))

@@ -6,11 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bellwether.functions.dates import trailing_year
 from bellwether.functions.money import market_cap, market_caps
 from bellwether.operators import bars, index_levels, indicators, markets, ranges, shares, smoothing, snapshots, trading_days
 from bellwether.operators.bars import INDEX, STOCK
 from bellwether.operators.listings import active_stocks
-from bellwether.plans.sample_dates import PAST_DAY
+from bellwether.plans.sample_dates import LAST_FINISHED_DAY, PAST_DAY
 from bellwether.sources.pages import scrape_shares
 from bellwether.sources.tables import INDEX_OBSERVATIONS, OBSERVATIONS, PRICE, QUOTE_PAGES, STOCKS, Table
 from bellwether.sources.warehouse import Warehouse, read_table, read_tables
@@ -43,6 +44,11 @@ def stock_change_history(spark: SparkSession, input_dir: str) -> DataFrame:
     return bars.change_history(read_table(spark, input_dir, OBSERVATIONS))
 
 
+def stock_52w_range(spark: SparkSession, input_dir: str, as_of: date = LAST_FINISHED_DAY) -> DataFrame:
+    """Compute each stock's 52-week high and low on one date."""
+    return snapshots.year_range(read_table(spark, input_dir, OBSERVATIONS, trailing_year(as_of)), STOCK, as_of)
+
+
 def stock_rolling_52w_range(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compute each stock's 52-week high and low as they stood on each of its bar dates."""
     return ranges.rolling_range(read_table(spark, input_dir, OBSERVATIONS))

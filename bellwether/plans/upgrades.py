@@ -6,7 +6,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bellwether.plans.storing import not_ok
+from bellwether.plans.common import not_ok
 from bellwether.runtime import concurrently
 from bellwether.sources import legacy
 from bellwether.sources.tables import LEGACY_ROWS, Table

@@ -23,9 +23,13 @@ SESSION_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+MIN_PARSE_TASK_BYTES = 128 * 2**10
+ROW_GROUP_BYTES = 128 * 2**20
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session with the recommended settings, overridden by ``settings``."""
@@ -79,15 +83,21 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Catalyst expects, as for its own broadcast decisions. After a join it errs far upwards."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores ahead of costly parsing; a large scan is left as it is.
+    """Deal a modest scan out to the cores ahead of costly parsing; a tiny or large one is left as it is.
 
     Text compresses so well that a few Parquet row groups can hold minutes of work.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
+    if rows.isStreaming:
         return rows
-    return rows.repartition(cores)
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    tasks = min(cores, size // MIN_PARSE_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * ROW_GROUP_BYTES else rows
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -46,6 +46,13 @@ def read_csv_history(spark: SparkSession, folder: str) -> DataFrame:
     return typed.withColumn("status", F.expr(status)).drop("fields")
 
 
+def write_csv_history(bars: DataFrame, folder: str) -> None:
+    """Write bars to a new folder as files that :func:`read_csv_history` reads, each stock in one, newest first."""
+    ordered = bars.repartition("stock_id").sortWithinPartitions("stock_id", F.desc("observation_date"))
+    dated = ordered.withColumn("observation_date", F.expr("CAST(observation_date AS STRING) || ' 00:00:00'"))
+    dated.select(*CSV_FIELDS).write.csv(folder, header=True)
+
+
 def read_json_history(spark: SparkSession, folder: str) -> DataFrame:
     """One row per key of each ``.json`` file's series, which is bare or wrapped as in a quote document.
 

@@ -65,6 +65,7 @@ def scrape_price_change(pages: DataFrame) -> DataFrame:
     return texts.withColumn("price_text", trim_white_space("replace(get(price_div, 0), '$')")).select(
         "page_id",
         "symbol",
+        "fetched_at",
         "price_text",
         parse_price("replace(price_text, ',')").alias("price"),
         F.get("change_div", 0).alias("change_text"),

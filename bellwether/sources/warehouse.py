@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import dataclasses
 import itertools
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -29,6 +30,8 @@ from bellwether.sources.tables import Table
 
 DateRange = tuple[date, date]
 
+MAX_PENDING_UPSERTS = 16
+
 
 class _Write(NamedTuple):
     number: int
@@ -55,6 +58,8 @@ class Warehouse:
     input_dir: str
     output_dir: str
     label: str = ""
+    stand_ins: Mapping[str, DataFrame] = dataclasses.field(default_factory=dict)
+    """Rows to use instead of a supplied table's file, by table name."""
 
     @classmethod
     def open(cls, spark: SparkSession, input_dir: str, output_dir: str | None = None) -> Warehouse:
@@ -82,22 +87,37 @@ class Warehouse:
         """Like :meth:`read`, but blind to whatever earlier attempts wrote under this label."""
         return self._assemble(table, self._other_writes(table), dated)
 
+    def read_written(self, table: Table) -> DataFrame:
+        """Like :meth:`read`, but without the rows that were supplied."""
+        return self.read(dataclasses.replace(table, supplied=False))
+
     def has_written(self, table: Table) -> bool:
         """Whether a write to the table has finished under this label."""
         return any(write.label == self.label for write in self._finished_writes(table))
 
-    def existed_before(self, table: Table) -> bool:
-        """Whether the table was supplied or written by anything but this label."""
-        return table.supplied or bool(self._other_writes(table))
+    def previous_label(self, table: Table) -> str:
+        """The label of the last write that :meth:`read_before` sees; empty if it has none or there is none."""
+        writes = self._other_writes(table)
+        return writes[-1].label if writes else ""
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows. Like the other writes, this returns them as read back from their files."""
         return self._write(table, rows, "append")
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, at most one per key, in place of the stored rows with the same key."""
+        """Add rows, at most one per key, in place of the stored rows with the same key.
+
+        Readers have to merge upserts, so a table that cannot be read by month is consolidated now and then.
+        """
+        latest = [write.kind for write in self._other_writes(table)[-MAX_PENDING_UPSERTS:]]
+        if not table.monthly_by and latest.count("upsert") == MAX_PENDING_UPSERTS:
+            self.consolidate(table)
         return self._write(table, rows, "upsert")
 
+    def consolidate(self, table: Table) -> DataFrame:
+        """Write the table's rows as one new version, after which its older folders are no longer read."""
+        return self.labelled("").replace(table, self.read_before(table))
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
         return self._write(table, rows, "replace")
@@ -131,6 +151,8 @@ class Warehouse:
         parts = []
         if versions:
             writes = writes[versions[-1] :]
+        elif table.supplied and table.name in self.stand_ins:
+            parts.append(_dated(table.conform(self.stand_ins[table.name]), table, dated))
         elif table.supplied:
             supplied = self.spark.read.schema(table.schema).parquet(f"{self.input_dir}/{table.name}.parquet")
             parts.append(_dated(supplied, table, dated))
@@ -165,6 +187,12 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def date_span(rows: DataFrame, column: str = "observation_date") -> DateRange:
+    """The first and last date of incoming rows, which limits what must be read. It is empty if there are none."""
+    first, last = rows.selectExpr(f"CAST(min({column}) AS DATE)", f"CAST(max({column}) AS DATE)").first()
+    return (date.max, date.min) if first is None else (first, last)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, on any file system that Spark can read."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)

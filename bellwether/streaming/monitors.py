@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from bellwether.functions.symbols import market_of
 from bellwether.operators.listings import active_stocks
 from bellwether.operators.skew import salted_join
-from bellwether.runtime import cached
+from bellwether.runtime import cached, concurrently
 from bellwether.sources.records import parse_records
 from bellwether.sources.tables import BAR_RECORDS, PRICE, STOCKS, Table
-from bellwether.sources.warehouse import Warehouse
-from bellwether.streaming.runner import FILES_PER_BATCH, arrivals, date_span, process_available
+from bellwether.sources.warehouse import Warehouse, date_span
+from bellwether.streaming.runner import FILES_PER_BATCH, arrivals, process_available
 
 LATE_AFTER_DAYS = 2
 
@@ -69,8 +69,6 @@ def stream_feed_health(
 
 def _append_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
     with cached(batch) as records:
-        if not (span := date_span(records)):
-            return
         bounds = active_stocks(warehouse.read(STOCKS), "marketsymbol", "high_price_52_weeks", "low_price_52_weeks")
         sides = """stack(2, 'high', high_price, high_price_52_weeks, 'low', low_price, low_price_52_weeks)
                    AS (side, price, bound)"""
@@ -80,25 +78,26 @@ def _append_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
             .where("if(side = 'high', price > bound, price < bound)")
             .distinct()
         )
-        raised = warehouse.read_before(BREAKOUT_ALERTS, span)
+        raised = warehouse.read_before(BREAKOUT_ALERTS, date_span(records))
         warehouse.append(BREAKOUT_ALERTS, alerts.join(raised, list(BREAKOUT_ALERTS.key), "left_anti"))
 
 
 def _add_counts(warehouse: Warehouse, batch: DataFrame) -> None:
     """Copies of a record share its time of receipt, so only the ids counted on the batch's days are needed."""
-    with cached(batch.groupBy(*batch.columns).agg(F.expr("count(*) AS deliveries"))) as records:
-        if not (span := date_span(records, "window_start")):
-            return
-        counted = warehouse.read_before(COUNTED_RECORDS, span)
-        new_records = warehouse.append(COUNTED_RECORDS, records.join(counted, "record_id", "left_anti"))
-        added = records.join(new_records.selectExpr("record_id", "1L AS is_new"), "record_id", "left").selectExpr(
-            *_HOUR, "deliveries", "is_new", "if(invalid, is_new, 0)", "if(late, is_new, 0)", "true"
-        )
+    with cached(batch) as deliveries:
+        span = date_span(deliveries, "window_start")
+        counted = warehouse.read_before(COUNTED_RECORDS, span).selectExpr("record_id", "0L AS is_new")
+        records = deliveries.groupBy(*deliveries.columns).count().join(counted, "record_id", "left").fillna({"is_new": 1})
+        added = records.selectExpr(*_HOUR, "count", "is_new", "if(invalid, is_new, 0)", "if(late, is_new, 0)", "true")
         totals = (
             warehouse.read_before(FEED_HEALTH, span)
             .selectExpr(*_HOUR, *_COUNTS, "false AS arrived")
             .union(added)
             .groupBy(*_HOUR)
-            .agg(*(F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in _COUNTS), F.expr("bool_or(arrived) AS arrived"))
+            .agg(*(F.expr(f"sum({count}) AS {count}") for count in _COUNTS), F.expr("bool_or(arrived) AS arrived"))
+        )
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.append(COUNTED_RECORDS, records.where("is_new = 1")),
+            lambda: warehouse.upsert(FEED_HEALTH, totals.where("arrived")),
         )
-        warehouse.upsert(FEED_HEALTH, totals.where("arrived"))

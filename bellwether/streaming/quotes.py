@@ -14,14 +14,14 @@ from bellwether.operators.bars import STOCK
 from bellwether.operators.ingest import SYMBOL_DAY
 from bellwether.operators.keys import first_per_key
 from bellwether.operators.listings import active_stocks
-from bellwether.plans.storing import REJECTED_ENTRIES, not_ok
+from bellwether.plans.common import REJECTED_ENTRIES, not_ok
 from bellwether.runtime import cached, concurrently
 from bellwether.sources.pages import scrape_shares
 from bellwether.sources.quotes import quote_entries
 from bellwether.sources.records import parse_records
 from bellwether.sources.tables import BAR_RECORDS, BAR_VALUES, PRICE, QUOTE_DOCUMENTS, QUOTE_PAGES, STOCKS, Table
-from bellwether.sources.warehouse import Warehouse
-from bellwether.streaming.runner import FILES_PER_BATCH, arrivals, date_span, process_available
+from bellwether.sources.warehouse import Warehouse, date_span
+from bellwether.streaming.runner import FILES_PER_BATCH, arrivals, process_available
 
 QUOTED_BARS = Table(
     "quoted_bars",
@@ -98,16 +98,13 @@ def _merge_documents(warehouse: Warehouse, documents: DataFrame) -> None:
 
 
 def _merge_entries(warehouse: Warehouse, entries: DataFrame) -> None:
-    if span := date_span(entries):
-        stored = warehouse.read_before(QUOTED_BARS, span).selectExpr(*SYMBOL_DAY, "document_id AS stored_id")
-        earliest = first_per_key(entries, SYMBOL_DAY, "document_id", BAR_VALUES).join(stored, SYMBOL_DAY, "left")
-        warehouse.upsert(QUOTED_BARS, earliest.where("stored_id IS NULL OR document_id < stored_id"))
+    stored = warehouse.read_before(QUOTED_BARS, date_span(entries)).selectExpr(*SYMBOL_DAY, "document_id AS stored_id")
+    earliest = first_per_key(entries, SYMBOL_DAY, "document_id", BAR_VALUES).join(stored, SYMBOL_DAY, "left")
+    warehouse.upsert(QUOTED_BARS, earliest.where("stored_id IS NULL OR document_id < stored_id"))
 
 
 def _merge_caps(warehouse: Warehouse, batch: DataFrame) -> None:
     with cached(batch) as news:
-        if not (span := date_span(news)):
-            return
         spellings = (
             active_stocks(warehouse.read(STOCKS), "marketsymbol", "symbol")
             .withColumn("symbol", page_symbol())
@@ -116,7 +113,7 @@ def _merge_caps(warehouse: Warehouse, batch: DataFrame) -> None:
         latest = [F.max("record").alias("record"), F.max("page").alias("page")]
         arrived = news.groupBy("source", "spelling", "observation_date").agg(*latest).join(spellings, ["source", "spelling"])
         merged = (
-            warehouse.read_before(LIVE_MARKET_CAPS, span)
+            warehouse.read_before(LIVE_MARKET_CAPS, date_span(news))
             .selectExpr(*STOCK.day_key, f"{_RECORD} AS record", f"{_PAGE} AS page", "false AS arrived")
             .union(arrived.selectExpr(*STOCK.day_key, "record", "page", "true"))
             .groupBy(*STOCK.day_key)

@@ -1,29 +1,25 @@
 """The daily run as a stream: bars, index bars and snapshots kept current as records arrive.
 
-The first batch replays the whole history. After that, a batch works only on the stocks it has bars for. An
-index level is a sum over members, so the difference those bars make to their own stock's points is simply
-added to the stored levels. A late bar thereby corrects its own day and the days that carried the older price.
-
-The replayed levels rest on the memberships and share counts of the time. After changing those, run
-``index_history_replay`` on the same folder; the stream carries on from its result.
+A batch that follows another batch applies only its own differences. The first batch replays the whole history
+instead, and so does the first one after any other job has changed the tables.
 """
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from bellwether.functions.money import market_caps
-from bellwether.operators import index_levels, snapshots
-from bellwether.operators.bars import INDEX, STOCK
+from bellwether.functions.dates import trailing_year
+from bellwether.operators import incremental, index_levels
+from bellwether.operators.bars import STOCK
 from bellwether.operators.ingest import SYMBOL_DAY
 from bellwether.operators.keys import first_per_key, update_matched
 from bellwether.operators.listings import active_stocks
 from bellwether.operators.memberships import active_memberships
-from bellwether.operators.trading_days import trading_calendar
-from bellwether.plans.storing import append_bars, quarantine_records
+from bellwether.operators.trading_days import calendar_of, distinct_dates
+from bellwether.plans.common import append_bars, quarantine_records
 from bellwether.runtime import cached, checkpointed, concurrently
 from bellwether.sources.records import parse_records
 from bellwether.sources.tables import (
@@ -38,7 +34,7 @@ from bellwether.sources.tables import (
 from bellwether.sources.warehouse import Warehouse
 from bellwether.streaming.runner import FILES_PER_BATCH, arrivals, process_available
 
-_PRICES = ("high_price", "low_price", "close_price")
+STREAM_NAME = "update"
 
 
 def stream_update(
@@ -51,59 +47,55 @@ def stream_update(
     """Apply the bar records that have arrived to the history, the replayed index bars and both snapshots.
 
     Bars stored by other jobs always stay; among records for one day the lowest id wins, whenever it arrives.
-    Returns the replayed index bars.
+    A late bar corrects its own day and the days that carried the older price. Returns the replayed index bars.
     """
     warehouse = Warehouse.open(spark, input_dir, output_dir)
     records = parse_records(arrivals(spark, BAR_RECORDS, records_dir, files_per_batch))
-    process_available(warehouse, "update", records, apply_records)
+    process_available(warehouse, STREAM_NAME, records, _apply_batch)
     return warehouse.read(REPLAYED_INDEX_BARS)
 
 
-def apply_records(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Apply one micro-batch of parsed records, under the warehouse's label."""
+def _apply_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     stocks, history = warehouse.read_before(STOCKS), warehouse.read_before(OBSERVATIONS)
-    first_batch = not warehouse.existed_before(REPLAYED_INDEX_BARS)
     with cached(batch) as records:
         earliest = first_per_key(records.where("status = 'ok'"), SYMBOL_DAY, "record_id", BAR_VALUES)
-        arrived = active_stocks(stocks, "marketsymbol").join(earliest, "marketsymbol")
-        affected = history if first_batch else history.join(arrived.select("stock_id").distinct(), "stock_id", "left_semi")
-        days, _ = concurrently(
+        arrived, since, stored_dates, _ = concurrently(
             warehouse.spark,
-            lambda: checkpointed(_overlay(snapshots.day_summaries(affected, STOCK), arrived)),
+            lambda: checkpointed(active_stocks(stocks, "marketsymbol").join(earliest, "marketsymbol")),
+            lambda: incremental.recent_start(records.where("status = 'ok'")),
+            lambda: distinct_dates(history),
             lambda: quarantine_records(warehouse, records, stocks),
         )
-    changes = days.where("new IS NOT NULL").selectExpr(*STOCK.day_key, "old.id", "new.*")
-    calendar = trading_calendar(history.select("observation_date").union(changes.select("observation_date")))
+    dates = stored_dates | distinct_dates(arrived)
+    if not dates:
+        return
+    maintained = (OBSERVATIONS, STOCKS, MARKET_INDEXES, REPLAYED_INDEX_BARS)
+    if not all(warehouse.previous_label(table).startswith(f"{STREAM_NAME}-") for table in maintained):
+        days = checkpointed(incremental.overlay(history, arrived))
+        store_index_bars = partial(_replace_index_bars, warehouse, days, stocks, dates)
+    elif since:
+        recent, older = (warehouse.read_before(OBSERVATIONS, dated) for dated in ((since, date.max), (date.min, since)))
+        days = checkpointed(incremental.overlay_where_needed(recent, older, arrived, since, max(dates)))
+        # A date that is new to the calendar gives every index a bar, however late it comes.
+        unsettled = min({since} | (dates - stored_dates))
+        settled = max((day for day in stored_dates if day < unsettled), default=None)
+        store_index_bars = partial(_correct_index_bars, warehouse, days, stocks, dates, settled)
+    else:
+        return
+
+    def store_indexes() -> None:
+        store_index_bars()
+        latest = incremental.latest_index_snapshots(warehouse.read(REPLAYED_INDEX_BARS, trailing_year(max(dates))))
+        warehouse.replace(MARKET_INDEXES, update_matched(warehouse.read_before(MARKET_INDEXES), latest))
+
     concurrently(
         warehouse.spark,
-        partial(_store_bars, warehouse, changes),
-        partial(_store_stock_snapshots, warehouse, days, stocks),
-        partial(_store_indexes, warehouse, _point_changes(days, stocks, first_batch), calendar),
+        store_indexes,
+        lambda: _store_bars(warehouse, incremental.changed_bars(days)),
+        lambda: warehouse.replace(STOCKS, update_matched(stocks, incremental.latest_stock_snapshots(days, stocks))),
     )
 
 
-def _overlay(stored_days: DataFrame, arrived: DataFrame) -> DataFrame:
-    """One row per stock and day: the ``old`` stored day, if any, and the ``new`` bar that takes its place, if any."""
-    old = F.struct("id", "streamed_record_id", *_PRICES, "day_high", "day_low").alias("old")
-    new = F.struct(F.col("record_id").alias("streamed_record_id"), *BAR_VALUES).alias("new")
-    days = stored_days.select(*STOCK.day_key, old).join(arrived.select(*STOCK.day_key, new), STOCK.day_key, "full")
-    return days.withColumn("new", F.expr("if(old IS NULL OR new.streamed_record_id < old.streamed_record_id, new, NULL)"))
-
-
-def _days_after(days: DataFrame) -> DataFrame:
-    sources = {**{price: price for price in _PRICES}, "day_high": "high_price", "day_low": "low_price"}
-    return days.selectExpr(*STOCK.day_key, *(f"coalesce(new.{new}, old.{old}) AS {old}" for old, new in sources.items()))
-
-
-def _point_changes(days: DataFrame, stocks: DataFrame, first_batch: bool) -> DataFrame:
-    """The stock steps that the stored index levels do not contain yet."""
-    after = index_levels.stock_steps(index_levels.priced_bars(_days_after(days), stocks))
-    if first_batch:
-        return after
-    before = index_levels.stock_steps(index_levels.priced_bars(days.select(*STOCK.day_key, "old.*"), stocks))
-    return index_levels.step_difference(after, before)
-
-
 def _store_bars(warehouse: Warehouse, changes: DataFrame) -> None:
     append_bars(warehouse, STOCK, changes.where("id IS NULL"))
     displaced = changes.where("id IS NOT NULL")
@@ -111,24 +103,33 @@ def _store_bars(warehouse: Warehouse, changes: DataFrame) -> None:
         warehouse.upsert(OBSERVATIONS, displaced)
 
 
-def _store_stock_snapshots(warehouse: Warehouse, days: DataFrame, stocks: DataFrame) -> None:
-    latest = (
-        snapshots.rebuild(_days_after(days), STOCK)
-        .join(active_stocks(stocks, "shares_outstanding"), "stock_id")
-        .withColumns(market_caps("current_price"))
-        .withColumnsRenamed({"stock_id": "id", "bar_date": "refreshed_on"})
-    )
-    warehouse.replace(STOCKS, update_matched(stocks, latest))
+def _replace_index_bars(warehouse: Warehouse, days: DataFrame, stocks: DataFrame, dates: set[date]) -> None:
+    stock_steps = index_levels.stock_steps(index_levels.priced_bars(incremental.days_after(days), stocks))
+    levels = index_levels.levels_from_steps(_index_steps(warehouse, stock_steps), calendar_of(warehouse.spark, dates))
+    warehouse.replace(REPLAYED_INDEX_BARS, levels)
 
 
-def _store_indexes(warehouse: Warehouse, stock_steps: DataFrame, calendar: DataFrame) -> None:
-    indexes, stored = warehouse.read_before(MARKET_INDEXES), warehouse.read_before(REPLAYED_INDEX_BARS)
-    steps = index_levels.index_steps(stock_steps, active_memberships(indexes, warehouse.read(INDEX_MEMBERS)))
-    levels = checkpointed(index_levels.levels_from_steps(steps.union(index_levels.steps_of_levels(stored)), calendar))
-    days = levels.selectExpr("*", "high_value AS day_high", "low_value AS day_low")
-    latest = snapshots.rebuild(days, INDEX).withColumnsRenamed({"index_id": "id", "bar_date": "refreshed_on"})
-    concurrently(
-        warehouse.spark,
-        partial(warehouse.upsert, REPLAYED_INDEX_BARS, levels.exceptAll(stored)),
-        partial(warehouse.replace, MARKET_INDEXES, update_matched(indexes, latest)),
-    )
+def _correct_index_bars(
+    warehouse: Warehouse, days: DataFrame, stocks: DataFrame, dates: set[date], settled: date | None
+) -> None:
+    """Write the bars that differ. Up to the ``settled`` date, only indexes with a late step can change.
+
+    The others are recomputed from their bar of that date onward.
+    """
+    steps = checkpointed(_index_steps(warehouse, incremental.step_changes(days, stocks)))
+    stored = unchanged = warehouse.read_before(REPLAYED_INDEX_BARS, settled and (settled, date.max))
+    if settled:
+        late = steps.where(f"observation_date <= DATE '{settled}'").select("index_id").distinct()
+        past = warehouse.read_before(REPLAYED_INDEX_BARS).where(f"observation_date < DATE '{settled}'")
+        starts = stored.where(f"observation_date = DATE '{settled}'").join(late, "index_id", "left_anti")
+        stored = stored.union(past.join(late, "index_id", "left_semi"))
+        # A recomputed series has no open on its first day, which must not be taken for a change.
+        unchanged = stored.unionByName(starts.drop("open_value"), allowMissingColumns=True)
+    all_steps = steps.union(index_levels.steps_of_levels(stored))
+    levels = index_levels.levels_from_steps(all_steps, calendar_of(warehouse.spark, dates))
+    warehouse.upsert(REPLAYED_INDEX_BARS, levels.subtract(unchanged))
+
+
+def _index_steps(warehouse: Warehouse, stock_steps: DataFrame) -> DataFrame:
+    memberships = active_memberships(warehouse.read_before(MARKET_INDEXES), warehouse.read(INDEX_MEMBERS))
+    return index_levels.index_steps(stock_steps, memberships)

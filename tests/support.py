@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from bellwether.plans.definitions import sql_definition
+from bellwether.sources.quotes import ENTRY_FIELDS, SERIES_KEY
 from bellwether.sources.tables import LEVEL, PRICE, SUPPLIED_TABLES, Table
+from bellwether.sources.warehouse import Warehouse
 
 _TYPES = {
     "bigint": (pa.int64(), int),
@@ -45,7 +51,7 @@ def arrow_table(table: Table, rows: Iterable[Mapping]) -> pa.Table:
 
 
 def frame(spark: SparkSession, table: Table, rows: Iterable[Mapping]) -> DataFrame:
-    return table.conform(spark.createDataFrame(arrow_table(table, rows), _business_schema(spark, table)))
+    return table.conform(spark.createDataFrame(arrow_table(table, rows)))
 
 
 def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
@@ -57,6 +63,53 @@ def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def bar(stock_id: int, day: object, close: object, **values: object) -> dict:
+    """A stock bar whose other prices equal its close unless they are given."""
+    prices = dict.fromkeys(("open_price", "high_price", "low_price", "close_price"), close)
+    return {"stock_id": stock_id, "observation_date": day, "volume": 100, **prices, **values}
+
+
+def record(marketsymbol: str, day: object, close: object, **values: object) -> dict:
+    return {**bar(0, day, close, **values), "marketsymbol": marketsymbol}
+
+
+def document(marketsymbol: str, *bars: dict, **columns: object) -> dict:
+    """A made-up feed answer that holds the given bars."""
+    series = {str(b["observation_date"]): {field: str(b[column]) for column, field in ENTRY_FIELDS.items()} for b in bars}
+    return {"marketsymbol": marketsymbol, "payload": json.dumps({SERIES_KEY: series}), **columns}
+
+
+def page(symbol: str, shares: object, **columns: object) -> dict:
+    """A made-up quote page that shows a share count."""
+    return {"symbol": symbol, "html": f"<tr><td>Shares Out.:</td><td>{shares}</td></tr>", **columns}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def failing_writes_to(table: Table) -> Iterator[None]:
+    """Expect the enclosed job to die when it is about to write the table."""
+    write = Warehouse._write
+
+    def write_or_die(warehouse: Warehouse, target: Table, rows: DataFrame, kind: str) -> DataFrame:
+        if target.name == table.name:
+            raise OSError("staged failure")
+        return write(warehouse, target, rows, kind)
+
+    with mock.patch.object(Warehouse, "_write", write_or_die), pytest.raises(Exception, match="staged failure"):
+        yield
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples."""
     if columns:
@@ -92,10 +145,6 @@ def assert_matches_definition(spark: SparkSession, job: Callable[..., DataFrame]
     assert_same(actual, expected)
 
 
-def _business_schema(spark: SparkSession, table: Table):
-    return table.empty(spark).select(table.columns).schema
-
-
 def _exact_values_first(row: tuple) -> tuple:
     exact = [(value is None, value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
