@@ -36,3 +36,8 @@ def fetched_for(first: date, last: date) -> Column:
     """Whether the reading date lies in a range, stated in terms of ``fetched_at`` so that a scan can use it."""
     start, end = first + timedelta(days=1), last + timedelta(days=2)
     return F.expr(f"fetched_at >= TIMESTAMP_NTZ '{start}' AND fetched_at < TIMESTAMP_NTZ '{end}'")
+
+
+def start_of_hour(moment: str) -> Column:
+    """A zoneless timestamp cut to the hour. ``date_trunc`` would pass it through the session's time zone."""
+    return F.expr(f"timestampadd(HOUR, hour({moment}), CAST(CAST({moment} AS DATE) AS TIMESTAMP_NTZ))")

@@ -2,7 +2,7 @@
 
 Pages come from templates and are nearly all plain: tidy tags, and a wanted element that holds only text and
 a little inline markup. One regular expression reads such a page inside the JVM. It is written to fail on
-anything less clear, and only those pages go to a real HTML parser in Python, which is some ten times slower.
+anything less clear, and only those pages go to a real HTML parser in Python, which is several times slower.
 Both ways give the same answer.
 """
 
@@ -24,6 +24,7 @@ _TAG_END = rf"{_ATTRIBUTE}*+\s*+>"
 _TEXT = r"[^<]++"
 # The elements whose content is not markup.
 _RAW = "script|style|title|textarea|xmp|iframe|noembed|noframes|plaintext"
+_SIMPLE = "t[rdh]|tbody|div|span|strong|em|sup|[abi]"
 _MARKUP = "|".join(
     [
         r"</[a-zA-Z][\w-]*+>",
@@ -115,5 +116,5 @@ def _plain_element(tag: str) -> str:
     content = simple_text = r"[^<&]++|&nbsp;|&amp;"
     for depth in range(3):
         name = f"inner{depth}"
-        content = rf"{simple_text}|<(?<{name}>t[rdh]|tbody|div|span|strong|em|sup|[abi]){_TAG_END}(?:{content})*+</\k<{name}>>"
+        content = rf"{simple_text}|<(?<{name}>{_SIMPLE}){_TAG_END}(?:{content})*+</\k<{name}>>"
     return rf"<(?i:{tag}){_TAG_END}(?:{content})*+</(?i:{tag})>"

@@ -37,7 +37,8 @@ class Page(HTMLParser):
     def text_of_first(self, tag: str, attribute: str, accept: Callable[[str], bool]) -> list[str]:
         """The whole text of the first ``tag`` element whose attribute is accepted, if there is one."""
         for element in self._elements:
-            if element.tag == tag and any(name == attribute and accept(value or "") for name, value in element.attributes):
+            values = (value or "" for name, value in element.attributes if name == attribute)
+            if element.tag == tag and any(map(accept, values)):
                 return [self._text(element)]
         return []
 

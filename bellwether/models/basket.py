@@ -62,7 +62,8 @@ def tracking_baskets(
     spark = observations.sparkSession
     calendar = checkpointed(trading_calendar(index_observations))
     fit_days = calendar.where(f"observation_date < DATE '{fit_before}'").count()
-    candidates = return_vectors(observations, calendar).where(f"exists(slice(vector, 1, {fit_days}), value -> value != 0)")
+    has_moved = f"exists(slice(vector, 1, {fit_days}), value -> value != 0)"
+    candidates = return_vectors(observations, calendar).where(has_moved)
     targets = return_vectors(index_observations, calendar, INDEX, "NULL")
     candidates, targets = concurrently(
         spark,
@@ -107,7 +108,8 @@ def _run_heat(members: pa.Table, goal: pa.Table, basket_size: int, fit_days: int
     chosen, weights = _choose(gaps[:, fitted], basket_size)
     errors = (_annualised(weights @ gaps[chosen][:, days]) for days in (fitted, ~fitted))
     shared = [[value] * len(chosen) for value in (*errors, goal["heats"][0].as_py())]
-    return pa.table([members["index_id"].take(chosen), members["stock_id"].take(chosen), weights, *shared], schema=_PICKS)
+    picked = members.take(chosen)
+    return pa.table([picked["index_id"], picked["stock_id"], weights, *shared], schema=_PICKS)
 
 
 def _choose(gaps: np.ndarray, basket_size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -23,7 +23,8 @@ def member_beta(
     """
     calendar = trading_calendar(index_observations)
     stock_series = return_vectors(observations, calendar, STOCK, "NULL").selectExpr("stock_id", "vector AS own")
-    index_series = return_vectors(index_observations, calendar, INDEX, "NULL").selectExpr("index_id", "vector AS market")
+    index_vectors = return_vectors(index_observations, calendar, INDEX, "NULL")
+    index_series = index_vectors.selectExpr("index_id", "vector AS market")
     held = to_indexes(stock_series.join(active_stocks(stocks), "stock_id"), memberships)
     pairs = salted_join(
         held, index_series, ["index_id"], salt_by=["stock_id"], fan_out=SERIES_FAN_OUT, sized_by=memberships

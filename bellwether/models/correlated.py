@@ -91,10 +91,11 @@ def _close_sketches(buckets: DataFrame, max_distance: float, block_size: int) ->
         return pa.table({"stock_id": np.minimum(one, other), "other_stock_id": np.maximum(one, other)})
 
     sizes = buckets.groupBy("bucket").agg(F.expr("count(*) AS size")).where("size > 1")
+    blocks = sizes.selectExpr("bucket", f"ceil(size / {block_size}) AS blocks")
     return (
-        salted_join(buckets, sizes.selectExpr("bucket", f"ceil(size / {block_size}) AS blocks"), ["bucket"], salt_by=["stock_id"])
+        salted_join(buckets, blocks, ["bucket"], salt_by=["stock_id"])
         .selectExpr("*", "pmod(hash(stock_id), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS partner")
-        .selectExpr("bucket", "least(block, partner) AS low", "greatest(block, partner) AS high", "block", "stock_id", "sketch")
+        .selectExpr("* EXCEPT (blocks, partner)", "least(block, partner) AS low", "greatest(block, partner) AS high")
         .groupBy("bucket", "low", "high")
         .applyInArrow(compare, "stock_id bigint, other_stock_id bigint")
         .distinct()

@@ -5,10 +5,14 @@ An *example* is a bar with at least ``HISTORY`` earlier ones. Its features come
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bellwether.operators.bars import STOCK, daily_bars, log_returns
@@ -17,55 +21,75 @@ HISTORY = 20
 LARGE_MOVE = 0.03
 
 
-def volume_examples(observations: DataFrame) -> DataFrame:
-    """Bars with a positive volume, their target ``log_volume``, and its past means as ``features``."""
-    bars = daily_bars(observations).where("volume > 0").selectExpr(*STOCK.day_key, "log1p(volume) AS log_volume")
-    return _with_past_means(bars, "log_volume")
+@dataclass(frozen=True)
+class Forecast:
+    """What one forecast learns from, with which estimator, and what it calls its answer."""
 
+    name: str
+    examples: Callable[[DataFrame], DataFrame]
+    target: str
+    estimator: Callable[[], Estimator]
+    model_type: type[Model]
+    output: str
+    prediction: Callable[[], Column]
 
-def fit_volume(examples: DataFrame) -> LinearRegressionModel | None:
-    """A least-squares fit, which takes one pass; None without examples."""
-    if examples.isEmpty():
-        return None
-    return LinearRegression(labelCol="log_volume", predictionCol="predicted_log_volume", solver="normal").fit(examples)
+    def fit(self, examples: DataFrame) -> Model | None:
+        """The trained model, or None if there is nothing to learn from."""
+        if examples.isEmpty():
+            return None
+        return self.estimator().fit(_vectorised(examples).withColumn("label", F.col(self.target).cast("double")))
 
+    def predict(self, model: Model | None, examples: DataFrame) -> DataFrame:
+        """Each example's target and prediction, which is null without a model."""
+        if model is None:
+            return examples.selectExpr(*STOCK.day_key, self.target, f"CAST(NULL AS DOUBLE) AS {self.output}")
+        scored = model.transform(_vectorised(examples))
+        return scored.select(*STOCK.day_key, self.target, self.prediction().alias(self.output))
 
-def predict_volume(model: LinearRegressionModel | None, examples: DataFrame) -> DataFrame:
-    """Each example's ``predicted_log_volume``, null without a model."""
-    if model is None:
-        return examples.selectExpr(*STOCK.day_key, "log_volume", "CAST(NULL AS DOUBLE) AS predicted_log_volume")
-    return model.transform(examples).drop("features")
+
+def _volume_examples(observations: DataFrame) -> DataFrame:
+    bars = daily_bars(observations).where("volume > 0").selectExpr(*STOCK.day_key, "log1p(volume) AS log_volume")
+    return _with_past_means(bars, "log_volume")
 
 
-def move_examples(observations: DataFrame) -> DataFrame:
-    """Returns, whether each is a ``large_move``, and past means of their size as ``features``."""
+def _move_examples(observations: DataFrame) -> DataFrame:
     sizes = log_returns(observations).selectExpr(*STOCK.day_key, "abs(log_return) AS size")
     return _with_past_means(sizes, "size").selectExpr(*STOCK.day_key, f"size > {LARGE_MOVE}D AS large_move", "features")
 
 
-def fit_moves(examples: DataFrame) -> LogisticRegressionModel | None:
-    """A logistic fit; None without examples."""
-    if examples.isEmpty():
-        return None
-    labelled = examples.selectExpr("features", "CAST(large_move AS DOUBLE) AS label")
-    return LogisticRegression(family="binomial", tol=1e-4).fit(labelled)
-
-
-def predict_moves(model: LogisticRegressionModel | None, examples: DataFrame) -> DataFrame:
-    """Each example's ``probability`` of a large move, null without a model."""
-    if model is None:
-        return examples.selectExpr(*STOCK.day_key, "large_move", "CAST(NULL AS DOUBLE) AS probability")
-    probability = vector_to_array("probability")[1].alias("probability")
-    return model.transform(examples).select(*STOCK.day_key, "large_move", probability)
-
-
 def _with_past_means(rows: DataFrame, value: str) -> DataFrame:
-    """Keep the examples and add the means of ``value`` over the last 1, 5, ``HISTORY`` and all earlier bars."""
-    by_date = STOCK.by_date()
-    means = (F.avg(value).over(by_date.rowsBetween(start, -1)) for start in (-1, -5, -HISTORY, Window.unboundedPreceding))
+    """Keep the examples; their ``features`` are the means of the last 1, 5, ``HISTORY`` and all earlier values."""
+    earlier = STOCK.by_date().rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.withColumns({"total": F.sum(value).over(earlier), "bars": F.count(value).over(earlier)})
+    recent = ((F.col("total") - F.lag("total", n).over(STOCK.by_date())) / n for n in (1, 5, HISTORY))
     return (
-        rows.withColumns({"position": F.row_number().over(by_date), "features": F.array(*means)})
-        .where(f"position > {HISTORY}")
-        .withColumn("features", array_to_vector("features"))
-        .drop("position")
+        totals.fillna({"total": 0.0})
+        .withColumn("features", F.array(*recent, F.try_divide("total", "bars")))
+        .where(f"bars >= {HISTORY}")
+        .drop("total", "bars")
     )
+
+
+def _vectorised(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("features", array_to_vector("features"))
+
+
+VOLUME = Forecast(
+    name="volume",
+    examples=_volume_examples,
+    target="log_volume",
+    estimator=lambda: LinearRegression(solver="normal"),
+    model_type=LinearRegressionModel,
+    output="predicted_log_volume",
+    prediction=lambda: F.col("prediction"),
+)
+
+LARGE_MOVES = Forecast(
+    name="large_moves",
+    examples=_move_examples,
+    target="large_move",
+    estimator=lambda: LogisticRegression(family="binomial", tol=1e-4),
+    model_type=LogisticRegressionModel,
+    output="probability",
+    prediction=lambda: vector_to_array("probability")[1],
+)

@@ -22,20 +22,20 @@ MIN_RETURNS = 100
 
 def return_vectors(history: DataFrame, calendar: DataFrame, series: Series = STOCK, missing: str = "0") -> DataFrame:
     """Per entity with a return on a calendar day: ``return_count``, and a ``vector`` with ``missing`` elsewhere."""
-
-    def gap(length: str) -> str:
-        return f"array_repeat(CAST({missing} AS DOUBLE), {length})"
-
-    days_skipped = "day.day_number - coalesce(get(days, i - 1).day_number, -1) - 1"
-    vector = f"""concat(
-        flatten(transform(days, (day, i) -> concat({gap(days_skipped)}, array(day.log_return)))),
-        {gap("day_count - element_at(days, -1).day_number - 1")})"""
+    filler = f"CAST({missing} AS DOUBLE)"
+    first_uncovered = F.lag("day_number", 1, -1).over(series.by_date()) + 1
     return (
         log_returns(history, series)
         .join(F.broadcast(calendar), "observation_date")
+        .withColumn("first_uncovered", first_uncovered)
+        .withColumn("place", F.expr("explode(sequence(first_uncovered, day_number))"))
+        .withColumn("value", F.expr(f"if(place = day_number, log_return, {filler})"))
         .groupBy(series.id, "day_count")
-        .agg(F.expr("sort_array(collect_list(struct(day_number, log_return))) AS days"), F.expr("count(*) AS return_count"))
-        .transform(evaluated_once, vector=F.expr(vector))
+        .agg(
+            F.expr("count_if(place = day_number) AS return_count"),
+            F.expr("sort_array(collect_list(struct(place, value))).value AS filled"),
+        )
+        .transform(evaluated_once, vector=F.expr(f"concat(filled, array_repeat({filler}, day_count - size(filled)))"))
         .select(series.id, "return_count", "vector")
     )
 

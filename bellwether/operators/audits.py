@@ -54,10 +54,11 @@ def snapshot_drift(stocks: DataFrame, observations: DataFrame, as_of: date) -> D
         f"'{column}', CAST({column} AS DECIMAL(38,4)), CAST({value} AS DECIMAL(38,4))"
         for column, value in expected.items()
     )
+    stacked = f"stack({len(expected)}, {', '.join(pairs)})"
     return (
         active_stocks(stocks, "shares_outstanding", *expected)
         .join(latest, "stock_id", "left")
-        .selectExpr("stock_id", f"stack({len(expected)}, {', '.join(pairs)}) AS (column_name, stored_value, expected_value)")
+        .selectExpr("stock_id", f"{stacked} AS (column_name, stored_value, expected_value)")
         .where("stored_value IS DISTINCT FROM expected_value")
     )
 

@@ -48,6 +48,11 @@ class Series:
     def low(self) -> str:
         return f"low_{self.unit}"
 
+    @property
+    def over_dates(self) -> str:
+        """:meth:`by_date` as a SQL clause."""
+        return f"OVER (PARTITION BY {self.id} ORDER BY observation_date)"
+
     def by_date(self) -> WindowSpec:
         return Window.partitionBy(self.id).orderBy("observation_date")
 

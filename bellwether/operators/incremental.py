@@ -16,10 +16,11 @@ from bellwether.functions.dates import days_before, trailing_year
 from bellwether.functions.expressions import all_filled
 from bellwether.functions.money import index_points, market_caps
 from bellwether.operators import snapshots
-from bellwether.operators.bars import STOCK
+from bellwether.operators.bars import INDEX, STOCK
 from bellwether.operators.index_levels import CAPS
 from bellwether.operators.listings import active_stocks
 from bellwether.operators.skew import rows_of_stocks
+from bellwether.operators.trading_days import carry_forward
 from bellwether.runtime import checkpointed
 from bellwether.sources.tables import BAR_VALUES
 
@@ -45,7 +46,8 @@ def overlay(history: DataFrame, arrived: DataFrame) -> DataFrame:
     new = F.struct(F.col("record_id").alias("streamed_record_id"), *BAR_VALUES).alias("new")
     stored = snapshots.day_summaries(history, STOCK).select(*STOCK.day_key, old)
     days = stored.join(arrived.select(*STOCK.day_key, new), STOCK.day_key, "full")
-    return days.withColumn("new", F.expr("if(old IS NULL OR new.streamed_record_id < old.streamed_record_id, new, NULL)"))
+    wins = "old IS NULL OR new.streamed_record_id < old.streamed_record_id"
+    return days.withColumn("new", F.expr(f"if({wins}, new, NULL)"))
 
 
 def overlay_where_needed(recent: DataFrame, older: DataFrame, arrived: DataFrame, since: date, last: date) -> DataFrame:
@@ -61,9 +63,12 @@ def overlay_where_needed(recent: DataFrame, older: DataFrame, arrived: DataFrame
         recent_days.selectExpr(*STOCK.day_key, "new IS NOT NULL AS changes", f"{_is_priced('old')} AS priced")
         .union(late.selectExpr(*STOCK.day_key, "true", "false"))
         .groupBy("stock_id")
-        .agg(*(F.expr(f"min(observation_date) FILTER (WHERE {flag}) AS first_{flag}") for flag in ("changes", "priced")))
-        .where("first_changes IS NOT NULL")
-        .selectExpr("stock_id", "(first_priced < first_changes) IS NOT TRUE AS needs_past")
+        .agg(
+            F.expr("min(observation_date) FILTER (WHERE changes) AS first_change"),
+            F.expr("min(observation_date) FILTER (WHERE priced) AS first_priced"),
+        )
+        .where("first_change IS NOT NULL")
+        .selectExpr("stock_id", "(first_priced < first_change) IS NOT TRUE AS needs_past")
     )
     older = older.where(f"NOT {is_recent}")
     in_every_range = trailing_year(last)[0]
@@ -87,12 +92,13 @@ def changed_bars(days: DataFrame) -> DataFrame:
 def days_after(days: DataFrame) -> DataFrame:
     """The day summaries of an overlay once its new bars are stored."""
     sources = {**{price: price for price in _PRICES}, "day_high": "high_price", "day_low": "low_price"}
-    return days.selectExpr(*STOCK.day_key, *(f"coalesce(new.{new}, old.{old}) AS {old}" for old, new in sources.items()))
+    values = (f"coalesce(new.{new}, old.{old}) AS {old}" for old, new in sources.items())
+    return days.selectExpr(*STOCK.day_key, *values)
 
 
 def step_changes(days: DataFrame, stocks: DataFrame) -> DataFrame:
     """The steps to add to the stocks' points: a new bar shifts them from its date until the next priced bar."""
-    by_date = "OVER (PARTITION BY stock_id ORDER BY observation_date)"
+    by_date = STOCK.over_dates
     shares = active_stocks(stocks, "shares_outstanding").where("shares_outstanding IS NOT NULL")
     points = {
         f"{version}_{side}": index_points(f"{version}.{side}_price * shares_outstanding")
@@ -112,6 +118,29 @@ def step_changes(days: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
+def corrected_index_bars(stored: DataFrame, steps: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The index bars that are new or different once ``steps`` are added and every calendar day is filled.
+
+    An index's ``stored`` bars may start at any date before its first step and before the calendar's first new day.
+    """
+    sides = ("open", *CAPS)
+    rows = stored.selectExpr(*INDEX.day_key, *(f"CAST({side}_value AS BIGINT) AS old_{side}" for side in sides))
+    rows = rows.unionByName(steps, allowMissingColumns=True).repartition("index_id")
+    merged = (F.max(column).alias(column) for column in rows.columns if column not in INDEX.day_key)
+    by_date = INDEX.over_dates
+    levels = (
+        f"coalesce(last(old_{side}, true) {by_date}, 0) + coalesce(sum({side}_step) {by_date}, 0) AS {side}"
+        for side in CAPS
+    )
+    differs = (f"{side} IS DISTINCT FROM old_{side}" for side in sides)
+    return (
+        carry_forward(rows.groupBy(*INDEX.day_key).agg(*merged).selectExpr("*", *levels), calendar, INDEX)
+        .withColumn("open", F.expr(f"coalesce(lag(close) {by_date}, old_open)"))
+        .where(" OR ".join(["bar_date < observation_date", *differs]))
+        .selectExpr(*INDEX.day_key, *(f"{side} AS {side}_value" for side in sides))
+    )
+
+
 def latest_stock_snapshots(days: DataFrame, stocks: DataFrame) -> DataFrame:
     """Updates by ``id`` that put the overlay's active stocks at their latest bar."""
     return (

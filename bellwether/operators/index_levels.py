@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from bellwether.functions.expressions import all_filled
 from bellwether.functions.money import index_points
-from bellwether.operators.bars import INDEX, STOCK, Series, daily_bars
+from bellwether.operators.bars import INDEX, STOCK, daily_bars
 from bellwether.operators.listings import active_indexes, active_stocks
 from bellwether.operators.memberships import to_indexes
 from bellwether.operators.skew import salted_join
-from bellwether.operators.snapshots import due_on
+from bellwether.operators.snapshots import close_before, due_on
 from bellwether.operators.trading_days import carry_forward, trading_calendar
 from bellwether.sources.tables import INDEX_BAR, LEVEL
 
@@ -42,8 +42,9 @@ def new_index_bars(
 ) -> DataFrame:
     """A bar dated ``day`` for each due index that has a level and no bar on that day yet."""
     stored = index_observations.where(f"observation_date = DATE '{day}'").select("index_id").distinct()
+    opening = (f"{close_before(INDEX, day)} AS open_value", f"DATE '{day}' AS observation_date")
     return (
-        active_indexes(indexes.where(due_on(day)), "current_value AS open_value", f"DATE '{day}' AS observation_date")
+        active_indexes(indexes.where(due_on(day)), *opening)
         .join(stored, "index_id", "left_anti")
         .join(current_levels(members, stocks), "index_id")
         .select(*INDEX_BAR)
@@ -62,27 +63,24 @@ def priced_bars(bars: DataFrame, stocks: DataFrame) -> DataFrame:
 
 def stock_steps(priced: DataFrame) -> DataFrame:
     """How far each priced bar moves its stock's points; a stock's first bar moves them from zero."""
-    return _steps(priced, STOCK)
-
-
-def steps_of_levels(index_bars: DataFrame) -> DataFrame:
-    """The steps from which :func:`levels_from_steps` gives these index bars back."""
-    points = (f"CAST({side}_value AS BIGINT) AS {side}_points" for side in CAPS)
-    return _steps(index_bars.selectExpr(*INDEX.day_key, *points), INDEX)
+    steps = (f"{side}_points - lag({side}_points, 1, 0) {STOCK.over_dates} AS {side}_step" for side in CAPS)
+    return priced.selectExpr(*STOCK.day_key, *steps)
 
 
 def index_steps(steps: DataFrame, memberships: DataFrame) -> DataFrame:
-    """The members' steps, weighted by their number of listings, one row per member and date."""
-    weighted = (f"{side}_step * copies AS {side}_step" for side in CAPS)
-    return to_indexes(steps, memberships).selectExpr(*INDEX.day_key, *weighted)
+    """Per index and date, the sum of its members' steps, each as often as the member is listed."""
+    totals = (F.expr(f"sum({side}_step * copies) AS {side}_step") for side in CAPS)
+    return to_indexes(steps, memberships).groupBy(*INDEX.day_key).agg(*totals)
 
 
 def levels_from_steps(steps: DataFrame, calendar: DataFrame) -> DataFrame:
     """Index bars on every trading day from an index's first step onward: the running sum of its steps."""
-    daily = steps.groupBy(*INDEX.day_key).agg(*(F.expr(f"sum({side}_step) AS {side}_step") for side in CAPS))
-    running = (F.sum(f"{side}_step").over(INDEX.by_date()).try_cast(LEVEL).alias(f"{side}_value") for side in CAPS)
-    levels = carry_forward(daily.select(*INDEX.day_key, *running), calendar, INDEX)
-    return levels.withColumn("open_value", F.lag("close_value").over(INDEX.by_date())).select(*INDEX_BAR)
+    running = (f"sum({side}_step) {INDEX.over_dates} AS {side}" for side in CAPS)
+    return (
+        carry_forward(steps.selectExpr(*INDEX.day_key, *running), calendar, INDEX)
+        .withColumn("open", F.lag("close").over(INDEX.by_date()))
+        .selectExpr(*INDEX.day_key, *(f"try_cast({side} AS {LEVEL}) AS {side}_value" for side in ("open", *CAPS)))
+    )
 
 
 def replay(observations: DataFrame, stocks: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -111,9 +109,3 @@ def reconcile(replayed: DataFrame, index_observations: DataFrame, indexes: DataF
             f"try_cast(replayed.close_value - stored.close_value AS {LEVEL}) AS difference",
         )
     )
-
-
-def _steps(points: DataFrame, series: Series) -> DataFrame:
-    by_date = f"OVER (PARTITION BY {series.id} ORDER BY observation_date)"
-    steps = (f"{side}_points - lag({side}_points, 1, 0) {by_date} AS {side}_step" for side in CAPS)
-    return points.selectExpr(*series.day_key, *steps)

@@ -24,7 +24,8 @@ def similar_indexes(memberships: DataFrame, stocks: DataFrame, min_overlap: Frac
     """Every pair of indexes whose shared active members are at least ``min_overlap`` of their union."""
     if not 0 < min_overlap <= 1:
         raise ValueError("The overlap must be above 0 and at most 1.")
-    held = salted_join(memberships.drop("copies"), active_stocks(stocks), ["stock_id"], "left_semi", salt_by=["index_id"])
+    pairs = memberships.select("index_id", "stock_id")
+    held = checkpointed(salted_join(pairs, active_stocks(stocks), ["stock_id"], "left_semi", salt_by=["index_id"]))
     holders = held.groupBy("stock_id").agg(F.expr("count(*) AS holders"))
     counted = salted_join(held, holders, ["stock_id"], salt_by=["index_id"])
     ranked = rank_in_groups(counted, ["index_id"], [F.asc("holders"), F.asc("stock_id")])
@@ -57,7 +58,8 @@ def _candidate_pairs(sets: DataFrame, overlap: Fraction) -> DataFrame:
     """The pairs that could still be similar if all that follows their first shared stock were shared too."""
 
     def side(name: str) -> DataFrame:
-        return sets.selectExpr("stock_id", f"index_id AS {name}_id", f"size AS {name}_size", f"size - rank + 1 AS {name}_rest")
+        rests = sets.selectExpr("stock_id", "index_id", "size", "size - rank + 1")
+        return rests.toDF("stock_id", f"{name}_id", f"{name}_size", f"{name}_rest")
 
     small = side("small").where(_enough("small_rest", "2 * small_size", overlap))
     large = side("large").where(_enough("large_rest", "large_size + large_rest", overlap))

@@ -24,7 +24,7 @@ def holdings(memberships: DataFrame, stocks: DataFrame) -> DataFrame:
 def constituent_weights(held: DataFrame) -> DataFrame:
     """Each holding's share of its index, null if the index has no points, and its rank from the largest."""
     return _ranked_by_points(held).selectExpr(
-        "index_id", "stock_id", "points", "try_divide(points, group_amount) AS weight", "CAST(rank AS INT) AS weight_rank"
+        *held.columns, "try_divide(points, group_amount) AS weight", "CAST(rank AS INT) AS weight_rank"
     )
 
 

@@ -97,7 +97,8 @@ def _broken_rules(rows: DataFrame, constraints: Constraints, tables: Mapping[str
         yield orphans.withColumn("rule_name", F.lit(f"orphan_{kind}"))
     if key := constraints.natural_key:
         keyed = rows.dropna(subset=list(key))
-        repeated = keyed.groupBy(*key).agg(F.expr("min(id) AS first_id"), F.expr("count(*) AS copies")).where("copies > 1")
+        groups = keyed.groupBy(*key).agg(F.expr("min(id) AS first_id"), F.expr("count(*) AS copies"))
+        repeated = groups.where("copies > 1")
         repeats = salted_join(keyed, repeated, key, salt_by=["id"]).where("id > first_id")
         yield repeats.withColumn("rule_name", F.lit("repeated_key"))
 

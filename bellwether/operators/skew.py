@@ -11,13 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bellwether.runtime import checkpointed, estimated_bytes
+from bellwether.runtime import checkpointed, estimated_bytes, will_be_broadcast
 
 ROWS_PER_TASK = 1_000_000
+PROBES_PER_TASK = 100
 MAX_SALTED_KEYS = 1024
 MAX_SALTS = 4096
-MAX_BROADCAST_BYTES = 8 * 2**20
-MAX_BROADCAST_IDS = 1_000_000
+MAX_BROADCAST_KEYS = 1_000_000
 # About the least that a row with a unique id takes up in Parquet.
 MIN_ROW_BYTES = 4
 
@@ -35,16 +35,16 @@ def salted_join(
     """``rows.join(lookup, on, how)`` with every heavy key of ``rows`` split over several tasks.
 
     Adaptive execution does not split a skewed join next to an aggregate or window on the join key, which is
-    where most lookups come from. So the keys are counted first, in ``rows`` or in a cheaper ``sized_by`` that
+    where most lookups come from. So the keys are sized first, in ``rows`` or in a cheaper ``sized_by`` that
     has them as often. A heavy key's rows are dealt out by a hash of ``salt_by``, alike in retried tasks, and
     only that key's lookup rows are copied. ``fan_out`` is how many rows' worth of work each row brings.
 
-    The count is skipped if the lookup is small enough to broadcast, or the rows fit into one task anyway.
+    Sizing is skipped if the lookup is small enough to broadcast, or the rows fit into one task anyway.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows.")
-    if fan_out == 1 and estimated_bytes(lookup) < MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), list(on), how)
+    if fan_out == 1 and will_be_broadcast(lookup):
+        return rows.join(lookup, list(on), how)
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'CAST({column} AS {types[column]})' for column in on)})"
     heavy = _salts_of_heavy_keys((rows if sized_by is None else sized_by), key_hash, max(ROWS_PER_TASK // fan_out, 1))
@@ -56,11 +56,16 @@ def salted_join(
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame | None:
+    """Checkpointed keys of fixed width marked for broadcast, or None if there are too many of them."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else None
+
+
 def rows_of_stocks(history: DataFrame, stocks: DataFrame) -> DataFrame:
     """The history rows of the stocks in a checkpointed frame. If those are few, the history is not shuffled."""
     ids = stocks.select("stock_id")
-    if ids.count() <= MAX_BROADCAST_IDS:
-        return history.join(F.broadcast(ids), "stock_id", "left_semi")
+    if (few := broadcast_if_few(ids)) is not None:
+        return history.join(few, "stock_id", "left_semi")
     return salted_join(history, ids.distinct(), ["stock_id"], "left_semi", salt_by=["id"])
 
 
@@ -102,8 +107,17 @@ def rank_in_groups(rows: DataFrame, group: Sequence[str], order: Sequence[Column
 
 
 def _salts_of_heavy_keys(rows: DataFrame, key_hash: str, rows_per_task: int) -> list[tuple[int, int]]:
-    """At most ``MAX_SALTED_KEYS`` pairs of numbers. Any key beyond them holds under a thousandth of the rows."""
+    """At most ``MAX_SALTED_KEYS`` pairs of numbers. Any key beyond them holds under a thousandth of the rows.
+
+    Sizes are estimated from a sample, as Spark does for range partitions. They only decide where rows are joined.
+    """
     if estimated_bytes(rows) <= rows_per_task * MIN_ROW_BYTES:
         return []
-    salts = rows.groupBy(F.expr(key_hash)).agg(F.expr(f"least(ceil(count(*) / {rows_per_task}), {MAX_SALTS}) AS salts"))
+    probes = min(PROBES_PER_TASK, rows_per_task)
+    salts = (
+        rows.selectExpr(f"{key_hash} AS key")
+        .sample(probes / rows_per_task, seed=0)
+        .groupBy("key")
+        .agg(F.expr(f"least(ceil(count(*) / {probes}), {MAX_SALTS}) AS salts"))
+    )
     return salts.where("salts > 1").orderBy(F.desc("salts")).take(MAX_SALTED_KEYS)

@@ -51,7 +51,9 @@ def _smooth_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def _smooth(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, rate: float, seed_length: int = 1) -> np.ndarray:
+def _smooth(
+    values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, rate: float, seed_length: int = 1
+) -> np.ndarray:
     """Smooth the series that lie in ``values``, each starting as the mean of its first ``seed_length`` values."""
     smoothed = np.zeros_like(values)
     seeded = starts[lengths >= seed_length]

@@ -17,7 +17,8 @@ def trading_calendar(observations: DataFrame) -> DataFrame:
 
     Its size is bounded by time and not by the data, at 366 rows a year, so it is safe to broadcast.
     """
-    days = observations.select("observation_date").distinct().agg(F.expr("sort_array(collect_list(observation_date)) AS days"))
+    dates = observations.select("observation_date").distinct()
+    days = dates.agg(F.expr("sort_array(collect_list(observation_date)) AS days"))
     return _numbered(days)
 
 

@@ -40,7 +40,8 @@ def read_memberships(spark: SparkSession, input_dir: str) -> DataFrame:
 def append_bars(warehouse: Warehouse, series: Series, bars: DataFrame) -> DataFrame:
     """Append bars that the history lacks under new ids, and return them as stored."""
     table = HISTORY_OF[series]
-    return warehouse.append(table, with_new_ids(bars, warehouse.read_before(table), series.day_key)).select(table.columns)
+    numbered = with_new_ids(bars, warehouse.read_before(table), series.day_key)
+    return warehouse.append(table, numbered).select(table.columns)
 
 
 def not_ok(parsed: DataFrame) -> DataFrame:

@@ -16,7 +16,16 @@ from bellwether.runtime import checkpointed, concurrently
 from bellwether.sources import files, pages
 from bellwether.sources.quotes import quotes_on
 from bellwether.sources.records import parse_records
-from bellwether.sources.tables import BAR_RECORDS, BAR_VALUES, OBSERVATIONS, QUOTE_DOCUMENTS, QUOTE_PAGES, STOCKS, SYMBOL_LISTS, Table
+from bellwether.sources.tables import (
+    BAR_RECORDS,
+    BAR_VALUES,
+    OBSERVATIONS,
+    QUOTE_DOCUMENTS,
+    QUOTE_PAGES,
+    STOCKS,
+    SYMBOL_LISTS,
+    Table,
+)
 from bellwether.sources.warehouse import Warehouse, read_table, read_tables
 
 REQUEST_MANIFEST = Table(
@@ -90,7 +99,8 @@ def collect_all_stock_quotes(
     quote are written to a report.
     """
     warehouse = Warehouse.open(spark, input_dir, output_dir)
-    symbols = spark.sql(symbols_sql, stocks=warehouse.read(STOCKS)).groupBy("marketsymbol").agg(F.max("id").alias("stock_id"))
+    listed = spark.sql(symbols_sql, stocks=warehouse.read(STOCKS))
+    symbols = listed.groupBy("marketsymbol").agg(F.max("id").alias("stock_id"))
     quotes = quotes_on(warehouse.read(QUOTE_DOCUMENTS), bar_date(run_date)).where("status = 'ok'")
     collected = checkpointed(symbols.join(ingest.latest_quotes(quotes), "marketsymbol", "left"))
     warehouse.replace(SYMBOLS_WITHOUT_QUOTE, collected.where("document_id IS NULL"))
@@ -111,7 +121,8 @@ def export_watchlist_closes(
     closes = (
         ingest.latest_quotes(quotes.where("close_price IS NOT NULL"), ["close_price"])
         .withColumn("close_price", F.expr("CAST(bround(close_price, 2) AS DECIMAL(18,2))"))
-        .selectExpr("marketsymbol", "close_price", "concat_ws(',', marketsymbol, observation_date, close_price) AS export_line")
+        .withColumn("export_line", F.expr("concat_ws(',', marketsymbol, observation_date, close_price)"))
+        .select("marketsymbol", "close_price", "export_line")
     )
     watched = checkpointed(files.read_watchlists(spark, lists_dir).distinct())
     priced = checkpointed(salted_join(watched, closes, ["marketsymbol"], "left", salt_by=["list_id"]))

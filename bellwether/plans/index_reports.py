@@ -103,7 +103,8 @@ def chain_linked_index(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def traded_stocks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count how many different members of each index traded in each month and so far."""
-    return index_performance.traded_members(read_table(spark, input_dir, OBSERVATIONS), read_memberships(spark, input_dir))
+    observations = read_table(spark, input_dir, OBSERVATIONS)
+    return index_performance.traded_members(observations, read_memberships(spark, input_dir))
 
 
 def index_constituent_weights(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -127,7 +127,8 @@ def import_json_history(spark: SparkSession, files_dir: str, output_dir: str | N
     warehouse = Warehouse.create(spark, output_dir)
     day_number = F.row_number().over(Window.partitionBy("file_id").orderBy("observation_date"))
     with cached(files.read_json_history(spark, files_dir)) as entries:
-        history = entries.where("status = 'ok'").withColumn("day_number", day_number).orderBy("observation_date", "file_id")
+        numbered = entries.where("status = 'ok'").withColumn("day_number", day_number)
+        history = numbered.orderBy("observation_date", "file_id")
         imported, *_ = concurrently(
             spark,
             lambda: warehouse.replace(IMPORTED_HISTORY, history),

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
-from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellwether.models import bad_ticks, basket, beta, clusters, correlated, factor, forecasts
 from bellwether.models.vectors import unit_vectors
 from bellwether.operators.trading_days import trading_calendar
-from bellwether.plans.index_reports import read_memberships
+from bellwether.plans.common import read_memberships
 from bellwether.plans.sample_dates import HOLDOUT_START
 from bellwether.runtime import checkpointed
 from bellwether.sources.saved_models import load_model, save_model
@@ -77,10 +73,7 @@ def forecast_volume(
 
     With ``retrain`` off, the model saved last does the scoring.
     """
-    warehouse = Warehouse.open(spark, input_dir, output_dir)
-    examples = forecasts.volume_examples(warehouse.read(OBSERVATIONS))
-    fit = forecasts.fit_volume if retrain else None
-    return forecasts.predict_volume(*_model_and_holdout(warehouse, "volume", LinearRegressionModel, fit, examples, holdout_start))
+    return _forecast(Warehouse.open(spark, input_dir, output_dir), forecasts.VOLUME, holdout_start, retrain)
 
 
 def predict_large_moves(
@@ -94,25 +87,17 @@ def predict_large_moves(
 
     With ``retrain`` off, the model saved last does the scoring.
     """
-    warehouse = Warehouse.open(spark, input_dir, output_dir)
-    examples = forecasts.move_examples(warehouse.read(OBSERVATIONS))
-    fit = forecasts.fit_moves if retrain else None
-    return forecasts.predict_moves(*_model_and_holdout(warehouse, "large_moves", LogisticRegressionModel, fit, examples, holdout_start))
-
-
-def _model_and_holdout(
-    warehouse: Warehouse,
-    name: str,
-    model_type: type[Model],
-    fit: Callable[[DataFrame], Model | None] | None,
-    examples: DataFrame,
-    holdout_start: date,
-) -> tuple[Model | None, DataFrame]:
+    return _forecast(Warehouse.open(spark, input_dir, output_dir), forecasts.LARGE_MOVES, holdout_start, retrain)
+
+
+def _forecast(warehouse: Warehouse, forecast: forecasts.Forecast, holdout_start: date, retrain: bool) -> DataFrame:
+    examples = forecast.examples(warehouse.read(OBSERVATIONS))
     held_out = F.expr(f"observation_date >= DATE '{holdout_start}'")
-    if fit is None:
-        return load_model(warehouse, name, model_type), examples.where(held_out)
-    examples = checkpointed(examples)
-    model = fit(examples.where(~held_out))
-    if model is not None:
-        save_model(warehouse, name, model)
-    return model, examples.where(held_out)
+    if retrain:
+        examples = checkpointed(examples)
+        model = forecast.fit(examples.where(~held_out))
+        if model is not None:
+            save_model(warehouse, forecast.name, model)
+    else:
+        model = load_model(warehouse, forecast.name, forecast.model_type)
+    return forecast.predict(model, examples.where(held_out))

@@ -1,4 +1,5 @@
-WITH gone_stocks AS (SELECT id FROM stocks WHERE inactive), gone_indexes AS (SELECT id FROM market_indexes WHERE inactive)
+WITH gone_stocks AS (SELECT id FROM stocks WHERE inactive),
+    gone_indexes AS (SELECT id FROM market_indexes WHERE inactive)
 SELECT 'stocks' AS table_name, id, 'stock' AS cause FROM gone_stocks
 UNION ALL SELECT 'market_indexes', id, 'index' FROM gone_indexes
 UNION ALL SELECT 'observations', id, 'stock' FROM observations WHERE stock_id IN (FROM gone_stocks)

@@ -4,7 +4,8 @@ WITH decimals AS (
     UNION ALL SELECT 'observations', id, unnest([*COLUMNS('price')]) FROM observations
     UNION ALL SELECT 'market_indexes', id, unnest([*COLUMNS('value')]) FROM market_indexes
 )
-SELECT DISTINCT table_name, id, 'precision' AS rule_name FROM decimals WHERE amount % 0.01 != 0 OR abs(amount) >= 100000000
+SELECT DISTINCT table_name, id, 'precision' AS rule_name
+FROM decimals WHERE amount % 0.01 != 0 OR abs(amount) >= 100000000
 UNION ALL SELECT 'observations', id, 'orphan_stock' FROM observations WHERE stock_id NOT IN (SELECT id FROM stocks)
 UNION ALL SELECT 'index_members', id, 'orphan_stock' FROM index_members WHERE stock_id NOT IN (SELECT id FROM stocks)
 UNION ALL SELECT 'index_members', id, 'orphan_index' FROM index_members

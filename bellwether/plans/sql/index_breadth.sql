@@ -10,5 +10,6 @@ WITH days AS (
     WHERE previous_close IS NOT NULL
     GROUP BY ALL
 )
-SELECT *, sum(advancers - decliners) OVER (PARTITION BY index_id ORDER BY observation_date)::BIGINT AS advance_decline_line
+SELECT *, sum(advancers - decliners) OVER (PARTITION BY index_id ORDER BY observation_date)::BIGINT
+    AS advance_decline_line
 FROM days

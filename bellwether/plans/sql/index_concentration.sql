@@ -1,6 +1,7 @@
 -- uses: holdings
 WITH ranked AS (
-    SELECT *, row_number() OVER w AS place, sum(points) OVER w AS reached, sum(points) OVER (PARTITION BY index_id) AS total
+    SELECT *, row_number() OVER w AS place, sum(points) OVER w AS reached,
+        sum(points) OVER (PARTITION BY index_id) AS total
     FROM holdings
     WHERE points > 0
     WINDOW w AS (PARTITION BY index_id ORDER BY points DESC, stock_id)

@@ -9,6 +9,7 @@ WITH levels AS (
     FROM listed_members JOIN carried_bars USING (stock_id)
     GROUP BY ALL
 )
-SELECT index_id, observation_date, lag(close_value) OVER (PARTITION BY index_id ORDER BY observation_date) AS open_value,
+SELECT index_id, observation_date,
+    lag(close_value) OVER (PARTITION BY index_id ORDER BY observation_date) AS open_value,
     high_value, low_value, close_value
 FROM levels

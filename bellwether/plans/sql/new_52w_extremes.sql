@@ -7,6 +7,7 @@ WITH days AS (
     WINDOW w AS (PARTITION BY stock_id ORDER BY observation_date
         RANGE BETWEEN INTERVAL 362 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)
 )
-SELECT stock_id, observation_date, 'high' AS side, high AS price, old_high AS previous_extreme FROM days WHERE high > old_high
+SELECT stock_id, observation_date, 'high' AS side, high AS price, old_high AS previous_extreme
+FROM days WHERE high > old_high
 UNION ALL
 SELECT stock_id, observation_date, 'low', low, old_low FROM days WHERE low < old_low

@@ -3,7 +3,8 @@ WITH elements AS (
     SELECT
         page_id,
         symbol,
-        regexp_extract_all(html, '(?s)<div class="quote-price(?: [^"]*)?">((?:<div>.*?</div>|.)*?)</div>', 1)[1] AS price_div,
+        regexp_extract_all(html, '(?s)<div class="quote-price(?: [^"]*)?">((?:<div>.*?</div>|.)*?)</div>', 1)[1]
+            AS price_div,
         regexp_extract_all(html, '(?s)<div class="quote-change(?: [^"]*)?">(.*?)</div>', 1)[1] AS change_div
     FROM visible_pages
 )

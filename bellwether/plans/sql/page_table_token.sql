@@ -1,6 +1,7 @@
 -- uses: visible_pages
 WITH tables AS (
-    SELECT *, regexp_extract(html, '(?s)<(?i:table)\b[^>]*\sid=["'']?detailedquote["''\s>].*?(</(?i:table)>|$)') AS detail
+    SELECT *, regexp_extract(html, '(?s)<(?i:table)\b[^>]*\sid=["'']?detailedquote["''\s>].*?(</(?i:table)>|$)')
+        AS detail
     FROM visible_pages
 )
 SELECT

@@ -12,6 +12,7 @@ WITH candidates AS (
     QUALIFY 100 * (sum(market_cap) OVER w - market_cap) < 85 * sum(market_cap) OVER (PARTITION BY market, quarter_start)
 )
 SELECT *, NOT EXISTS (
-    FROM selected earlier WHERE earlier.stock_id = now.stock_id AND earlier.quarter_start + INTERVAL 3 MONTH = now.quarter_start
+    FROM selected earlier WHERE earlier.stock_id = now.stock_id
+        AND earlier.quarter_start + INTERVAL 3 MONTH = now.quarter_start
 ) AS newcomer
 FROM selected now

@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bellwether.functions.dates import trailing_year
 from bellwether.functions.money import market_cap, market_caps
-from bellwether.operators import bars, index_levels, indicators, markets, ranges, shares, smoothing, snapshots, trading_days
+from bellwether.operators import (
+    bars,
+    index_levels,
+    indicators,
+    markets,
+    ranges,
+    shares,
+    smoothing,
+    snapshots,
+    trading_days,
+)
 from bellwether.operators.bars import INDEX, STOCK
 from bellwether.operators.listings import active_stocks
 from bellwether.plans.sample_dates import LAST_FINISHED_DAY, PAST_DAY

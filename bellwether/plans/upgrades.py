@@ -56,7 +56,8 @@ def _restore(warehouse: Warehouse, *model_names: str) -> list[DataFrame]:
     """Write each model's readable rows to its table, quarantine the others, and return the tables."""
     saved = warehouse.read(LEGACY_ROWS)
     upgraded = {name: legacy.upgrade(saved, name) for name in model_names}
-    rejected = reduce(DataFrame.union, (not_ok(rows).select(REJECTED_LEGACY_ROWS.columns) for rows in upgraded.values()))
+    refused = (not_ok(rows).select(REJECTED_LEGACY_ROWS.columns) for rows in upgraded.values())
+    rejected = reduce(DataFrame.union, refused)
     *restored, _ = concurrently(
         warehouse.spark,
         *(partial(warehouse.replace, RESTORED[name], rows.where("status = 'ok'")) for name, rows in upgraded.items()),

@@ -14,7 +14,9 @@ from bellwether.sources.tables import MARKET_INDEXES, OBSERVATIONS, STOCKS, STOR
 from bellwether.sources.warehouse import Warehouse, read_table, read_tables
 
 CONSTRAINT_VIOLATIONS = Table("constraint_violations", {"table_name": "string", "id": "bigint", "rule_name": "string"})
-PURGED_ROWS = Table("purged_rows", {"table_name": "string", "id": "bigint", "cause": "string"}, key=("table_name", "id"))
+PURGED_ROWS = Table(
+    "purged_rows", {"table_name": "string", "id": "bigint", "cause": "string"}, key=("table_name", "id")
+)
 REJECTED_OBSERVATIONS = Table("rejected_observations", {**OBSERVATIONS.fields, "reason": "string"}, key=("id",))
 
 
@@ -37,7 +39,8 @@ def cascade_delete_inactive(spark: SparkSession, input_dir: str, output_dir: str
 
     parents = (STOCKS, MARKET_INDEXES)
     for tables in ([table for table in STORED_TABLES if table not in parents], parents):
-        concurrently(spark, *(partial(warehouse.replace, table, marked[table.name].where("cause IS NULL")) for table in tables))
+        writes = (partial(warehouse.replace, table, marked[table.name].where("cause IS NULL")) for table in tables)
+        concurrently(spark, *writes)
     return log
 
 

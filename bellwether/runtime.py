@@ -88,7 +88,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread_over_cores(rows: DataFrame) -> DataFrame:
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark finds the rows small enough to broadcast in a join."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def spread_over_cores(rows: DataFrame, min_task_bytes: int = MIN_PARSE_TASK_BYTES) -> DataFrame:
     """Deal a modest scan out to the cores ahead of costly parsing; a tiny or large one is left as it is.
 
     Text compresses so well that a few Parquet row groups can hold minutes of work.
@@ -96,7 +101,7 @@ def spread_over_cores(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
-    tasks = min(cores, size // MIN_PARSE_TASK_BYTES)
+    tasks = min(cores, size // min_task_bytes)
     return rows.repartition(tasks) if tasks > 1 and size < cores * ROW_GROUP_BYTES else rows
 
 

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 
 from bellwether.functions.expressions import all_filled, evaluated_once
 from bellwether.functions.parsing import parse_bar_date, parse_bar_values
+from bellwether.runtime import spread_over_cores
 from bellwether.sources.tables import BAR_VALUES
 
+_MIN_TASK_BYTES = 2**20
+
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Type each record, batch or streaming. ``status`` is ``ok``, ``bad_date`` or ``bad_field``."""
     texts = {column: f"{column}_text" for column in BAR_VALUES}
-    raw = records.withColumnsRenamed({"observation_date": "date_text", **texts})
+    raw = spread_over_cores(records, _MIN_TASK_BYTES).withColumnsRenamed({"observation_date": "date_text", **texts})
     return evaluated_once(raw, observation_date=parse_bar_date("date_text"), **parse_bar_values(texts)).selectExpr(
         "record_id",
         "received_at",

@@ -122,10 +122,14 @@ INDEX_BAR = {
     "close_value": LEVEL,
 }
 
-INDEX_OBSERVATIONS = Table("index_observations", {"id": "bigint", **INDEX_BAR}, key=("id",), supplied=True, monthly_by="observation_date")
+INDEX_OBSERVATIONS = Table(
+    "index_observations", {"id": "bigint", **INDEX_BAR}, key=("id",), supplied=True, monthly_by="observation_date"
+)
 
 # Index bars derived from the stock history under today's memberships, as opposed to the published ones above.
-REPLAYED_INDEX_BARS = Table("replayed_index_bars", INDEX_BAR, key=("index_id", "observation_date"), monthly_by="observation_date")
+REPLAYED_INDEX_BARS = Table(
+    "replayed_index_bars", INDEX_BAR, key=("index_id", "observation_date"), monthly_by="observation_date"
+)
 
 STORED_TABLES = (STOCKS, OBSERVATIONS, MARKET_INDEXES, INDEX_MEMBERS, INDEX_OBSERVATIONS)
 

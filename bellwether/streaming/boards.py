@@ -49,20 +49,28 @@ def stream_latest_prices(
     """Keep a board of every symbol's latest close, prior close and change, with corrections applied."""
     warehouse = Warehouse.create(spark, output_dir)
     records = parse_records(arrivals(spark, BAR_RECORDS, records_dir, files_per_batch))
-    process_available(warehouse, "latest_prices", records.where("status = 'ok'").select("marketsymbol", *_BAR), _merge_prices)
+    closes = records.where("status = 'ok'").select("marketsymbol", *_BAR)
+    process_available(warehouse, "latest_prices", closes, _merge_prices)
     return warehouse.read(LATEST_PRICES).select(LATEST_PRICES.columns)
 
 
 def stream_share_counts(
-    spark: SparkSession, pages_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    pages_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Keep each symbol's latest share count as pages arrive, and show where scraping has begun to fail.
 
     This is a plain streaming aggregate: its state is one small row per symbol and does not grow with time.
+    Every state partition costs a commit per batch and the first run fixes their number; 0 means one per core.
     """
     warehouse = Warehouse.create(spark, output_dir)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions or spark.sparkContext.defaultParallelism)
     board = (
-        scrape_shares(arrivals(spark, QUOTE_PAGES, pages_dir, files_per_batch))
+        scrape_shares(arrivals(session, QUOTE_PAGES, pages_dir, files_per_batch))
         .groupBy("symbol")
         .agg(
             F.expr("max(if(status = 'ok', struct(fetched_at, page_id, shares_outstanding), NULL)) AS last_good"),
@@ -71,14 +79,20 @@ def stream_share_counts(
         )
         .selectExpr("symbol", "last_good.*", "page_count", "last.page_id IS DISTINCT FROM last_good.page_id AS failing")
     )
-    process_available(warehouse, "share_counts", board, lambda batch, rows: batch.upsert(LATEST_SHARE_COUNTS, rows), "update")
+    process_available(warehouse, "share_counts", board, _store_share_counts, output_mode="update")
     return warehouse.read(LATEST_SHARE_COUNTS)
 
 
+def _store_share_counts(warehouse: Warehouse, changed: DataFrame) -> None:
+    warehouse.upsert(LATEST_SHARE_COUNTS, changed)
+
+
 def _merge_prices(warehouse: Warehouse, records: DataFrame) -> None:
     """A date that has dropped out of a symbol's last two can never matter again, so those are all the state."""
-    remembered = warehouse.read_before(LATEST_PRICES).selectExpr("marketsymbol", "inline(last_bars)", "false AS arrived")
-    bars = latest_records(remembered.unionByName(records.selectExpr("*", "true AS arrived")), ["close_price", "arrived"])
+    board = warehouse.read_before(LATEST_PRICES)
+    remembered = board.selectExpr("marketsymbol", "inline(last_bars)", "false AS arrived")
+    candidates = remembered.unionByName(records.selectExpr("*", "true AS arrived"))
+    bars = latest_records(candidates, ["close_price", "arrived"])
     newest_first = Window.partitionBy("marketsymbol").orderBy(F.desc("observation_date"))
     changed = (
         bars.withColumn("position", F.row_number().over(newest_first))
@@ -96,4 +110,5 @@ def _merge_prices(warehouse: Warehouse, records: DataFrame) -> None:
             "get(last_bars, 1).close_price AS prior_close_price",
         )
     )
-    warehouse.upsert(LATEST_PRICES, changed.withColumn("change_price", rounded_change("current_price", "prior_close_price", PRICE)))
+    change = rounded_change("current_price", "prior_close_price", PRICE)
+    warehouse.upsert(LATEST_PRICES, changed.withColumn("change_price", change))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bellwether.functions.dates import start_of_hour
 from bellwether.functions.symbols import market_of
 from bellwether.operators.listings import active_stocks
 from bellwether.operators.skew import salted_join
@@ -32,8 +33,12 @@ BREAKOUT_ALERTS = Table(
     key=("record_id", "stock_id", "side"),
     monthly_by="observation_date",
 )
-FEED_HEALTH = Table("feed_health", {**_HOUR, **dict.fromkeys(_COUNTS, "bigint")}, key=tuple(_HOUR), monthly_by="window_start")
-COUNTED_RECORDS = Table("counted_records", {"record_id": "bigint", "window_start": "timestamp_ntz"}, monthly_by="window_start")
+FEED_HEALTH = Table(
+    "feed_health", {**_HOUR, **dict.fromkeys(_COUNTS, "bigint")}, key=tuple(_HOUR), monthly_by="window_start"
+)
+COUNTED_RECORDS = Table(
+    "counted_records", {"record_id": "bigint", "window_start": "timestamp_ntz"}, monthly_by="window_start"
+)
 
 
 def stream_breakout_alerts(
@@ -58,7 +63,7 @@ def stream_feed_health(
     warehouse = Warehouse.create(spark, output_dir)
     deliveries = parse_records(arrivals(spark, BAR_RECORDS, records_dir, files_per_batch)).select(
         "record_id",
-        F.expr("timestampadd(HOUR, hour(received_at), CAST(CAST(received_at AS DATE) AS TIMESTAMP_NTZ)) AS window_start"),
+        start_of_hour("received_at").alias("window_start"),
         market_of().alias("market"),
         F.expr("status != 'ok' AS invalid"),
         F.expr(f"status = 'ok' AND datediff(CAST(received_at AS DATE), observation_date) >= {LATE_AFTER_DAYS} AS late"),
@@ -87,7 +92,8 @@ def _add_counts(warehouse: Warehouse, batch: DataFrame) -> None:
     with cached(batch) as deliveries:
         span = date_span(deliveries, "window_start")
         counted = warehouse.read_before(COUNTED_RECORDS, span).selectExpr("record_id", "0L AS is_new")
-        records = deliveries.groupBy(*deliveries.columns).count().join(counted, "record_id", "left").fillna({"is_new": 1})
+        copies = deliveries.groupBy(*deliveries.columns).count()
+        records = copies.join(counted, "record_id", "left").fillna({"is_new": 1})
         added = records.selectExpr(*_HOUR, "count", "is_new", "if(invalid, is_new, 0)", "if(late, is_new, 0)", "true")
         totals = (
             warehouse.read_before(FEED_HEALTH, span)

@@ -49,8 +49,8 @@ LIVE_MARKET_CAPS = Table(
 )
 
 # The greater of two such structs is the later record or page.
-_RECORD = "struct(received_at, record_id, close_price)"
-_PAGE = "struct(fetched_at, page_id, shares_outstanding)"
+_RECORD = "struct(received_at, record_id, close_price) AS record"
+_PAGE = "struct(fetched_at, page_id, shares_outstanding) AS page"
 
 
 def stream_quote_ingest(
@@ -58,7 +58,8 @@ def stream_quote_ingest(
 ) -> DataFrame:
     """Unpack quote documents into bars as they arrive, keeping each symbol's day from its lowest document id."""
     warehouse = Warehouse.create(spark, output_dir)
-    process_available(warehouse, "quote_ingest", arrivals(spark, QUOTE_DOCUMENTS, documents_dir, files_per_batch), _merge_documents)
+    documents = arrivals(spark, QUOTE_DOCUMENTS, documents_dir, files_per_batch)
+    process_available(warehouse, "quote_ingest", documents, _merge_documents)
     return warehouse.read(QUOTED_BARS)
 
 
@@ -77,12 +78,11 @@ def stream_live_market_caps(
     warehouse = Warehouse.open(spark, input_dir, output_dir)
     records = parse_records(arrivals(spark, BAR_RECORDS, records_dir, files_per_batch)).where("status = 'ok'")
     pages = scrape_shares(arrivals(spark, QUOTE_PAGES, pages_dir, files_per_batch)).where("status = 'ok'")
-    news = records.selectExpr("'record' AS source", "marketsymbol AS spelling", "observation_date", f"{_RECORD} AS record").unionByName(
-        pages.withColumn("observation_date", reading_date()).selectExpr(
-            "'page' AS source", "symbol AS spelling", "observation_date", f"{_PAGE} AS page"
-        ),
-        allowMissingColumns=True,
+    bars = records.selectExpr("'record' AS source", "marketsymbol AS spelling", "observation_date", _RECORD)
+    counts = pages.withColumn("observation_date", reading_date()).selectExpr(
+        "'page' AS source", "symbol AS spelling", "observation_date", _PAGE
     )
+    news = bars.unionByName(counts, allowMissingColumns=True)
     process_available(warehouse, "live_market_caps", news, _merge_caps)
     caps = warehouse.read(LIVE_MARKET_CAPS).select(LIVE_MARKET_CAPS.columns)
     return caps.where("record_id IS NOT NULL AND page_id IS NOT NULL")
@@ -111,10 +111,11 @@ def _merge_caps(warehouse: Warehouse, batch: DataFrame) -> None:
             .selectExpr("stock_id", "stack(2, 'record', marketsymbol, 'page', symbol) AS (source, spelling)")
         )
         latest = [F.max("record").alias("record"), F.max("page").alias("page")]
-        arrived = news.groupBy("source", "spelling", "observation_date").agg(*latest).join(spellings, ["source", "spelling"])
+        per_symbol = news.groupBy("source", "spelling", "observation_date").agg(*latest)
+        arrived = per_symbol.join(spellings, ["source", "spelling"])
         merged = (
             warehouse.read_before(LIVE_MARKET_CAPS, date_span(news))
-            .selectExpr(*STOCK.day_key, f"{_RECORD} AS record", f"{_PAGE} AS page", "false AS arrived")
+            .selectExpr(*STOCK.day_key, _RECORD, _PAGE, "false AS arrived")
             .union(arrived.selectExpr(*STOCK.day_key, "record", "page", "true"))
             .groupBy(*STOCK.day_key)
             .agg(*latest, F.bool_or("arrived").alias("arrived"))

@@ -7,7 +7,6 @@ instead, and so does the first one after any other job has changed the tables.
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +35,8 @@ from bellwether.streaming.runner import FILES_PER_BATCH, arrivals, process_avail
 
 STREAM_NAME = "update"
 
+_MAINTAINED = (OBSERVATIONS, STOCKS, MARKET_INDEXES, REPLAYED_INDEX_BARS)
+
 
 def stream_update(
     spark: SparkSession,
@@ -50,86 +51,84 @@ def stream_update(
     A late bar corrects its own day and the days that carried the older price. Returns the replayed index bars.
     """
     warehouse = Warehouse.open(spark, input_dir, output_dir)
-    records = parse_records(arrivals(spark, BAR_RECORDS, records_dir, files_per_batch))
-    process_available(warehouse, STREAM_NAME, records, _apply_batch)
+    process_available(warehouse, STREAM_NAME, arrivals(spark, BAR_RECORDS, records_dir, files_per_batch), _apply_batch)
     return warehouse.read(REPLAYED_INDEX_BARS)
 
 
 def _apply_batch(warehouse: Warehouse, batch: DataFrame) -> None:
-    stocks, history = warehouse.read_before(STOCKS), warehouse.read_before(OBSERVATIONS)
-    with cached(batch) as records:
-        earliest = first_per_key(records.where("status = 'ok'"), SYMBOL_DAY, "record_id", BAR_VALUES)
+    stocks = warehouse.read_before(STOCKS)
+    with cached(parse_records(batch)) as records:
+        valid = records.where("status = 'ok'")
+        earliest = first_per_key(valid, SYMBOL_DAY, "record_id", BAR_VALUES)
         arrived, since, stored_dates, _ = concurrently(
             warehouse.spark,
             lambda: checkpointed(active_stocks(stocks, "marketsymbol").join(earliest, "marketsymbol")),
-            lambda: incremental.recent_start(records.where("status = 'ok'")),
-            lambda: distinct_dates(history),
+            lambda: incremental.recent_start(valid),
+            lambda: distinct_dates(warehouse.read_before(OBSERVATIONS)),
             lambda: quarantine_records(warehouse, records, stocks),
         )
     dates = stored_dates | distinct_dates(arrived)
-    if not dates:
-        return
-    maintained = (OBSERVATIONS, STOCKS, MARKET_INDEXES, REPLAYED_INDEX_BARS)
-    if not all(warehouse.previous_label(table).startswith(f"{STREAM_NAME}-") for table in maintained):
-        days = checkpointed(incremental.overlay(history, arrived))
-        store_index_bars = partial(_replace_index_bars, warehouse, days, stocks, dates)
-    elif since:
-        recent, older = (warehouse.read_before(OBSERVATIONS, dated) for dated in ((since, date.max), (date.min, since)))
-        days = checkpointed(incremental.overlay_where_needed(recent, older, arrived, since, max(dates)))
-        # A date that is new to the calendar gives every index a bar, however late it comes.
-        unsettled = min({since} | (dates - stored_dates))
-        settled = max((day for day in stored_dates if day < unsettled), default=None)
-        store_index_bars = partial(_correct_index_bars, warehouse, days, stocks, dates, settled)
-    else:
-        return
-
-    def store_indexes() -> None:
-        store_index_bars()
-        latest = incremental.latest_index_snapshots(warehouse.read(REPLAYED_INDEX_BARS, trailing_year(max(dates))))
-        warehouse.replace(MARKET_INDEXES, update_matched(warehouse.read_before(MARKET_INDEXES), latest))
+    follows_own_batch = all(warehouse.previous_label(table).startswith(f"{STREAM_NAME}-") for table in _MAINTAINED)
+    if follows_own_batch and since:
+        _apply_differences(warehouse, arrived, since, stored_dates, dates)
+    elif not follows_own_batch and dates:
+        _replay_everything(warehouse, arrived, dates)
 
-    concurrently(
-        warehouse.spark,
-        store_indexes,
-        lambda: _store_bars(warehouse, incremental.changed_bars(days)),
-        lambda: warehouse.replace(STOCKS, update_matched(stocks, incremental.latest_stock_snapshots(days, stocks))),
-    )
 
+def _replay_everything(warehouse: Warehouse, arrived: DataFrame, dates: set[date]) -> None:
+    days = checkpointed(incremental.overlay(warehouse.read_before(OBSERVATIONS), arrived))
 
-def _store_bars(warehouse: Warehouse, changes: DataFrame) -> None:
-    append_bars(warehouse, STOCK, changes.where("id IS NULL"))
-    displaced = changes.where("id IS NOT NULL")
-    if not displaced.isEmpty():
-        warehouse.upsert(OBSERVATIONS, displaced)
-
+    def store_indexes() -> None:
+        priced = index_levels.priced_bars(incremental.days_after(days), warehouse.read_before(STOCKS))
+        steps = _index_steps(warehouse, index_levels.stock_steps(priced))
+        levels = index_levels.levels_from_steps(steps, calendar_of(warehouse.spark, dates))
+        warehouse.replace(REPLAYED_INDEX_BARS, levels)
+        _store_index_snapshots(warehouse, max(dates))
 
-def _replace_index_bars(warehouse: Warehouse, days: DataFrame, stocks: DataFrame, dates: set[date]) -> None:
-    stock_steps = index_levels.stock_steps(index_levels.priced_bars(incremental.days_after(days), stocks))
-    levels = index_levels.levels_from_steps(_index_steps(warehouse, stock_steps), calendar_of(warehouse.spark, dates))
-    warehouse.replace(REPLAYED_INDEX_BARS, levels)
+    concurrently(warehouse.spark, store_indexes, lambda: _store_stocks(warehouse, days))
 
 
-def _correct_index_bars(
-    warehouse: Warehouse, days: DataFrame, stocks: DataFrame, dates: set[date], settled: date | None
+def _apply_differences(
+    warehouse: Warehouse, arrived: DataFrame, since: date, stored_dates: set[date], dates: set[date]
 ) -> None:
-    """Write the bars that differ. Up to the ``settled`` date, only indexes with a late step can change.
+    recent, older = (warehouse.read_before(OBSERVATIONS, dated) for dated in ((since, date.max), (date.min, since)))
+    days = checkpointed(incremental.overlay_where_needed(recent, older, arrived, since, max(dates)))
+    # A date that is new to the calendar gives every index a bar, however late it comes.
+    first_open_day = min({since} | (dates - stored_dates))
+    settled = max((day for day in stored_dates if day < first_open_day), default=date.min)
 
-    The others are recomputed from their bar of that date onward.
-    """
-    steps = checkpointed(_index_steps(warehouse, incremental.step_changes(days, stocks)))
-    stored = unchanged = warehouse.read_before(REPLAYED_INDEX_BARS, settled and (settled, date.max))
-    if settled:
-        late = steps.where(f"observation_date <= DATE '{settled}'").select("index_id").distinct()
-        past = warehouse.read_before(REPLAYED_INDEX_BARS).where(f"observation_date < DATE '{settled}'")
-        starts = stored.where(f"observation_date = DATE '{settled}'").join(late, "index_id", "left_anti")
-        stored = stored.union(past.join(late, "index_id", "left_semi"))
-        # A recomputed series has no open on its first day, which must not be taken for a change.
-        unchanged = stored.unionByName(starts.drop("open_value"), allowMissingColumns=True)
-    all_steps = steps.union(index_levels.steps_of_levels(stored))
-    levels = index_levels.levels_from_steps(all_steps, calendar_of(warehouse.spark, dates))
-    warehouse.upsert(REPLAYED_INDEX_BARS, levels.subtract(unchanged))
+    def store_indexes() -> None:
+        steps = checkpointed(_index_steps(warehouse, incremental.step_changes(days, warehouse.read_before(STOCKS))))
+        stored = _index_bars_to_revisit(warehouse, steps, settled)
+        corrected = incremental.corrected_index_bars(stored, steps, calendar_of(warehouse.spark, dates))
+        warehouse.upsert(REPLAYED_INDEX_BARS, corrected)
+        _store_index_snapshots(warehouse, max(dates))
+
+    concurrently(warehouse.spark, store_indexes, lambda: _store_stocks(warehouse, days))
 
 
 def _index_steps(warehouse: Warehouse, stock_steps: DataFrame) -> DataFrame:
     memberships = active_memberships(warehouse.read_before(MARKET_INDEXES), warehouse.read(INDEX_MEMBERS))
     return index_levels.index_steps(stock_steps, memberships)
+
+
+def _index_bars_to_revisit(warehouse: Warehouse, steps: DataFrame, settled: date) -> DataFrame:
+    """Every index's bars from the ``settled`` date on, and the older ones of indexes with a step that early."""
+    late = steps.where(f"observation_date <= DATE '{settled}'").select("index_id").distinct()
+    older = warehouse.read_before(REPLAYED_INDEX_BARS).where(f"observation_date < DATE '{settled}'")
+    recent = warehouse.read_before(REPLAYED_INDEX_BARS, (settled, date.max))
+    return recent.union(older.join(late, "index_id", "left_semi"))
+
+
+def _store_stocks(warehouse: Warehouse, days: DataFrame) -> None:
+    changes, stocks = incremental.changed_bars(days), warehouse.read_before(STOCKS)
+    append_bars(warehouse, STOCK, changes.where("id IS NULL"))
+    displaced = changes.where("id IS NOT NULL")
+    if not displaced.isEmpty():
+        warehouse.upsert(OBSERVATIONS, displaced)
+    warehouse.replace(STOCKS, update_matched(stocks, incremental.latest_stock_snapshots(days, stocks)))
+
+
+def _store_index_snapshots(warehouse: Warehouse, last_day: date) -> None:
+    latest = incremental.latest_index_snapshots(warehouse.read(REPLAYED_INDEX_BARS, trailing_year(last_day)))
+    warehouse.replace(MARKET_INDEXES, update_matched(warehouse.read_before(MARKET_INDEXES), latest))

@@ -48,8 +48,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make tiny tables take the paths meant for huge ones: no broadcasts, salted keys and many slices."""
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 3)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, settings):
         yield

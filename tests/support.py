@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -75,7 +76,10 @@ def record(marketsymbol: str, day: object, close: object, **values: object) -> d
 
 def document(marketsymbol: str, *bars: dict, **columns: object) -> dict:
     """A made-up feed answer that holds the given bars."""
-    series = {str(b["observation_date"]): {field: str(b[column]) for column, field in ENTRY_FIELDS.items()} for b in bars}
+    series = {
+        str(day["observation_date"]): {field: str(day[column]) for column, field in ENTRY_FIELDS.items()}
+        for day in bars
+    }
     return {"marketsymbol": marketsymbol, "payload": json.dumps({SERIES_KEY: series}), **columns}
 
 
@@ -129,7 +133,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ by rounding."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert got == wanted or all(map(_close, got, wanted)), f"{actual.column_names}\n{got}\n{wanted}"
     assert actual.num_rows == expected.num_rows
@@ -145,6 +149,19 @@ def assert_matches_definition(spark: SparkSession, job: Callable[..., DataFrame]
     assert_same(actual, expected)
 
 
+def assert_all_match_definitions(
+    spark: SparkSession, subtests: pytest.Subtests, jobs: Iterable[Callable[..., DataFrame]], data_dir: str
+) -> None:
+    """One subtest for each job that has a definition. Several run at a time, as tiny jobs leave most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        defined = filter(sql_definition, jobs)
+        checks = {job.__name__: pool.submit(assert_matches_definition, spark, job, data_dir) for job in defined}
+    assert checks
+    for name, check in checks.items():
+        with subtests.test(job=name):
+            check.result()
+
+
 def _exact_values_first(row: tuple) -> tuple:
     exact = [(value is None, value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

@@ -8,9 +8,11 @@ from tests.support import rows_of, write_tables
 
 def test_a_job_runs_with_the_given_folders_and_date(spark, tmp_path):
     caps = dict.fromkeys(("market_cap", "high_market_cap", "low_market_cap"), 1_900_000)
-    folder = write_tables(tmp_path, stocks=[caps], market_indexes=[{}], index_members=[{"index_id": 1, "stock_id": 1}] * 2)
+    members = [{"index_id": 1, "stock_id": 1}] * 2
+    folder = write_tables(tmp_path, stocks=[caps], market_indexes=[{}], index_members=members)
     saved = str(tmp_path / "result")
-    cli.main(["append_index_bars", "--input-dir", folder, "--output-dir", folder, "--run-date", "2030-01-01", "--save", saved])
+    folders = ["--input-dir", folder, "--output-dir", folder, "--save", saved]
+    cli.main(["append_index_bars", *folders, "--run-date", "2030-01-01"])
     stored = rows_of(read_table(spark, folder, INDEX_OBSERVATIONS))
     assert [(str(row[2]), row[-1]) for row in stored] == [("2029-12-31", 2)]
     assert rows_of(spark.read.parquet(saved)) == stored

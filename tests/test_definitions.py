@@ -1,21 +1,16 @@
 """Every job with an exact result must equal its plain SQL definition."""
 
-import pytest
-
 from bellwether.cli import jobs
-from bellwether.plans.definitions import sql_definition
-from tests.support import assert_matches_definition
-
-pytestmark = pytest.mark.parametrize("job", [job for job in jobs().values() if sql_definition(job)])
+from tests.support import assert_all_match_definitions
 
 
-def test_on_the_sample_tables(spark, sample_dir, job):
-    assert_matches_definition(spark, job, sample_dir)
+def test_on_the_sample_tables(spark, subtests, sample_dir):
+    assert_all_match_definitions(spark, subtests, jobs().values(), sample_dir)
 
 
-def test_on_awkward_tables_as_if_they_were_huge(spark, awkward_dir, as_if_huge, job):
-    assert_matches_definition(spark, job, awkward_dir)
+def test_on_awkward_tables_as_if_they_were_huge(spark, subtests, awkward_dir, as_if_huge):
+    assert_all_match_definitions(spark, subtests, jobs().values(), awkward_dir)
 
 
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_definition(spark, job, empty_dir)
+def test_on_empty_tables(spark, subtests, empty_dir):
+    assert_all_match_definitions(spark, subtests, jobs().values(), empty_dir)

@@ -30,7 +30,8 @@ def test_counts_have_at_most_eighteen_ascii_digits(spark):
 
 
 def test_dates_must_be_real_and_complete(spark):
-    texts = ["2024-02-29", "2024-02-29 23:59:59", "2023-02-29", "2024", "2024-2-9", "2024-02-29x", "2024-02-29 24:00:00"]
+    bad = ["2023-02-29", "2024", "2024-2-9", "2024-02-29x", "2024-02-29 24:00:00"]
+    texts = ["2024-02-29", "2024-02-29 23:59:59", *bad]
     leap_day = date(2024, 2, 29)
     assert applied(spark, parsing.parse_bar_date("x"), texts) == [leap_day, leap_day, *[None] * 5]
     assert applied(spark, parsing.parse_date("x"), [*texts, "0000-01-01"]) == [leap_day, *[None] * 7]
@@ -91,7 +92,8 @@ def test_json_objects_are_accepted_exactly_when_a_strict_parser_accepts_them(spa
 
 def test_the_last_of_repeated_json_keys_counts(spark):
     parsed = spark.sql("""SELECT from_json('{"a": "1", "b": "2", "a": null, "b": "3"}', 'map<string,string>') AS m""")
-    a, b, entries = parsed.select(json_text.member("m", "'a'"), json_text.member("m", "'b'"), json_text.members("m")).first()
+    lookups = json_text.member("m", "'a'"), json_text.member("m", "'b'"), json_text.members("m")
+    a, b, entries = parsed.select(*lookups).first()
     assert (a, b, entries) == (None, "3", [("a", None), ("b", "3")])
 
 

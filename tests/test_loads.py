@@ -61,7 +61,8 @@ def test_corrections_keep_ids_and_other_rows(spark, tmp_path):
 
 def test_backfill_takes_the_latest_document_and_skips_only_bad_entries(spark, tmp_path):
     documents = [
-        document("M:A", bar(0, "2024-06-04", 4), bar(0, "2024-06-05", "-"), bar(0, "latest", 1), fetched_at="2024-06-28"),
+        document("M:A", bar(0, "2024-06-04", 4), bar(0, "2024-06-05", "-"), bar(0, "latest", 1))
+        | {"fetched_at": "2024-06-28"},
         document("M:A", bar(0, "2024-06-03", 2), bar(0, "2024-06-04", 3), bar(0, "2024-06-05", 5)),
         {"marketsymbol": "M:A"},
     ]
@@ -77,11 +78,14 @@ def test_loading_csv_files(spark, tmp_path):
         return f"1,{close},{close},{close},{close},100,{stock_id},2024-06-{day:02d} 00:00:00"
 
     files = {
-        "7_daily%20M+A.csv": "\r\n".join([",".join(CSV_FIELDS), line(2, 1, 3), line(3, 1, 4), "", line(4, 1, 5), "1,2", ""]),
+        "7_daily%20M+A.csv": "\r\n".join(
+            [",".join(CSV_FIELDS), line(2, 1, 3), line(3, 1, 4), "", line(4, 1, 5), "1,2", ""]
+        ),
         "no_id.csv": "\n".join([line("3.00", 1, 4), line(5, 1, 5), line(6, 2, 6), line(7, 3, 6)]),
         "8_ignored.txt": line(8, 1, 8),
     }
-    folder, files_dir = write_tables(tmp_path, stocks=STOCKS, observations=STORED), drop_folder(tmp_path / "drop", files)
+    folder = write_tables(tmp_path, stocks=STOCKS, observations=STORED)
+    files_dir = drop_folder(tmp_path / "drop", files)
     loaded = loads.load_csv_history(spark, folder, files_dir, folder)
     assert rows_of(loaded, "stock_id", "status", "line_count", "close_price") == [
         (1, "appended", 2, 3),
@@ -124,7 +128,8 @@ def test_importing_json_files(spark, tmp_path):
     expected = [(date(2024, 6, day), file_id, "a.json", day - 1, day, None) for day in (2, 3, 4) for file_id in (1, 2)]
     columns = ("observation_date", "file_id", "file_name", "day_number", "close_price", "volume")
     assert rows_of(imported, *columns) == expected
-    assert [i for part in sorted(imported.inputFiles()) for i in pq.read_table(part)["file_id"].to_pylist()] == [1, 2] * 3
+    parts = map(pq.read_table, sorted(imported.inputFiles()))
+    assert [file_id for part in parts for file_id in part["file_id"].to_pylist()] == [1, 2] * 3
     assert rows_of(read_table(spark, output, loads.IMPORTED_HISTORY_PREVIEW), *columns) == expected[:5]
     rejected = rows_of(read_table(spark, output, loads.REJECTED_FILE_ENTRIES), "file_id", "reason")
     assert rejected == [(1, "bad_date"), (3, "malformed"), (4, "no_date")]

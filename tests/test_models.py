@@ -32,7 +32,8 @@ def sectors_dir(tmp_path_factory):
     """Eight sectors of fifteen stocks with similarities around 0.8, a flat stock and a short-lived one."""
     rng = np.random.default_rng(0)
     returns = np.repeat(rng.normal(0, 0.02, (8, 240)), 15, axis=0) + rng.normal(0, 0.01, (120, 240))
-    rows = [row for stock_id, series in enumerate([*returns, np.zeros(240), returns[0, :50]]) for row in bars(stock_id, series)]
+    every_series = [*returns, np.zeros(240), returns[0, :50]]
+    rows = [row for stock_id, series in enumerate(every_series) for row in bars(stock_id, series)]
     odd = [bar(0, None, 5), bar(0, DAYS[3], 5), bar(500, DAYS[3], None)]
     return write_tables(tmp_path_factory.mktemp("sectors"), observations=rows + odd)
 
@@ -87,7 +88,8 @@ def test_factor_loadings_are_null_if_nothing_moves(spark, tmp_path):
 )
 def test_correlated_pairs_are_all_true_and_nearly_complete(spark, folder, sizes):
     vectors = unit_matrix(folder)
-    exact = {pair: cosine for pair, cosine in (vectors @ vectors.T).stack().items() if pair[0] < pair[1] and cosine >= 0.8}
+    cosines = (vectors @ vectors.T).stack()
+    exact = {pair: cosine for pair, cosine in cosines.items() if pair[0] < pair[1] and cosine >= 0.8}
     found = rows_of(correlated.correlated_pairs(read_table(spark, folder, OBSERVATIONS), 0.8, **sizes))
     assert all(similarity == pytest.approx(exact[one, other]) for one, other, similarity in found)
     assert len({row[:2] for row in found}) == len(found) >= 0.95 * len(exact) > 20
@@ -103,7 +105,8 @@ def test_clusters_are_converged_and_nearly_as_good_as_the_best_of_ten_runs(spark
         return np.linalg.norm(points[:, None] - means, axis=2)
 
     def between_clusters(labels):
-        return sum(np.sum(labels == label) * np.sum((points[labels == label].mean(0) - points.mean(0)) ** 2) for label in set(labels))
+        groups = (points[labels == label] for label in set(labels))
+        return sum(len(group) * np.sum((group.mean(axis=0) - points.mean(axis=0)) ** 2) for group in groups)
 
     def k_means(seed):
         labels = (points @ np.random.default_rng(seed).permutation(points)[:8].T).argmax(axis=1)
@@ -136,7 +139,8 @@ def test_return_quantiles_are_within_their_rank_error(spark, folder):
 def with_history(rows):
     """Rows with twenty earlier ones, split at the holdout date."""
     earlier = rows.groupby("stock_id").value
-    rows = rows.assign(one=1.0, previous=earlier.shift(), recent=earlier.transform(lambda v: v.shift().rolling(20).mean()))
+    recent = earlier.transform(lambda values: values.shift().rolling(20).mean())
+    rows = rows.assign(one=1.0, previous=earlier.shift(), recent=recent)
     rows = rows.dropna(subset="recent")
     return rows[rows.observation_date < HOLDOUT_START], rows[rows.observation_date >= HOLDOUT_START]
 
@@ -149,7 +153,8 @@ def test_volume_forecasts_match_a_simple_regression_on_held_out_days(spark, tmp_
     result = research.forecast_volume(spark, folder, str(tmp_path))
     found = result.toPandas().sort_values(KEY)
     assert found.log_volume.to_numpy() == pytest.approx(held_out.value.to_numpy())
-    assert np.linalg.norm(found.predicted_log_volume - found.log_volume) <= 1.02 * np.linalg.norm(simple - held_out.value)
+    error = np.linalg.norm(found.predicted_log_volume - found.log_volume)
+    assert error <= 1.02 * np.linalg.norm(simple - held_out.value)
     assert_same(research.forecast_volume(spark, folder, str(tmp_path), retrain=False), result)
 
 
@@ -164,7 +169,8 @@ def test_large_move_chances_match_a_simple_regression_on_held_out_days(spark, tm
     result = research.predict_large_moves(spark, folder, str(tmp_path))
     found = result.toPandas().sort_values(KEY)
     assert list(found.large_move) == list(held_out.value > 0.03) and found.probability.between(0, 1).all()
-    assert np.mean((found.probability - found.large_move) ** 2) <= 1.02 * np.mean((simple - (held_out.value > 0.03)) ** 2)
+    error = np.mean((found.probability - found.large_move) ** 2)
+    assert error <= 1.02 * np.mean((simple - (held_out.value > 0.03)) ** 2)
     assert_same(research.predict_large_moves(spark, folder, str(tmp_path), retrain=False), result)
 
 
@@ -176,11 +182,14 @@ def test_forecasts_never_see_their_own_bar(spark, tmp_path, job):
     predictions = []
     for growth in (1.0, 1.2):
         observations = [*past, bar(1, DAYS[201], f"{last_close * growth:.2f}", volume=int(10**growth))]
-        predictions.append([row[3] for row in rows_of(job(spark, write_tables(tmp_path / str(growth), observations=observations)))])
+        folder = write_tables(tmp_path / str(growth), observations=observations)
+        predictions.append([row[3] for row in rows_of(job(spark, folder))])
     assert len(predictions[0]) == 19 and predictions[0] == pytest.approx(predictions[1])
 
 
-@pytest.mark.parametrize(("job", "constant"), [(research.forecast_volume, math.log(101)), (research.predict_large_moves, 0)])
+@pytest.mark.parametrize(
+    ("job", "constant"), [(research.forecast_volume, math.log(101)), (research.predict_large_moves, 0)]
+)
 def test_forecasts_with_nothing_or_only_a_constant_to_learn_from(spark, tmp_path, job, constant):
     flat = write_tables(tmp_path, observations=bars(1, np.zeros(200)))
     assert {row[3] for row in rows_of(job(spark, flat, holdout_start=DAYS[0]))} == {None}

@@ -26,7 +26,17 @@ from bellwether.sources.tables import (
 from bellwether.sources.warehouse import read_table, read_tables
 from bellwether.streaming import boards, monitors, quotes, update
 from tests.awkward import awkward_market
-from tests.support import arrow_table, assert_same, bar, document, failing_writes_to, page, record, rows_of, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same,
+    bar,
+    document,
+    failing_writes_to,
+    page,
+    record,
+    rows_of,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -49,7 +59,12 @@ def after_dying_at(table, run):
 
 
 def test_latest_prices(spark, tmp_path, deliver):
-    records = deliver(BAR_RECORDS, record("A", "2024-06-05", "3.665", record_id=5), record("A", "2024-06-03", 9), record("B", "2024-06-03", 4))
+    records = deliver(
+        BAR_RECORDS,
+        record("A", "2024-06-05", "3.665", record_id=5),
+        record("A", "2024-06-03", 9),
+        record("B", "2024-06-03", 4),
+    )
     run = partial(boards.stream_latest_prices, spark, records, str(tmp_path))
     assert rows_of(run(), "marketsymbol", "prior_close_price") == [("A", 9), ("B", None)]
     deliver(
@@ -66,10 +81,12 @@ def test_latest_prices(spark, tmp_path, deliver):
 
 
 def test_share_counts(spark, tmp_path, deliver):
-    run = partial(boards.stream_share_counts, spark, deliver(QUOTE_PAGES, page("A", 10), page("B", "--")), str(tmp_path))
+    pages = deliver(QUOTE_PAGES, page("A", 10), page("B", "--"))
+    run = partial(boards.stream_share_counts, spark, pages, str(tmp_path))
     columns = ("symbol", "shares_outstanding", "page_id", "page_count", "failing")
     assert rows_of(run(), *columns) == [("A", 10, 1, 1, False), ("B", None, None, 1, True)]
-    deliver(QUOTE_PAGES, page("A", "--", page_id=3), page("A", 7, page_id=4, fetched_at="2024-01-02"), page("B", 5, page_id=5))
+    old_page = page("A", 7, page_id=4, fetched_at="2024-01-02")
+    deliver(QUOTE_PAGES, page("A", "--", page_id=3), old_page, page("B", 5, page_id=5))
     board = after_dying_at(boards.LATEST_SHARE_COUNTS, run)
     assert rows_of(board, *columns) == [("A", 10, 1, 3, True), ("B", 5, 5, 2, False)]
 
@@ -104,7 +121,8 @@ def test_live_market_caps(spark, tmp_path, deliver):
 def test_breakout_alerts(spark, tmp_path, deliver):
     stocks = [{"marketsymbol": "A", "high_price_52_weeks": 5, "low_price_52_weeks": low} for low in (2, None)]
     folder, wide = write_tables(tmp_path, stocks=stocks), record("A", "2023-01-03", 3, high_price=6, low_price=1)
-    run = partial(monitors.stream_breakout_alerts, spark, folder, deliver(BAR_RECORDS, wide, record("A", "2024-06-03", 5)), folder)
+    records = deliver(BAR_RECORDS, wide, record("A", "2024-06-03", 5))
+    run = partial(monitors.stream_breakout_alerts, spark, folder, records, folder)
     run()
     deliver(BAR_RECORDS, wide, *[record("A", "2024-06-04", 1, record_id=3)] * 2)
     alerts = rows_of(after_dying_at(monitors.BREAKOUT_ALERTS, run), "record_id", "stock_id", "side")
@@ -125,7 +143,8 @@ def test_feed_health(spark, tmp_path, deliver):
 
 
 def assert_tables_follow_from_the_history(spark, folder):
-    observations, stocks, indexes, index_bars = read_tables(spark, folder, OBSERVATIONS, STOCKS, MARKET_INDEXES, REPLAYED_INDEX_BARS)
+    tables = (OBSERVATIONS, STOCKS, MARKET_INDEXES, REPLAYED_INDEX_BARS)
+    observations, stocks, indexes, index_bars = read_tables(spark, folder, *tables)
     ids = rows_of(observations, "id")
     assert len(set(ids)) == len(ids)
     assert_same(index_bars, index_reports.index_history_replay(spark, folder))
@@ -166,13 +185,14 @@ def test_the_update_stream_writes_only_differences_until_another_job_steps_in(sp
         stocks=[{"marketsymbol": symbol, "shares_outstanding": 10**6} for symbol in "ABC"],
         observations=stored,
         market_indexes=[{}] * 3,
-        index_members=[{"index_id": index_id, "stock_id": stock_id} for index_id, stock_id in ((1, 1), (2, 1), (2, 2), (3, 3))],
+        index_members=[{"index_id": index, "stock_id": stock} for index, stock in ((1, 1), (2, 1), (2, 2), (3, 3))],
         bar_records=[record("C", "2023-09-01", 1)],
     )
     run = partial(update.stream_update, spark, folder, deliver(BAR_RECORDS), folder)
     run()
 
-    deliver(BAR_RECORDS, *(record("A", last + timedelta(days=1), 5) for _ in range(20)), record("B", last - timedelta(days=101), 7))
+    on_time, late = record("A", last + timedelta(days=1), 5), record("B", last - timedelta(days=101), 7)
+    deliver(BAR_RECORDS, *[on_time] * 20, late)
     run()
     assert_tables_follow_from_the_history(spark, folder)
     (written,) = (tmp_path / REPLAYED_INDEX_BARS.name).glob("*.upsert.*")

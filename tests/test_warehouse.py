@@ -35,7 +35,8 @@ def test_appends_upserts_and_replacements_apply_in_order(spark, warehouse):
 def test_a_write_that_fails_halfway_is_invisible(spark, warehouse):
     warehouse.replace(NOTES, notes(spark, {1: "kept"}))
     with pytest.raises(Exception, match="staged failure"):
-        warehouse.replace(NOTES, spark.range(8).selectExpr("id", "if(id = 7, raise_error('staged failure'), 'x') AS note"))
+        note = "if(id = 7, raise_error('staged failure'), 'x') AS note"
+        warehouse.replace(NOTES, spark.range(8).selectExpr("id", note))
     warehouse.append(NOTES, notes(spark, {2: "added"}))
     assert rows_of(warehouse.read(NOTES)) == [(1, "kept"), (2, "added")]
 
