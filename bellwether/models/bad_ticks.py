@@ -25,10 +25,11 @@ _MEDIAN_TO_DEVIATION = 1.4826
 def bad_tick_scores(observations: DataFrame, stocks: DataFrame) -> DataFrame:
     """Score every bar that has a close from 0 (sound) to 1 (surely an error), with a ``verdict``.
 
-    Deviations are measured in the stock's own ``typical_move``, a robust estimate of its daily volatility.
+    Deviations are measured in the stock's own ``typical_move``, a robust estimate of its volatility on
+    the days it moves at all, so that a thinly traded stock's every trade does not look like an error.
     Errors are ``not_positive``, ``spike`` (the close), or ``stray_price`` (the open, high or low).
     Other bars are ``level_shift`` (a large move that lasts), ``unconfirmed`` (a large move with nothing on one
-    side to judge it by, scored at most one half) or ``normal``.
+    side to compare it with, scored at most one half) or ``normal``.
     """
     by_date = STOCK.by_date()
     whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -47,7 +48,7 @@ def bad_tick_scores(observations: DataFrame, stocks: DataFrame) -> DataFrame:
         {
             "before": median_level(-1),
             "after": median_level(1),
-            "move": distance_back(1),
+            "move": F.nullif(distance_back(1), F.lit(0)),
             "jump": F.least(*map(distance_back, (1, 2, 3))),
         }
     )

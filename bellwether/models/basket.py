@@ -1,7 +1,7 @@
 """Small long-only baskets that track an index.
 
 No task could hold all members of a large index, so they compete in heats of a few hundred. Each heat picks
-its best basket, the picked stocks go on to the next round, and the last heat decides (after Mirzasoleiman et
+its best basket, the picked stocks go on to the next stage, and the last heat decides (after Mirzasoleiman et
 al., "Distributed Submodular Maximization", 2013). Most indexes fit into one heat from the start.
 """
 
@@ -73,10 +73,10 @@ def tracking_baskets(
 
     finals = []
     entrants = memberships.select("index_id", "stock_id")
-    for round_number in itertools.count():
+    for stage in itertools.count():
         heats = entrants.groupBy("index_id").agg(F.expr(f"ceil(count(*) / {heat_size}) AS heats"))
         drawn = salted_join(entrants, heats, ["index_id"], salt_by=["stock_id"]).selectExpr(
-            "index_id", "stock_id", f"pmod(hash(stock_id, {round_number}), heats) AS heat"
+            "index_id", "stock_id", f"pmod(hash(stock_id, {stage}), heats) AS heat"
         )
         goals = targets.join(heats, "index_id").selectExpr(
             "index_id AS goal_id", "explode(sequence(0L, heats - 1)) AS goal_heat", "heats", "vector AS target"

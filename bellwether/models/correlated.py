@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from bellwether.functions.expressions import evaluated_once
 from bellwether.models.vectors import as_matrix, dot, unit_vectors
+from bellwether.operators.copies import pairs_with_copies
 from bellwether.operators.memberships import SERIES_FAN_OUT
 from bellwether.operators.skew import salted_join
 from bellwether.runtime import checkpointed
@@ -26,6 +27,7 @@ from bellwether.runtime import checkpointed
 SKETCH_BITS = 1024
 MISS_RATE = 0.01
 TYPICAL_BUCKET = 256
+MIN_BUCKETS_PER_BAND = 16
 BLOCK_SIZE = 2048
 
 
@@ -36,22 +38,36 @@ def correlated_pairs(
     if not 0 < min_similarity < 1:
         raise ValueError("The similarity must lie between 0 and 1.")
     vectors = checkpointed(unit_vectors(observations).drop("return_count"))
+    fingerprint = "array(xxhash64(1, vector), xxhash64(2, vector)) AS fingerprint"
+
+    def search(ids: DataFrame) -> DataFrame:
+        distinct = vectors.join(ids.toDF("stock_id"), "stock_id", "left_semi")
+        bands, band_bits, max_distance = _tuning(ids.count() / typical_bucket, min_similarity)
+        candidates = checkpointed(_close_sketches(_buckets(distinct, bands, band_bits), max_distance, block_size))
+        return _with_similarity(candidates, vectors).where(f"similarity >= {min_similarity}D")
+
+    pairs = pairs_with_copies(vectors.selectExpr("stock_id AS id", fingerprint, "1D AS similarity"), search)
+    return pairs.toDF("stock_id", "other_stock_id", "similarity")
+
+
+def _tuning(buckets_per_band: float, min_similarity: float) -> tuple[int, int, float]:
+    """The number of bands, their length, and in how many bits the sketches of a candidate pair may differ.
+
+    Bands lengthen with the number of stocks so that buckets stay small, and multiply to keep the recall.
+    """
     bit_differs = math.acos(min_similarity) / math.pi
-    # Bands lengthen with the number of stocks so that buckets stay small, and multiply to keep the recall.
-    band_bits = math.ceil(math.log2(max(vectors.count() / typical_bucket, 2)))
+    band_bits = math.ceil(math.log2(max(buckets_per_band, MIN_BUCKETS_PER_BAND)))
     bands = math.ceil(math.log(MISS_RATE) / math.log1p(-((1 - bit_differs) ** band_bits)))
-    max_distance = SKETCH_BITS * bit_differs + 3.5 * math.sqrt(SKETCH_BITS * bit_differs * (1 - bit_differs))
+    deviation = math.sqrt(SKETCH_BITS * bit_differs * (1 - bit_differs))
+    return bands, band_bits, SKETCH_BITS * bit_differs + 3.5 * deviation
+
 
-    candidates = checkpointed(_close_sketches(_buckets(vectors, bands, band_bits), max_distance, block_size))
-    others = vectors.toDF("other_stock_id", "other_vector")
+def _with_similarity(candidates: DataFrame, vectors: DataFrame) -> DataFrame:
     pairs = candidates
-    for lookup, key, partner in ((vectors, "stock_id", "other_stock_id"), (others, "other_stock_id", "stock_id")):
-        pairs = salted_join(pairs, lookup, [key], salt_by=[partner], fan_out=SERIES_FAN_OUT, sized_by=candidates)
-    return (
-        evaluated_once(pairs, similarity=dot("vector", "other_vector"))
-        .where(f"similarity >= {min_similarity}D")
-        .select("stock_id", "other_stock_id", "similarity")
-    )
+    for side, partner in (("id", "other_id"), ("other_id", "id")):
+        lookup = vectors.toDF(side, f"{side}_vector")
+        pairs = salted_join(pairs, lookup, [side], salt_by=[partner], fan_out=SERIES_FAN_OUT, sized_by=candidates)
+    return evaluated_once(pairs, similarity=dot("id_vector", "other_id_vector")).select("id", "other_id", "similarity")
 
 
 def _buckets(vectors: DataFrame, bands: int, band_bits: int) -> DataFrame:
@@ -88,7 +104,7 @@ def _close_sketches(buckets: DataFrame, max_distance: float, block_size: int) ->
         close = distances <= max_distance
         near, far = np.nonzero(np.triu(close, 1) if key[1] == key[2] else close)
         one, other = ids[left[near]], ids[right[far]]
-        return pa.table({"stock_id": np.minimum(one, other), "other_stock_id": np.maximum(one, other)})
+        return pa.table({"id": np.minimum(one, other), "other_id": np.maximum(one, other)})
 
     sizes = buckets.groupBy("bucket").agg(F.expr("count(*) AS size")).where("size > 1")
     blocks = sizes.selectExpr("bucket", f"ceil(size / {block_size}) AS blocks")
@@ -97,6 +113,6 @@ def _close_sketches(buckets: DataFrame, max_distance: float, block_size: int) ->
         .selectExpr("*", "pmod(hash(stock_id), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS partner")
         .selectExpr("* EXCEPT (blocks, partner)", "least(block, partner) AS low", "greatest(block, partner) AS high")
         .groupBy("bucket", "low", "high")
-        .applyInArrow(compare, "stock_id bigint, other_stock_id bigint")
+        .applyInArrow(compare, "id bigint, other_id bigint")
         .distinct()
     )

@@ -61,10 +61,10 @@ STOCK = Series("stock", "price", PRICE)
 INDEX = Series("index", "value", LEVEL)
 
 
-def daily_bars(history: DataFrame, series: Series = STOCK) -> DataFrame:
-    """The lowest-id row of each entity and date. Undated rows are left out."""
+def daily_bars(history: DataFrame, series: Series = STOCK, *totals: str) -> DataFrame:
+    """The lowest-id row of each entity and date, with any SQL ``totals`` over the day's rows. Undated rows drop out."""
     values = [column for column in history.columns if column not in ("id", *series.day_key)]
-    return first_per_key(history.where("observation_date IS NOT NULL"), series.day_key, "id", values)
+    return first_per_key(history.where("observation_date IS NOT NULL"), series.day_key, "id", values, *totals)
 
 
 def positive_closes(history: DataFrame, series: Series = STOCK) -> DataFrame:
@@ -120,15 +120,6 @@ def resample(observations: DataFrame) -> DataFrame:
 
 def compact(observations: DataFrame) -> DataFrame:
     """The daily bars, with the number of ``copies`` of each and whether any copy is ``conflicting``."""
-    kept = [column for column in observations.columns if column not in ("id", *STOCK.day_key)]
     varies = (f"min({column}) < max({column}) OR count({column}) NOT IN (0, count(*))" for column in BAR_VALUES)
-    return (
-        observations.where("observation_date IS NOT NULL")
-        .groupBy(*STOCK.day_key)
-        .agg(
-            F.expr("min(id) AS id"),
-            *(F.expr(f"min_by({column}, id) AS {column}") for column in kept),
-            F.expr("count(*) AS copies"),
-            F.expr(f"coalesce({' OR '.join(varies)}, false) AS conflicting"),
-        )
-    )
+    conflicting = f"({' OR '.join(varies)}) IS TRUE AS conflicting"
+    return daily_bars(observations, STOCK, "count(*) AS copies", conflicting)

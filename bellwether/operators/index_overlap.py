@@ -12,13 +12,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bellwether.operators.copies import PAIR_FAN_OUT, pairs_with_copies
 from bellwether.operators.listings import active_stocks
 from bellwether.operators.skew import rank_in_groups, salted_join
 from bellwether.runtime import checkpointed
 
-# A stock that leads many sets is met by about as many probes, so its work is split early.
-PROBE_FAN_OUT = 500
-
 
 def similar_indexes(memberships: DataFrame, stocks: DataFrame, min_overlap: Fraction) -> DataFrame:
     """Every pair of indexes whose shared active members are at least ``min_overlap`` of their union."""
@@ -26,6 +24,20 @@ def similar_indexes(memberships: DataFrame, stocks: DataFrame, min_overlap: Frac
         raise ValueError("The overlap must be above 0 and at most 1.")
     pairs = memberships.select("index_id", "stock_id")
     held = checkpointed(salted_join(pairs, active_stocks(stocks), ["stock_id"], "left_semi", salt_by=["index_id"]))
+    fingerprints = held.groupBy(F.col("index_id").alias("id")).agg(
+        F.expr("array(bit_xor(xxhash64(1, stock_id)), bit_xor(xxhash64(2, stock_id))) AS fingerprint"),
+        F.expr("count(*) AS shared_stocks"),
+        F.expr("1D AS overlap"),
+    )
+
+    def search(ids: DataFrame) -> DataFrame:
+        distinct_sets = salted_join(held, ids.toDF("index_id"), ["index_id"], "left_semi", salt_by=["stock_id"])
+        return _similar_sets(distinct_sets, min_overlap)
+
+    return pairs_with_copies(fingerprints, search).toDF("index_id", "other_index_id", "shared_stocks", "overlap")
+
+
+def _similar_sets(held: DataFrame, min_overlap: Fraction) -> DataFrame:
     holders = held.groupBy("stock_id").agg(F.expr("count(*) AS holders"))
     counted = salted_join(held, holders, ["stock_id"], salt_by=["index_id"])
     ranked = rank_in_groups(counted, ["index_id"], [F.asc("holders"), F.asc("stock_id")])
@@ -41,8 +53,8 @@ def similar_indexes(memberships: DataFrame, stocks: DataFrame, min_overlap: Frac
         .agg(F.expr("count(*) AS shared_stocks"))
         .where(_enough("shared_stocks", "both_sizes", min_overlap))
         .selectExpr(
-            "least(small_id, large_id) AS index_id",
-            "greatest(small_id, large_id) AS other_index_id",
+            "small_id AS id",
+            "large_id AS other_id",
             "shared_stocks",
             "shared_stocks / (both_sizes - shared_stocks) AS overlap",
         )
@@ -64,7 +76,7 @@ def _candidate_pairs(sets: DataFrame, overlap: Fraction) -> DataFrame:
     small = side("small").where(_enough("small_rest", "2 * small_size", overlap))
     large = side("large").where(_enough("large_rest", "large_size + large_rest", overlap))
     return (
-        salted_join(large, small, ["stock_id"], salt_by=["large_id"], fan_out=PROBE_FAN_OUT)
+        salted_join(large, small, ["stock_id"], salt_by=["large_id"], fan_out=PAIR_FAN_OUT)
         .where("small_size < large_size OR small_size = large_size AND small_id < large_id")
         .where(_enough("least(small_rest, large_rest)", "small_size + large_size", overlap))
         .selectExpr("small_id", "large_id", "small_size + large_size AS both_sizes")

@@ -19,14 +19,14 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], va
     return rows.groupBy(*key).agg(latest).select(*key, "latest.*")
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], row_id: str, values: Iterable[str]) -> DataFrame:
-    """Per key, ``row_id`` and ``values`` of the row with the lowest ``row_id``.
+def first_per_key(rows: DataFrame, key: Sequence[str], row_id: str, values: Iterable[str], *totals: str) -> DataFrame:
+    """Per key, ``row_id`` and ``values`` of the row with the lowest ``row_id``, and SQL ``totals`` over all rows.
 
     Rows that share an id must be copies. One ``min_by`` per column then picks one whole row, and unlike a
     struct it fits Spark's fast hash aggregate.
     """
-    picks = (F.expr(f"min_by({column}, {row_id}) AS {column}") for column in values)
-    return rows.groupBy(*key).agg(F.expr(f"min({row_id}) AS {row_id}"), *picks)
+    picks = (f"min_by({column}, {row_id}) AS {column}" for column in values)
+    return rows.groupBy(*key).agg(*map(F.expr, (f"min({row_id}) AS {row_id}", *picks, *totals)))
 
 
 def update_matched(table: DataFrame, updates: DataFrame, key: str = "id") -> DataFrame:

@@ -56,16 +56,29 @@ def salted_join(
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame | None:
-    """Checkpointed keys of fixed width marked for broadcast, or None if there are too many of them."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else None
+def narrowed(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``incoming``, and a part of ``stored`` that has every row with one of its keys, picked without a shuffle.
+
+    Otherwise one late row in a small batch would send a whole table through the merge. What is broadcast is a
+    counted list of key hashes or, if there are too many of those, the batch's distinct dates.
+    """
+    if will_be_broadcast(stored):
+        return incoming, stored
+    incoming = checkpointed(incoming)
+    if incoming.count() <= MAX_BROADCAST_KEYS:
+        hashes = F.broadcast(incoming.select(F.xxhash64(*key).alias("_hash")))
+        stored = stored.join(hashes, F.xxhash64(*key) == F.col("_hash"), "left_semi")
+    elif "observation_date" in key:
+        dates = F.broadcast(incoming.selectExpr("observation_date AS _date").distinct())
+        stored = stored.join(dates, F.col("observation_date") == F.col("_date"), "left_semi")
+    return incoming, stored
 
 
 def rows_of_stocks(history: DataFrame, stocks: DataFrame) -> DataFrame:
     """The history rows of the stocks in a checkpointed frame. If those are few, the history is not shuffled."""
     ids = stocks.select("stock_id")
-    if (few := broadcast_if_few(ids)) is not None:
-        return history.join(few, "stock_id", "left_semi")
+    if ids.count() <= MAX_BROADCAST_KEYS:
+        return history.join(F.broadcast(ids), "stock_id", "left_semi")
     return salted_join(history, ids.distinct(), ["stock_id"], "left_semi", salt_by=["id"])
 
 

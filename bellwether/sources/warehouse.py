@@ -4,9 +4,9 @@ Parquet files cannot be updated, and overwriting them in place loses the table i
 So every write goes to a new folder and counts once Spark has put ``_SUCCESS`` into it::
 
     stocks.parquet                          the table as supplied
-    stocks/write=000001.replace./           a whole new version
-    observations/write=000001.append./      more rows
-    observations/write=000002.upsert./      rows that take the place of those with their key
+    stocks/write=000001.replace/            a whole new version
+    observations/write=000001.append/       more rows
+    observations/write=000002.upsert/       rows that take the place of those with their key
 
 Nothing is ever deleted, so a DataFrame keeps showing the table as it was when it was read.
 A table takes one writer at a time.
@@ -41,13 +41,13 @@ class _Write(NamedTuple):
 
     @property
     def path(self) -> str:
-        return f"{self.table_dir}/write={self.number:06d}.{self.kind}.{self.label}"
+        return f"{self.table_dir}/write={self.number:06d}.{self.kind}.{self.label}".removesuffix(".")
 
     @classmethod
     def at(cls, path: str) -> _Write:
         table_dir, name = path.removesuffix("/_SUCCESS").rsplit("/write=", 1)
-        number, kind, label = name.split(".", 2)
-        return cls(int(number), kind, label, table_dir)
+        number, kind, *label = name.split(".", 2)
+        return cls(int(number), kind, "".join(label), table_dir)
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bellwether.functions.money import rounded_change
 from bellwether.operators.ingest import latest_records
+from bellwether.operators.skew import narrowed
 from bellwether.sources.pages import scrape_shares
 from bellwether.sources.records import parse_records
 from bellwether.sources.tables import BAR_RECORDS, PRICE, QUOTE_PAGES, Table
@@ -89,7 +90,7 @@ def _store_share_counts(warehouse: Warehouse, changed: DataFrame) -> None:
 
 def _merge_prices(warehouse: Warehouse, records: DataFrame) -> None:
     """A date that has dropped out of a symbol's last two can never matter again, so those are all the state."""
-    board = warehouse.read_before(LATEST_PRICES)
+    records, board = narrowed(records, warehouse.read_before(LATEST_PRICES), ["marketsymbol"])
     remembered = board.selectExpr("marketsymbol", "inline(last_bars)", "false AS arrived")
     candidates = remembered.unionByName(records.selectExpr("*", "true AS arrived"))
     bars = latest_records(candidates, ["close_price", "arrived"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bellwether.functions.dates import start_of_hour
 from bellwether.functions.symbols import market_of
 from bellwether.operators.listings import active_stocks
-from bellwether.operators.skew import salted_join
+from bellwether.operators.skew import narrowed, salted_join
 from bellwether.runtime import cached, concurrently
 from bellwether.sources.records import parse_records
 from bellwether.sources.tables import BAR_RECORDS, PRICE, STOCKS, Table
@@ -84,6 +84,7 @@ def _append_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
             .distinct()
         )
         raised = warehouse.read_before(BREAKOUT_ALERTS, date_span(records))
+        alerts, raised = narrowed(alerts, raised, ["record_id", "observation_date"])
         warehouse.append(BREAKOUT_ALERTS, alerts.join(raised, list(BREAKOUT_ALERTS.key), "left_anti"))
 
 

@@ -14,6 +14,7 @@ from bellwether.operators.bars import STOCK
 from bellwether.operators.ingest import SYMBOL_DAY
 from bellwether.operators.keys import first_per_key
 from bellwether.operators.listings import active_stocks
+from bellwether.operators.skew import narrowed
 from bellwether.plans.common import REJECTED_ENTRIES, not_ok
 from bellwether.runtime import cached, concurrently
 from bellwether.sources.pages import scrape_shares
@@ -98,9 +99,10 @@ def _merge_documents(warehouse: Warehouse, documents: DataFrame) -> None:
 
 
 def _merge_entries(warehouse: Warehouse, entries: DataFrame) -> None:
-    stored = warehouse.read_before(QUOTED_BARS, date_span(entries)).selectExpr(*SYMBOL_DAY, "document_id AS stored_id")
-    earliest = first_per_key(entries, SYMBOL_DAY, "document_id", BAR_VALUES).join(stored, SYMBOL_DAY, "left")
-    warehouse.upsert(QUOTED_BARS, earliest.where("stored_id IS NULL OR document_id < stored_id"))
+    earliest = first_per_key(entries, SYMBOL_DAY, "document_id", BAR_VALUES)
+    earliest, stored = narrowed(earliest, warehouse.read_before(QUOTED_BARS, date_span(entries)), SYMBOL_DAY)
+    compared = earliest.join(stored.selectExpr(*SYMBOL_DAY, "document_id AS stored_id"), SYMBOL_DAY, "left")
+    warehouse.upsert(QUOTED_BARS, compared.where("stored_id IS NULL OR document_id < stored_id"))
 
 
 def _merge_caps(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -113,9 +115,9 @@ def _merge_caps(warehouse: Warehouse, batch: DataFrame) -> None:
         latest = [F.max("record").alias("record"), F.max("page").alias("page")]
         per_symbol = news.groupBy("source", "spelling", "observation_date").agg(*latest)
         arrived = per_symbol.join(spellings, ["source", "spelling"])
+        arrived, stored = narrowed(arrived, warehouse.read_before(LIVE_MARKET_CAPS, date_span(news)), STOCK.day_key)
         merged = (
-            warehouse.read_before(LIVE_MARKET_CAPS, date_span(news))
-            .selectExpr(*STOCK.day_key, _RECORD, _PAGE, "false AS arrived")
+            stored.selectExpr(*STOCK.day_key, _RECORD, _PAGE, "false AS arrived")
             .union(arrived.selectExpr(*STOCK.day_key, "record", "page", "true"))
             .groupBy(*STOCK.day_key)
             .agg(*latest, F.bool_or("arrived").alias("arrived"))

@@ -29,10 +29,10 @@ def bars(stock_id, returns):
 
 @pytest.fixture(scope="module")
 def sectors_dir(tmp_path_factory):
-    """Eight sectors of fifteen stocks with similarities around 0.8, a flat stock and a short-lived one."""
+    """Eight sectors of fifteen stocks with similarities near 0.8, exact copies, a flat stock and a short-lived one."""
     rng = np.random.default_rng(0)
     returns = np.repeat(rng.normal(0, 0.02, (8, 240)), 15, axis=0) + rng.normal(0, 0.01, (120, 240))
-    every_series = [*returns, np.zeros(240), returns[0, :50]]
+    every_series = [*returns, *returns[[0, 0, 0, 1]], np.zeros(240), returns[0, :50]]
     rows = [row for stock_id, series in enumerate(every_series) for row in bars(stock_id, series)]
     odd = [bar(0, None, 5), bar(0, DAYS[3], 5), bar(500, DAYS[3], None)]
     return write_tables(tmp_path_factory.mktemp("sectors"), observations=rows + odd)
@@ -230,6 +230,11 @@ def test_baskets_are_small_long_only_and_fully_invested(spark, folder):
     assert np.allclose(found.groupby("index_id").weight.sum(), 1)
 
 
+def test_the_rare_trades_of_a_thinly_traded_stock_are_normal(spark, tmp_path):
+    folder = write_tables(tmp_path, observations=bars(1, [0.06, -0.06, 0, 0, 0, 0] * 40))
+    assert set(rows_of(research.bad_tick_scores(spark, folder), "verdict")) == {("normal",)}
+
+
 def test_bad_ticks_score_high_and_splits_and_real_jumps_score_low(spark, tmp_path):
     returns = np.random.default_rng(0).normal(0, 0.015, 240)
     returns[[49, 99]] = math.log(1 / 3), 0.25

@@ -1,12 +1,15 @@
 """The building blocks for heavy keys give the same rows as the plain operation, in more tasks."""
 
 import random
+from fractions import Fraction
+from itertools import combinations
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bellwether.operators import skew
+from bellwether.operators.index_overlap import similar_indexes
 from bellwether.operators.issuers import connected_components
 from bellwether.operators.keys import ID_LANES, update_matched, with_new_ids
 from tests.support import assert_same, rows_of
@@ -80,3 +83,18 @@ def test_components_follow_long_chains_and_big_stars(spark):
     groups.append([999, *range(500)])
     expected = sorted((node, min(group)) for group in groups for node in group if node != min(group))
     assert rows_of(connected_components(spark.createDataFrame(edges, "child bigint, parent bigint"))) == expected
+
+
+@pytest.mark.parametrize("min_overlap", [Fraction(1, 2), Fraction(2, 7)])
+def test_similar_indexes_among_many_copies_and_a_stock_that_all_hold(spark, as_if_huge, min_overlap):
+    rng = random.Random(0)
+    sets = [{0, *rng.sample(range(16), rng.randrange(12))} for _ in range(80)] + [{0, 1, 2, 3}] * 40
+    rng.shuffle(sets)
+    pairs = [(index_id, stock_id) for index_id, held in enumerate(sets) for stock_id in held]
+    memberships = spark.createDataFrame(pairs, "index_id bigint, stock_id bigint")
+    found = similar_indexes(memberships, spark.range(16).selectExpr("id", "false AS inactive"), min_overlap)
+    assert rows_of(found) == [
+        (one, other, len(a & b), len(a & b) / len(a | b))
+        for (one, a), (other, b) in combinations(enumerate(sets), 2)
+        if Fraction(len(a & b), len(a | b)) >= min_overlap
+    ]

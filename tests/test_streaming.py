@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bellwether.functions.money import market_caps
-from bellwether.operators import snapshots
+from bellwether.operators import incremental, snapshots
 from bellwether.operators.bars import INDEX, STOCK
 from bellwether.operators.listings import active_stocks
 from bellwether.plans import index_reports, loads
@@ -161,7 +161,9 @@ def assert_tables_follow_from_the_history(spark, folder):
         assert_same(table.where("refreshed_on IS NOT NULL").select(expected.columns), expected)
 
 
-def test_the_update_stream_on_awkward_input_equals_one_big_batch(spark, tmp_path, deliver):
+def test_the_update_stream_on_awkward_input_equals_one_big_batch(spark, tmp_path, deliver, monkeypatch):
+    # Over a tenth of these records are very old. Counting them as late splits the history in the middle.
+    monkeypatch.setattr(incremental, "LATE_SHARE", 0.6)
     market = awkward_market(seed=2)
     folder, at_once = (write_tables(tmp_path / name, **market) for name in ("batched", "at_once"))
     run = partial(update.stream_update, spark, folder, deliver(BAR_RECORDS, *market["bar_records"][:60]), folder)
