@@ -22,7 +22,9 @@ FILES_PER_BATCH = 10_000
 
 def arrivals(spark: SparkSession, table: Table, folder: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the table's declared schema."""
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    # By default Spark skips a file that is a week older than the newest one, such as one moved in late.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(table.schema).options(**options).parquet(folder)
 
 
 def process_available(
@@ -38,4 +40,8 @@ def process_available(
         apply_batch(warehouse.labelled(f"{name}-{batch_id}"), batch)
 
     writer = stream.writeStream.foreachBatch(apply).outputMode(output_mode).trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{warehouse.output_dir}/_streams/{name}").awaitTermination()
+    query = writer.start(checkpointLocation=f"{warehouse.output_dir}/_streams/{name}")
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

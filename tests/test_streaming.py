@@ -1,9 +1,11 @@
 """Streams give the same tables whatever the batches, and survive dying in the middle of one."""
 
+import os
 import uuid
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -80,6 +82,17 @@ def test_latest_prices(spark, tmp_path, deliver):
     ]
 
 
+def test_a_file_with_an_old_timestamp_is_not_skipped(spark, tmp_path, deliver):
+    records = Path(deliver(BAR_RECORDS, record("A", "2024-06-05", 1)))
+    run = partial(boards.stream_latest_prices, spark, str(records), str(tmp_path))
+    run()
+    seen = set(records.iterdir())
+    deliver(BAR_RECORDS, record("B", "2024-06-05", 2, record_id=2))
+    (late_file,) = set(records.iterdir()) - seen
+    os.utime(late_file, (10**9, 10**9))
+    assert rows_of(run(), "marketsymbol") == [("A",), ("B",)]
+
+
 def test_share_counts(spark, tmp_path, deliver):
     pages = deliver(QUOTE_PAGES, page("A", 10), page("B", "--"))
     run = partial(boards.stream_share_counts, spark, pages, str(tmp_path))
