@@ -107,8 +107,10 @@ def _read_plain(lookup: Lookup) -> str:
 
 
 def _first_element(tag: str, attribute: str, value: str) -> str:
-    start = rf"<(?i:{tag}){_ATTRIBUTE}*?\s++(?i:{attribute})=(?:{value})"
-    return rf"\A(?:{_TEXT}|(?!{start})(?:{_MARKUP}))*+(?:\z|(?={start})({_plain_element(tag)}))"
+    """Skips to the first tag whose attribute has the value, or has an entity that might spell it."""
+    start = rf"<(?i:{tag}){_ATTRIBUTE}*?\s++(?i:{attribute})="
+    doubtful = rf"""{start}(?:{value}|"[^"&]*+&|'[^'&]*+&)"""
+    return rf"\A(?:{_TEXT}|(?!{doubtful})(?:{_MARKUP}))*+(?:\z|(?={start}(?:{value}))({_plain_element(tag)}))"
 
 
 def _plain_element(tag: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +26,15 @@ def active_indexes(indexes: DataFrame, *columns: str) -> DataFrame:
     return indexes.where("NOT inactive").selectExpr("id AS index_id", *columns)
 
 
-def with_known_symbol(rows: DataFrame, stocks: DataFrame, row_id: str, unparsed: DataFrame | None = None) -> DataFrame:
+def with_known_symbol(
+    rows: DataFrame, stocks: DataFrame, salt_by: Sequence[str], unparsed: DataFrame | None = None
+) -> DataFrame:
     """Add ``known_symbol``: whether an active stock has exactly the row's ``marketsymbol``.
 
     If the rows are costly to compute, heavy symbols are counted in the ``unparsed`` input instead.
     """
     known = active_stocks(stocks, "marketsymbol").selectExpr("marketsymbol", "true AS known_symbol").distinct()
-    flagged = salted_join(rows, known, ["marketsymbol"], "left", salt_by=[row_id], sized_by=unparsed)
+    flagged = salted_join(rows, known, ["marketsymbol"], "left", salt_by=salt_by, sized_by=unparsed)
     return flagged.fillna({"known_symbol": False})
 
 

@@ -8,6 +8,7 @@ from bellwether.operators.bars import INDEX, STOCK, Series
 from bellwether.operators.keys import with_new_ids
 from bellwether.operators.listings import with_known_symbol
 from bellwether.operators.memberships import active_memberships
+from bellwether.sources.records import DELIVERY
 from bellwether.sources.tables import INDEX_MEMBERS, INDEX_OBSERVATIONS, MARKET_INDEXES, OBSERVATIONS, Table
 from bellwether.sources.warehouse import Warehouse, read_tables
 
@@ -52,7 +53,7 @@ def not_ok(parsed: DataFrame) -> DataFrame:
 def quarantine_records(warehouse: Warehouse, records: DataFrame, stocks: DataFrame) -> None:
     """Set aside, once each, the parsed records that are invalid or match no active stock."""
     rejected = (
-        with_known_symbol(records, stocks, "record_id")
+        with_known_symbol(records, stocks, DELIVERY)
         .where("status != 'ok' OR NOT known_symbol")
         .selectExpr("record_id", "received_at", "marketsymbol", "if(status = 'ok', 'unknown_stock', status) AS reason")
     )

@@ -83,7 +83,7 @@ def quote_document_triage(spark: SparkSession, input_dir: str, run_date: date =
         "array_min(dates) AS first_date",
         "array_max(dates) AS last_date",
     )
-    return listings.with_known_symbol(quotes, stocks, "document_id", documents).drop("marketsymbol")
+    return listings.with_known_symbol(quotes, stocks, ["document_id"], documents).drop("marketsymbol")
 
 
 def collect_all_stock_quotes(

@@ -23,7 +23,7 @@ from bellwether.sources.tables import (
     STOCKS,
     Table,
 )
-from bellwether.sources.warehouse import Warehouse, read_table, read_tables
+from bellwether.sources.warehouse import Warehouse, by_month, read_table, read_tables
 
 LARGE_CAP_MEMBERS = Table(
     "large_cap_members",
@@ -55,7 +55,7 @@ def index_history_replay(spark: SparkSession, input_dir: str, output_dir: str |
     warehouse = Warehouse.open(spark, input_dir, output_dir)
     observations, stocks, indexes, members = map(warehouse.read, (OBSERVATIONS, STOCKS, MARKET_INDEXES, INDEX_MEMBERS))
     replayed = index_levels.replay(observations, stocks, active_memberships(indexes, members))
-    return warehouse.replace(REPLAYED_INDEX_BARS, replayed)
+    return warehouse.replace(REPLAYED_INDEX_BARS, by_month(replayed))
 
 
 def index_history_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:

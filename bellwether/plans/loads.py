@@ -11,7 +11,7 @@ from bellwether.plans.common import REJECTED_ENTRIES, REJECTED_RECORDS, append_b
 from bellwether.runtime import cached, checkpointed, concurrently, scratch_dir
 from bellwether.sources import files
 from bellwether.sources.quotes import quote_entries
-from bellwether.sources.records import parse_records
+from bellwether.sources.records import DELIVERY, parse_records
 from bellwether.sources.tables import BAR_RECORDS, BAR_VALUES, OBSERVATIONS, QUOTE_DOCUMENTS, STOCKS, Table
 from bellwether.sources.warehouse import Warehouse, date_span, read_table
 
@@ -35,7 +35,7 @@ def append_bar_records(spark: SparkSession, input_dir: str, output_dir: str | No
     with cached(parse_records(warehouse.read(BAR_RECORDS))) as records:
         valid = records.where("status = 'ok'")
         screened = checkpointed(ingest.screen_by_symbol(valid, *_stored_for(warehouse, valid)))
-        rejected = ingest.rejected_inputs(records, screened, ingest.SYMBOL_DAY, ["record_id"])
+        rejected = ingest.rejected_inputs(records, screened, ingest.SYMBOL_DAY, DELIVERY)
         appended, _ = concurrently(
             spark,
             lambda: append_bars(warehouse, STOCK, screened.where("status = 'appended'")),

@@ -11,7 +11,7 @@ from bellwether.operators import audits, bars, integrity, issuers, listings, tra
 from bellwether.plans.sample_dates import LAST_FINISHED_DAY
 from bellwether.runtime import checkpointed, concurrently
 from bellwether.sources.tables import MARKET_INDEXES, OBSERVATIONS, STOCKS, STORED_TABLES, Table
-from bellwether.sources.warehouse import Warehouse, read_table, read_tables
+from bellwether.sources.warehouse import Warehouse, by_month, read_table, read_tables
 
 CONSTRAINT_VIOLATIONS = Table("constraint_violations", {"table_name": "string", "id": "bigint", "rule_name": "string"})
 PURGED_ROWS = Table(
@@ -53,7 +53,7 @@ def compact_observations(spark: SparkSession, input_dir: str, output_dir: str |
     observations = warehouse.read(OBSERVATIONS)
     compacted = checkpointed(bars.compact(observations))
     warehouse.upsert(REJECTED_OBSERVATIONS, audits.set_aside_by_compaction(observations, compacted))
-    warehouse.replace(OBSERVATIONS, compacted)
+    warehouse.replace(OBSERVATIONS, by_month(compacted))
     return compacted.drop(*OBSERVATIONS.bookkeeping)
 
 

@@ -9,6 +9,9 @@ from bellwether.functions.parsing import parse_bar_date, parse_bar_values
 from bellwether.runtime import spread_over_cores
 from bellwether.sources.tables import BAR_VALUES
 
+# What to salt a join of records by. Copies share their id, so the input split tells them apart.
+DELIVERY = ("record_id", "spark_partition_id()")
+
 _MIN_TASK_BYTES = 2**20
 
 

@@ -187,6 +187,14 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def by_month(rows: DataFrame) -> DataFrame:
+    """Regroup a whole history ahead of a monthly write, or else each task leaves a small file in every month.
+
+    Adaptive execution cuts each month into pieces of even size.
+    """
+    return rows.withColumn("month", F.trunc("observation_date", "month")).hint("rebalance", "month")
+
+
 def date_span(rows: DataFrame, column: str = "observation_date") -> DateRange:
     """The first and last date of incoming rows, which limits what must be read. It is empty if there are none."""
     first, last = rows.selectExpr(f"CAST(min({column}) AS DATE)", f"CAST(max({column}) AS DATE)").first()

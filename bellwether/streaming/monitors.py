@@ -10,7 +10,7 @@ from bellwether.functions.symbols import market_of
 from bellwether.operators.listings import active_stocks
 from bellwether.operators.skew import narrowed, salted_join
 from bellwether.runtime import cached, concurrently
-from bellwether.sources.records import parse_records
+from bellwether.sources.records import DELIVERY, parse_records
 from bellwether.sources.tables import BAR_RECORDS, PRICE, STOCKS, Table
 from bellwether.sources.warehouse import Warehouse, date_span
 from bellwether.streaming.runner import FILES_PER_BATCH, arrivals, process_available
@@ -78,7 +78,7 @@ def _append_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
         sides = """stack(2, 'high', high_price, high_price_52_weeks, 'low', low_price, low_price_52_weeks)
                    AS (side, price, bound)"""
         alerts = (
-            salted_join(records, bounds, ["marketsymbol"], salt_by=["record_id"])
+            salted_join(records, bounds, ["marketsymbol"], salt_by=DELIVERY)
             .selectExpr("record_id", "stock_id", "observation_date", sides)
             .where("if(side = 'high', price > bound, price < bound)")
             .distinct()

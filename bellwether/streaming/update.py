@@ -30,7 +30,7 @@ from bellwether.sources.tables import (
     REPLAYED_INDEX_BARS,
     STOCKS,
 )
-from bellwether.sources.warehouse import Warehouse
+from bellwether.sources.warehouse import Warehouse, by_month
 from bellwether.streaming.runner import FILES_PER_BATCH, arrivals, process_available
 
 STREAM_NAME = "update"
@@ -82,7 +82,7 @@ def _replay_everything(warehouse: Warehouse, arrived: DataFrame, dates: set[date
         priced = index_levels.priced_bars(incremental.days_after(days), warehouse.read_before(STOCKS))
         steps = _index_steps(warehouse, index_levels.stock_steps(priced))
         levels = index_levels.levels_from_steps(steps, calendar_of(warehouse.spark, dates))
-        warehouse.replace(REPLAYED_INDEX_BARS, levels)
+        warehouse.replace(REPLAYED_INDEX_BARS, by_month(levels))
         _store_index_snapshots(warehouse, max(dates))
 
     concurrently(warehouse.spark, store_indexes, lambda: _store_stocks(warehouse, days))
