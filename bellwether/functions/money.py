@@ -29,8 +29,12 @@ def market_caps(close: str = "close_price") -> dict[str, Column]:
 
 
 def index_points(cap: str) -> Column:
-    """A cap in whole millions. Each member is truncated before an index sums them."""
-    return F.expr(f"coalesce(try_cast({cap} AS BIGINT) div {CAP_PER_POINT}, ({cap}) div {CAP_PER_POINT})")
+    """A cap in whole millions. Each member is truncated before an index sums them.
+
+    Only a cap beyond 64 bits takes the slow decimal way, where points beyond 64 bits are an error.
+    """
+    in_decimals = f"CAST(({cap} - ({cap}) % {CAP_PER_POINT}) / {CAP_PER_POINT} AS BIGINT)"
+    return F.expr(f"coalesce(try_cast({cap} AS BIGINT) div {CAP_PER_POINT}, {in_decimals})")
 
 
 def rounded_change(new: str, old: str, data_type: str) -> Column:

@@ -21,7 +21,8 @@ def assign_clusters(vectors: DataFrame, clusters: int) -> DataFrame:
     if vectors.isEmpty():
         return vectors.withColumn("cluster_id", F.lit(0))
     points = vectors.withColumn("features", array_to_vector("vector"))
-    k_means = partial(KMeans, k=clusters, maxIter=MAX_ITERATIONS, predictionCol="cluster_id")
+    # The default block solver crashes when it finds fewer distinct centres than clusters.
+    k_means = partial(KMeans, k=clusters, solver="row", maxIter=MAX_ITERATIONS, predictionCol="cluster_id")
     starts = (k_means(seed=seed) for seed in range(STARTS))
     models = concurrently(vectors.sparkSession, *(partial(start.fit, points) for start in starts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

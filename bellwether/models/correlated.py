@@ -4,7 +4,7 @@ Each return vector is reduced to a 128-byte sketch of the sides it takes of rand
 "Similarity Estimation Techniques from Rounding Algorithms", 2002). Two sketches differ in a share of bits
 equal to the vectors' angle over pi. Stocks that agree on all the bits of some *band* meet in a bucket, there
 their whole sketches are compared, and only the close ones are joined back to their vectors for the true
-cosine. So every reported pair is right, and a pair right at the threshold is missed about once in a hundred.
+cosine. So every reported pair is right, and a pair right at the threshold is missed about once in 500.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from bellwether.operators.skew import salted_join
 from bellwether.runtime import checkpointed
 
 SKETCH_BITS = 1024
-MISS_RATE = 0.01
+MISS_RATE = 0.002
 TYPICAL_BUCKET = 256
 MIN_BUCKETS_PER_BAND = 16
 BLOCK_SIZE = 2048

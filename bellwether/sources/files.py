@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bellwether.functions import json_text
 from bellwether.functions.expressions import all_filled, evaluated_once, sql_text
 from bellwether.functions.parsing import parse_bar_date, parse_bar_values, parse_count
-from bellwether.sources.quotes import SERIES_KEY, explode_series, parse_document
+from bellwether.sources.quotes import SERIES_KEY, explode_series, with_series
 from bellwether.sources.tables import BAR_VALUES
 
 # The fields of a CSV history line, in order. The id restarts in each file and is ignored.
@@ -60,14 +60,14 @@ def read_json_history(spark: SparkSession, folder: str) -> DataFrame:
     Unreadable values are null and do not affect the status.
     """
     files = _read_text(spark, folder, pathGlobFilter="*.json", wholetext=True)
-    tops = evaluated_once(files, top=json_text.parse_object("value", "map<string,string>"))
+    tops = evaluated_once(with_series(files, "value"), top=json_text.parse_object("value", "map<string,string>"))
     wrapped = F.map_contains_key("top", SERIES_KEY)
-    series = evaluated_once(tops, series=F.when(wrapped, parse_document("value")[SERIES_KEY]).otherwise(F.col("top")))
+    series = evaluated_once(tops, days=F.when(wrapped, F.col("series")).otherwise(F.col("top")))
     status = """CASE WHEN malformed THEN 'malformed'
                      WHEN entry_key IS NULL THEN 'no_date'
                      WHEN observation_date IS NULL THEN 'bad_date'
                      ELSE 'ok' END"""
-    entries = explode_series(series.selectExpr("file_id", "file_name", "series", "top IS NULL AS malformed"))
+    entries = explode_series(series.selectExpr("file_id", "file_name", "days AS series", "malformed"))
     return entries.withColumn("status", F.expr(status)).drop("malformed")
 
 

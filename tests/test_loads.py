@@ -73,6 +73,13 @@ def test_backfill_takes_the_latest_document_and_skips_only_bad_entries(spark, tm
     assert rejected == [(1, "2024-06-05", "bad_field"), (1, "latest", "bad_date"), (3, None, "malformed")]
 
 
+def test_the_last_of_repeated_series_keys_counts_whatever_its_type(spark, tmp_path):
+    values = [("{}", "3"), ("3", "{}"), ("{}", "null"), ("{}", "[]")]
+    documents = [{"payload": f'{{"{SERIES_KEY}": {first}, "{SERIES_KEY}": {last}}}'} for first, last in values]
+    triage = feeds.quote_document_triage(spark, write_tables(tmp_path, quote_documents=documents))
+    assert rows_of(triage, "document_id", "status") == list(enumerate(["no_series", "no_date", *["no_series"] * 2], 1))
+
+
 def test_loading_csv_files(spark, tmp_path):
     def line(close, stock_id, day):
         return f"1,{close},{close},{close},{close},100,{stock_id},2024-06-{day:02d} 00:00:00"

@@ -124,6 +124,14 @@ def test_clusters_are_converged_and_nearly_as_good_as_the_best_of_ten_runs(spark
         assert mean == pytest.approx(list(vectors[found.cluster_id == cluster_id].mean().reindex(days, fill_value=0)))
 
 
+@pytest.mark.parametrize("signs", [(1,), (1, 1, -1)])
+def test_fewer_distinct_stocks_than_clusters(spark, tmp_path, signs):
+    rows = [row for stock_id, sign in enumerate(signs) for row in bars(stock_id, [0.01 * sign, -0.01 * sign] * 60)]
+    found = research.cluster_stocks(spark, write_tables(tmp_path, observations=rows)).toPandas()
+    assert (len(found), found.cluster_id.nunique()) == (len(signs), len(set(signs)))
+    assert np.allclose(found.distance, 0)
+
+
 @on("sample_dir", "awkward_dir")
 def test_return_quantiles_are_within_their_rank_error(spark, folder):
     rows = log_returns(folder).merge(pd.read_parquet(f"{folder}/stocks.parquet"), left_on="stock_id", right_on="id")

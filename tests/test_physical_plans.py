@@ -59,5 +59,6 @@ def test_top_movers_are_cut_down_before_a_market_meets_in_one_task(plan_of):
 
 
 def test_filters_on_parsed_values_do_not_repeat_the_parsing(plan_of):
-    assert "".join(plan_of(feeds.quote_json_day)).count("from_json(") == 3
+    # A check and a parse of the document, the same again only for an ill-typed series, and the day's entry.
+    assert "".join(plan_of(feeds.quote_json_day)).count("from_json(") == 5
     assert "".join(plan_of(feeds.page_table_token)).count("regexp_extract_all(") == 1
