@@ -1,0 +1,69 @@
+"""Running vectorised Python on Arrow batches of bounded size."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from typing import Any
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from bellwether.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+BATCH_BYTES = 4 * 2**20
+
+Columns = Mapping[str, Any]
+BatchFunction = Callable[[pa.RecordBatch], Iterable[Columns]]
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, with their session's Arrow batches limited to ``BATCH_BYTES`` plus one row.
+
+    Working arrays are some thirty times the size of their text, so Spark's default would take gigabytes for each
+    core. The setting is read when a job runs, and therefore stays lowered.
+    """
+    spark = rows.sparkSession
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return rows
+
+
+def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
+    """Turn each batch into any number of sets of columns, given by name as Arrow arrays, NumPy arrays or lists."""
+    return _mapped(rows, iter, function, schema)
+
+
+def map_groups(rows: DataFrame, key: str, function: BatchFunction, schema: str) -> DataFrame:
+    """Like :func:`map_batches`, with all rows of a non-null ``key`` side by side in one batch.
+
+    Unlike ``applyInArrow`` this handles many small groups in one call. The caller must bound a group's size.
+    """
+    grouped = rows.repartition(key).sortWithinPartitions(key)
+    return _mapped(grouped, lambda batches: _whole_groups(batches, key), function, schema)
+
+
+def _mapped(rows: DataFrame, recut: Callable, function: BatchFunction, schema: str) -> DataFrame:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in recut(batch for batch in batches if batch.num_rows):
+            for columns in function(batch):
+                yield pa.record_batch([pa.array(columns[field.name], field.type) for field in fields], schema=fields)
+
+    return in_small_batches(rows).mapInArrow(run, schema)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    pending = []
+    for batch in batches:
+        if last_group := pc.index(batch[key], batch[key][-1]).as_py():
+            yield pa.concat_batches([*pending, batch[:last_group]])
+            pending = []
+        pending.append(batch[last_group:])
+    if pending:
+        yield pa.concat_batches(pending)
