@@ -1,143 +1,151 @@
 """Small long-only baskets that track an index.
 
-No task could hold all members of a large index, so they compete in heats of a few hundred. Each heat picks
-its best basket, the picked stocks go on to the next stage, and the last heat decides (after Mirzasoleiman et
-al., "Distributed Submodular Maximization", 2013). Most indexes fit into one heat from the start.
+With weights that sum to 1, a basket's daily gap to its index is the weighted sum of its members' gaps. Baskets grow
+greedily, all indexes at once: in each turn Spark scores every member against its index's remaining gap and picks the
+best, and only the few stocks chosen so far are refitted. No task ever holds all members of an index.
 """
 
 from __future__ import annotations
 
-import itertools
+from collections.abc import Iterator
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bellwether.models.vectors import as_matrix, return_vectors
+from bellwether.functions.expressions import evaluated_once
+from bellwether.models.vectors import dot, return_vectors
 from bellwether.operators.bars import INDEX
 from bellwether.operators.indicators import TRADING_DAYS_PER_YEAR
-from bellwether.operators.listings import active_stocks
-from bellwether.operators.memberships import to_indexes
+from bellwether.operators.listings import active_indexes, active_stocks
+from bellwether.operators.memberships import SERIES_FAN_OUT, to_indexes
 from bellwether.operators.skew import salted_join
 from bellwether.operators.trading_days import trading_calendar
-from bellwether.runtime import checkpointed, concurrently, ship_with_tasks
+from bellwether.runtime import checkpointed, concurrently, ship_with_tasks, stored
 
 ship_with_tasks(__name__)
 
-HEAT_SIZE = 2_000
-MIN_FIT_DAYS = 30
-
-_PICKS = pa.schema(
-    {
-        "index_id": pa.int64(),
-        "stock_id": pa.int64(),
-        "weight": pa.float64(),
-        "fit_tracking_error": pa.float64(),
-        "holdout_tracking_error": pa.float64(),
-        "heats": pa.int64(),
-    }
-)
+# A stock joins a basket only if it takes at least this share off the squared gap, which also ends the search.
+MIN_IMPROVEMENT = 1e-9
+
+_BASKET = """index_id bigint, fit_days int, stock_ids array<bigint>, weights array<double>, gaps array<double>,
+    basket_gap array<double>, squared_gap double, holdout_variance double, growing boolean"""
 
 
 def tracking_baskets(
     observations: DataFrame,
     index_observations: DataFrame,
     stocks: DataFrame,
+    indexes: DataFrame,
     memberships: DataFrame,
     basket_size: int,
     fit_before: date,
-    heat_size: int = HEAT_SIZE,
 ) -> DataFrame:
-    """Up to ``basket_size`` active members per index, with positive weights that sum to 1.
+    """Up to ``basket_size`` active members per active index, with positive weights that sum to 1.
 
-    The weights minimise the squared gap between the basket's and the index's daily returns before
-    ``fit_before``; an index needs ``MIN_FIT_DAYS`` such returns. The annualised root mean square of the gap
-    is given for those days and for the later ones, which the fit never sees.
+    The weights minimise the squared gap between the basket's and the index's daily returns on the ``fit_days``
+    before ``fit_before``, however few. The annualised root mean square of the gap is given for those days and for
+    the later ones, which the fit never sees. An index without a basket has one row, whose ``status`` is not ``ok``
+    but ``no_index_returns`` or, if no active member's price moved before that date, ``no_member_returns``.
     """
-    if not 0 < 2 * basket_size <= heat_size:
-        raise ValueError("A basket must hold at least one stock and at most half a heat.")
-    spark = observations.sparkSession
+    if basket_size < 1:
+        raise ValueError("A basket must hold at least one stock.")
     calendar = checkpointed(trading_calendar(index_observations))
-    fit_days = calendar.where(f"observation_date < DATE '{fit_before}'").count()
-    has_moved = f"exists(slice(vector, 1, {fit_days}), value -> value != 0)"
-    candidates = return_vectors(observations, calendar).where(has_moved)
+    fitted = f"slice(vector, 1, {calendar.where(F.col('observation_date') < fit_before).count()})"
+    candidates = return_vectors(observations, calendar).where(f"exists({fitted}, value -> value != 0)")
     targets = return_vectors(index_observations, calendar, INDEX, "NULL")
     candidates, targets = concurrently(
-        spark,
-        lambda: checkpointed(candidates.join(active_stocks(stocks), "stock_id").select("stock_id", "vector")),
-        lambda: checkpointed(targets.where(f"size(array_compact(slice(vector, 1, {fit_days}))) >= {MIN_FIT_DAYS}")),
+        observations.sparkSession,
+        lambda: stored(candidates.join(active_stocks(stocks), "stock_id").select("stock_id", "vector")),
+        lambda: stored(targets.selectExpr("index_id", "vector AS target", f"size(array_compact({fitted})) AS fit_days")),
+    )
+    baskets = _grow_baskets(_member_gaps(candidates, targets.where("fit_days > 0"), memberships), basket_size)
+    picks = baskets.selectExpr(
+        "index_id",
+        "inline(arrays_zip(stock_ids, weights)) AS (stock_id, weight)",
+        f"sqrt(squared_gap / fit_days * {TRADING_DAYS_PER_YEAR}) AS fit_tracking_error",
+        f"sqrt(holdout_variance * {TRADING_DAYS_PER_YEAR}) AS holdout_tracking_error",
     )
+    status = "CASE WHEN weight > 0 THEN 'ok' WHEN fit_days > 0 THEN 'no_member_returns' ELSE 'no_index_returns' END"
+    return (
+        active_indexes(indexes)
+        .join(targets, "index_id", "left")
+        .join(picks, "index_id", "left")
+        .selectExpr(*picks.columns, "coalesce(fit_days, 0) AS fit_days", f"{status} AS status")
+    )
+
 
-    finals = []
-    entrants = memberships.select("index_id", "stock_id")
-    for stage in itertools.count():
-        heats = entrants.groupBy("index_id").agg(F.expr(f"ceil(count(*) / {heat_size}) AS heats"))
-        drawn = salted_join(entrants, heats, ["index_id"], salt_by=["stock_id"]).selectExpr(
-            "index_id", "stock_id", f"pmod(hash(stock_id, {stage}), heats) AS heat"
-        )
-        goals = targets.join(heats, "index_id").selectExpr(
-            "index_id AS goal_id", "explode(sequence(0L, heats - 1)) AS goal_heat", "heats", "vector AS target"
-        )
-        picks = checkpointed(
-            to_indexes(candidates, drawn)
-            .groupBy("index_id", "heat")
-            .cogroup(goals.groupBy("goal_id", "goal_heat"))
-            .applyInArrow(
-                lambda members, goal: _run_heat(members, goal, basket_size, fit_days),
-                spark.createDataFrame(_PICKS.empty_table()).schema,
-            )
-        )
-        finals.append(picks.where("heats = 1").drop("heats"))
-        entrants = picks.where("heats > 1").select("index_id", "stock_id")
-        if entrants.isEmpty():
-            return reduce(DataFrame.union, finals)
-
-
-def _run_heat(members: pa.Table, goal: pa.Table, basket_size: int, fit_days: int) -> pa.Table:
-    if not len(members) or not len(goal):
-        return _PICKS.empty_table()
-    members = members.sort_by("stock_id")
-    target = np.expm1(as_matrix(goal["target"])[0])
-    known = np.flatnonzero(~np.isnan(target))
-    # With weights that sum to 1, the basket's gap to the index is the weighted sum of its members' gaps.
-    gaps = np.expm1(as_matrix(members["vector"])[:, known]) - target[known]
-    fitted = known < fit_days
-    chosen, weights = _choose(gaps[:, fitted], basket_size)
-    errors = (_annualised(weights @ gaps[chosen][:, days]) for days in (fitted, ~fitted))
-    shared = [[value] * len(chosen) for value in (*errors, goal["heats"][0].as_py())]
-    picked = members.take(chosen)
-    return pa.table([picked["index_id"], picked["stock_id"], weights, *shared], schema=_PICKS)
-
-
-def _choose(gaps: np.ndarray, basket_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start from the best single row of ``gaps``; keep adding the one that would help most, and refit."""
-    squares = np.einsum("ij,ij->i", gaps, gaps)
-    chosen, weights = np.array([squares.argmin()]), np.ones(1)
-    # A refit can drop an earlier pick, so there are some more turns than places.
-    for _ in range(2 * basket_size):
-        gap = weights @ gaps[chosen]
-        overlap = gaps @ gap
-        gain = np.maximum(gap @ gap - overlap, 0) ** 2 / np.maximum(squares - 2 * overlap + gap @ gap, 1e-30)
-        gain[chosen] = 0
-        if len(chosen) == basket_size or gain.max() <= 1e-12 * squares.min():
-            break
-        chosen, weights = _refit(gaps, np.append(chosen, gain.argmax()))
-    return chosen, weights
-
-
-def _refit(gaps: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The least-squares weights that sum to 1, after dropping any rows that would be sold short."""
-    while True:
+def _member_gaps(candidates: DataFrame, targets: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Each member's return less its index's, on the days on which the index has one."""
+    held = to_indexes(candidates, memberships)
+    paired = salted_join(
+        held, targets, ["index_id"], salt_by=["stock_id"], fan_out=SERIES_FAN_OUT, sized_by=memberships
+    )
+    gap = F.expr("array_compact(zip_with(vector, target, (own, wanted) -> expm1(own) - expm1(wanted)))")
+    own_square = dot("slice(gap, 1, fit_days)", "slice(gap, 1, fit_days)").alias("own_square")
+    return stored(evaluated_once(paired, gap=gap).select("index_id", "fit_days", "stock_id", "gap", own_square))
+
+
+def _grow_baskets(members: DataFrame, basket_size: int) -> DataFrame:
+    """Start from each index's closest member; keep adding the one towards which a shift of weight helps most."""
+
+    def best(scored: DataFrame, gain: str) -> DataFrame:
+        pick = F.expr(f"max_by(struct(fit_days, stock_id, gap), struct({gain}, ~stock_id)) AS pick")
+        return scored.groupBy("index_id").agg(pick)
+
+    def refitted(picked: DataFrame) -> DataFrame:
+        return stored(picked.mapInPandas(partial(_add_picks, basket_size), _BASKET))
+
+    turns = [refitted(best(members, "-own_square").select("index_id", "pick.*"))]
+    while not (growing := turns[-1].where("growing").drop("fit_days")).isEmpty():
+        aims = growing.select("index_id", "stock_ids", "basket_gap", "squared_gap")
+        rivals = salted_join(members, aims, ["index_id"], salt_by=["stock_id"])
+        scored = evaluated_once(rivals, overlap=dot("slice(gap, 1, fit_days)", "basket_gap"))
+        gain = "pow(greatest(squared_gap - overlap, 0), 2) / greatest(own_square - 2 * overlap + squared_gap, 1e-30)"
+        picks = best(scored, f"if(array_contains(stock_ids, stock_id), -1, {gain})")
+        turns.append(refitted(growing.join(picks, "index_id").select(*growing.columns, "pick.*")))
+    return reduce(DataFrame.union, turns).where("NOT growing")
+
+
+def _add_picks(basket_size: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame([_add_pick(row, basket_size) for row in batch.to_dict("records")])
+
+
+def _add_pick(basket: dict, basket_size: int) -> dict:
+    """The basket refitted with the picked stock, or as it was and finished if that does not improve it."""
+    stock_id, gap, fit_days = basket.pop("stock_id"), basket.pop("gap"), basket["fit_days"]
+    stock_ids = np.array([*basket.get("stock_ids", ()), stock_id])
+    before = basket.get("squared_gap", np.inf)
+    if before == 0 or stock_id in stock_ids[:-1]:
+        return basket | {"growing": False}
+    gaps = np.append(basket.get("gaps", ()), gap).reshape(len(stock_ids), -1)
+    chosen, weights = _long_only_weights(gaps[:, :fit_days])
+    fitted, held_out = np.split(weights @ gaps[chosen], [fit_days])
+    if fitted @ fitted >= (1 - MIN_IMPROVEMENT) * before:
+        return basket | {"growing": False}
+    return basket | {
+        "stock_ids": stock_ids[chosen],
+        "weights": weights,
+        "gaps": gaps[chosen].ravel(),
+        "basket_gap": fitted,
+        "squared_gap": fitted @ fitted,
+        "holdout_variance": np.mean(held_out**2) if len(held_out) else None,
+        "growing": len(chosen) < basket_size,
+    }
+
+
+def _long_only_weights(gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Some rows and their least-squares weights that sum to 1, after dropping any that would be sold short."""
+    chosen = np.arange(len(gaps))
+    while len(chosen) > 1:
         products = gaps[chosen] @ gaps[chosen].T
         ridge = 1e-10 * products.trace() * np.eye(len(chosen))
         weights = np.linalg.solve(products + ridge, np.ones(len(chosen)))
         if weights.min() > 0:
             return chosen, weights / weights.sum()
         chosen = np.delete(chosen, weights.argmin())
-
-
-def _annualised(gap: np.ndarray) -> float | None:
-    return float(np.sqrt(np.mean(gap**2) * TRADING_DAYS_PER_YEAR)) if len(gap) else None
+    return chosen, np.ones(1)

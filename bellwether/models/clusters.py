@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from bellwether.runtime import concurrently
 
 STARTS = 3
-MAX_ITERATIONS = 40
+MAX_ITERATIONS = 1000
 
 
 def assign_clusters(vectors: DataFrame, clusters: int) -> DataFrame:
-    """Add each vector's ``cluster_id`` from the best of several k-means runs. Checkpoint the vectors first."""
+    """Add each vector's ``cluster_id`` from the best of several k-means runs. Checkpoint the vectors first.
+
+    Each run goes on until its centres settle. It is an error if the best one never does.
+    """
     if vectors.isEmpty():
         return vectors.withColumn("cluster_id", F.lit(0))
     points = vectors.withColumn("features", array_to_vector("vector"))
@@ -25,7 +28,10 @@ def assign_clusters(vectors: DataFrame, clusters: int) -> DataFrame:
     k_means = partial(KMeans, k=clusters, solver="row", maxIter=MAX_ITERATIONS, predictionCol="cluster_id")
     starts = (k_means(seed=seed) for seed in range(STARTS))
     models = concurrently(vectors.sparkSession, *(partial(start.fit, points) for start in starts))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= MAX_ITERATIONS:
+        raise ArithmeticError(f"The clusters have not converged after {MAX_ITERATIONS} iterations.")
+    return best.transform(points).drop("features")
 
 
 def cluster_means(assigned: DataFrame) -> DataFrame:

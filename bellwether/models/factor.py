@@ -24,7 +24,8 @@ def market_factor_loadings(observations: DataFrame, basis_width: int = BASIS_WID
 
     The factor itself, one value per day, is the top eigenvector of AᵀA and is found by subspace iteration.
     A calendar of up to ``basis_width`` days needs one pass over the stocks; longer ones need a few. Only a
-    days-by-``basis_width`` matrix ever leaves the executors. Loadings are null if every return is zero.
+    days-by-``basis_width`` matrix ever leaves the executors. Loadings are null if every return is zero, and
+    a factor that does not converge is an error.
     """
     vectors = checkpointed(return_vectors(observations, trading_calendar(observations)))
     first = vectors.selectExpr("size(vector)").first()
@@ -45,9 +46,9 @@ def _loading_weights(vectors: DataFrame, days: int, basis_width: int) -> np.ndar
         if strength <= 0:
             return None
         if np.linalg.norm(product @ mixes[:, -1] - strength * factor) <= TOLERANCE * strength:
-            break
+            return factor / np.sqrt(strength) * (-1 if day_totals @ factor < 0 else 1)
         basis = np.linalg.qr(product).Q
-    return factor / np.sqrt(strength) * (-1 if day_totals @ factor < 0 else 1)
+    raise ArithmeticError(f"The factor has not converged after {MAX_PASSES} passes; use a wider basis.")
 
 
 def _gram_product(vectors: DataFrame, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

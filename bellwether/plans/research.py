@@ -14,7 +14,7 @@ from bellwether.plans.common import read_memberships
 from bellwether.plans.sample_dates import HOLDOUT_START
 from bellwether.runtime import checkpointed
 from bellwether.sources.saved_models import load_model, save_model
-from bellwether.sources.tables import INDEX_OBSERVATIONS, OBSERVATIONS, STOCKS, Table
+from bellwether.sources.tables import INDEX_OBSERVATIONS, MARKET_INDEXES, OBSERVATIONS, STOCKS, Table
 from bellwether.sources.warehouse import Warehouse, read_table, read_tables
 
 # ``days`` gives the date of each place in ``mean``.
@@ -42,8 +42,11 @@ def correlated_pairs(spark: SparkSession, input_dir: str, min_similarity: float
 def index_tracking_basket(
     spark: SparkSession, input_dir: str, basket_size: int = 10, holdout_start: date = HOLDOUT_START
 ) -> DataFrame:
-    """Choose a small weighted basket of members that follows each index, and check it on later days."""
-    tables = read_tables(spark, input_dir, OBSERVATIONS, INDEX_OBSERVATIONS, STOCKS)
+    """Choose a small weighted basket of members that follows each index, and check it on later days.
+
+    An active index for which there can be no basket is listed with the reason.
+    """
+    tables = read_tables(spark, input_dir, OBSERVATIONS, INDEX_OBSERVATIONS, STOCKS, MARKET_INDEXES)
     return basket.tracking_baskets(*tables, read_memberships(spark, input_dir), basket_size, holdout_start)
 
 

@@ -7,12 +7,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from bellwether.models import basket, correlated, factor
+from bellwether.models import clusters, correlated, factor
 from bellwether.plans import research, stock_reports
 from bellwether.plans.common import read_memberships
 from bellwether.plans.sample_dates import HOLDOUT_START
-from bellwether.sources.tables import INDEX_OBSERVATIONS, OBSERVATIONS, STOCKS
-from bellwether.sources.warehouse import read_table, read_tables
+from bellwether.sources.tables import MARKET_INDEXES, OBSERVATIONS
+from bellwether.sources.warehouse import read_table
 from tests.support import assert_same, bar, rows_of, write_tables
 
 DAYS = [date(2023, 10, 1) + timedelta(days=offset) for offset in range(241)]
@@ -206,8 +206,7 @@ def test_forecasts_with_nothing_or_only_a_constant_to_learn_from(spark, tmp_path
         job(spark, flat, retrain=False)
 
 
-@pytest.mark.parametrize("heat_size", [basket.HEAT_SIZE, 12])
-def test_a_basket_recovers_the_stocks_that_make_up_an_index(spark, tmp_path, heat_size):
+def test_a_basket_recovers_the_stocks_that_make_up_an_index_or_says_why_not(spark, tmp_path):
     returns = np.random.default_rng(0).normal(0, 0.02, (40, 240))
     truth = {3: 0.5, 17: 0.3, 29: 0.2}
     levels = 1e6 * np.cumprod([1, *(1 + sum(weight * np.expm1(returns[i]) for i, weight in truth.items()))])
@@ -215,23 +214,63 @@ def test_a_basket_recovers_the_stocks_that_make_up_an_index(spark, tmp_path, hea
         tmp_path,
         stocks=[{"id": stock_id, "inactive": stock_id == 0} for stock_id in range(42)],
         observations=[row for i, series in enumerate([returns[3], *returns[1:]]) for row in bars(i, series)],
-        market_indexes=[{}, {}],
-        index_members=[{"index_id": index_id, "stock_id": i} for index_id in (1, 1, 2) for i in range(43)],
+        market_indexes=[{}, {}, {}, {}, {"inactive": True}],
+        index_members=[{"index_id": index_id, "stock_id": i} for index_id in (1, 1, 2, 3, 5) for i in range(43)],
         index_observations=[
             {"index_id": index_id, "observation_date": day, "close_value": f"{level:.2f}"}
-            for index_id, days in ((1, DAYS), (2, DAYS[:10]))
+            for index_id, days in ((1, DAYS), (2, DAYS[:10]), (4, DAYS), (5, DAYS))
             for day, level in zip(days, levels)
         ],
     )
-    tables = read_tables(spark, folder, OBSERVATIONS, INDEX_OBSERVATIONS, STOCKS)
-    found = rows_of(basket.tracking_baskets(*tables, read_memberships(spark, folder), 3, HOLDOUT_START, heat_size))
-    assert {stock_id: weight for _, stock_id, weight, *_ in found} == pytest.approx(truth, abs=1e-4)
-    assert all(index_id == 1 and max(errors) < 1e-4 for index_id, _, _, *errors in found)
+    found = research.index_tracking_basket(spark, folder, basket_size=3).collect()
+    assert {row.stock_id: row.weight for row in found if row.index_id == 1} == pytest.approx(truth, abs=1e-4)
+    assert max(row.fit_tracking_error + row.holdout_tracking_error for row in found if row.index_id == 1) < 1e-4
+    assert {(row.index_id, row.fit_days, row.status, row.holdout_tracking_error is None) for row in found} == {
+        (1, 182, "ok", False),
+        (2, 9, "ok", True),
+        (3, 0, "no_index_returns", True),
+        (4, 182, "no_member_returns", True),
+    }
+
+
+def test_the_basket_of_a_very_large_index_equals_a_plain_search_over_all_members(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    levels = np.round(1e6 * np.cumprod(1 + rng.normal(0, 0.01, 31)), 2)
+    folder = write_tables(
+        tmp_path,
+        stocks=[{"id": stock_id} for stock_id in range(2100)],
+        observations=[row for stock_id in range(2100) for row in bars(stock_id, rng.normal(0, 0.02, 30))],
+        market_indexes=[{}],
+        index_members=[{"index_id": 1, "stock_id": stock_id} for stock_id in range(2100)],
+        index_observations=[{"index_id": 1, "observation_date": day, "close_value": x} for day, x in zip(DAYS, levels)],
+    )
+    gaps = np.expm1(return_matrix(folder).to_numpy()) - (levels[1:] / levels[:-1] - 1)
+    chosen, weights = [np.sum(gaps**2, axis=1).argmin()], np.ones(1)
+    while len(chosen) < 4:
+        gap = weights @ gaps[chosen]
+        moves = gaps - gap
+        shares = np.maximum(-(moves @ gap), 0) / np.maximum(np.sum(moves**2, axis=1), 1e-30)
+        chosen.append(np.sum((gap + shares[:, None] * moves) ** 2, axis=1).argmin())
+        weights = np.linalg.inv(gaps[chosen] @ gaps[chosen].T).sum(axis=1)
+        weights /= weights.sum()
+    found = rows_of(research.index_tracking_basket(spark, folder, basket_size=4), "stock_id", "weight")
+    assert dict(found) == pytest.approx(dict(zip(chosen, weights)))
+
+
+def test_a_model_that_has_not_converged_is_an_error(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(factor, "MAX_PASSES", 1)
+    monkeypatch.setattr(clusters, "MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        factor.market_factor_loadings(read_table(spark, awkward_dir, OBSERVATIONS), basis_width=2)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        research.cluster_stocks(spark, awkward_dir)
 
 
 @on("sample_dir", "awkward_dir")
 def test_baskets_are_small_long_only_and_fully_invested(spark, folder):
     found = research.index_tracking_basket(spark, folder, basket_size=5).toPandas()
+    assert set(zip(found.index_id)) == set(rows_of(read_table(spark, folder, MARKET_INDEXES).where("NOT inactive"), "id"))
+    found = found[found.status == "ok"]
     members = set(rows_of(read_memberships(spark, folder), "index_id", "stock_id"))
     assert len(found) and set(zip(found.index_id, found.stock_id)) <= members and (found.weight > 0).all()
     assert found.groupby("index_id").size().max() <= 5
