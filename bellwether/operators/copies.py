@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bellwether.operators.keys import update_matched
 from bellwether.operators.skew import salted_join
 from bellwether.runtime import checkpointed
 
@@ -17,15 +18,23 @@ from bellwether.runtime import checkpointed
 PAIR_FAN_OUT = 1_000
 
 
-def pairs_with_copies(entities: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def pairs_with_copies(
+    entities: DataFrame,
+    search: Callable[[DataFrame], DataFrame],
+    false_copies: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """All pairs (``id``, higher ``other_id``, measures) that ``search`` would find if it saw every entity.
 
-    ``entities`` has an ``id``, a 128-bit ``fingerprint`` of its content, and the measures that it scores against
+    ``entities`` has an ``id``, a ``fingerprint`` of its content, and the measures that it scores against
     an identical one. ``search`` gets the ids to compare and returns each pair once, with those measures.
+    ``false_copies`` gets each supposed copy's ``id`` and ``original`` and returns, once each, the ids that differ.
     """
     entities = checkpointed(entities)
     groups = entities.groupBy("fingerprint").agg(F.min("id").alias("original"))
     copies = checkpointed(salted_join(entities, groups, ["fingerprint"], salt_by=["id"]).drop("fingerprint"))
+    if false_copies:
+        refuted = false_copies(copies.where("id != original").select("id", "original"))
+        copies = checkpointed(update_matched(copies, refuted.selectExpr("id", "id AS original")))
     originals = copies.where("id = original")
     pairs = search(originals.select("id")).unionByName(originals.withColumnRenamed("original", "other_id"))
     columns = pairs.columns

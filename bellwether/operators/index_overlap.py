@@ -17,6 +17,9 @@ from bellwether.operators.listings import active_stocks
 from bellwether.operators.skew import rank_in_groups, salted_join
 from bellwether.runtime import checkpointed
 
+# Equal hashes only suggest equal sets; each suggestion is checked member by member.
+SET_HASH = "bit_xor(xxhash64(stock_id))"
+
 
 def similar_indexes(memberships: DataFrame, stocks: DataFrame, min_overlap: Fraction) -> DataFrame:
     """Every pair of indexes whose shared active members are at least ``min_overlap`` of their union."""
@@ -25,7 +28,7 @@ def similar_indexes(memberships: DataFrame, stocks: DataFrame, min_overlap: Frac
     pairs = memberships.select("index_id", "stock_id")
     held = checkpointed(salted_join(pairs, active_stocks(stocks), ["stock_id"], "left_semi", salt_by=["index_id"]))
     fingerprints = held.groupBy(F.col("index_id").alias("id")).agg(
-        F.expr("array(bit_xor(xxhash64(1, stock_id)), bit_xor(xxhash64(2, stock_id))) AS fingerprint"),
+        F.expr(f"array(count(*), {SET_HASH}) AS fingerprint"),
         F.expr("count(*) AS shared_stocks"),
         F.expr("1D AS overlap"),
     )
@@ -34,7 +37,14 @@ def similar_indexes(memberships: DataFrame, stocks: DataFrame, min_overlap: Frac
         distinct_sets = salted_join(held, ids.toDF("index_id"), ["index_id"], "left_semi", salt_by=["stock_id"])
         return _similar_sets(distinct_sets, min_overlap)
 
-    return pairs_with_copies(fingerprints, search).toDF("index_id", "other_index_id", "shared_stocks", "overlap")
+    def false_copies(supposed: DataFrame) -> DataFrame:
+        """A copy is as large as its original, so it differs exactly if it has a member that the original lacks."""
+        members = salted_join(held.selectExpr("index_id AS id", "stock_id"), supposed, ["id"], salt_by=["stock_id"])
+        of_originals = held.selectExpr("index_id AS original", "stock_id")
+        return members.join(of_originals, ["original", "stock_id"], "left_anti").select("id").distinct()
+
+    found = pairs_with_copies(fingerprints, search, false_copies)
+    return found.toDF("index_id", "other_index_id", "shared_stocks", "overlap")
 
 
 def _similar_sets(held: DataFrame, min_overlap: Fraction) -> DataFrame:
