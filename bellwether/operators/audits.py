@@ -12,7 +12,7 @@ from bellwether.functions.expressions import names_that_hold
 from bellwether.functions.symbols import page_symbol
 from bellwether.operators.bars import STOCK, daily_bars
 from bellwether.operators.keys import latest_per_key
-from bellwether.operators.listings import active_stocks
+from bellwether.operators.listings import active_stocks, to_stocks
 from bellwether.operators.skew import salted_join
 from bellwether.sources.tables import BAR_VALUES
 
@@ -72,7 +72,7 @@ def price_discrepancies(shown: DataFrame, observations: DataFrame, stocks: DataF
     listed = active_stocks(stocks, "symbol").withColumn("symbol", page_symbol())
     return (
         latest_per_key(dated, ["symbol", "observation_date"], ["fetched_at", "page_id"], ["price"])
-        .join(listed, "symbol")
+        .transform(to_stocks, listed, "symbol")
         .join(daily_bars(observations), STOCK.day_key)
         .where(f"(abs(close_price - price) <= price * {tolerance}) IS NOT TRUE")
         .selectExpr(*STOCK.day_key, "page_id", "close_price", "price AS page_price")

@@ -26,6 +26,11 @@ def active_indexes(indexes: DataFrame, *columns: str) -> DataFrame:
     return indexes.where("NOT inactive").selectExpr("id AS index_id", *columns)
 
 
+def to_stocks(per_symbol: DataFrame, listings: DataFrame, *symbol: str, keep_unknown: bool = False) -> DataFrame:
+    """Hand each symbol's rows to every ``stock_id`` listed under it. A symbol that many share is split over tasks."""
+    return salted_join(listings, per_symbol, symbol, "right" if keep_unknown else "inner", salt_by=["stock_id"])
+
+
 def with_known_symbol(
     rows: DataFrame, stocks: DataFrame, salt_by: Sequence[str], unparsed: DataFrame | None = None
 ) -> DataFrame:

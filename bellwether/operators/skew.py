@@ -41,9 +41,9 @@ def salted_join(
 
     Sizing is skipped if the lookup is small enough to broadcast, or the rows fit into one task anyway.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in ("inner", "left", "right", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows.")
-    if fan_out == 1 and will_be_broadcast(lookup):
+    if fan_out == 1 and how != "right" and will_be_broadcast(lookup):
         return rows.join(lookup, list(on), how)
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'CAST({column} AS {types[column]})' for column in on)})"
@@ -53,7 +53,11 @@ def salted_join(
     salts = f"coalesce(try_element_at(map({', '.join(f'{key}L, {count}L' for key, count in heavy)}), {key_hash}), 1)"
     dealt = rows.selectExpr("*", f"pmod(xxhash64({', '.join(salt_by)}), {salts}) AS _salt")
     copied = lookup.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+    if how != "right":
+        return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+    unmatched = lookup.join(rows.select(*on).distinct(), list(on), "left_anti")
+    both = copied.join(dealt, [*on, "_salt"]).unionByName(unmatched, allowMissingColumns=True)
+    return both.select(*dict.fromkeys([*on, *rows.columns, *lookup.columns]))
 
 
 def narrowed(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:

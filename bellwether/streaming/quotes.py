@@ -13,7 +13,7 @@ from bellwether.functions.symbols import page_symbol
 from bellwether.operators.bars import STOCK
 from bellwether.operators.ingest import SYMBOL_DAY
 from bellwether.operators.keys import first_per_key
-from bellwether.operators.listings import active_stocks
+from bellwether.operators.listings import active_stocks, to_stocks
 from bellwether.operators.skew import narrowed
 from bellwether.plans.common import REJECTED_ENTRIES, not_ok
 from bellwether.runtime import cached, concurrently
@@ -114,7 +114,7 @@ def _merge_caps(warehouse: Warehouse, batch: DataFrame) -> None:
         )
         latest = [F.max("record").alias("record"), F.max("page").alias("page")]
         per_symbol = news.groupBy("source", "spelling", "observation_date").agg(*latest)
-        arrived = per_symbol.join(spellings, ["source", "spelling"])
+        arrived = to_stocks(per_symbol, spellings, "source", "spelling")
         arrived, stored = narrowed(arrived, warehouse.read_before(LIVE_MARKET_CAPS, date_span(news)), STOCK.day_key)
         merged = (
             stored.selectExpr(*STOCK.day_key, _RECORD, _PAGE, "false AS arrived")
