@@ -7,6 +7,7 @@ over members, so the difference that bars make to their own stock's points is si
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from bellwether.operators.index_levels import CAPS
 from bellwether.operators.listings import active_stocks
 from bellwether.operators.skew import rows_of_stocks
 from bellwether.operators.trading_days import carry_forward
-from bellwether.runtime import checkpointed
+from bellwether.runtime import checkpointed, checkpointed_with
 from bellwether.sources.tables import BAR_VALUES
 
 # The oldest bars of a batch, up to this share, may count as late. The recent period starts a margin before the rest.
@@ -50,16 +51,19 @@ def overlay(history: DataFrame, arrived: DataFrame) -> DataFrame:
     return days.withColumn("new", F.expr(f"if({wins}, new, NULL)"))
 
 
-def overlay_where_needed(recent: DataFrame, older: DataFrame, arrived: DataFrame, since: date, last: date) -> DataFrame:
+def overlay_where_needed(
+    history: Callable[[tuple[date, date]], DataFrame], arrived: DataFrame, since: date, last: date
+) -> DataFrame:
     """Like :func:`overlay` for a history split at ``since``, but only for stocks that may change, and shortened.
 
-    Stocks that do not need their ``older`` days keep just the extremes for their 52-week range. Days that lie in
-    every range ending between ``since`` and the ``last`` date are merged into one, ahead of the shuffle.
+    ``history`` reads a range of dates. Stocks that do not need their older days keep just the extremes for their
+    52-week range, and if none does, nothing older is read. Days that lie in every range ending between ``since`` and
+    the ``last`` date are merged into one, ahead of the shuffle.
     """
     is_recent = f"observation_date >= DATE '{since}'"
     late = arrived.where(f"NOT {is_recent}")
-    recent_days = checkpointed(overlay(recent.where(is_recent), arrived.where(is_recent)))
-    stocks = checkpointed(
+    recent_days = checkpointed(overlay(history((since, date.max)), arrived.where(is_recent)))
+    stocks, any_needs_past = checkpointed_with(
         recent_days.selectExpr(*STOCK.day_key, "new IS NOT NULL AS changes", f"{_is_priced('old')} AS priced")
         .union(late.selectExpr(*STOCK.day_key, "true", "false"))
         .groupBy("stock_id")
@@ -68,20 +72,22 @@ def overlay_where_needed(recent: DataFrame, older: DataFrame, arrived: DataFrame
             F.expr("min(observation_date) FILTER (WHERE priced) AS first_priced"),
         )
         .where("first_change IS NOT NULL")
-        .selectExpr("stock_id", "(first_priced < first_change) IS NOT TRUE AS needs_past")
+        .selectExpr("stock_id", "(first_priced < first_change) IS NOT TRUE AS needs_past"),
+        "bool_or(needs_past)",
     )
-    older = older.where(f"NOT {is_recent}")
     in_every_range = trailing_year(last)[0]
     extremes = (
-        older.where(f"observation_date >= DATE '{trailing_year(since)[0]}'")
+        history(trailing_year(since))
+        .where(f"NOT {is_recent}")
         .groupBy("stock_id", F.expr(f"least(observation_date, DATE '{in_every_range}') AS observation_date"))
         .agg(F.expr("struct(max(high_price) AS day_high, min(low_price) AS day_low) AS old"))
     )
-    return (
-        recent_days.join(stocks, "stock_id", "left_semi")
-        .unionByName(overlay(rows_of_stocks(older, stocks.where("needs_past")), late))
-        .unionByName(extremes.join(stocks.where("NOT needs_past"), "stock_id", "left_semi"), allowMissingColumns=True)
-    )
+    days = recent_days.join(stocks, "stock_id", "left_semi")
+    if any_needs_past:
+        older = history((date.min, since)).where(f"NOT {is_recent}")
+        days = days.unionByName(overlay(rows_of_stocks(older, stocks.where("needs_past")), late))
+    shortened = extremes.join(stocks.where("NOT needs_past"), "stock_id", "left_semi")
+    return days.unionByName(shortened, allowMissingColumns=True)
 
 
 def changed_bars(days: DataFrame) -> DataFrame:

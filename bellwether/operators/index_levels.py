@@ -17,8 +17,8 @@ from bellwether.operators.bars import INDEX, STOCK, daily_bars
 from bellwether.operators.listings import active_indexes, active_stocks
 from bellwether.operators.memberships import to_indexes
 from bellwether.operators.skew import salted_join
-from bellwether.operators.snapshots import close_before, due_on
-from bellwether.operators.trading_days import carry_forward, trading_calendar
+from bellwether.operators.snapshots import close_before
+from bellwether.operators.trading_days import calendar_of, carry_forward, distinct_dates
 from bellwether.sources.tables import INDEX_BAR, LEVEL
 
 # The stored cap behind each level of an index bar.
@@ -40,11 +40,11 @@ def current_levels(members: DataFrame, stocks: DataFrame) -> DataFrame:
 def new_index_bars(
     indexes: DataFrame, members: DataFrame, stocks: DataFrame, index_observations: DataFrame, day: date
 ) -> DataFrame:
-    """A bar dated ``day`` for each due index that has a level and no bar on that day yet."""
+    """A bar dated ``day`` for each active index that has a level and no bar on that day yet."""
     stored = index_observations.where(f"observation_date = DATE '{day}'").select("index_id").distinct()
     opening = (f"{close_before(INDEX, day)} AS open_value", f"DATE '{day}' AS observation_date")
     return (
-        active_indexes(indexes.where(due_on(day)), *opening)
+        active_indexes(indexes, *opening)
         .join(stored, "index_id", "left_anti")
         .join(current_levels(members, stocks), "index_id")
         .select(*INDEX_BAR)
@@ -90,7 +90,8 @@ def replay(observations: DataFrame, stocks: DataFrame, memberships: DataFrame) -
     carries prices over missing days without filling in a row for every stock and date.
     """
     steps = stock_steps(priced_bars(daily_bars(observations), stocks))
-    return levels_from_steps(index_steps(steps, memberships), trading_calendar(observations))
+    calendar = calendar_of(observations.sparkSession, distinct_dates(observations))
+    return levels_from_steps(index_steps(steps, memberships), calendar)
 
 
 def reconcile(replayed: DataFrame, index_observations: DataFrame, indexes: DataFrame) -> DataFrame:

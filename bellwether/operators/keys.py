@@ -41,13 +41,20 @@ def update_matched(table: DataFrame, updates: DataFrame, key: str = "id") -> Dat
     )
 
 
-def with_new_ids(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give each row an ``id`` above all ids of ``stored``. ``key`` must identify the rows.
+def changed_rows(table: DataFrame, updates: DataFrame, key: str = "id") -> DataFrame:
+    """Just those rows of :func:`update_matched` that differ from what they were."""
+    changed = [column for column in updates.columns if column != key]
+    matched = table.join(updates.select(key, F.struct(*changed).alias("_new")), key)
+    differing = matched.where(" OR ".join(f"_new.{column} IS DISTINCT FROM {column}" for column in changed))
+    return differing.select(*(f"_new.{column}" if column in changed else column for column in table.columns))
+
+
+def with_new_ids(rows: DataFrame, highest: int, key: Sequence[str]) -> DataFrame:
+    """Give each row an ``id`` above ``highest``. ``key`` must identify the rows.
 
     Rows are hashed into lanes that count in parallel, lane n handing out n, n + ID_LANES and so on. The ids
     depend only on the rows, so retried tasks agree, and they stay dense enough never to run out.
     """
-    highest = stored.selectExpr("coalesce(max(id), 0)").scalar()
     turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*key)).cast("bigint") - 1
     lanes = rows.withColumn("_lane", F.expr(f"pmod(xxhash64({', '.join(key)}), {ID_LANES}) + 1"))
     return lanes.withColumn("id", highest + turn * ID_LANES + F.col("_lane")).drop("_lane")

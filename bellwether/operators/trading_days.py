@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellwether.operators.bars import STOCK, Series
@@ -29,8 +29,13 @@ def distinct_dates(rows: DataFrame) -> set[date]:
 
 def calendar_of(spark: SparkSession, dates: Iterable[date]) -> DataFrame:
     """The :func:`trading_calendar` of dates that are known already."""
+    return _numbered(spark.range(0, 1, 1, 1).select(date_array(dates).alias("days")))
+
+
+def date_array(dates: Iterable[date]) -> Column:
+    """The dates as a sorted array literal."""
     listed = ",".join(day.isoformat() for day in sorted(dates))
-    return _numbered(spark.sql(f"SELECT CAST(split('{listed}', ',') AS ARRAY<DATE>) AS days"))
+    return F.expr(f"CAST(array_remove(split('{listed}', ','), '') AS ARRAY<DATE>)")
 
 
 def carry_forward(bars: DataFrame, calendar: DataFrame, series: Series = STOCK) -> DataFrame:

@@ -8,6 +8,7 @@ from bellwether.operators.bars import INDEX, STOCK, Series
 from bellwether.operators.keys import with_new_ids
 from bellwether.operators.listings import with_known_symbol
 from bellwether.operators.memberships import active_memberships
+from bellwether.sources.ids import highest_id
 from bellwether.sources.records import DELIVERY
 from bellwether.sources.tables import INDEX_MEMBERS, INDEX_OBSERVATIONS, MARKET_INDEXES, OBSERVATIONS, Table
 from bellwether.sources.warehouse import Warehouse, read_tables
@@ -19,7 +20,9 @@ REJECTED_DOCUMENTS = Table(
     {"document_id": "bigint", "marketsymbol": "string", "observation_date": "date", "reason": "string"},
 )
 REJECTED_ENTRIES = Table(
-    "rejected_entries", {"document_id": "bigint", "marketsymbol": "string", "entry_key": "string", "reason": "string"}
+    "rejected_entries",
+    {"document_id": "bigint", "marketsymbol": "string", "entry_key": "string", "reason": "string"},
+    key=("document_id", "entry_key"),
 )
 REJECTED_PAGES = Table(
     "rejected_pages",
@@ -41,7 +44,7 @@ def read_memberships(spark: SparkSession, input_dir: str) -> DataFrame:
 def append_bars(warehouse: Warehouse, series: Series, bars: DataFrame) -> DataFrame:
     """Append bars that the history lacks under new ids, and return them as stored."""
     table = HISTORY_OF[series]
-    numbered = with_new_ids(bars, warehouse.read_before(table), series.day_key)
+    numbered = with_new_ids(bars, highest_id(warehouse, table), series.day_key)
     return warehouse.append(table, numbered).select(table.columns)
 
 
@@ -50,6 +53,11 @@ def not_ok(parsed: DataFrame) -> DataFrame:
     return parsed.where("status != 'ok'").withColumnRenamed("status", "reason")
 
 
+def quarantine(warehouse: Warehouse, table: Table, rejected: DataFrame) -> None:
+    """Add rejected input to what earlier runs set aside, once for each key of the table."""
+    warehouse.upsert(table, rejected.select(table.columns).dropDuplicates(list(table.key)))
+
+
 def quarantine_records(warehouse: Warehouse, records: DataFrame, stocks: DataFrame) -> None:
     """Set aside, once each, the parsed records that are invalid or match no active stock."""
     rejected = (
@@ -57,4 +65,4 @@ def quarantine_records(warehouse: Warehouse, records: DataFrame, stocks: DataFra
         .where("status != 'ok' OR NOT known_symbol")
         .selectExpr("record_id", "received_at", "marketsymbol", "if(status = 'ok', 'unknown_stock', status) AS reason")
     )
-    warehouse.upsert(REJECTED_RECORDS, rejected.distinct())
+    quarantine(warehouse, REJECTED_RECORDS, rejected)

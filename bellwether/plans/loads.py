@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from bellwether.operators import ingest
 from bellwether.operators.bars import STOCK, daily_bars
-from bellwether.plans.common import REJECTED_ENTRIES, REJECTED_RECORDS, append_bars, not_ok, quarantine_records
+from bellwether.plans.common import (
+    REJECTED_ENTRIES,
+    REJECTED_RECORDS,
+    append_bars,
+    not_ok,
+    quarantine,
+    quarantine_records,
+)
 from bellwether.runtime import cached, checkpointed, concurrently, scratch_dir
 from bellwether.sources import files
 from bellwether.sources.quotes import quote_entries
@@ -20,8 +27,12 @@ _IMPORTED = {**_FILE, "observation_date": "date", "day_number": "int", **BAR_VAL
 
 IMPORTED_HISTORY = Table("imported_history", _IMPORTED)
 IMPORTED_HISTORY_PREVIEW = Table("imported_history_preview", _IMPORTED)
-REJECTED_FILE_ENTRIES = Table("rejected_file_entries", {**_FILE, "entry_key": "string", "reason": "string"})
-REJECTED_FILE_LINES = Table("rejected_file_lines", {**_FILE, "line": "string", "reason": "string"})
+REJECTED_FILE_ENTRIES = Table(
+    "rejected_file_entries", {**_FILE, "entry_key": "string", "reason": "string"}, key=(*_FILE, "entry_key")
+)
+REJECTED_FILE_LINES = Table(
+    "rejected_file_lines", {**_FILE, "line": "string", "reason": "string"}, key=(*_FILE, "line")
+)
 
 PREVIEW_ROWS = 5
 
@@ -39,7 +50,7 @@ def append_bar_records(spark: SparkSession, input_dir: str, output_dir: str | No
         appended, _ = concurrently(
             spark,
             lambda: append_bars(warehouse, STOCK, screened.where("status = 'appended'")),
-            lambda: warehouse.upsert(REJECTED_RECORDS, rejected.select(REJECTED_RECORDS.columns).distinct()),
+            lambda: quarantine(warehouse, REJECTED_RECORDS, rejected),
         )
     return appended
 
@@ -47,7 +58,8 @@ def append_bar_records(spark: SparkSession, input_dir: str, output_dir: str | No
 def upsert_bar_corrections(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed's latest version of every bar into the history, and return the inserts and updates.
 
-    A corrected bar keeps its id. If the job stops halfway, a rerun does what is left.
+    A corrected bar keeps its id, and its month is rewritten so that readers have nothing to merge. If the job stops
+    halfway, a rerun does what is left.
     """
     warehouse = Warehouse.open(spark, input_dir, output_dir)
     with cached(parse_records(warehouse.read(BAR_RECORDS))) as records:
@@ -60,6 +72,7 @@ def upsert_bar_corrections(spark: SparkSession, input_dir: str, output_dir: str
             lambda: quarantine_records(warehouse, records, stocks),
         )
     warehouse.upsert(OBSERVATIONS, actions.where("action = 'update'").withColumnRenamed("stored_id", "id"))
+    warehouse.consolidate(OBSERVATIONS)
     return actions
 
 
@@ -75,7 +88,7 @@ def backfill_from_quote_documents(spark: SparkSession, input_dir: str, output_di
         concurrently(
             spark,
             lambda: append_bars(warehouse, STOCK, recovered),
-            lambda: warehouse.labelled("backfill").append(REJECTED_ENTRIES, not_ok(entries)),
+            lambda: quarantine(warehouse, REJECTED_ENTRIES, not_ok(entries)),
         )
     return recovered.select(*STOCK.day_key, "document_id", *BAR_VALUES)
 
@@ -84,7 +97,7 @@ def load_csv_history(spark: SparkSession, input_dir: str, files_dir: str, output
     """Append the days in a folder of CSV price files that the history lacks.
 
     Returns each stock and date found with its ``status``: ``unknown_stock``, ``stored``, ``conflict`` or
-    ``appended``. Only appended days show values. This load's refused lines go to the quarantine.
+    ``appended``. Only appended days show values. Refused lines join those of earlier loads in the quarantine.
     """
     warehouse = Warehouse.open(spark, input_dir, output_dir)
     with cached(files.read_csv_history(spark, files_dir)) as lines:
@@ -94,7 +107,7 @@ def load_csv_history(spark: SparkSession, input_dir: str, files_dir: str, output
         concurrently(
             spark,
             lambda: append_bars(warehouse, STOCK, screened.where("status = 'appended'")),
-            lambda: warehouse.replace(REJECTED_FILE_LINES, rejected),
+            lambda: quarantine(warehouse, REJECTED_FILE_LINES, rejected),
         )
     values = (f"if(status = 'appended', {column}, NULL) AS {column}" for column in BAR_VALUES)
     return screened.selectExpr(*STOCK.day_key, "status", "copies AS line_count", *values)
@@ -133,7 +146,7 @@ def import_json_history(spark: SparkSession, files_dir: str, output_dir: str | N
             spark,
             lambda: warehouse.replace(IMPORTED_HISTORY, history),
             lambda: warehouse.replace(IMPORTED_HISTORY_PREVIEW, history.limit(PREVIEW_ROWS)),
-            lambda: warehouse.replace(REJECTED_FILE_ENTRIES, not_ok(entries)),
+            lambda: quarantine(warehouse, REJECTED_FILE_ENTRIES, not_ok(entries)),
         )
     return imported
 

@@ -11,7 +11,8 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Results never depend on these settings; they only help speed and housekeeping.
 SESSION_SETTINGS = {
@@ -63,6 +64,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_with(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+    """Checkpoint ``rows`` and take a SQL aggregate over them in the same pass. Retried tasks may count twice."""
+    observation = Observation()
+    return checkpointed(rows.observe(observation, F.expr(aggregate).alias("value"))), observation.get.get("value")
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpointed`, but as a Parquet table, so that Spark plans later joins with its true size."""
     folder = scratch_dir(rows.sparkSession)

@@ -7,6 +7,7 @@ So every write goes to a new folder and counts once Spark has put ``_SUCCESS`` i
     stocks/write=000001.replace/            a whole new version
     observations/write=000001.append/       more rows
     observations/write=000002.upsert/       rows that take the place of those with their key
+    observations/write=000003.months/       a new version of just the months in it
 
 Nothing is ever deleted, so a DataFrame keeps showing the table as it was when it was read.
 A table takes one writer at a time.
@@ -16,13 +17,14 @@ from __future__ import annotations
 
 import dataclasses
 import itertools
-from collections.abc import Mapping
+import operator
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellwether.runtime import scratch_dir
@@ -32,6 +34,8 @@ DateRange = tuple[date, date]
 
 MAX_PENDING_UPSERTS = 16
 
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
 
 class _Write(NamedTuple):
     number: int
@@ -81,50 +85,66 @@ class Warehouse:
 
     def read(self, table: Table, dated: DateRange | None = None) -> DataFrame:
         """The table's current rows; for a monthly table, ``dated`` keeps an inclusive range of dates."""
-        return self._assemble(table, self._finished_writes(table), dated)
+        return self._assemble(table, self._current_writes(table), dated)
 
     def read_before(self, table: Table, dated: DateRange | None = None) -> DataFrame:
         """Like :meth:`read`, but blind to whatever earlier attempts wrote under this label."""
-        return self._assemble(table, self._other_writes(table), dated)
+        return self._assemble(table, self._current_writes(table, self.label), dated)
 
     def read_written(self, table: Table) -> DataFrame:
         """Like :meth:`read`, but without the rows that were supplied."""
         return self.read(dataclasses.replace(table, supplied=False))
 
+    def read_all_versions(self, table: Table, after: int | None = None) -> DataFrame:
+        """Every row ever supplied or written, current or not; or only those written ``after`` a version."""
+        writes = [write for write in self._started_writes(table) if write.number > (after or 0)]
+        written = self._scan(table, [write.path for write in writes if self._is_finished(write)]).select(*table.fields)
+        return written.union(self._supplied(table)) if table.supplied and after is None else written
+
+    def version(self, table: Table) -> int:
+        """The number of the table's last finished write; 0 if it has none."""
+        return next((write.number for write in reversed(self._started_writes(table)) if self._is_finished(write)), 0)
+
+    def version_before(self, table: Table) -> int:
+        """The number of the last write that :meth:`read_before` sees."""
+        return max((write.number for write in self._current_writes(table, self.label)), default=0)
+
     def has_written(self, table: Table) -> bool:
         """Whether a write to the table has finished under this label."""
-        return any(write.label == self.label for write in self._finished_writes(table))
-
-    def previous_label(self, table: Table) -> str:
-        """The label of the last write that :meth:`read_before` sees; empty if it has none or there is none."""
-        writes = self._other_writes(table)
-        return writes[-1].label if writes else ""
+        own = (write for write in self._started_writes(table) if write.label and write.label == self.label)
+        return any(map(self._is_finished, own))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows. Like the other writes, this returns them as read back from their files."""
         return self._write(table, rows, "append")
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, at most one per key, in place of the stored rows with the same key.
+        """Add rows, at most one per key, in place of the stored rows with the same key, which must keep its month.
 
-        Readers have to merge upserts, so a table that cannot be read by month is consolidated now and then.
+        Readers have to merge upserts, so they are consolidated once ``MAX_PENDING_UPSERTS`` have piled up.
         """
-        latest = [write.kind for write in self._other_writes(table)[-MAX_PENDING_UPSERTS:]]
-        if not table.monthly_by and latest.count("upsert") == MAX_PENDING_UPSERTS:
-            self.consolidate(table)
         return self._write(table, rows, "upsert")
 
-    def consolidate(self, table: Table) -> DataFrame:
-        """Write the table's rows as one new version, after which its older folders are no longer read."""
-        return self.labelled("").replace(table, self.read_before(table))
+    def consolidate(self, table: Table) -> None:
+        """Fold pending upserts into a new version of the months that they touch, or else of the whole table."""
+        upserts = [write for write in self._current_writes(table) if write.kind == "upsert"]
+        if upserts and table.monthly_by:
+            touched = self._assemble(table, self._current_writes(table), None, touched_only=True)
+            self.labelled("")._write(table, by_month(touched, table.monthly_by), "months")
+        elif upserts:
+            self.labelled("").replace(table, self.read(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
         return self._write(table, rows, "replace")
 
     def _write(self, table: Table, rows: DataFrame, kind: str) -> DataFrame:
-        started = self._find(table, "write=*")
-        number = started[-1].number + 1 if started else 1
+        # Labelled work may yet be retried, so nothing is folded once it has begun to write to the table.
+        if kind in ("append", "upsert") and table.key:
+            pending = sum(write.kind == "upsert" for write in self._current_writes(table))
+            if pending >= MAX_PENDING_UPSERTS and not self.has_written(table):
+                self.consolidate(table)
+        number = max((write.number for write in self._started_writes(table)), default=0) + 1
         write = _Write(number, kind, self.label, f"{self.output_dir}/{table.name}")
         rows = table.conform(rows)
         if table.monthly_by:
@@ -132,49 +152,83 @@ class Warehouse:
         else:
             writer = rows.write
         writer.save(write.path, format=table.file_format)
-        return self._scan(table, [write]).drop("write")
+        return self._scan(table, [write.path]).select(*table.fields)
 
-    def _find(self, table: Table, pattern: str) -> list[_Write]:
+    def _started_writes(self, table: Table) -> list[_Write]:
         folders = {self.input_dir, self.output_dir}
-        paths = {path for folder in folders for path in glob(self.spark, f"{folder}/{table.name}/{pattern}")}
+        paths = {path for folder in folders for path in glob(self.spark, f"{folder}/{table.name}/write=*")}
         return sorted(map(_Write.at, paths))
 
-    def _finished_writes(self, table: Table) -> list[_Write]:
-        writes = self._find(table, "write=*/_SUCCESS")
-        return sorted({(write.kind, write.label or write.path): write for write in writes}.values())
-
-    def _other_writes(self, table: Table) -> list[_Write]:
-        return [write for write in self._finished_writes(table) if not write.label or write.label != self.label]
-
-    def _assemble(self, table: Table, writes: list[_Write], dated: DateRange | None) -> DataFrame:
-        versions = [position for position, write in enumerate(writes) if write.kind == "replace"]
-        parts = []
-        if versions:
-            writes = writes[versions[-1] :]
-        elif table.supplied and table.name in self.stand_ins:
-            parts.append(_dated(table.conform(self.stand_ins[table.name]), table, dated))
-        elif table.supplied:
-            supplied = self.spark.read.schema(table.schema).parquet(f"{self.input_dir}/{table.name}.parquet")
-            parts.append(_dated(supplied, table, dated))
-        if added := [write for write in writes if write.kind != "upsert"]:
-            parts.append(self._scan(table, added, dated).drop("write"))
-        rows = reduce(DataFrame.unionByName, parts) if parts else table.empty(self.spark)
-        if upserts := [write for write in writes if write.kind == "upsert"]:
-            changes = self._scan(table, upserts, dated)
-            newest = _newest_per_key(changes, table) if len(upserts) > 1 else changes.drop("write")
-            rows = rows.join(changes, list(table.key), "left_anti").unionByName(newest).select(*table.fields)
-        return rows
-
-    def _scan(self, table: Table, writes: list[_Write], dated: DateRange | None = None) -> DataFrame:
+    def _is_finished(self, write: _Write) -> bool:
+        return bool(glob(self.spark, f"{write.path}/_SUCCESS"))
+
+    def _months(self, *writes: _Write) -> set[str]:
+        return {path.rsplit("=", 1)[1] for write in writes for path in glob(self.spark, f"{write.path}/month=*")}
+
+    def _current_writes(self, table: Table, ignored_label: str = "") -> list[_Write]:
+        """The finished writes that still count, newest first. Folders that do not are never looked into."""
+        current, folded = {}, False
+        for write in reversed(self._started_writes(table)):
+            work = write.kind, write.label or write.path
+            is_outdated = work in current or (folded and write.kind == "upsert")
+            if is_outdated or (ignored_label and write.label == ignored_label) or not self._is_finished(write):
+                continue
+            current[work], folded = write, folded or write.kind == "months"
+            if write.kind == "replace":
+                break
+        return list(current.values())
+
+    def _assemble(
+        self, table: Table, writes: list[_Write], dated: DateRange | None, touched_only: bool = False
+    ) -> DataFrame:
+        """Put the writes together. Only months that pending upserts touch go through a join."""
+        folders, rewritten = [], set()
+        for write in (write for write in writes if write.kind != "upsert"):
+            if rewritten or write.kind == "months":
+                months = self._months(write) - rewritten
+                folders += [f"{write.path}/month={month}" for month in months]
+                rewritten |= months if write.kind == "months" else set()
+            else:
+                folders.append(write.path)
+        parts = {"month": self._scan(table, folders, dated)} if folders else {}
+        if table.supplied and not any(write.kind == "replace" for write in writes):
+            supplied = _dated(self._supplied(table), table, dated)
+            parts[table.monthly_by] = supplied.where(~_in_months(table.monthly_by, rewritten)) if rewritten else supplied
+
+        def stored(wanted: Callable[[str], Column] | None = None) -> DataFrame:
+            chosen = (rows.where(wanted(column)) if wanted else rows for column, rows in parts.items())
+            return reduce(DataFrame.union, [rows.select(*table.fields) for rows in chosen] or [table.empty(self.spark)])
+
+        if not (upserts := [write for write in writes if write.kind == "upsert"]):
+            return stored()
+        changes = self._scan(table, [write.path for write in upserts], dated)
+        newest = (_newest_per_key(changes, table) if len(upserts) > 1 else changes).select(*table.fields)
+        if not table.monthly_by:
+            return _without_keys(stored(), changes, table).union(newest)
+        touched = self._months(*upserts)
+        if dated and not any(f"{dated[0].replace(day=1)}" <= month <= f"{dated[1]}" for month in touched):
+            return stored()
+        merged = _without_keys(stored(lambda column: _in_months(column, touched)), changes, table).union(newest)
+        return merged if touched_only else stored(lambda column: ~_in_months(column, touched)).union(merged)
+
+    def _supplied(self, table: Table) -> DataFrame:
+        if table.name in self.stand_ins:
+            return table.conform(self.stand_ins[table.name])
+        return self.spark.read.schema(table.schema).parquet(f"{self.input_dir}/{table.name}.parquet")
+
+    def _scan(self, table: Table, folders: list[str], dated: DateRange | None = None) -> DataFrame:
+        """The rows in some folders of writes, with their ``write`` and, in a monthly table, their ``month``."""
+        if not folders:
+            return table.empty(self.spark)
         schema = f"{table.schema}, write string" + (", month date" if table.monthly_by else "")
         scans = (
-            self.spark.read.load([write.path for write in group], table.file_format, schema, basePath=table_dir)
-            for table_dir, group in itertools.groupby(writes, lambda write: write.table_dir)
+            self.spark.read.load(list(group), table.file_format, schema, basePath=table_dir)
+            for table_dir, group in itertools.groupby(sorted(folders), lambda folder: folder.rsplit("/write=", 1)[0])
         )
         rows = reduce(DataFrame.unionByName, scans)
         if dated:
             rows = rows.where(f"month BETWEEN DATE '{dated[0].replace(day=1)}' AND DATE '{dated[1]}'")
-        return _dated(rows.drop("month"), table, dated)
+        return _dated(rows, table, dated)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table, dated: DateRange | None = None) -> DataFrame:
@@ -187,12 +241,12 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def by_month(rows: DataFrame) -> DataFrame:
+def by_month(rows: DataFrame, column: str = "observation_date") -> DataFrame:
     """Regroup a whole history ahead of a monthly write, or else each task leaves a small file in every month.
 
     Adaptive execution cuts each month into pieces of even size.
     """
-    return rows.withColumn("month", F.trunc("observation_date", "month")).hint("rebalance", "month")
+    return rows.withColumn("month", F.trunc(column, "month")).hint("rebalance", "month")
 
 
 def date_span(rows: DataFrame, column: str = "observation_date") -> DateRange:
@@ -203,7 +257,7 @@ def date_span(rows: DataFrame, column: str = "observation_date") -> DateRange:
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
     matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return [match.getPath().toString() for match in matches or ()]
 
@@ -214,6 +268,19 @@ def _dated(rows: DataFrame, table: Table, dated: DateRange | None) -> DataFrame:
     return rows.where(f"CAST({table.monthly_by} AS DATE) BETWEEN DATE '{dated[0]}' AND DATE '{dated[1]}'")
 
 
+def _in_months(column: str, months: set[str]) -> Column:
+    """Whether a date lies in one of the months, by their folder names. It is never null, and scans can use it."""
+    dated = (f"{column} >= DATE '{month}' AND {column} < add_months('{month}', 1)" for month in months - {_NO_MONTH})
+    undated = f"{column} IS NULL AND {_NO_MONTH in months}"
+    return F.expr(f"{undated} OR {column} IS NOT NULL AND ({' OR '.join(sorted(dated)) or 'false'})")
+
+
+def _without_keys(rows: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
+    keys = changes.select(*(F.col(column).alias(f"_{column}") for column in table.key))
+    same_key = reduce(operator.and_, (F.expr(f"{column} <=> _{column}") for column in table.key))
+    return rows.join(keys, same_key, "left_anti")
+
+
 def _newest_per_key(changes: DataFrame, table: Table) -> DataFrame:
     numbered = changes.withColumn("write", F.expr("CAST(substring_index(write, '.', 1) AS INT)"))
     values = [column for column in table.fields if column not in table.key]

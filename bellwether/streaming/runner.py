@@ -5,12 +5,14 @@ remember per day therefore lives in its tables, where old months cost nothing, a
 
 Each micro-batch writes under its own label and reads earlier results with ``read_before``. If it is retried
 after a failure, it starts from the same state and supersedes whatever its first attempt wrote. The offsets
-are kept beside the tables, under ``_streams``, and must be kept or discarded together with them.
+are kept beside the tables, under ``_streams``, and must be kept or discarded together with them. Batch numbers
+start again with new offsets, so a label also holds the id that Spark keeps with those.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,12 +37,14 @@ def process_available(
     output_mode: str = "append",
 ) -> None:
     """Pass every micro-batch not yet processed to ``apply_batch``, then stop."""
+    stream_id: Future[str] = Future()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(warehouse.labelled(f"{name}-{batch_id}"), batch)
+        apply_batch(warehouse.labelled(f"{name}-{stream_id.result()}-{batch_id}"), batch)
 
     writer = stream.writeStream.foreachBatch(apply).outputMode(output_mode).trigger(availableNow=True)
     query = writer.start(checkpointLocation=f"{warehouse.output_dir}/_streams/{name}")
+    stream_id.set_result(query.id)
     try:
         query.awaitTermination()
     finally:

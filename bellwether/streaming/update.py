@@ -1,25 +1,30 @@
 """The daily run as a stream: bars, index bars and snapshots kept current as records arrive.
 
-A batch that follows another batch applies only its own differences. The first batch replays the whole history
-instead, and so does the first one after any other job has changed the tables.
+A batch that follows another batch applies only its own differences. The whole history is replayed instead when
+there is nothing to build on: at first, after another job has written to the tables, and after any change to
+memberships, share counts or which stocks and indexes are active.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from datetime import date
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from bellwether.functions.dates import trailing_year
 from bellwether.operators import incremental, index_levels
 from bellwether.operators.bars import STOCK
 from bellwether.operators.ingest import SYMBOL_DAY
-from bellwether.operators.keys import first_per_key, update_matched
-from bellwether.operators.listings import active_stocks
+from bellwether.operators.keys import changed_rows, first_per_key
+from bellwether.operators.listings import active_stocks, to_stocks
 from bellwether.operators.memberships import active_memberships
-from bellwether.operators.trading_days import calendar_of, distinct_dates
+from bellwether.operators.trading_days import calendar_of, date_array, distinct_dates
 from bellwether.plans.common import append_bars, quarantine_records
-from bellwether.runtime import cached, checkpointed, concurrently
+from bellwether.runtime import cached, checkpointed, checkpointed_with, concurrently
 from bellwether.sources.records import parse_records
 from bellwether.sources.tables import (
     BAR_RECORDS,
@@ -29,13 +34,25 @@ from bellwether.sources.tables import (
     OBSERVATIONS,
     REPLAYED_INDEX_BARS,
     STOCKS,
+    Table,
 )
 from bellwether.sources.warehouse import Warehouse, by_month
 from bellwether.streaming.runner import FILES_PER_BATCH, arrivals, process_available
 
 STREAM_NAME = "update"
 
+# One row, written last by each batch: the tables as it left them, their calendar, and the latest day of receipt.
+PROGRESS = Table(
+    "update_progress", {"versions": "array<int>", "checksum": "string", "dates": "array<date>", "received_on": "date"}
+)
+
 _MAINTAINED = (OBSERVATIONS, STOCKS, MARKET_INDEXES, REPLAYED_INDEX_BARS)
+# Everything but bars that index levels depend on.
+_LEVEL_INPUTS = (
+    (STOCKS, "id, inactive, shares_outstanding"),
+    (MARKET_INDEXES, "id, inactive"),
+    (INDEX_MEMBERS, "index_id, stock_id"),
+)
 
 
 def stream_update(
@@ -48,34 +65,65 @@ def stream_update(
     """Apply the bar records that have arrived to the history, the replayed index bars and both snapshots.
 
     Bars stored by other jobs always stay; among records for one day the lowest id wins, whenever it arrives.
-    A late bar corrects its own day and the days that carried the older price. Returns the replayed index bars.
+    A late bar corrects its own day and the days that carried the older price. Returns the replayed index bars,
+    which are brought up to date even if nothing has arrived.
     """
     warehouse = Warehouse.open(spark, input_dir, output_dir)
+    before = warehouse.version(PROGRESS)
     process_available(warehouse, STREAM_NAME, arrivals(spark, BAR_RECORDS, records_dir, files_per_batch), _apply_batch)
+    if warehouse.version(PROGRESS) == before:
+        progress = warehouse.read(PROGRESS).first()
+        if not _can_build_on(progress, warehouse, _checksum(warehouse)):
+            _apply_batch(warehouse.labelled(f"{STREAM_NAME}-{uuid.uuid4()}"), BAR_RECORDS.empty(spark))
     return warehouse.read(REPLAYED_INDEX_BARS)
 
 
 def _apply_batch(warehouse: Warehouse, batch: DataFrame) -> None:
-    stocks = warehouse.read_before(STOCKS)
     with cached(parse_records(batch)) as records:
-        valid = records.where("status = 'ok'")
+        stocks, valid = warehouse.read_before(STOCKS), records.where("status = 'ok'")
         earliest = first_per_key(valid, SYMBOL_DAY, "record_id", BAR_VALUES)
-        arrived, since, stored_dates, _ = concurrently(
+        listed = to_stocks(earliest, active_stocks(stocks, "marketsymbol"), "marketsymbol")
+        (arrived, arrived_dates), since, received_on, progress, checksum, _ = concurrently(
             warehouse.spark,
-            lambda: checkpointed(active_stocks(stocks, "marketsymbol").join(earliest, "marketsymbol")),
+            lambda: checkpointed_with(listed, "collect_set(observation_date)"),
             lambda: incremental.recent_start(valid),
-            lambda: distinct_dates(warehouse.read_before(OBSERVATIONS)),
+            lambda: records.selectExpr("max(least(CAST(received_at AS DATE), current_date()))").first()[0],
+            warehouse.read_before(PROGRESS).first,
+            lambda: _checksum(warehouse),
             lambda: quarantine_records(warehouse, records, stocks),
         )
-    dates = stored_dates | distinct_dates(arrived)
-    follows_own_batch = all(warehouse.previous_label(table).startswith(f"{STREAM_NAME}-") for table in _MAINTAINED)
-    if follows_own_batch and since:
-        _apply_differences(warehouse, arrived, since, stored_dates, dates)
-    elif not follows_own_batch and dates:
-        _replay_everything(warehouse, arrived, dates)
-
-
-def _replay_everything(warehouse: Warehouse, arrived: DataFrame, dates: set[date]) -> None:
+    builds_on_last = _can_build_on(progress, warehouse, checksum)
+    stored_dates = set(progress.dates) if builds_on_last else distinct_dates(warehouse.read_before(OBSERVATIONS))
+    dates = stored_dates.union(arrived_dates or ())
+    received_on = max(filter(None, (received_on, progress and progress.received_on)), default=None)
+    today = received_on or date.today()
+    if not builds_on_last:
+        _replay_everything(warehouse, arrived, dates, today)
+    elif arrived_dates:
+        _apply_differences(warehouse, arrived, since, stored_dates, dates, today)
+    state = {
+        "versions": F.lit([warehouse.version(table) for table in _MAINTAINED]),
+        "checksum": F.lit(checksum),
+        "dates": date_array(dates),
+        "received_on": F.lit(received_on),
+    }
+    warehouse.replace(PROGRESS, warehouse.spark.range(0, 1, 1, 1).withColumns(state))
+
+
+def _checksum(warehouse: Warehouse) -> str:
+    hashes = (
+        warehouse.read_before(table).selectExpr(f"xxhash64('{table.name}', {columns}) AS hash")
+        for table, columns in _LEVEL_INPUTS
+    )
+    return str(reduce(DataFrame.union, hashes).selectExpr("sum(CAST(hash AS DECIMAL(38)))").first()[0])
+
+
+def _can_build_on(progress: Row | None, warehouse: Warehouse, checksum: str) -> bool:
+    versions = [warehouse.version_before(table) for table in _MAINTAINED]
+    return progress is not None and (progress.versions, progress.checksum) == (versions, checksum)
+
+
+def _replay_everything(warehouse: Warehouse, arrived: DataFrame, dates: set[date], today: date) -> None:
     days = checkpointed(incremental.overlay(warehouse.read_before(OBSERVATIONS), arrived))
 
     def store_indexes() -> None:
@@ -83,28 +131,33 @@ def _replay_everything(warehouse: Warehouse, arrived: DataFrame, dates: set[date
         steps = _index_steps(warehouse, index_levels.stock_steps(priced))
         levels = index_levels.levels_from_steps(steps, calendar_of(warehouse.spark, dates))
         warehouse.replace(REPLAYED_INDEX_BARS, by_month(levels))
-        _store_index_snapshots(warehouse, max(dates))
+        _store_index_snapshots(warehouse, max(dates, default=today), today)
 
-    concurrently(warehouse.spark, store_indexes, lambda: _store_stocks(warehouse, days))
+    concurrently(warehouse.spark, store_indexes, *_stock_writes(warehouse, days, today))
 
 
 def _apply_differences(
-    warehouse: Warehouse, arrived: DataFrame, since: date, stored_dates: set[date], dates: set[date]
+    warehouse: Warehouse, arrived: DataFrame, since: date, stored_dates: set[date], dates: set[date], today: date
 ) -> None:
-    recent, older = (warehouse.read_before(OBSERVATIONS, dated) for dated in ((since, date.max), (date.min, since)))
-    days = checkpointed(incremental.overlay_where_needed(recent, older, arrived, since, max(dates)))
+    history = partial(warehouse.read_before, OBSERVATIONS)
+    days = checkpointed(incremental.overlay_where_needed(history, arrived, since, max(dates)))
     # A date that is new to the calendar gives every index a bar, however late it comes.
     first_open_day = min({since} | (dates - stored_dates))
     settled = max((day for day in stored_dates if day < first_open_day), default=date.min)
 
     def store_indexes() -> None:
-        steps = checkpointed(_index_steps(warehouse, incremental.step_changes(days, warehouse.read_before(STOCKS))))
-        stored = _index_bars_to_revisit(warehouse, steps, settled)
+        steps = _index_steps(warehouse, incremental.step_changes(days, warehouse.read_before(STOCKS)))
+        is_late = f"observation_date <= DATE '{settled}'"
+        steps, any_late = checkpointed_with(steps, f"bool_or({is_late})")
+        stored = warehouse.read_before(REPLAYED_INDEX_BARS, (settled, date.max))
+        if any_late:
+            older = warehouse.read_before(REPLAYED_INDEX_BARS).where(f"observation_date < DATE '{settled}'")
+            stored = stored.union(older.join(steps.where(is_late).select("index_id"), "index_id", "left_semi"))
         corrected = incremental.corrected_index_bars(stored, steps, calendar_of(warehouse.spark, dates))
         warehouse.upsert(REPLAYED_INDEX_BARS, corrected)
-        _store_index_snapshots(warehouse, max(dates))
+        _store_index_snapshots(warehouse, max(dates), today)
 
-    concurrently(warehouse.spark, store_indexes, lambda: _store_stocks(warehouse, days))
+    concurrently(warehouse.spark, store_indexes, *_stock_writes(warehouse, days, today))
 
 
 def _index_steps(warehouse: Warehouse, stock_steps: DataFrame) -> DataFrame:
@@ -112,23 +165,25 @@ def _index_steps(warehouse: Warehouse, stock_steps: DataFrame) -> DataFrame:
     return index_levels.index_steps(stock_steps, memberships)
 
 
-def _index_bars_to_revisit(warehouse: Warehouse, steps: DataFrame, settled: date) -> DataFrame:
-    """Every index's bars from the ``settled`` date on, and the older ones of indexes with a step that early."""
-    late = steps.where(f"observation_date <= DATE '{settled}'").select("index_id").distinct()
-    older = warehouse.read_before(REPLAYED_INDEX_BARS).where(f"observation_date < DATE '{settled}'")
-    recent = warehouse.read_before(REPLAYED_INDEX_BARS, (settled, date.max))
-    return recent.union(older.join(late, "index_id", "left_semi"))
+def _stock_writes(warehouse: Warehouse, days: DataFrame, today: date) -> list[Callable[[], None]]:
+    latest = incremental.latest_stock_snapshots(days, warehouse.read_before(STOCKS))
+    return [partial(_store_bars, warehouse, days), partial(_store_snapshots, warehouse, STOCKS, latest, today)]
 
 
-def _store_stocks(warehouse: Warehouse, days: DataFrame) -> None:
-    changes, stocks = incremental.changed_bars(days), warehouse.read_before(STOCKS)
+def _store_bars(warehouse: Warehouse, days: DataFrame) -> None:
+    changes = incremental.changed_bars(days)
     append_bars(warehouse, STOCK, changes.where("id IS NULL"))
     displaced = changes.where("id IS NOT NULL")
     if not displaced.isEmpty():
         warehouse.upsert(OBSERVATIONS, displaced)
-    warehouse.replace(STOCKS, update_matched(stocks, incremental.latest_stock_snapshots(days, stocks)))
 
 
-def _store_index_snapshots(warehouse: Warehouse, last_day: date) -> None:
+def _store_index_snapshots(warehouse: Warehouse, last_day: date, today: date) -> None:
     latest = incremental.latest_index_snapshots(warehouse.read(REPLAYED_INDEX_BARS, trailing_year(last_day)))
-    warehouse.replace(MARKET_INDEXES, update_matched(warehouse.read_before(MARKET_INDEXES), latest))
+    _store_snapshots(warehouse, MARKET_INDEXES, latest, today)
+
+
+def _store_snapshots(warehouse: Warehouse, table: Table, latest: DataFrame, today: date) -> None:
+    """Write the snapshots that change. A date in the future is not recorded, as it would hold up the daily runs."""
+    credible = latest.withColumn("refreshed_on", F.when(F.col("refreshed_on") <= today, F.col("refreshed_on")))
+    warehouse.upsert(table, changed_rows(warehouse.read_before(table), credible))

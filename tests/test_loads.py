@@ -194,3 +194,28 @@ def test_restoring_backups_writes_a_table_per_model(spark, tmp_path):
     assert restored("index_observation", "index_id", "close_value") == [(5, None)]
     rejected = rows_of(read_table(spark, folder, upgrades.REJECTED_LEGACY_ROWS), "row_id", "reason")
     assert rejected == [(4, "unknown_layout"), (5, "malformed")]
+
+
+def test_a_string_that_spells_an_entry_is_not_one(spark, tmp_path):
+    entry = json.loads(document("M:A", bar(0, "2024-06-26", 1))["payload"])[SERIES_KEY]["2024-06-26"]
+    spelt = json.dumps(json.dumps(entry))
+    entries = [spelt, spelt.replace('\\"', "\\u0022"), json.dumps(str(entry)), json.dumps({'a "b" \\': "\\", **entry})]
+    documents = [{"payload": f'{{"{SERIES_KEY}": {{"2024-06-26": {text}}}}}'} for text in entries]
+    triage = feeds.quote_document_triage(spark, write_tables(tmp_path, quote_documents=documents))
+    assert rows_of(triage, "document_id", "status") == list(enumerate([*["bad_field"] * 3, "ok"], 1))
+
+    files_dir = drop_folder(tmp_path / "drop", {"1_a.json": json.dumps({"2024-06-26": json.dumps(entry), 'a"b': entry})})
+    assert rows_of(loads.import_json_history(spark, files_dir, str(tmp_path)), "close_price") == [(None,)]
+    assert rows_of(read_table(spark, str(tmp_path), loads.REJECTED_FILE_ENTRIES), "entry_key") == [('a"b',)]
+
+
+def test_a_later_load_adds_to_the_quarantines(spark, tmp_path):
+    output = str(tmp_path / "out")
+    for number in (1, 2):
+        folder = write_tables(tmp_path / f"in{number}", quote_documents=[{"document_id": number}])
+        files_dir = drop_folder(tmp_path / f"drop{number}", {f"{number}_a.csv": "x\nx", f"{number}_a.json": "{"})
+        loads.load_csv_history(spark, folder, files_dir, output)
+        loads.import_json_history(spark, files_dir, output)
+        loads.backfill_from_quote_documents(spark, folder, output)
+    for table in (loads.REJECTED_FILE_LINES, loads.REJECTED_FILE_ENTRIES, REJECTED_ENTRIES):
+        assert rows_of(read_table(spark, output, table), table.columns[0]) == [(1,), (2,)]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from bellwether.operators import skew
+from bellwether.operators import index_overlap, skew
 from bellwether.operators.index_overlap import similar_indexes
 from bellwether.operators.issuers import connected_components
 from bellwether.operators.keys import ID_LANES, update_matched, with_new_ids
@@ -22,7 +22,7 @@ def skewed(spark):
     return spark.range(4000).selectExpr("id", key, "id % 7 AS amount")
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_huge, skewed, how):
     lookup = spark.range(60).selectExpr("CAST(id % 30 AS INT) AS key", "id AS value")
     assert_same(skew.salted_join(skewed, lookup, ["key"], how, salt_by=["id"]), skewed.join(lookup, "key", how))
@@ -62,9 +62,9 @@ def test_ranking_in_slices_equals_one_window_per_group(as_if_huge, skewed):
 
 
 def test_new_ids_are_unique_dense_and_independent_of_partitioning(spark):
-    rows, stored = spark.range(100_000).toDF("n"), spark.range(2**40, 2**40 + 5)
-    ids = rows_of(with_new_ids(rows, stored, ["n"]), "id", "n")
-    assert ids == rows_of(with_new_ids(rows.repartition(3), stored, ["n"]), "id", "n")
+    rows, highest = spark.range(100_000).toDF("n"), 2**40 + 4
+    ids = rows_of(with_new_ids(rows, highest, ["n"]), "id", "n")
+    assert ids == rows_of(with_new_ids(rows.repartition(3), highest, ["n"]), "id", "n")
     assert len(dict(ids)) == 100_000
     assert 2**40 + 4 < ids[0][0] < ids[-1][0] < 2**40 + 30 * ID_LANES
 
@@ -98,3 +98,12 @@ def test_similar_indexes_among_many_copies_and_a_stock_that_all_hold(spark, as_i
         for (one, a), (other, b) in combinations(enumerate(sets), 2)
         if Fraction(len(a & b), len(a | b)) >= min_overlap
     ]
+
+
+def test_indexes_with_equal_hashes_are_not_taken_for_copies(spark, monkeypatch):
+    monkeypatch.setattr(index_overlap, "SET_HASH", "0L")
+    sets = {1: (1, 2, 3), 2: (4, 5, 6), 3: (4, 5, 6), 4: (1, 2, 7), 5: (1, 2, 3)}
+    pairs = [(index_id, stock_id) for index_id, held in sets.items() for stock_id in held]
+    memberships = spark.createDataFrame(pairs, "index_id bigint, stock_id bigint")
+    found = similar_indexes(memberships, spark.range(8).selectExpr("id", "false AS inactive"), Fraction(1, 2))
+    assert rows_of(found) == [(1, 4, 2, 0.5), (1, 5, 3, 1.0), (2, 3, 3, 1.0), (4, 5, 2, 0.5)]

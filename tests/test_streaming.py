@@ -14,10 +14,12 @@ from bellwether.functions.money import market_caps
 from bellwether.operators import incremental, snapshots
 from bellwether.operators.bars import INDEX, STOCK
 from bellwether.operators.listings import active_stocks
-from bellwether.plans import index_reports, loads
+from bellwether.plans import daily, index_reports, loads
 from bellwether.plans.common import REJECTED_ENTRIES, REJECTED_RECORDS
 from bellwether.sources.tables import (
     BAR_RECORDS,
+    INDEX_MEMBERS,
+    INDEX_OBSERVATIONS,
     MARKET_INDEXES,
     OBSERVATIONS,
     QUOTE_DOCUMENTS,
@@ -25,7 +27,7 @@ from bellwether.sources.tables import (
     REPLAYED_INDEX_BARS,
     STOCKS,
 )
-from bellwether.sources.warehouse import read_table, read_tables
+from bellwether.sources.warehouse import Warehouse, read_table, read_tables
 from bellwether.streaming import boards, monitors, quotes, update
 from tests.awkward import awkward_market
 from tests.support import (
@@ -34,6 +36,7 @@ from tests.support import (
     bar,
     document,
     failing_writes_to,
+    frame,
     page,
     record,
     rows_of,
@@ -220,3 +223,72 @@ def test_the_update_stream_writes_only_differences_until_another_job_steps_in(sp
     deliver(BAR_RECORDS, record("A", last + timedelta(days=2), 6, record_id=30))
     run()
     assert_tables_follow_from_the_history(spark, folder)
+
+
+@pytest.fixture
+def two_stocks_dir(tmp_path):
+    """An index that holds A, priced at 1 on June 3, but not B, priced at 100."""
+    return write_tables(
+        tmp_path / "data",
+        stocks=[{"symbol": symbol, "marketsymbol": symbol, "shares_outstanding": 10**6} for symbol in "AB"],
+        observations=[bar(1, "2024-06-03", 1), bar(2, "2024-06-03", 100)],
+        market_indexes=[{}],
+        index_members=[{"index_id": 1, "stock_id": 1}],
+        quote_documents=[document("A", bar(0, "2024-06-26", 7))],
+        quote_pages=[page("A", 10**6)],
+    )
+
+
+def closes(index_bars):
+    return [close for _, close in rows_of(index_bars, "observation_date", "close_value")]
+
+
+def test_the_update_stream_follows_members_that_join_and_leave(spark, two_stocks_dir, deliver):
+    warehouse, member = Warehouse.create(spark, two_stocks_dir), [{"id": 2, "index_id": 1, "stock_id": 2}]
+    records = deliver(BAR_RECORDS, record("A", "2024-06-04", 2))
+    run = partial(update.stream_update, spark, two_stocks_dir, records, two_stocks_dir)
+    assert closes(run()) == [1, 2]
+    warehouse.append(INDEX_MEMBERS, frame(spark, INDEX_MEMBERS, member))
+    deliver(BAR_RECORDS, record("A", "2024-06-05", 3, record_id=2), record("B", "2024-06-05", 90, record_id=3))
+    assert closes(run()) == [101, 102, 93]
+    warehouse.replace(INDEX_MEMBERS, frame(spark, INDEX_MEMBERS, member))
+    assert closes(run()) == [100, 100, 90]
+    version = warehouse.version(REPLAYED_INDEX_BARS)
+    assert (closes(run()), warehouse.version(REPLAYED_INDEX_BARS)) == ([100, 100, 90], version)
+
+
+def test_an_empty_arrival_folder_and_a_second_output_folder(spark, tmp_path, two_stocks_dir, deliver):
+    other = tmp_path / "other arrivals"
+    other.mkdir()
+    run = partial(update.stream_update, spark, two_stocks_dir)
+    assert closes(run(str(other))) == [1]
+    assert closes(run(deliver(BAR_RECORDS, record("A", "2024-06-04", 2)), two_stocks_dir)) == [1, 2]
+    pq.write_table(arrow_table(BAR_RECORDS, [record("A", "2024-06-05", 3)]), other / "records.parquet")
+    assert closes(run(str(other), str(tmp_path / "out"))) == [1, 2, 3]
+    assert Warehouse.open(spark, two_stocks_dir, str(tmp_path / "out")).read(OBSERVATIONS).count() == 4
+
+
+def test_a_record_from_the_future_does_not_hold_up_the_daily_run(spark, two_stocks_dir, deliver):
+    records = deliver(BAR_RECORDS, record("A", "2042-01-02", 5), record("B", "2042-01-03", 5))
+    update.stream_update(spark, two_stocks_dir, records, two_stocks_dir)
+    refreshed = daily.daily_update(spark, two_stocks_dir, two_stocks_dir).where("refreshed")
+    assert rows_of(refreshed, "entity", "current_value") == [("index", 7), ("stock", 7)]
+    assert closes(read_table(spark, two_stocks_dir, INDEX_OBSERVATIONS)) == [7]
+
+
+def test_an_on_time_batch_reads_no_old_months_and_writes_only_changed_snapshots(spark, two_stocks_dir, deliver):
+    warehouse = Warehouse.create(spark, two_stocks_dir)
+    warehouse.append(OBSERVATIONS, frame(spark, OBSERVATIONS, [bar(1, "2022-01-03", 9, id=3)]))
+    records = deliver(BAR_RECORDS, record("A", "2024-06-20", 2))
+    run = partial(update.stream_update, spark, two_stocks_dir, records, two_stocks_dir)
+    run()
+    # Deliberately corrupted for the test: any scan of the old month would fail.
+    old_files = list(Path(two_stocks_dir).glob("*/write=*/month=2022-01-01/*.parquet"))
+    for path in old_files:
+        path.write_bytes(b"unreadable")
+    deliver(BAR_RECORDS, record("A", "2024-06-21", 3, record_id=2))
+    run()
+    assert len(old_files) == 2
+    assert closes(warehouse.read(REPLAYED_INDEX_BARS, (date(2024, 6, 1), date.max))) == [1, 2, 3]
+    last_write = max(Path(two_stocks_dir).glob("stocks/write=*"))
+    assert rows_of(spark.read.parquet(str(last_write)), "id", "current_price") == [(1, 3)]

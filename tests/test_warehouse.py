@@ -3,10 +3,12 @@ from datetime import date
 import pytest
 from pyspark.errors import AnalysisException
 
+from bellwether.operators.bars import STOCK
+from bellwether.plans.common import append_bars
 from bellwether.sources import warehouse as warehouse_module
 from bellwether.sources.tables import OBSERVATIONS, STOCKS, Table
 from bellwether.sources.warehouse import Warehouse, read_table
-from tests.support import bar, frame, rows_of, write_tables
+from tests.support import bar, failing_writes_to, frame, rows_of, write_tables
 
 NOTES = Table("notes", {"id": "bigint", "note": "string"}, key=("id",))
 
@@ -49,7 +51,7 @@ def test_repeating_labelled_work_supersedes_it(spark, warehouse):
     tuesday.append(NOTES, notes(spark, {2: "second try"}))
     assert rows_of(warehouse.read(NOTES)) == [(1, "a"), (2, "second try")]
     assert rows_of(tuesday.read_before(NOTES)) == [(1, "a")]
-    assert tuesday.previous_label(NOTES) == "monday"
+    assert (tuesday.version_before(NOTES), tuesday.version(NOTES)) == (1, 3)
 
 
 def test_many_upserts_are_consolidated(spark, warehouse, monkeypatch):
@@ -86,3 +88,52 @@ def test_a_dated_read_prunes_months_and_pushes_the_range_down(spark, tmp_path, c
 def test_a_missing_supplied_table_is_an_error(warehouse):
     with pytest.raises(AnalysisException, match="stocks.parquet"):
         warehouse.read(STOCKS)
+
+
+def test_upserts_to_a_monthly_table_are_folded_into_just_their_months(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPSERTS", 2)
+    days = ["2024-04-30", "2024-05-01", "2024-06-03", None]
+    warehouse = Warehouse.create(spark, write_tables(tmp_path, observations=[bar(1, day, 0) for day in days]))
+    expected = dict.fromkeys(range(1, 5), 0)
+    for number, row_id in enumerate([2, 4, 3, 3, 3, 3, 3], 1):
+        batch = warehouse.labelled(f"batch-{number}")
+        before = sorted(expected.items())
+        batch.append(OBSERVATIONS, frame(spark, OBSERVATIONS, [bar(2, "2024-06-04", 0, id=10 + number)]))
+        batch.upsert(OBSERVATIONS, frame(spark, OBSERVATIONS, [bar(1, days[row_id - 1], number, id=row_id)]))
+        expected |= {10 + number: 0, row_id: number}
+    assert rows_of(batch.read_before(OBSERVATIONS), "id", "close_price") == before
+    current = warehouse.read(OBSERVATIONS)
+    assert rows_of(current, "id", "close_price") == sorted(expected.items())
+    assert len({path.split("write=")[1][:6] for path in current.inputFiles() if "write=" in path}) == 4
+    assert not list(tmp_path.glob("observations/*/month=2024-04-01"))
+
+    warehouse.consolidate(OBSERVATIONS)
+    current = warehouse.read(OBSERVATIONS)
+    assert rows_of(current, "id", "close_price") == sorted(expected.items())
+    assert "Join" not in current._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_months_without_pending_upserts_are_read_without_a_join(spark, tmp_path):
+    folder = write_tables(tmp_path, observations=[bar(1, "2024-05-31", 1), bar(1, "2024-06-03", 2)])
+    Warehouse.create(spark, folder).upsert(OBSERVATIONS, frame(spark, OBSERVATIONS, [bar(1, "2024-06-03", 3, id=2)]))
+    until_may = read_table(spark, folder, OBSERVATIONS, (date.min, date(2024, 5, 31)))
+    assert "Join" not in until_may._jdf.queryExecution().optimizedPlan().toString()
+    assert rows_of(read_table(spark, folder, OBSERVATIONS), "close_price") == [(1,), (3,)]
+
+
+def test_new_ids_need_no_scan_of_the_history_and_are_never_reused(spark, tmp_path):
+    warehouse = Warehouse.create(spark, write_tables(tmp_path, observations=[bar(1, "2024-06-03", 1, id=2**40)]))
+
+    def new_id():
+        return append_bars(warehouse, STOCK, frame(spark, OBSERVATIONS, [bar(1, "2024-06-04", 1)])).first().id
+
+    ids = [2**40, new_id(), new_id()]
+    # Deliberately corrupted for the test: any further scan of these files would fail.
+    for path in (tmp_path / "observations.parquet", *tmp_path.glob("observations/write=000001*/*/*.parquet")):
+        path.write_bytes(b"unreadable")
+    with failing_writes_to(OBSERVATIONS):
+        new_id()
+    ids.append(new_id())
+    warehouse.replace(OBSERVATIONS, OBSERVATIONS.empty(spark))
+    ids.append(new_id())
+    assert ids == sorted(set(ids))
