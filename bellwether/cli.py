@@ -52,19 +52,32 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, save = jobs()[options.pop("job")], options.pop("save")
     spark = SparkSession.getActiveSession() or build_session()
-    first = Database(spark, options.pop("database")) if "database" in options else spark
-    result = job(first, **options)
+    result = job(_pop_database(spark, options) if "database" in options else spark, **options)
     if save:
         result.write.parquet(save)
     else:
         result.show(truncate=False)
 
 
+def _pop_database(spark: SparkSession, options: dict) -> Database:
+    url, connections, names, assigns_ids = map(options.pop, ("database", "connections", "name", "assigns_ids"))
+    return Database(spark, url, connections=connections, names=dict(names), assigns_ids=assigns_ids)
+
+
+def _name_pair(text: str) -> tuple[str, str]:
+    ours, theirs = text.split("=", 1)
+    return ours, theirs
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, kind: type) -> None:
     """Folders and dates must always be given: a scheduled run should never fall back on a sample default."""
     flag = "--" + parameter.name.replace("_", "-")
     if kind is Database:
         command.add_argument(flag, required=True, metavar="JDBC_URL")
+        command.add_argument("--connections", type=int, default=Database.connections, help="default: %(default)s")
+        renames = "the database's name for a table or column, such as stocks=listing or stocks.symbol=ticker"
+        command.add_argument("--name", action="append", type=_name_pair, default=[], metavar="OURS=OWN", help=renames)
+        command.add_argument("--assigns-ids", action="store_true", help="let the database number inserted rows")
     elif kind is date:
         command.add_argument(flag, required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
     elif parameter.name.endswith("_dir"):
