@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections.abc import Iterable
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ ODD_TEXTS = [None, "", " \t\n\v\f\r ", "one", "\0", "no break space\u0085 İS
 # Names that the operators use for results or along the way.
 CLASHING = ("row", "others", "variant", "words", "start", "host", "rule", "n_words", "n_tokens", "kept", "score", "a.b")
 
+needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+
 
 def prose(seed: int, size: int, vocabulary: int = 5000) -> list[str]:
     """Random words."""

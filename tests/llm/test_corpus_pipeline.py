@@ -3,9 +3,11 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from bellwether.llm.reports import BYTE_LEVEL_TOKENIZER, tokenizer_file
-from tests.llm.corpora import prose, table, text_of, with_clashing_columns
+from tests.llm.corpora import needs_tokenizers, prose, table, text_of, with_clashing_columns
 from tests.support import rows_of
 
+pytestmark = needs_tokenizers
+
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM = prose(99, 15)
 

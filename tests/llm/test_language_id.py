@@ -10,7 +10,7 @@ from bellwether.llm import language_id
 from bellwether.llm.language_id import LanguageModel
 from bellwether.llm.lattice import MAX_WORD_BYTES, MIN_PROBABILITY, Lattice, PieceVocabulary
 from bellwether.llm.reports import language_predictions, read_corpus_table
-from tests.llm.corpora import column, documents, table, with_clashing_columns
+from tests.llm.corpora import column, documents, needs_tokenizers, table, with_clashing_columns
 from tests.support import rows_of
 
 VOCABULARY = PieceVocabulary([b"ab", b"ba", b"aba", b"bbab", b" a", "да".encode()])
@@ -46,6 +46,7 @@ def test_the_longest_word_neither_underflows_nor_overflows(probability):
     assert found == pytest.approx(MAX_WORD_BYTES * math.log(probability), abs=1e-9)
 
 
+@needs_tokenizers
 def test_held_out_documents_are_recognised(spark, sample_dir):
     truth = read_corpus_table(spark, sample_dir, "documents").select("doc_id", "lang")
     rows = language_predictions(spark, sample_dir).join(truth, "doc_id").collect()

@@ -19,9 +19,11 @@ from bellwether.llm.reports import (
     tokenizer_file,
 )
 from bellwether.llm.token_counts import count_tokens
-from tests.llm.corpora import ODD_TEXTS, column, documents, table, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, column, documents, needs_tokenizers, table, with_clashing_columns
 from tests.support import rows_of
 
+pytestmark = needs_tokenizers
+
 AWKWARD = [
     *(chr(code) for code in range(0x3001) if chr(code).isspace()),
     *"    \n\n.,;:!?'\"-_<|>019aAsStÉéßÿ×÷ªİıΣσſKǅ½٣日🙂̸́​᠎﻿\x00\x7f가",
