@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -38,12 +38,13 @@ def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFr
     return _mapped(rows, iter, function, schema)
 
 
-def map_groups(rows: DataFrame, key: str, function: BatchFunction, schema: str) -> DataFrame:
+def map_groups(rows: DataFrame, key: str, function: BatchFunction, schema: str, order: Sequence[str] = ()) -> DataFrame:
     """Like :func:`map_batches`, with all rows of a non-null ``key`` side by side in one batch.
 
-    Unlike ``applyInArrow`` this handles many small groups in one call. The caller must bound a group's size.
+    Unlike ``applyInArrow`` this handles many small groups in one call. The caller must bound a group's size. If
+    its output depends on which groups share a batch, an ``order`` without ties makes a retried task give the same.
     """
-    grouped = rows.repartition(key).sortWithinPartitions(key)
+    grouped = rows.repartition(key).sortWithinPartitions(key, *order)
     return _mapped(grouped, lambda batches: _whole_groups(batches, key), function, schema)
 
 

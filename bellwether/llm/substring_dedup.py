@@ -74,7 +74,7 @@ def _shortened(documents: DataFrame, window: int) -> DataFrame:
     # Both joins take all columns of the rows, which lets Spark shuffle the texts once and read them twice.
     routed = join_by_key(rows, _routes(rows.drop("others"), window), "inner")
     passages = map_batches(routed, _cut_passages, _PASSAGES)
-    first_round = map_groups(passages, "shard", partial(_search, window), _PASSAGES)
+    first_round = map_groups(passages, "shard", partial(_search, window), _PASSAGES, order=(*KEY, "start"))
     second_round = map_groups(first_round, "shard", partial(_search, window), _PASSAGES)
     repeats = second_round.groupBy(*KEY).agg(F.expr("sort_array(collect_set(struct(start, stop))) AS repeats"))
     schema = f"{rows.select('others').schema.toDDL()}, text string, {_REPORT}"
