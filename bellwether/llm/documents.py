@@ -25,7 +25,15 @@ def join_by_key(rows: DataFrame, results: DataFrame, how: str) -> DataFrame:
     return rows.join(renamed, F.expr("doc_id <=> _doc_id AND variant = _variant"), how).drop("_doc_id", "_variant")
 
 
-def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose key is not among the ``rejected``."""
-    rows = keyed(documents, F.struct("*").alias("row"))
-    return join_by_key(rows, rejected.select(*KEY), "left_anti").select("row.*")
+def without(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose key is not listed."""
+    return _filtered(documents, keys, "left_anti")
+
+
+def among(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose key is listed."""
+    return _filtered(documents, keys, "left_semi")
+
+
+def _filtered(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return join_by_key(keyed(documents, F.struct("*").alias("row")), keys.select(*KEY), how).select("row.*")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from bellwether.llm.arrays import bounds_of, owners, ranges, starts_run
 from bellwether.llm.batches import Columns, map_batches, map_groups
-from bellwether.llm.documents import KEY, KEY_SCHEMA, keyed
+from bellwether.llm.documents import KEY, KEY_SCHEMA, among, keyed, without
 from bellwether.llm.minhash import MinHasher
 from bellwether.operators.issuers import connected_components
 from bellwether.operators.skew import salted_join
@@ -46,11 +46,23 @@ def near_duplicates(documents: DataFrame, hasher: MinHasher | None = None) -> Da
     ``component_id`` is the smallest id that any chain of links reaches, and that document is kept. Every link is
     confirmed, and a true one is missed with about the hasher's ``miss_rate`` at most.
 
-    A text that is null or has no words is linked with nothing, nor is a row with a null id; both are kept. Other
-    rows that share an id, repeated or not, share their component. An empty table gives an empty result, and other
-    columns are ignored.
+    A text that is null or has no words is linked with nothing, nor is a row with a null id; both are kept. Repeated
+    rows get the same result. Different texts under one id are chained like one document, except that an exact copy
+    just follows its original. An empty table gives an empty result, and other columns are ignored.
     """
-    hasher = hasher or MinHasher()
+    return _verdicts(documents, hasher or MinHasher()).drop("variant")
+
+
+def drop_near_duplicates(documents: DataFrame, hasher: MinHasher | None = None) -> DataFrame:
+    """The rows, with all their columns, that :func:`near_duplicates` keeps. A repeated id and text stays once."""
+    counted = _verdicts(documents, hasher or MinHasher()).groupBy(*KEY, "kept").count()
+    surplus = stored(counted.where("NOT kept OR count > 1"))
+    if (repeated := surplus.where("kept")).isEmpty():
+        return without(documents, surplus)
+    return without(documents, surplus).union(among(documents, repeated).dropDuplicates(["doc_id", "text"]))
+
+
+def _verdicts(documents: DataFrame, hasher: MinHasher) -> DataFrame:
     texts = keyed(documents, "text")
     sketches = checkpointed(map_batches(texts, partial(_sketch, hasher), _SKETCHES))
     comparable = F.expr("doc_id IS NOT NULL AND n_shingles > 0")
@@ -62,21 +74,13 @@ def near_duplicates(documents: DataFrame, hasher: MinHasher | None = None) -> Da
     )
     roots = _components(distinct_sets, texts, hasher)
     by_set = _with_component(distinct_sets.select("fingerprint", "doc_id"), roots).drop("doc_id")
-    rows = sketches.select("doc_id", "n_shingles", "fingerprint")
-    placed = salted_join(rows.where(comparable), by_set, ["fingerprint"], salt_by=["doc_id"])
+    rows = sketches.select(*KEY, "n_shingles", "fingerprint")
+    placed = salted_join(rows.where(comparable), by_set, ["fingerprint"], salt_by=KEY)
     return placed.unionByName(rows.where(~comparable).withColumn("component", F.col("doc_id"))).selectExpr(
-        "doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept"
+        *KEY, "n_shingles", "component AS component_id", "doc_id <=> component AS kept"
     )
 
 
-def drop_near_duplicates(documents: DataFrame, hasher: MinHasher | None = None) -> DataFrame:
-    """The rows, with all their columns, of the ids that :func:`near_duplicates` keeps. A repeated row stays once."""
-    verdicts = near_duplicates(documents, hasher).groupBy("doc_id").agg(F.expr("bool_or(kept) AS kept"))
-    dropped = stored(verdicts.where("NOT kept").select("doc_id"))
-    kept = documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
-
-
 def _components(distinct_sets: DataFrame, texts: DataFrame, hasher: MinHasher) -> DataFrame:
     """Each linked ``child`` with the ``parent`` that is the smallest id of its component."""
     buckets = distinct_sets.select("doc_id", F.explode("bands").alias("band"))
