@@ -21,7 +21,7 @@ from bellwether.llm.phrase_index import PhraseIndex
 from bellwether.llm.quality import judge_quality
 from bellwether.llm.substring_dedup import remove_repeats
 from bellwether.llm.token_counts import count_tokens
-from bellwether.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, judge_urls, labelled_by_rules
+from bellwether.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, judge_urls, labelled_by_words
 from bellwether.llm.warc import catalogue, read_warc, write_warc
 from bellwether.runtime import scratch_dir
 
@@ -105,9 +105,9 @@ def host_quality(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Allow or block each page by ``URL_RULES``, or else by trees trained on the URLs that those rules label."""
+    """Allow or block each page by ``URL_RULES``, or else by trees trained on the URLs that spam words label."""
     pages = read_corpus_table(spark, input_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, UrlModel.fit(labelled_by_rules(pages, URL_RULES)), URL_RULES).drop("url")
+    return judge_urls(pages, UrlModel.fit(labelled_by_words(pages)), URL_RULES).drop("url")
 
 
 def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:

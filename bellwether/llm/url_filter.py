@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,6 +19,14 @@ from bellwether.runtime import stored
 ALLOW, BLOCK = "allow", "block"
 # A suffix's block rate is pulled towards one half with the weight of this many URLs.
 SUFFIX_PRIOR_URLS = 10
+# Words in the names of gambling, pharmacy, adult, piracy and advertising hosts.
+SPAM_WORDS = (
+    *("bet", "bets", "betting", "casino", "poker", "slots"),
+    *("pharma", "pills", "viagra"),
+    *("escort", "porn", "xxx"),
+    *("keygen", "warez"),
+    *("ads", "adserver", "tracker"),
+)
 
 _ENTROPY = """aggregate(
     transform(array_distinct(regexp_extract_all(url, '(?s).', 0)), one -> 1 - length(replace(url, one)) / length(url)),
@@ -80,11 +89,13 @@ def longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
-def labelled_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Training rows for :meth:`UrlModel.fit`: every ``url`` that a rule fits, and whether that has it ``blocked``."""
-    parts = evaluated_once(pages.select("url"), host=url_host("url"), path=url_path("url"))
-    verdict = longest_rule(rules, F.col("host"), F.col("path"))["verdict"]
-    return parts.select("url", (verdict == BLOCK).alias("blocked")).where("blocked IS NOT NULL")
+def labelled_by_words(pages: DataFrame, words: Sequence[str] = SPAM_WORDS) -> DataFrame:
+    """Weak labels where no reviewed ones exist: a ``url`` is ``blocked`` if its host has one of the words.
+
+    The trees never see the words, so they learn what such addresses look like and carry that over to others.
+    """
+    has_word = url_host("url").rlike(f"(?<![a-z])(?:{'|'.join(map(re.escape, words))})(?![a-z])")
+    return pages.select("url", has_word.alias("blocked"))
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,8 @@ ITEM = prose(99, 15)
 
 
 def write_corpus(spark, folder, texts):
-    documents = with_clashing_columns(table(spark, [(doc_id, text, None, "web", None) for doc_id, text in texts], DOCUMENTS))
+    rows = [(doc_id, text, None, "web", None) for doc_id, text in texts]
+    documents = with_clashing_columns(table(spark, rows, DOCUMENTS))
     documents.write.parquet(f"{folder}/documents.parquet")
     table(spark, [(1, text_of(ITEM))], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     return documents
@@ -47,7 +48,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_LEVEL_TOKENIZER))
     kept = {1: first, 2: long, 6: text_of(prose(3, 70)), None: text_of(prose(5, 60))}
     assert rows_of(result, "doc_id", "text", "n_chars", "token_ids", "n_tokens") == [
-        (doc_id, text, len(text), tokenizer.encode(text).ids, len(tokenizer.encode(text))) for doc_id, text in kept.items()
+        (doc_id, text, len(text), tokenizer.encode(text).ids, len(tokenizer.encode(text)))
+        for doc_id, text in kept.items()
     ]
 
 

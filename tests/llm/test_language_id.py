@@ -57,7 +57,8 @@ def test_held_out_documents_are_recognised(spark, sample_dir):
 
 
 def test_odd_rows(spark):
-    labelled = [("one", "abab aba"), ("two", "да дада"), ("two", "да дада"), (None, "abab"), ("mute", None), ("mute", "1")]
+    labelled = [("one", "abab aba"), ("two", "да дада"), ("two", "да дада")]
+    labelled += [(None, "abab"), ("mute", None), ("mute", "1")]
     model = LanguageModel.fit(with_clashing_columns(table(spark, labelled, LABELLED)), VOCABULARY)
     assert model.languages == ["one", "two"]
     texts = [None, "", "12 — 🙂 …", "ABA!", "ДА", "да" * 200_000, "да " + "abab " * 50_000]

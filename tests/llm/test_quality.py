@@ -27,7 +27,8 @@ def test_measures_and_base_rules(spark):
     }
     judged = judge_quality(table(spark, [(number, text, None) for number, text in enumerate(expected)], DOCUMENTS))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
-    assert [row[1:] for row in rows_of(judged, "doc_id", *measures)] == [(*row, not row[-1]) for row in expected.values()]
+    found = [row[1:] for row in rows_of(judged, "doc_id", *measures)]
+    assert found == [(*row, not row[-1]) for row in expected.values()]
 
 
 def test_a_bad_host_loses_its_good_documents_but_an_unlucky_one_does_not(spark, as_if_huge):

@@ -1,4 +1,5 @@
 import random
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -48,10 +49,7 @@ def test_matching_statistics_are_the_longest_earlier_matches(passages, indexed):
     index = FMIndex(symbols[: own[-1]], own, positions[: own[-1]], alphabet=4)
     suffixes = [passage[start:] for passage in passages for start in range(len(passage))]
     expected = [
-        max(
-            (n for earlier in suffixes[: min(at, own[-1])] for n in range(len(suffix) + 1) if earlier[:n] == suffix[:n]),
-            default=0,
-        )
+        max((len(commonprefix([suffix, earlier])) for earlier in suffixes[: min(at, own[-1])]), default=0)
         for at, suffix in enumerate(suffixes)
     ]
     assert index.matching_statistics(symbols, bounds, positions).tolist() == expected
@@ -62,7 +60,8 @@ def test_the_wavelet_tree_counts_right_in_little_more_than_the_entropy():
     counts = np.bincount(symbols)
     tree = WaveletTree(symbols, bounds_of(counts))
     places = np.arange(0, 5000, 7)
-    assert tree.rank(symbols[places], places[None])[0].tolist() == [(symbols[:at] == symbols[at]).sum() for at in places]
+    (ranks,) = tree.rank(symbols[places], places[None])
+    assert ranks.tolist() == [(symbols[:at] == symbols[at]).sum() for at in places]
     entropy = -np.log2(counts[symbols] / len(symbols)).sum()
     assert tree.offset[-1] < entropy + 2 * len(symbols)
 

@@ -1,11 +1,12 @@
 import math
 import random
+import re
 
 import pytest
 
 from bellwether.llm.boosting import BoostedTrees
-from bellwether.llm.reports import URL_RULES
-from bellwether.llm.url_filter import UrlModel, judge_urls, labelled_by_rules
+from bellwether.llm.reports import URL_RULES, url_verdicts
+from bellwether.llm.url_filter import SPAM_WORDS, UrlModel, judge_urls, labelled_by_words
 from tests.llm.corpora import table, with_clashing_columns
 from tests.support import rows_of
 
@@ -45,8 +46,17 @@ def test_rules_and_odd_urls(spark):
     found = [row[1:] for row in rows_of(judged, "page_id", "host", "path", "rule", "verdict")]
     assert found == [expected[None], *expected.values()]
     assert set(pages.columns) < set(judged.columns)
-    labels = {url: verdict == "block" for url, (_, _, rule, verdict) in expected.items() if rule}
-    assert dict(labelled_by_rules(pages, URL_RULES).collect()) == labels
+
+
+def test_only_whole_words_of_the_host_give_a_weak_label(spark):
+    labels = {"http://my-Poker7.example/": True, "http://roads.example/poker": False, None: False}
+    assert dict(labelled_by_words(table(spark, labels.items(), LABELLED)).collect()) == labels
+
+
+def test_on_the_sample_table_the_trees_block_hosts_with_spam_words_and_spare_plain_ones(spark, sample_dir):
+    unruled = url_verdicts(spark, sample_dir).where("rule IS NULL").collect()
+    assert {row.verdict for row in unruled if set(re.split("[.-]", row.host)) & set(SPAM_WORDS)} == {"block"}
+    assert {row.verdict for row in unruled if "-" not in row.host} == {"allow"}
 
 
 def test_held_out_urls_are_judged_right_and_rules_overrule_the_trees(spark, as_if_huge):

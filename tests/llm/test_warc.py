@@ -111,4 +111,5 @@ def test_segments_are_found_across_files_and_faults_reported(spark, tmp_path):
         (None, "damaged_archive", None),
     ]
     listed = dict(rows_of(catalogue(found), "url", "status"))
-    assert (len(listed), listed["good"], listed["forged"], listed["lost"]) == (10, "ok", "wrong_digest", "missing_response")
+    assert len(listed) == 10
+    assert (listed["good"], listed["forged"], listed["lost"]) == ("ok", "wrong_digest", "missing_response")
