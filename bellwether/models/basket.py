@@ -56,11 +56,13 @@ def tracking_baskets(
     calendar = checkpointed(trading_calendar(index_observations))
     fitted = f"slice(vector, 1, {calendar.where(F.col('observation_date') < fit_before).count()})"
     candidates = return_vectors(observations, calendar).where(f"exists({fitted}, value -> value != 0)")
-    targets = return_vectors(index_observations, calendar, INDEX, "NULL")
+    targets = return_vectors(index_observations, calendar, INDEX, "NULL").selectExpr(
+        "index_id", "vector AS target", f"size(array_compact({fitted})) AS fit_days"
+    )
     candidates, targets = concurrently(
         observations.sparkSession,
         lambda: stored(candidates.join(active_stocks(stocks), "stock_id").select("stock_id", "vector")),
-        lambda: stored(targets.selectExpr("index_id", "vector AS target", f"size(array_compact({fitted})) AS fit_days")),
+        lambda: stored(targets),
     )
     baskets = _grow_baskets(_member_gaps(candidates, targets.where("fit_days > 0"), memberships), basket_size)
     picks = baskets.selectExpr(

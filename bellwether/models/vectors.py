@@ -55,8 +55,6 @@ def dot(left: str, right: str) -> Column:
     return F.expr(f"aggregate(zip_with({left}, {right}, (x, y) -> x * y), 0D, (total, term) -> total + term)")
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def as_matrix(vectors: pa.Array) -> np.ndarray:
     """A non-empty Arrow column of vectors as a matrix with one row each; nulls become NaN."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)

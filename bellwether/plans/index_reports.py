@@ -14,6 +14,7 @@ from bellwether.operators.listings import active_indexes
 from bellwether.operators.memberships import active_memberships
 from bellwether.plans.sample_dates import LAST_FINISHED_DAY, LAST_YEAR_END
 from bellwether.plans.common import read_memberships
+from bellwether.sources.months import by_month
 from bellwether.sources.tables import (
     INDEX_MEMBERS,
     INDEX_OBSERVATIONS,
@@ -23,7 +24,7 @@ from bellwether.sources.tables import (
     STOCKS,
     Table,
 )
-from bellwether.sources.warehouse import Warehouse, by_month, read_table, read_tables
+from bellwether.sources.warehouse import Warehouse, read_table, read_tables
 
 LARGE_CAP_MEMBERS = Table(
     "large_cap_members",

@@ -17,10 +17,11 @@ from bellwether.plans.common import (
 )
 from bellwether.runtime import cached, checkpointed, concurrently, scratch_dir
 from bellwether.sources import files
+from bellwether.sources.months import date_span
 from bellwether.sources.quotes import quote_entries
 from bellwether.sources.records import DELIVERY, parse_records
 from bellwether.sources.tables import BAR_RECORDS, BAR_VALUES, OBSERVATIONS, QUOTE_DOCUMENTS, STOCKS, Table
-from bellwether.sources.warehouse import Warehouse, date_span, read_table
+from bellwether.sources.warehouse import Warehouse, read_table
 
 _FILE = {"file_id": "bigint", "file_name": "string"}
 _IMPORTED = {**_FILE, "observation_date": "date", "day_number": "int", **BAR_VALUES}

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from bellwether.operators import audits, bars, integrity, issuers, listings, trading_days
 from bellwether.plans.sample_dates import LAST_FINISHED_DAY
 from bellwether.runtime import checkpointed, concurrently
+from bellwether.sources.months import by_month
 from bellwether.sources.tables import MARKET_INDEXES, OBSERVATIONS, STOCKS, STORED_TABLES, Table
-from bellwether.sources.warehouse import Warehouse, by_month, read_table, read_tables
+from bellwether.sources.warehouse import Warehouse, read_table, read_tables
 
 CONSTRAINT_VIOLATIONS = Table("constraint_violations", {"table_name": "string", "id": "bigint", "rule_name": "string"})
 PURGED_ROWS = Table(

@@ -17,25 +17,20 @@ from __future__ import annotations
 
 import dataclasses
 import itertools
-import operator
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellwether.runtime import scratch_dir
+from bellwether.sources.months import DateRange, by_month, in_months, in_range, overlapping, with_month
 from bellwether.sources.tables import Table
 
-DateRange = tuple[date, date]
-
 MAX_PENDING_UPSERTS = 16
 
-_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
-
 
 class _Write(NamedTuple):
     number: int
@@ -85,11 +80,11 @@ class Warehouse:
 
     def read(self, table: Table, dated: DateRange | None = None) -> DataFrame:
         """The table's current rows; for a monthly table, ``dated`` keeps an inclusive range of dates."""
-        return self._assemble(table, self._current_writes(table), dated)
+        return self._assemble(table, self._current_writes(table), dated).drop("month")
 
     def read_before(self, table: Table, dated: DateRange | None = None) -> DataFrame:
         """Like :meth:`read`, but blind to whatever earlier attempts wrote under this label."""
-        return self._assemble(table, self._current_writes(table, self.label), dated)
+        return self._assemble(table, self._current_writes(table, self.label), dated).drop("month")
 
     def read_written(self, table: Table) -> DataFrame:
         """Like :meth:`read`, but without the rows that were supplied."""
@@ -98,8 +93,8 @@ class Warehouse:
     def read_all_versions(self, table: Table, after: int | None = None) -> DataFrame:
         """Every row ever supplied or written, current or not; or only those written ``after`` a version."""
         writes = [write for write in self._started_writes(table) if write.number > (after or 0)]
-        written = self._scan(table, [write.path for write in writes if self._is_finished(write)]).select(*table.fields)
-        return written.union(self._supplied(table)) if table.supplied and after is None else written
+        written = self._scan(table, [write.path for write in writes if self._is_finished(write)]).drop("write")
+        return written.unionByName(self._supplied(table)) if table.supplied and after is None else written
 
     def version(self, table: Table) -> int:
         """The number of the table's last finished write; 0 if it has none."""
@@ -127,9 +122,10 @@ class Warehouse:
 
     def consolidate(self, table: Table) -> None:
         """Fold pending upserts into a new version of the months that they touch, or else of the whole table."""
-        upserts = [write for write in self._current_writes(table) if write.kind == "upsert"]
+        writes = self._current_writes(table)
+        upserts = [write for write in writes if write.kind == "upsert"]
         if upserts and table.monthly_by:
-            touched = self._assemble(table, self._current_writes(table), None, touched_only=True)
+            touched = self._assemble(table, writes, None).where(in_months(table.monthly_by, self._months(*upserts)))
             self.labelled("")._write(table, by_month(touched, table.monthly_by), "months")
         elif upserts:
             self.labelled("").replace(table, self.read(table))
@@ -146,13 +142,9 @@ class Warehouse:
                 self.consolidate(table)
         number = max((write.number for write in self._started_writes(table)), default=0) + 1
         write = _Write(number, kind, self.label, f"{self.output_dir}/{table.name}")
-        rows = table.conform(rows)
-        if table.monthly_by:
-            writer = rows.withColumn("month", F.trunc(table.monthly_by, "month")).write.partitionBy("month")
-        else:
-            writer = rows.write
-        writer.save(write.path, format=table.file_format)
-        return self._scan(table, [write.path]).select(*table.fields)
+        writer = _as_stored(table.conform(rows), table).write
+        writer.save(write.path, format=table.file_format, partitionBy="month" if table.monthly_by else None)
+        return self._scan(table, [write.path]).drop("write", "month")
 
     def _started_writes(self, table: Table) -> list[_Write]:
         folders = {self.input_dir, self.output_dir}
@@ -178,57 +170,51 @@ class Warehouse:
                 break
         return list(current.values())
 
-    def _assemble(
-        self, table: Table, writes: list[_Write], dated: DateRange | None, touched_only: bool = False
-    ) -> DataFrame:
+    def _assemble(self, table: Table, writes: list[_Write], dated: DateRange | None) -> DataFrame:
         """Put the writes together. Only months that pending upserts touch go through a join."""
+        rows = self._without_upserts(table, [write for write in writes if write.kind != "upsert"])
+        if upserts := [write for write in writes if write.kind == "upsert"]:
+            changes = self._scan(table, [write.path for write in upserts])
+            if not table.monthly_by:
+                return _merged(rows, changes, table)
+            if months := overlapping(self._months(*upserts), dated) if dated else self._months(*upserts):
+                touched = in_months(table.monthly_by, months)
+                merged = with_month(_merged(rows.where(touched), changes.where(touched), table), table.monthly_by)
+                rows = rows.where(~touched).unionByName(merged)
+        return rows.where(in_range(table.monthly_by, dated)) if dated else rows
+
+    def _without_upserts(self, table: Table, writes: list[_Write]) -> DataFrame:
+        """The newest version of every month, or of the whole table, and what was appended to it."""
         folders, rewritten = [], set()
-        for write in (write for write in writes if write.kind != "upsert"):
+        for write in writes:
             if rewritten or write.kind == "months":
                 months = self._months(write) - rewritten
                 folders += [f"{write.path}/month={month}" for month in months]
                 rewritten |= months if write.kind == "months" else set()
             else:
                 folders.append(write.path)
-        parts = {"month": self._scan(table, folders, dated)} if folders else {}
-        if table.supplied and not any(write.kind == "replace" for write in writes):
-            supplied = _dated(self._supplied(table), table, dated)
-            parts[table.monthly_by] = supplied.where(~_in_months(table.monthly_by, rewritten)) if rewritten else supplied
-
-        def stored(wanted: Callable[[str], Column] | None = None) -> DataFrame:
-            chosen = (rows.where(wanted(column)) if wanted else rows for column, rows in parts.items())
-            return reduce(DataFrame.union, [rows.select(*table.fields) for rows in chosen] or [table.empty(self.spark)])
-
-        if not (upserts := [write for write in writes if write.kind == "upsert"]):
-            return stored()
-        changes = self._scan(table, [write.path for write in upserts], dated)
-        newest = (_newest_per_key(changes, table) if len(upserts) > 1 else changes).select(*table.fields)
-        if not table.monthly_by:
-            return _without_keys(stored(), changes, table).union(newest)
-        touched = self._months(*upserts)
-        if dated and not any(f"{dated[0].replace(day=1)}" <= month <= f"{dated[1]}" for month in touched):
-            return stored()
-        merged = _without_keys(stored(lambda column: _in_months(column, touched)), changes, table).union(newest)
-        return merged if touched_only else stored(lambda column: ~_in_months(column, touched)).union(merged)
+        if not table.supplied or any(write.kind == "replace" for write in writes):
+            return self._scan(table, folders).drop("write")
+        rows = self._supplied(table)
+        if rewritten:
+            rows = rows.where(~in_months(table.monthly_by, rewritten))
+        return rows.unionByName(self._scan(table, folders).drop("write")) if folders else rows
 
     def _supplied(self, table: Table) -> DataFrame:
         if table.name in self.stand_ins:
-            return table.conform(self.stand_ins[table.name])
-        return self.spark.read.schema(table.schema).parquet(f"{self.input_dir}/{table.name}.parquet")
+            return _as_stored(table.conform(self.stand_ins[table.name]), table)
+        return _as_stored(self.spark.read.schema(table.schema).parquet(f"{self.input_dir}/{table.name}.parquet"), table)
 
-    def _scan(self, table: Table, folders: list[str], dated: DateRange | None = None) -> DataFrame:
-        """The rows in some folders of writes, with their ``write`` and, in a monthly table, their ``month``."""
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        """The rows in some folders of writes, with the name of their ``write``."""
         if not folders:
-            return table.empty(self.spark)
+            return _as_stored(table.empty(self.spark), table)
         schema = f"{table.schema}, write string" + (", month date" if table.monthly_by else "")
         scans = (
             self.spark.read.load(list(group), table.file_format, schema, basePath=table_dir)
             for table_dir, group in itertools.groupby(sorted(folders), lambda folder: folder.rsplit("/write=", 1)[0])
         )
-        rows = reduce(DataFrame.unionByName, scans)
-        if dated:
-            rows = rows.where(f"month BETWEEN DATE '{dated[0].replace(day=1)}' AND DATE '{dated[1]}'")
-        return _dated(rows, table, dated)
+        return reduce(DataFrame.unionByName, scans)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table, dated: DateRange | None = None) -> DataFrame:
@@ -241,20 +227,6 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def by_month(rows: DataFrame, column: str = "observation_date") -> DataFrame:
-    """Regroup a whole history ahead of a monthly write, or else each task leaves a small file in every month.
-
-    Adaptive execution cuts each month into pieces of even size.
-    """
-    return rows.withColumn("month", F.trunc(column, "month")).hint("rebalance", "month")
-
-
-def date_span(rows: DataFrame, column: str = "observation_date") -> DateRange:
-    """The first and last date of incoming rows, which limits what must be read. It is empty if there are none."""
-    first, last = rows.selectExpr(f"CAST(min({column}) AS DATE)", f"CAST(max({column}) AS DATE)").first()
-    return (date.max, date.min) if first is None else (first, last)
-
-
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, on any file system that Spark can read."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
@@ -262,26 +234,14 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in matches or ()]
 
 
-def _dated(rows: DataFrame, table: Table, dated: DateRange | None) -> DataFrame:
-    if dated is None:
-        return rows
-    return rows.where(f"CAST({table.monthly_by} AS DATE) BETWEEN DATE '{dated[0]}' AND DATE '{dated[1]}'")
-
-
-def _in_months(column: str, months: set[str]) -> Column:
-    """Whether a date lies in one of the months, by their folder names. It is never null, and scans can use it."""
-    dated = (f"{column} >= DATE '{month}' AND {column} < add_months('{month}', 1)" for month in months - {_NO_MONTH})
-    undated = f"{column} IS NULL AND {_NO_MONTH in months}"
-    return F.expr(f"{undated} OR {column} IS NOT NULL AND ({' OR '.join(sorted(dated)) or 'false'})")
-
-
-def _without_keys(rows: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
-    keys = changes.select(*(F.col(column).alias(f"_{column}") for column in table.key))
-    same_key = reduce(operator.and_, (F.expr(f"{column} <=> _{column}") for column in table.key))
-    return rows.join(keys, same_key, "left_anti")
+def _as_stored(rows: DataFrame, table: Table) -> DataFrame:
+    return with_month(rows, table.monthly_by) if table.monthly_by else rows
 
 
-def _newest_per_key(changes: DataFrame, table: Table) -> DataFrame:
+def _merged(rows: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
+    """The newest change of every key, and the rows whose key has none."""
     numbered = changes.withColumn("write", F.expr("CAST(substring_index(write, '.', 1) AS INT)"))
-    values = [column for column in table.fields if column not in table.key]
-    return numbered.groupBy(*table.key).agg(*(F.expr(f"max_by({column}, write) AS {column}") for column in values))
+    values = (F.expr(f"max_by({column}, write) AS {column}") for column in table.fields if column not in table.key)
+    keys = changes.selectExpr(*(f"{column} AS _{column}" for column in table.key))
+    unchanged = rows.join(keys, F.expr(" AND ".join(f"{column} <=> _{column}" for column in table.key)), "left_anti")
+    return unchanged.select(*table.fields).unionByName(numbered.groupBy(*table.key).agg(*values))

@@ -10,9 +10,10 @@ from bellwether.functions.symbols import market_of
 from bellwether.operators.listings import active_stocks
 from bellwether.operators.skew import narrowed, salted_join
 from bellwether.runtime import cached, concurrently
+from bellwether.sources.months import date_span
 from bellwether.sources.records import DELIVERY, parse_records
 from bellwether.sources.tables import BAR_RECORDS, PRICE, STOCKS, Table
-from bellwether.sources.warehouse import Warehouse, date_span
+from bellwether.sources.warehouse import Warehouse
 from bellwether.streaming.runner import FILES_PER_BATCH, arrivals, process_available
 
 LATE_AFTER_DAYS = 2

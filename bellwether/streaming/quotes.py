@@ -17,11 +17,12 @@ from bellwether.operators.listings import active_stocks, to_stocks
 from bellwether.operators.skew import narrowed
 from bellwether.plans.common import REJECTED_ENTRIES, not_ok
 from bellwether.runtime import cached, concurrently
+from bellwether.sources.months import date_span
 from bellwether.sources.pages import scrape_shares
 from bellwether.sources.quotes import quote_entries
 from bellwether.sources.records import parse_records
 from bellwether.sources.tables import BAR_RECORDS, BAR_VALUES, PRICE, QUOTE_DOCUMENTS, QUOTE_PAGES, STOCKS, Table
-from bellwether.sources.warehouse import Warehouse, date_span
+from bellwether.sources.warehouse import Warehouse
 from bellwether.streaming.runner import FILES_PER_BATCH, arrivals, process_available
 
 QUOTED_BARS = Table(

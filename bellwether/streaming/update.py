@@ -25,6 +25,7 @@ from bellwether.operators.memberships import active_memberships
 from bellwether.operators.trading_days import calendar_of, date_array, distinct_dates
 from bellwether.plans.common import append_bars, quarantine_records
 from bellwether.runtime import cached, checkpointed, checkpointed_with, concurrently
+from bellwether.sources.months import by_month
 from bellwether.sources.records import parse_records
 from bellwether.sources.tables import (
     BAR_RECORDS,
@@ -36,7 +37,7 @@ from bellwether.sources.tables import (
     STOCKS,
     Table,
 )
-from bellwether.sources.warehouse import Warehouse, by_month
+from bellwether.sources.warehouse import Warehouse
 from bellwether.streaming.runner import FILES_PER_BATCH, arrivals, process_available
 
 STREAM_NAME = "update"

@@ -204,7 +204,8 @@ def test_a_string_that_spells_an_entry_is_not_one(spark, tmp_path):
     triage = feeds.quote_document_triage(spark, write_tables(tmp_path, quote_documents=documents))
     assert rows_of(triage, "document_id", "status") == list(enumerate([*["bad_field"] * 3, "ok"], 1))
 
-    files_dir = drop_folder(tmp_path / "drop", {"1_a.json": json.dumps({"2024-06-26": json.dumps(entry), 'a"b': entry})})
+    text = json.dumps({"2024-06-26": json.dumps(entry), 'a"b': entry})
+    files_dir = drop_folder(tmp_path / "drop", {"1_a.json": text})
     assert rows_of(loads.import_json_history(spark, files_dir, str(tmp_path)), "close_price") == [(None,)]
     assert rows_of(read_table(spark, str(tmp_path), loads.REJECTED_FILE_ENTRIES), "entry_key") == [('a"b',)]
 

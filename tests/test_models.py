@@ -269,7 +269,8 @@ def test_a_model_that_has_not_converged_is_an_error(spark, awkward_dir, monkeypa
 @on("sample_dir", "awkward_dir")
 def test_baskets_are_small_long_only_and_fully_invested(spark, folder):
     found = research.index_tracking_basket(spark, folder, basket_size=5).toPandas()
-    assert set(zip(found.index_id)) == set(rows_of(read_table(spark, folder, MARKET_INDEXES).where("NOT inactive"), "id"))
+    active = read_table(spark, folder, MARKET_INDEXES).where("NOT inactive")
+    assert set(zip(found.index_id)) == set(rows_of(active, "id"))
     found = found[found.status == "ok"]
     members = set(rows_of(read_memberships(spark, folder), "index_id", "stock_id"))
     assert len(found) and set(zip(found.index_id, found.stock_id)) <= members and (found.weight > 0).all()

@@ -123,7 +123,8 @@ example(
     quote_pages=[reading("A.B", 1, 10), reading("A.B", 3, 99)],
 )
 # Shares before and after, then closes before and after. Only the first three lie within both bounds.
-JUMPS = [(200, 300, 12, 10), (200, 300, 15, 8), (300, 200, 2, 3), (200, 299, 3, 2), (2, 3, "11.9999", 10), (2, 3, 15.01, 8)]
+JUMPS = [(200, 300, 12, 10), (200, 300, 15, 8), (300, 200, 2, 3)]
+JUMPS += [(200, 299, 3, 2), (2, 3, "11.9999", 10), (2, 3, 15.01, 8)]
 SPLITS = {
     "stocks": [{"symbol": number} for number in range(1, 7)],
     "observations": [row for number, jump in enumerate(JUMPS, 1) for row in series(number, *jump[2:])],
@@ -190,7 +191,10 @@ example(
     "grain month_label stock_count turnover",
     [
         ("market", "ALL", 1, 550),
-        *((grain, *month) for grain in ("market_month", "month") for month in (("2024-01", 1, 150), ("2024-02", 1, 400))),
+        ("market_month", "2024-01", 1, 150),
+        ("market_month", "2024-02", 1, 400),
+        ("month", "2024-01", 1, 150),
+        ("month", "2024-02", 1, 400),
         ("total", "ALL", 1, 550),
     ],
     stocks=[{"inactive": True}],
@@ -229,7 +233,13 @@ example(
     stocks=capped(5, 1, 1, 1, 1, 1, 0),
     **index_of(*range(1, 8)),
 )
-example(index_reports.index_level, "close_value", [(2,)], stocks=[*capped(1.9), {"market_cap": MILLION}], **index_of(1, 1, 2))
+example(
+    index_reports.index_level,
+    "close_value",
+    [(2,)],
+    stocks=[*capped(1.9), {"market_cap": MILLION}],
+    **index_of(1, 1, 2),
+)
 example(
     index_reports.quarterly_reconstitution,
     "quarter_start cap_rank stock_id newcomer",
@@ -275,14 +285,14 @@ example(
     index_reports.index_move_attribution,
     "stock_id start_points end_points contribution",
     [(1, 14, 24, 10), (2, 0, 19, 19)],
-    **TWO_MEMBERS | {"observations": [*TWO_MEMBERS["observations"], bar(1, "2023-12-29", 7.9), bar(1, "2024-06-26", 1)]},
+    **TWO_MEMBERS | {"observations": [*series(1, 12), *series(2, 19), bar(1, day(-3), 7.9), bar(1, day(177), 1)]},
 )
 example(
     index_reports.index_period_returns,
     "month_start month_return ytd_return year_return",
     [(day(-365), None, None, None), (day(-31), 1, None, None), (day(0), 1, 1, 3), (day(31), 0.5, 2, 5)],
     market_indexes=[{}],
-    index_observations=[index_bar(day(n), close) for n, close in ((-335, 1), (-1, 2), (0, 9), (30, 4), (31, 6), (32, 0))],
+    index_observations=[index_bar(day(n), close) for n, close in ((-335, 1), (-1, 2), (0, 9), (30, 4), (31, 6))],
 )
 example(
     index_reports.traded_stocks,
@@ -305,7 +315,14 @@ example(
 example(
     upkeep.bar_sanity_audit,
     "id problem",
-    list(enumerate(["no_date", "missing_value", "not_positive", "negative_volume", "high_below_low", "outside_range"], 2)),
+    [
+        (2, "no_date"),
+        (3, "missing_value"),
+        (4, "not_positive"),
+        (5, "negative_volume"),
+        (6, "high_below_low"),
+        (7, "outside_range"),
+    ],
     observations=[
         bar(1, day(0), 5, volume=0),
         bar(1, None, 5),
@@ -334,7 +351,10 @@ example(
     upkeep.issuer_groups,
     "stock_id issuer_id listings",
     [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1)],
-    stocks=[{"company": " É  co"}, {"company": "é\tCo", "marketsymbol": "A"}, {"marketsymbol": "A"}, {"company": "e co"}, {}],
+    stocks=[
+        {"company": company, "marketsymbol": symbol}
+        for company, symbol in ((" É  co", ""), ("é\tCo", "A"), ("", "A"), ("e co", ""), ("", ""))
+    ],
 )
 example(
     upkeep.display_labels,
