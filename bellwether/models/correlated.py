@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bellwether.batches import Columns, map_groups
 from bellwether.functions.expressions import evaluated_once
 from bellwether.models.vectors import as_matrix, dot, unit_vectors
 from bellwether.operators.copies import pairs_with_copies
@@ -38,7 +39,6 @@ def correlated_pairs(
     if not 0 < min_similarity < 1:
         raise ValueError("The similarity must lie between 0 and 1.")
     vectors = checkpointed(unit_vectors(observations).drop("return_count"))
-    fingerprint = "array(xxhash64(1, vector), xxhash64(2, vector)) AS fingerprint"
 
     def search(ids: DataFrame) -> DataFrame:
         distinct = vectors.join(ids.toDF("stock_id"), "stock_id", "left_semi")
@@ -46,8 +46,13 @@ def correlated_pairs(
         candidates = checkpointed(_close_sketches(_buckets(distinct, bands, band_bits), max_distance, block_size))
         return _with_similarity(candidates, vectors).where(f"similarity >= {min_similarity}D")
 
-    pairs = pairs_with_copies(vectors.selectExpr("stock_id AS id", fingerprint, "1D AS similarity"), search)
-    return pairs.toDF("stock_id", "other_stock_id", "similarity")
+    def false_copies(supposed: DataFrame) -> DataFrame:
+        copies, originals = supposed.join(vectors.toDF("id", "copied"), "id"), vectors.toDF("original", "vector")
+        paired = salted_join(copies, originals, ["original"], salt_by=["id"], sized_by=supposed)
+        return paired.where("copied != vector").select("id")
+
+    series = vectors.selectExpr("stock_id AS id", "xxhash64(vector) AS fingerprint", "1D AS similarity")
+    return pairs_with_copies(series, search, false_copies).toDF("stock_id", "other_stock_id", "similarity")
 
 
 def _tuning(buckets_per_band: float, min_similarity: float) -> tuple[int, int, float]:
@@ -94,25 +99,27 @@ def _close_sketches(buckets: DataFrame, max_distance: float, block_size: int) ->
     A crowded bucket is cut into blocks, and each pair of blocks is compared in a group of its own.
     """
 
-    def compare(key: tuple, rows: pa.Table) -> pa.Table:
-        ids, blocks = rows["stock_id"].to_numpy(), rows["block"].to_numpy()
-        words = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
-        left, right = (np.flatnonzero(blocks == block.as_py()) for block in key[1:])
-        distances = np.zeros((len(left), len(right)), np.uint16)
-        for word in words.T:
-            distances += np.bitwise_count(word[left, None] ^ word[right])
-        close = distances <= max_distance
-        near, far = np.nonzero(np.triu(close, 1) if key[1] == key[2] else close)
-        one, other = ids[left[near]], ids[right[far]]
-        return pa.table({"id": np.minimum(one, other), "other_id": np.maximum(one, other)})
+    def compare(batch: pa.RecordBatch) -> Iterator[Columns]:
+        ids, groups, in_low, in_high = (
+            batch[name].to_numpy(zero_copy_only=False) for name in ("stock_id", "group", "in_low", "in_high")
+        )
+        words = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        for rows in np.split(np.arange(len(ids)), np.flatnonzero(groups[1:] != groups[:-1]) + 1):
+            left, right = rows[in_low[rows]], rows[in_high[rows]]
+            distances = np.zeros((len(left), len(right)), np.uint16)
+            for word in words.T:
+                distances += np.bitwise_count(word[left, None] ^ word[right])
+            # Within one block, each pair would otherwise come up twice.
+            near, far = np.nonzero((distances <= max_distance) & ~(in_high[left, None] & (left[:, None] >= right)))
+            one, other = ids[left[near]], ids[right[far]]
+            yield {"id": np.minimum(one, other), "other_id": np.maximum(one, other)}
 
     sizes = buckets.groupBy("bucket").agg(F.expr("count(*) AS size")).where("size > 1")
     blocks = sizes.selectExpr("bucket", f"ceil(size / {block_size}) AS blocks")
-    return (
+    grouped = (
         salted_join(buckets, blocks, ["bucket"], salt_by=["stock_id"])
         .selectExpr("*", "pmod(hash(stock_id), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS partner")
-        .selectExpr("* EXCEPT (blocks, partner)", "least(block, partner) AS low", "greatest(block, partner) AS high")
-        .groupBy("bucket", "low", "high")
-        .applyInArrow(compare, "id bigint, other_id bigint")
-        .distinct()
+        .withColumn("group", F.expr("xxhash64(bucket, least(block, partner), greatest(block, partner))"))
+        .selectExpr("group", "stock_id", "sketch", "block <= partner AS in_low", "block >= partner AS in_high")
     )
+    return map_groups(grouped, "group", compare, "id bigint, other_id bigint").distinct()

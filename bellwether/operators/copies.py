@@ -19,9 +19,7 @@ PAIR_FAN_OUT = 1_000
 
 
 def pairs_with_copies(
-    entities: DataFrame,
-    search: Callable[[DataFrame], DataFrame],
-    false_copies: Callable[[DataFrame], DataFrame] | None = None,
+    entities: DataFrame, search: Callable[[DataFrame], DataFrame], false_copies: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """All pairs (``id``, higher ``other_id``, measures) that ``search`` would find if it saw every entity.
 
@@ -32,9 +30,8 @@ def pairs_with_copies(
     entities = checkpointed(entities)
     groups = entities.groupBy("fingerprint").agg(F.min("id").alias("original"))
     copies = checkpointed(salted_join(entities, groups, ["fingerprint"], salt_by=["id"]).drop("fingerprint"))
-    if false_copies:
-        refuted = false_copies(copies.where("id != original").select("id", "original"))
-        copies = checkpointed(update_matched(copies, refuted.selectExpr("id", "id AS original")))
+    refuted = false_copies(copies.where("id != original").select("id", "original"))
+    copies = checkpointed(update_matched(copies, refuted.selectExpr("id", "id AS original")))
     originals = copies.where("id = original")
     pairs = search(originals.select("id")).unionByName(originals.withColumnRenamed("original", "other_id"))
     columns = pairs.columns
