@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bellwether.batches import in_small_batches
 from bellwether.llm.arrays import bounds_of, byte_strings, concatenated, raw_bytes
-from bellwether.llm.batches import in_small_batches
 from bellwether.llm.byte_pairs import CACHED_PIECES, MERGED_AWAY, BytePairModel, split_chunks
 from bellwether.runtime import ship_with_tasks
 

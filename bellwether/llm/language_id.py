@@ -18,8 +18,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bellwether.batches import Columns, in_small_batches, map_batches
 from bellwether.llm.arrays import byte_strings, numbered, owners, ranges, raw_bytes, slices
-from bellwether.llm.batches import Columns, in_small_batches, map_batches
 from bellwether.llm.lattice import MIN_PROBABILITY, Lattice, PieceVocabulary
 from bellwether.llm.words import NON_LETTERS, Words
 from bellwether.runtime import checkpointed, ship_with_tasks

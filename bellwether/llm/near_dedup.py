@@ -22,8 +22,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bellwether.batches import Columns, map_batches, map_groups
 from bellwether.llm.arrays import bounds_of, owners, ranges, starts_run
-from bellwether.llm.batches import Columns, map_batches, map_groups
 from bellwether.llm.documents import KEY, KEY_SCHEMA, among, keyed, without
 from bellwether.llm.minhash import MinHasher
 from bellwether.operators.issuers import connected_components

@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bellwether.batches import Columns, map_batches
 from bellwether.llm.arrays import bounds_of, owners, ranges, slices
-from bellwether.llm.batches import Columns, map_batches
 from bellwether.llm.documents import KEY, KEY_SCHEMA, keyed
 from bellwether.llm.words import NON_ALPHANUMERIC, Words
 from bellwether.runtime import checkpointed, scratch_dir, ship_with_tasks

@@ -23,8 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bellwether.batches import Columns, map_batches, map_groups
 from bellwether.llm.arrays import bounds_of, byte_strings, numbered, owners, ranges, starts_run
-from bellwether.llm.batches import Columns, map_batches, map_groups
 from bellwether.llm.documents import KEY, KEY_SCHEMA, join_by_key, keyed
 from bellwether.llm.fm_index import FMIndex
 from bellwether.llm.words import Words, gram_hashes

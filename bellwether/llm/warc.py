@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bellwether.batches import BATCH_BYTES, Columns, map_batches
 from bellwether.functions.expressions import evaluated_once
-from bellwether.llm.batches import BATCH_BYTES, Columns, map_batches
 from bellwether.llm.warc_format import FormatError, chunked, http_payload, records, segments
 from bellwether.operators.skew import salted_join
 from bellwether.runtime import checkpointed, ship_with_tasks, stored
