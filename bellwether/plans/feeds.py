@@ -148,7 +148,7 @@ def scrape_shares_outstanding(spark: SparkSession, input_dir: str, output_dir: s
     concurrently(
         spark,
         lambda: warehouse.replace(SHARE_COUNTS, scraped.where("status = 'ok'")),
-        lambda: warehouse.replace(REJECTED_PAGES, not_ok(scraped)),
+        lambda: warehouse.upsert(REJECTED_PAGES, not_ok(scraped)),
     )
     return scraped
 

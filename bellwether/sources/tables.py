@@ -27,6 +27,8 @@ class Table:
     monthly_by: str | None = None
     """The date column by whose month writes are partitioned."""
     file_format: str = "parquet"
+    folded_writes: tuple[str, ...] = ("upsert",)
+    """The kinds of write that are folded together now and then. A folded write can no longer be superseded."""
 
     @property
     def schema(self) -> str:

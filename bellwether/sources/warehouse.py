@@ -29,7 +29,7 @@ from bellwether.runtime import scratch_dir
 from bellwether.sources.months import DateRange, by_month, in_months, in_range, overlapping, with_month
 from bellwether.sources.tables import Table
 
-MAX_PENDING_UPSERTS = 16
+MAX_PENDING_WRITES = 16
 
 
 class _Write(NamedTuple):
@@ -116,18 +116,18 @@ class Warehouse:
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, at most one per key, in place of the stored rows with the same key, which must keep its month.
 
-        Readers have to merge upserts, so they are consolidated once ``MAX_PENDING_UPSERTS`` have piled up.
+        Readers have to merge upserts, so they are consolidated once ``MAX_PENDING_WRITES`` have piled up.
         """
         return self._write(table, rows, "upsert")
 
     def consolidate(self, table: Table) -> None:
-        """Fold pending upserts into a new version of the months that they touch, or else of the whole table."""
+        """Fold pending writes into a new version of the months that they touch, or else of the whole table."""
         writes = self._current_writes(table)
-        upserts = [write for write in writes if write.kind == "upsert"]
-        if upserts and table.monthly_by:
-            touched = self._assemble(table, writes, None).where(in_months(table.monthly_by, self._months(*upserts)))
+        pending = [write for write in writes if write.kind in table.folded_writes]
+        if pending and table.monthly_by:
+            touched = self._assemble(table, writes, None).where(in_months(table.monthly_by, self._months(*pending)))
             self.labelled("")._write(table, by_month(touched, table.monthly_by), "months")
-        elif upserts:
+        elif pending:
             self.labelled("").replace(table, self.read(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -136,9 +136,9 @@ class Warehouse:
 
     def _write(self, table: Table, rows: DataFrame, kind: str) -> DataFrame:
         # Labelled work may yet be retried, so nothing is folded once it has begun to write to the table.
-        if kind in ("append", "upsert") and table.key:
-            pending = sum(write.kind == "upsert" for write in self._current_writes(table))
-            if pending >= MAX_PENDING_UPSERTS and not self.has_written(table):
+        if kind in ("append", "upsert") and (table.key or kind in table.folded_writes):
+            pending = sum(write.kind in table.folded_writes for write in self._current_writes(table))
+            if pending >= MAX_PENDING_WRITES and not self.has_written(table):
                 self.consolidate(table)
         number = max((write.number for write in self._started_writes(table)), default=0) + 1
         write = _Write(number, kind, self.label, f"{self.output_dir}/{table.name}")
@@ -162,7 +162,7 @@ class Warehouse:
         current, folded = {}, False
         for write in reversed(self._started_writes(table)):
             work = write.kind, write.label or write.path
-            is_outdated = work in current or (folded and write.kind == "upsert")
+            is_outdated = work in current or (folded and write.kind in table.folded_writes)
             if is_outdated or (ignored_label and write.label == ignored_label) or not self._is_finished(write):
                 continue
             current[work], folded = write, folded or write.kind == "months"

@@ -33,12 +33,16 @@ BREAKOUT_ALERTS = Table(
     },
     key=("record_id", "stock_id", "side"),
     monthly_by="observation_date",
+    folded_writes=("append", "upsert"),
 )
 FEED_HEALTH = Table(
     "feed_health", {**_HOUR, **dict.fromkeys(_COUNTS, "bigint")}, key=tuple(_HOUR), monthly_by="window_start"
 )
 COUNTED_RECORDS = Table(
-    "counted_records", {"record_id": "bigint", "window_start": "timestamp_ntz"}, monthly_by="window_start"
+    "counted_records",
+    {"record_id": "bigint", "window_start": "timestamp_ntz"},
+    monthly_by="window_start",
+    folded_writes=("append", "upsert"),
 )
 
 

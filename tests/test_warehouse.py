@@ -8,6 +8,7 @@ from bellwether.plans.common import append_bars
 from bellwether.sources import warehouse as warehouse_module
 from bellwether.sources.tables import OBSERVATIONS, STOCKS, Table
 from bellwether.sources.warehouse import Warehouse, read_table
+from bellwether.streaming.monitors import COUNTED_RECORDS
 from tests.support import bar, failing_writes_to, frame, rows_of, write_tables
 
 NOTES = Table("notes", {"id": "bigint", "note": "string"}, key=("id",))
@@ -55,7 +56,7 @@ def test_repeating_labelled_work_supersedes_it(spark, warehouse):
 
 
 def test_many_upserts_are_consolidated(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(warehouse_module, "MAX_PENDING_WRITES", 2)
     for number in range(5):
         warehouse.labelled(f"batch-{number}").upsert(NOTES, notes(spark, {0: number, number + 1: "x"}))
     current = warehouse.read(NOTES)
@@ -91,7 +92,7 @@ def test_a_missing_supplied_table_is_an_error(warehouse):
 
 
 def test_upserts_to_a_monthly_table_are_folded_into_just_their_months(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(warehouse_module, "MAX_PENDING_WRITES", 2)
     days = ["2024-04-30", "2024-05-01", "2024-06-03", None]
     warehouse = Warehouse.create(spark, write_tables(tmp_path, observations=[bar(1, day, 0) for day in days]))
     expected = dict.fromkeys(range(1, 5), 0)
@@ -137,3 +138,14 @@ def test_new_ids_need_no_scan_of_the_history_and_are_never_reused(spark, tmp_pat
     warehouse.replace(OBSERVATIONS, OBSERVATIONS.empty(spark))
     ids.append(new_id())
     assert ids == sorted(set(ids))
+
+
+def test_a_stream_s_appends_are_folded_too(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_PENDING_WRITES", 2)
+    moments = ["2024-05-31 23:00:00", "2024-06-01 00:00:00", "2024-06-30 23:00:00", "2024-05-01 00:00:00", None]
+    for number, moment in enumerate(moments):
+        rows = frame(spark, COUNTED_RECORDS, [{"record_id": number, "window_start": moment}])
+        warehouse.labelled(f"batch-{number}").append(COUNTED_RECORDS, rows)
+    current = warehouse.read(COUNTED_RECORDS)
+    assert [moment and str(moment) for _, moment in rows_of(current)] == moments
+    assert len({path.split("write=")[1][:6] for path in current.inputFiles()}) == 2
