@@ -54,7 +54,7 @@ class LanguageModel:
     def fit(
         cls, labelled: DataFrame, vocabulary: PieceVocabulary, passes: int = 3, smoothing: float = 0.1
     ) -> LanguageModel:
-        """Learn from all words of all rows (``text``, ``lang``), in ``passes`` rounds of expectation-maximisation.
+        """Learn from all words of all rows (``text``, ``lang``), by some ``passes`` of expectation-maximisation.
 
         The corpus is read once and reduced to word counts per language. Rows with a null in either column or without
         a letter teach nothing, and repeated rows count each time. ``smoothing`` is added to every piece's count.

@@ -9,7 +9,7 @@ Streaming every document past every shard would be quadratic, so shards are cut
 3. Each shard indexes its distinct passages and streams all of them through that index. Wherever the matching
    statistic reaches the window length, the words have occurred before. Hashes only route; words are compared exactly.
 4. A frequent anchor is dealt out to several shards. The windows that come first in theirs meet in a second
-   round, which is sharded by the whole window.
+   search, which is sharded by the whole window.
 """
 
 from __future__ import annotations
@@ -74,9 +74,9 @@ def _shortened(documents: DataFrame, window: int) -> DataFrame:
     # Both joins take all columns of the rows, which lets Spark shuffle the texts once and read them twice.
     routed = join_by_key(rows, _routes(rows.drop("others"), window), "inner")
     passages = map_batches(routed, _cut_passages, _PASSAGES)
-    first_round = map_groups(passages, "shard", partial(_search, window), _PASSAGES, order=(*KEY, "start"))
-    second_round = map_groups(first_round, "shard", partial(_search, window), _PASSAGES)
-    repeats = second_round.groupBy(*KEY).agg(F.expr("sort_array(collect_set(struct(start, stop))) AS repeats"))
+    first_search = map_groups(passages, "shard", partial(_search, window), _PASSAGES, order=(*KEY, "start"))
+    second_search = map_groups(first_search, "shard", partial(_search, window), _PASSAGES)
+    repeats = second_search.groupBy(*KEY).agg(F.expr("sort_array(collect_set(struct(start, stop))) AS repeats"))
     schema = f"{rows.select('others').schema.toDDL()}, text string, {_REPORT}"
     return map_batches(join_by_key(rows, repeats, "left"), _cut_repeats, schema)
 
