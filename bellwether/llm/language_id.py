@@ -50,48 +50,8 @@ class LanguageModel:
     priors: np.ndarray
     probabilities: np.ndarray
 
-    @classmethod
-    def fit(
-        cls, labelled: DataFrame, vocabulary: PieceVocabulary, passes: int = 3, smoothing: float = 0.1
-    ) -> LanguageModel:
-        """Learn from all words of all rows (``text``, ``lang``), by some ``passes`` of expectation-maximisation.
-
-        The corpus is read once and reduced to word counts per language. Rows with a null in either column or without
-        a letter teach nothing, and repeated rows count each time. ``smoothing`` is added to every piece's count.
-        """
-        texts = labelled.where("lang IS NOT NULL").select("lang", F.make_valid_utf8("text").alias("text"))
-        counted = map_batches(texts, _count_parts, "lang string, part binary, uses bigint")
-        parts = checkpointed(counted.groupBy("lang", "part").agg(F.sum("uses").alias("uses")))
-        sizes = dict(sorted(parts.groupBy("lang").sum("uses").take(MAX_LANGUAGES + 1)))
-        if len(sizes) > MAX_LANGUAGES:
-            raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
-        languages, priors = list(sizes), np.array(list(sizes.values())) / max(sum(sizes.values()), 1)
-        shape = len(languages), len(vocabulary.pieces)
-        model = cls(vocabulary, languages, priors, np.full(shape, 1 / shape[1]))
-        for _ in range(passes):
-            expected = map_batches(parts, partial(_expect_pieces, model), "language int, piece int, uses double")
-            language, piece, uses = expected.groupBy("language", "piece").sum("uses").toArrow().columns
-            counts = np.full(shape, float(smoothing))
-            counts[language.to_numpy(), piece.to_numpy()] += uses.to_numpy()
-            probabilities = np.maximum(counts / counts.sum(axis=1, keepdims=True), MIN_PROBABILITY)
-            model = cls(vocabulary, languages, priors, probabilities)
-        return model
-
-    def predict(self, documents: DataFrame) -> DataFrame:
-        """Add ``lang_pred``, the likeliest language of the whole ``text``, and ``score``, its posterior probability.
-
-        Both replace input columns of those names. A text that is null or has no letter gets ``und`` and 0, as do all
-        if nothing was learnt. A tie goes to the language that sorts first. Each row is judged by its text alone.
-        """
-
-        @F.arrow_udf("lang_pred string, score double")
-        def identify(texts: pa.Array) -> pa.Array:
-            return pa.StructArray.from_arrays(self._identify(texts), ["lang_pred", "score"])
-
-        verdict = identify(F.make_valid_utf8("text"))
-        return in_small_batches(documents).withColumns({name: verdict[name] for name in ("lang_pred", "score")})
-
-    def _identify(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def identify(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Each text's likeliest language and its posterior probability."""
         if not self.languages:
             return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
         row, part, distinct = _word_parts(texts)
@@ -107,6 +67,48 @@ class LanguageModel:
         return pa.array([*self.languages, UNDETERMINED]).take(best), posterior
 
 
+def fit_languages(
+    labelled: DataFrame, vocabulary: PieceVocabulary, passes: int = 3, smoothing: float = 0.1
+) -> LanguageModel:
+    """Learn from all words of all rows (``text``, ``lang``), by some ``passes`` of expectation-maximisation.
+
+    The corpus is read once and reduced to word counts per language. Rows with a null in either column or without
+    a letter teach nothing, and repeated rows count each time. ``smoothing`` is added to every piece's count.
+    """
+    texts = labelled.where("lang IS NOT NULL").select("lang", F.make_valid_utf8("text").alias("text"))
+    counted = map_batches(texts, _count_parts, "lang string, part binary, uses bigint")
+    parts = checkpointed(counted.groupBy("lang", "part").agg(F.sum("uses").alias("uses")))
+    sizes = dict(sorted(parts.groupBy("lang").sum("uses").take(MAX_LANGUAGES + 1)))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
+    languages, priors = list(sizes), np.array(list(sizes.values())) / max(sum(sizes.values()), 1)
+    shape = len(languages), len(vocabulary.pieces)
+    model = LanguageModel(vocabulary, languages, priors, np.full(shape, 1 / shape[1]))
+    for _ in range(passes):
+        expected = map_batches(parts, partial(_expect_pieces, model), "language int, piece int, uses double")
+        language, piece, uses = expected.groupBy("language", "piece").sum("uses").toArrow().columns
+        counts = np.full(shape, float(smoothing))
+        counts[language.to_numpy(), piece.to_numpy()] += uses.to_numpy()
+        probabilities = np.maximum(counts / counts.sum(axis=1, keepdims=True), MIN_PROBABILITY)
+        model = LanguageModel(vocabulary, languages, priors, probabilities)
+    return model
+
+
+def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add ``lang_pred``, the likeliest language of the whole ``text``, and ``score``, its posterior probability.
+
+    Both replace input columns of those names. A text that is null or has no letter gets ``und`` and 0, as do all
+    if nothing was learnt. A tie goes to the language that sorts first. Each row is judged by its text alone.
+    """
+
+    @F.arrow_udf("lang_pred string, score double")
+    def identify(texts: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(model.identify(texts), ["lang_pred", "score"])
+
+    verdict = identify(F.make_valid_utf8("text"))
+    return in_small_batches(documents).withColumns({name: verdict[name] for name in ("lang_pred", "score")})
+
+
 def _word_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """What gets spelt: each word with a letter, in lower case after a space, and cut between characters if long.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bellwether.llm import bpe_codec
 from bellwether.llm.chat import rotate_perspectives
 from bellwether.llm.decontamination import contamination
-from bellwether.llm.language_id import LanguageModel, read_pieces
+from bellwether.llm.language_id import fit_languages, predict_languages, read_pieces
 from bellwether.llm.minhash import MinHasher
 from bellwether.llm.near_dedup import near_duplicates
 from bellwether.llm.phrase_index import PhraseIndex
@@ -75,8 +75,8 @@ def language_predictions(spark: SparkSession, input_dir: str, tokenizer_dir: str
         "held_out", F.expr("crc32(CAST(doc_id AS STRING)) % 4 <=> 2")
     )
     vocabulary = read_pieces(tokenizer_file(PIECE_VOCABULARY, tokenizer_dir))
-    model = LanguageModel.fit(documents.where("NOT held_out"), vocabulary)
-    return model.predict(documents).select("doc_id", "held_out", "lang_pred", "score")
+    model = fit_languages(documents.where("NOT held_out"), vocabulary)
+    return predict_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def token_counts(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

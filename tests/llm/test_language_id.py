@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bellwether.llm import language_id
-from bellwether.llm.language_id import LanguageModel
+from bellwether.llm.language_id import fit_languages, predict_languages
 from bellwether.llm.lattice import MAX_WORD_BYTES, MIN_PROBABILITY, Lattice, PieceVocabulary
 from bellwether.llm.reports import language_predictions, read_corpus_table
 from tests.llm.corpora import column, documents, needs_tokenizers, table, with_clashing_columns
@@ -59,22 +59,22 @@ def test_held_out_documents_are_recognised(spark, sample_dir):
 def test_odd_rows(spark):
     labelled = [("one", "abab aba"), ("two", "да дада"), ("two", "да дада")]
     labelled += [(None, "abab"), ("mute", None), ("mute", "1")]
-    model = LanguageModel.fit(with_clashing_columns(table(spark, labelled, LABELLED)), VOCABULARY)
+    model = fit_languages(with_clashing_columns(table(spark, labelled, LABELLED)), VOCABULARY)
     assert model.languages == ["one", "two"]
     texts = [None, "", "12 — 🙂 …", "ABA!", "ДА", "да" * 200_000, "да " + "abab " * 50_000]
-    predicted = model.predict(with_clashing_columns(documents(spark, texts)))
+    predicted = predict_languages(with_clashing_columns(documents(spark, texts)), model)
     assert column(predicted, "lang_pred") == ["und", "und", "und", "one", "two", "two", "one"]
     assert [round(score) for score in column(predicted, "score")] == [0, 0, 0, 1, 1, 1, 1]
-    assert column(model.predict(documents(spark, [None])), "lang_pred") == ["und"]
+    assert column(predict_languages(documents(spark, [None]), model), "lang_pred") == ["und"]
 
 
 @pytest.mark.parametrize(("labelled", "expected"), [([("b", "x"), ("a", "x")], ("a", 0.5)), ([], ("und", 0.0))])
 def test_a_tie_and_nothing_learnt(spark, labelled, expected):
-    model = LanguageModel.fit(table(spark, labelled, LABELLED), VOCABULARY, passes=1)
-    assert rows_of(model.predict(documents(spark, ["x"])), "lang_pred", "score") == [expected]
+    model = fit_languages(table(spark, labelled, LABELLED), VOCABULARY, passes=1)
+    assert rows_of(predict_languages(documents(spark, ["x"]), model), "lang_pred", "score") == [expected]
 
 
 def test_too_many_labels_are_refused(spark, monkeypatch):
     monkeypatch.setattr(language_id, "MAX_LANGUAGES", 1)
     with pytest.raises(ValueError, match="more than 1 languages"):
-        LanguageModel.fit(table(spark, [("a", "x"), ("b", "x")], LABELLED), VOCABULARY)
+        fit_languages(table(spark, [("a", "x"), ("b", "x")], LABELLED), VOCABULARY)
