@@ -14,12 +14,13 @@ from tests.support import session_settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session far from UTC, so that any dependence on the time zone shows."""
+    """A session far from UTC whose workers cannot import this package, so that any dependence on either shows."""
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Vancouver",
             "spark.ui.showConsoleProgress": "false",
