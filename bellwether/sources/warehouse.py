@@ -44,7 +44,7 @@ class _Write(NamedTuple):
 
     @classmethod
     def at(cls, path: str) -> _Write:
-        table_dir, name = path.removesuffix("/_SUCCESS").rsplit("/write=", 1)
+        table_dir, name = path.rsplit("/write=", 1)
         number, kind, *label = name.split(".", 2)
         return cls(int(number), kind, "".join(label), table_dir)
 
