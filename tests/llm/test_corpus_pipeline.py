@@ -1,4 +1,3 @@
-import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
