@@ -32,9 +32,9 @@ from bellwether.runtime import checkpointed, ship_with_tasks, stored
 
 ship_with_tasks(__name__)
 
-# A tile holds one or two blocks. Each member counts extra shingles, which bounds the number of pairs too.
+# A tile holds one or two blocks. Their shingles bound its memory, and their members its comparisons.
 BLOCK_SHINGLES = 600_000
-MEMBER_SHINGLES = 300
+BLOCK_MEMBERS = 256
 
 _SKETCHES = f"{KEY_SCHEMA}, n_shingles bigint, fingerprint binary, signature array<bigint>, bands array<bigint>"
 
@@ -160,7 +160,8 @@ def _links(seats: DataFrame, candidates: DataFrame, hasher: MinHasher) -> DataFr
 
 
 def _blocks(condition: str) -> Column:
-    return F.expr(f"ceil(sum(if({condition}, n_shingles + {MEMBER_SHINGLES}, 0)) / {BLOCK_SHINGLES})")
+    share_of_block = f"greatest(n_shingles, {BLOCK_SHINGLES // BLOCK_MEMBERS})"
+    return F.expr(f"ceil(sum(if({condition}, {share_of_block}, 0)) / {BLOCK_SHINGLES})")
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:

@@ -63,9 +63,9 @@ def test_bands_agree_as_often_as_independent_permutations_would():
     assert shared.var() == pytest.approx(hasher.bands * chance * (1 - chance), rel=0.1)
 
 
-@pytest.mark.parametrize("block_shingles", [near_dedup.BLOCK_SHINGLES, 1500], ids=["one tile", "many tiles"])
-def test_it_equals_brute_force(spark, monkeypatch, block_shingles):
-    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block_shingles)
+@pytest.mark.parametrize("block_members", [near_dedup.BLOCK_MEMBERS, 3], ids=["one tile", "many tiles"])
+def test_it_equals_brute_force(spark, monkeypatch, block_members):
+    monkeypatch.setattr(near_dedup, "BLOCK_MEMBERS", block_members)
     texts = families()
     assert rows_of(near_duplicates(documents(spark, texts), MinHasher(0.85))) == groups_by_brute_force(texts)
 
