@@ -28,7 +28,8 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``token_ids``: the ids of the whole ``text``, with none added or cut off.
 
     A special token in the text gets its own id. Null and empty texts have no ids, and bytes that are not UTF-8 are
-    encoded as U+FFFD. Each row is encoded alone, with no shuffle, and an input column of that name is replaced.
+    encoded as U+FFFD. Each row is encoded alone, with no shuffle, so repeated rows stay and an empty table stays
+    empty. An input column of that name is replaced.
     """
     model = _byte_level_model(tokenizer_path)
     joinable = joinable_bytes(model.token_ids)
@@ -57,20 +58,24 @@ def decode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode_ids(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
+        ids, bounds = _flattened(lists)
         spelt = spellings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-        texts = concatenated(spelt, _list_bounds(lists)).to_pylist()
+        texts = concatenated(spelt, bounds).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     return in_small_batches(documents).withColumn("decoded", decode_ids("token_ids"))
 
 
 def pack(documents: DataFrame) -> DataFrame:
-    """Add ``packed_ids``: ``token_ids`` as little-endian unsigned 32-bit integers, ready for a training file."""
+    """Add ``packed_ids``: ``token_ids`` as little-endian unsigned 32-bit integers, ready for a training file.
+
+    Null ids and null lists take no bytes. An input column of that name is replaced.
+    """
 
     @F.arrow_udf("binary")
     def pack_ids(lists: pa.Array) -> pa.Array:
-        return byte_strings(lists.flatten().to_numpy().astype("<u4"), 4 * _list_bounds(lists)).cast(pa.binary())
+        ids, bounds = _flattened(lists)
+        return byte_strings(ids.astype("<u4"), 4 * bounds).cast(pa.binary())
 
     return in_small_batches(documents).withColumn("packed_ids", pack_ids("token_ids"))
 
@@ -114,5 +119,8 @@ def _byte_level_model(path: str) -> BytePairModel:
     return model
 
 
-def _list_bounds(lists: pa.ListArray) -> np.ndarray:
-    return bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+def _flattened(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids that are not null, and each list's bounds in them."""
+    ids, bounds = lists.flatten(), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+    nulls = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False))
+    return ids.drop_null().to_numpy(), bounds - np.searchsorted(nulls, bounds)

@@ -35,8 +35,8 @@ def contamination(
 
     Null and empty texts have no words on either side, and texts of any length are searched whole. Repeated rows get
     the same result, and different texts under one id or a null id their own. An item counts once however often it
-    is listed; one without an id causes hits but is not named. An empty benchmark leaves all clean, and other columns
-    are ignored.
+    is listed; one without an id causes hits but is not named. An empty benchmark leaves all clean, an empty corpus
+    gives an empty report, and other columns are ignored.
     """
     share = Fraction(str(min_share))
     hits = (

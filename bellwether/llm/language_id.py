@@ -98,7 +98,8 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole ``text``, and ``score``, its posterior probability.
 
     Both replace input columns of those names. A text that is null or has no letter gets ``und`` and 0, as do all
-    if nothing was learnt. A tie goes to the language that sorts first. Each row is judged by its text alone.
+    if nothing was learnt. A tie goes to the language that sorts first. Each row is judged by its text alone,
+    however long, so repeated rows stay and an empty table stays empty.
     """
 
     @F.arrow_udf("lang_pred string, score double")

@@ -70,7 +70,10 @@ def judge_quality(
 def drop_low_quality(
     documents: DataFrame, host: Column | str = "source", max_failure_rate: float = MAX_FAILURE_RATE
 ) -> DataFrame:
-    """The rows, with all their columns, that :func:`judge_quality` keeps."""
+    """The rows, with all their columns, that :func:`judge_quality` keeps.
+
+    Rows with the same id and text are one document, which goes if any of its hosts is blocked.
+    """
     return without(documents, stored(judge_quality(documents, host, max_failure_rate).where("NOT kept").select(*KEY)))
 
 

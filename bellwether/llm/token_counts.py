@@ -19,8 +19,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``n_tokens``: how many tokens the tokenizer makes of the whole ``text``, with none added or cut off.
 
     A word counts its initial symbols less its merges, and a special token in the text counts one. Null and empty
-    texts count 0, and bytes that are not UTF-8 count as U+FFFD. Each row is counted alone, with no shuffle, and an
-    input column of that name is replaced.
+    texts count 0, and bytes that are not UTF-8 count as U+FFFD. Each row is counted alone, with no shuffle, so
+    repeated rows stay and an empty table stays empty. An input column of that name is replaced.
     """
     model = BytePairModel(tokenizer_path)
 

@@ -123,7 +123,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
 
     The verdict is that of the longest rule that fits; without one it is ``block`` above the threshold, and ``allow``
     at or below it. A model that saw no labels allows everything. A null url counts as empty, URLs of any length are
-    judged whole, repeated rows stay, and input columns with those five names are replaced.
+    judged whole, repeated rows stay, an empty table stays empty, and input columns with those five names
+    are replaced.
     """
     rows = _with_suffix_features(_lexical_features(pages, F.struct("*").alias("row")), model.suffix_counts)
     rule, chance = longest_rule(rules, F.col("host"), F.col("path")), model.trees.probability()

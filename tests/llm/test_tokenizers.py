@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from bellwether.llm.bpe_codec import decode, encode, forced_fragments, joinable_bytes
+from bellwether.llm.bpe_codec import decode, encode, forced_fragments, joinable_bytes, pack
 from bellwether.llm.byte_pairs import BytePairModel
 from bellwether.llm.reports import (
     BYTE_LEVEL_TOKENIZER,
@@ -64,6 +64,7 @@ def test_any_ids_decode_as_in_the_library(spark):
     rows = table(spark, enumerate([*lists, None, [None, -1, 0]]), "doc_id int, token_ids array<int>")
     expected = Tokenizer.from_file(path).decode_batch(lists, skip_special_tokens=False)
     assert column(decode(rows, path), "decoded") == [*expected, "", "!"]
+    assert column(pack(rows), "packed_ids")[-2:] == [b"", struct.pack("<2i", -1, 0)]
 
 
 def test_pieces_are_cut_between_bytes_that_no_token_joins():
