@@ -33,10 +33,10 @@ from bellwether.runtime import checkpointed, ship_with_tasks
 ship_with_tasks(__name__)
 
 # These only shape the work: how many windows are searched in one go, how many words of a document name one
-# shard, and how many windows of one anchor a shard takes.
+# shard, and how many occurrences of one anchor a shard takes.
 PASSAGE_WINDOWS = 96
-HOME_WORDS = 1024
-ANCHOR_WINDOWS = 4096
+HOME_WORDS = 512
+SHARD_OCCURRENCES = 128
 
 _ANCHORS = f"{KEY_SCHEMA}, start int, windows int, anchor bigint, recurs boolean"
 # A row without words is an interval that has been found to repeat.
@@ -94,7 +94,7 @@ def _routes(texts: DataFrame, window: int) -> DataFrame:
         .agg(
             F.expr("count(*) > 1 OR bool_or(recurs) AS shared"),
             F.expr(f"min(hash(doc_id, variant, start DIV {HOME_WORDS})) AS home"),
-            F.expr(f"shiftleft(1L, int(ceil(log2(ceil(sum(windows) / {ANCHOR_WINDOWS}))))) AS salts"),
+            F.expr(f"shiftleft(1L, int(ceil(log2(ceil(count(*) / {SHARD_OCCURRENCES}))))) AS salts"),
         )
         .where("shared")
         .drop("shared")
@@ -102,7 +102,7 @@ def _routes(texts: DataFrame, window: int) -> DataFrame:
     return (
         anchors.join(shared, "anchor")
         .withColumn("stretch", F.expr(f"start DIV {PASSAGE_WINDOWS}"))
-        .withColumn("shard", F.expr("xxhash64(home, pmod(xxhash64(doc_id, variant, stretch), salts))"))
+        .withColumn("shard", F.expr("xxhash64(home, salts, pmod(xxhash64(doc_id, variant, stretch), salts))"))
         .groupBy(*KEY, "stretch", "shard", F.expr("salts > 1 AS dealt"))
         .agg(F.expr("min(start) AS start"), F.expr(f"max(start + windows) + {window - 1} AS stop"))
         .groupBy(*KEY)

@@ -78,10 +78,10 @@ def test_only_later_runs_of_the_full_window_go(spark):
     ]
 
 
-@pytest.mark.parametrize("anchor_windows", [substring_dedup.ANCHOR_WINDOWS, 8], ids=["plain", "frequent anchors"])
-def test_it_equals_brute_force(spark, monkeypatch, as_if_huge, anchor_windows):
-    monkeypatch.setattr(substring_dedup, "ANCHOR_WINDOWS", anchor_windows)
-    texts = patchwork(anchor_windows)
+@pytest.mark.parametrize("occurrences", [substring_dedup.SHARD_OCCURRENCES, 2], ids=["plain", "frequent anchors"])
+def test_it_equals_brute_force(spark, monkeypatch, as_if_huge, occurrences):
+    monkeypatch.setattr(substring_dedup, "SHARD_OCCURRENCES", occurrences)
+    texts = patchwork(occurrences)
     result = column(remove_repeats(documents(spark, texts)), "text")
     assert list(map(words_of, result)) == kept_by_brute_force(texts, 20)
     assert result[90 : 90 + len(ODD_TEXTS)] == ODD_TEXTS
