@@ -38,6 +38,21 @@ def date_array(dates: Iterable[date]) -> Column:
     return F.expr(f"CAST(array_remove(split('{listed}', ','), '') AS ARRAY<DATE>)")
 
 
+def on_next_trading_day(rows: DataFrame, column: str, dates: set[date]) -> DataFrame:
+    """Move a date column to the first trading day on or after it, and add the trading day before as ``previous_date``.
+
+    A null becomes the first trading day, and rows after the last one go. What is broadcast has one row for each day
+    that the calendar spans.
+    """
+    days = (
+        calendar_of(rows.sparkSession, dates)
+        .select("observation_date", F.get(date_array(dates), F.col("day_number") - 1).alias("previous_date"))
+        .withColumn(column, F.expr("explode(sequence(nvl(previous_date + 1, observation_date), observation_date))"))
+    )
+    from_first = rows.withColumn(column, F.greatest(column, F.array_min(date_array(dates))))
+    return from_first.join(F.broadcast(days), column).drop(column).withColumnRenamed("observation_date", column)
+
+
 def carry_forward(bars: DataFrame, calendar: DataFrame, series: Series = STOCK) -> DataFrame:
     """Repeat each bar on every trading day up to the entity's next bar, or to the calendar's end.
 

@@ -115,6 +115,13 @@ INDEX_MEMBERS = Table(
     "index_members", {"id": "bigint", "index_id": "bigint", "stock_id": "bigint"}, key=("id",), supplied=True
 )
 
+INDEX_MEMBER_PERIODS = Table(
+    "index_member_periods",
+    {**INDEX_MEMBERS.fields, "valid_from": "date", "valid_to": "date"},
+    key=("id",),
+    supplied=True,
+)
+
 INDEX_BAR = {
     "index_id": "bigint",
     "observation_date": "date",
@@ -169,4 +176,6 @@ LEGACY_ROWS = Table(
     "legacy_rows", {"row_id": "bigint", "model_name": "string", "layout": "int", "payload": "string"}, supplied=True
 )
 
-SUPPLIED_TABLES = (*STORED_TABLES, QUOTE_DOCUMENTS, QUOTE_PAGES, BAR_RECORDS, HISTORY_FILES, SYMBOL_LISTS, LEGACY_ROWS)
+RAW_INPUTS = (QUOTE_DOCUMENTS, QUOTE_PAGES, BAR_RECORDS, HISTORY_FILES, SYMBOL_LISTS, LEGACY_ROWS)
+
+SUPPLIED_TABLES = (*STORED_TABLES, INDEX_MEMBER_PERIODS, *RAW_INPUTS)
