@@ -94,7 +94,9 @@ class Warehouse:
         """Every row ever supplied or written, current or not; or only those written ``after`` a version."""
         writes = [write for write in self._started_writes(table) if write.number > (after or 0)]
         written = self._scan(table, [write.path for write in writes if self._is_finished(write)]).drop("write")
-        return written.unionByName(self._supplied(table)) if table.supplied and after is None else written
+        if after is None and (table.name in self.stand_ins or glob(self.spark, self._supplied_path(table))):
+            return written.unionByName(self._supplied(table))
+        return written
 
     def version(self, table: Table) -> int:
         """The number of the table's last finished write; 0 if it has none."""
@@ -134,15 +136,26 @@ class Warehouse:
         """Make ``rows`` the whole table."""
         return self._write(table, rows, "replace")
 
+    def draft(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Like :meth:`replace`, but the rows count only after :meth:`publish`, so that they can be checked first."""
+        return self._save(table, rows, "replace", {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+
+    def publish(self, table: Table) -> None:
+        """Let the :meth:`draft` that was just written count."""
+        touch(self.spark, f"{self._started_writes(table)[-1].path}/_SUCCESS")
+
     def _write(self, table: Table, rows: DataFrame, kind: str) -> DataFrame:
         # Labelled work may yet be retried, so nothing is folded once it has begun to write to the table.
         if kind in ("append", "upsert") and (table.key or kind in table.folded_writes):
             pending = sum(write.kind in table.folded_writes for write in self._current_writes(table))
             if pending >= MAX_PENDING_WRITES and not self.has_written(table):
                 self.consolidate(table)
+        return self._save(table, rows, kind, {})
+
+    def _save(self, table: Table, rows: DataFrame, kind: str, options: Mapping[str, str]) -> DataFrame:
         number = max((write.number for write in self._started_writes(table)), default=0) + 1
         write = _Write(number, kind, self.label, f"{self.output_dir}/{table.name}")
-        writer = _as_stored(table.conform(rows), table).write
+        writer = _as_stored(table.conform(rows), table).write.options(**options)
         writer.save(write.path, format=table.file_format, partitionBy="month" if table.monthly_by else None)
         return self._scan(table, [write.path]).drop("write", "month")
 
@@ -203,7 +216,10 @@ class Warehouse:
     def _supplied(self, table: Table) -> DataFrame:
         if table.name in self.stand_ins:
             return _as_stored(table.conform(self.stand_ins[table.name]), table)
-        return _as_stored(self.spark.read.schema(table.schema).parquet(f"{self.input_dir}/{table.name}.parquet"), table)
+        return _as_stored(self.spark.read.schema(table.schema).parquet(self._supplied_path(table)), table)
+
+    def _supplied_path(self, table: Table) -> str:
+        return f"{self.input_dir}/{table.name}.parquet"
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         """The rows in some folders of writes, with the name of their ``write``."""
@@ -234,6 +250,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in matches or ()]
 
 
+def touch(spark: SparkSession, name: str) -> None:
+    """Create an empty file."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path).close()
+
+
 def _as_stored(rows: DataFrame, table: Table) -> DataFrame:
     return with_month(rows, table.monthly_by) if table.monthly_by else rows
 
