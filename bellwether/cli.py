@@ -13,12 +13,25 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bellwether.plans import daily, feeds, in_database, index_reports, loads, research, stock_reports, upgrades, upkeep
+from bellwether.plans import (
+    daily,
+    feeds,
+    in_database,
+    index_reports,
+    loads,
+    membership_history,
+    mirror,
+    research,
+    stock_reports,
+    upgrades,
+    upkeep,
+)
 from bellwether.runtime import build_session
 from bellwether.sources.database import Database
 from bellwether.streaming import boards, monitors, quotes, update
 
-_BATCH_MODULES = (daily, in_database, loads, feeds, upgrades, upkeep, stock_reports, index_reports, research)
+_BATCH_MODULES = (daily, in_database, mirror, loads, feeds, upgrades, upkeep, membership_history)
+_REPORT_MODULES = (stock_reports, index_reports, research)
 _STREAM_MODULES = (update, quotes, boards, monitors)
 
 
@@ -26,7 +39,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that starts from a session or a database."""
     return {
         name: function
-        for module in (*_BATCH_MODULES, *_STREAM_MODULES)
+        for module in (*_BATCH_MODULES, *_REPORT_MODULES, *_STREAM_MODULES)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
