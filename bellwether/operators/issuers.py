@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bellwether.operators.components import connected_components
 from bellwether.operators.listings import all_stocks
 from bellwether.operators.skew import salted_join
-from bellwether.runtime import checkpointed
 
 
 def issuer_groups(stocks: DataFrame) -> DataFrame:
@@ -29,35 +29,3 @@ def issuer_groups(stocks: DataFrame) -> DataFrame:
     )
     sized = salted_join(grouped, sizes, ["issuer_id"], salt_by=["stock_id"])
     return sized.select("stock_id", "issuer_id", "listings", "active_listings")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Rewire (``child``, lower ``parent``) edges until each child has one parent: its component's lowest node.
-
-    Alternating large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and
-    Beyond", 2014) never add edges and shorten chains geometrically.
-    """
-    while True:
-        edges = checkpointed(edges.distinct())
-        if _is_star_forest(edges):
-            return edges
-        edges = _small_star(checkpointed(_large_star(edges)))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each node's children up to its lowest parent."""
-    lowest = edges.groupBy(F.col("child").alias("parent")).agg(F.min("parent").alias("grandparent"))
-    moved = salted_join(edges, lowest, ["parent"], "left", salt_by=["child"])
-    return moved.selectExpr("child", "coalesce(grandparent, parent) AS parent")
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Keep each node's lowest parent and make its other parents children of that one."""
-    lowest = edges.groupBy("child").agg(F.min("parent").alias("lowest"))
-    moved = salted_join(edges, lowest, ["child"], salt_by=["parent"])
-    return moved.selectExpr("if(parent = lowest, child, parent) AS child", "lowest AS parent")
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    ends = edges.selectExpr("stack(2, child, true, parent, false) AS (node, is_child)")
-    return ends.groupBy("node").agg(F.expr("bool_or(is_child) AND count(*) > 1 AS inner")).where("inner").isEmpty()

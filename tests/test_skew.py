@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bellwether.operators import index_overlap, skew
 from bellwether.operators.index_overlap import similar_indexes
-from bellwether.operators.issuers import connected_components
+from bellwether.operators.components import connected_components
 from bellwether.operators.keys import ID_LANES, update_matched, with_new_ids
 from tests.support import assert_same, rows_of
 
