@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import gzip
+import io
+import re
 import string
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -10,6 +12,7 @@ from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +24,9 @@ from bellwether.runtime import checkpointed, ship_with_tasks, stored
 
 ship_with_tasks(__name__)
 
-# An archive is read whole by one task. At the usual compression this keeps it near 16 MB.
+# An archive is read by one task. At the usual compression this keeps it near 16 MB.
 BATCHES_PER_ARCHIVE = 12
+MAX_LOADED_BYTES = 128 * 2**20
 NO_URL = "about:invalid"
 
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
@@ -90,7 +94,7 @@ def write_warc(
     _name_as_archives(pages.sparkSession, folder)
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, max_loaded_bytes: int = MAX_LOADED_BYTES) -> DataFrame:
     """Read plain or gzipped archives into one row per whole record, wherever its segments lie.
 
     The columns are ``record_id``, ``record_type``, ``url``, ``captured_at``, ``page_id``, ``refers_to``,
@@ -105,8 +109,13 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     - ``bad_framing``: the HTTP header or a chunk is broken
 
     Only segments are shuffled. A record that was written twice is returned twice.
+
+    Spark hands a task each file whole, which is too much for the gigabyte archives of a crawl. Those above
+    ``max_loaded_bytes`` are streamed through PyArrow's file systems instead, with the same result.
     """
-    archives = spark.read.format("binaryFile").load(path).select("path", "content")
+    files = spark.read.format("binaryFile").load(path)
+    loaded = files.where(F.col("length") <= max_loaded_bytes).select("path", "content")
+    archives = loaded.union(files.where(F.col("length") > max_loaded_bytes).selectExpr("path", "NULL"))
     schema = ", ".join(f"{column} string" for column in (*_HEADERS, "status")) + ", block binary"
     parsed = map_batches(archives, _parse, schema)
     is_segment = F.expr("number IS NOT NULL OR record_type <=> 'continuation'")
@@ -215,7 +224,7 @@ def _parse(batch: pa.RecordBatch) -> Iterator[Columns]:
     for path, content in zip(batch["path"].to_pylist(), batch["content"]):
         rows, size = [], 0
         try:
-            for headers, block in records(content.as_py()):
+            for headers, block in _records_of(path, content):
                 rows.append((*map(headers.get, _HEADERS.values()), "ok", block))
                 size += len(block) + sum(map(len, headers.values()))
                 if size >= BATCH_BYTES:
@@ -227,6 +236,16 @@ def _parse(batch: pa.RecordBatch) -> Iterator[Columns]:
             yield _parsed_columns(rows)
 
 
+def _records_of(path: str, content: pa.BinaryScalar) -> Iterator[tuple[dict[str, str], bytes]]:
+    if content.is_valid:
+        source = pa.BufferReader(content.as_buffer())
+    else:
+        file_system, name = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(path, safe="/:@")))
+        source = file_system.open_input_stream(name, compression=None)
+    with io.BufferedReader(source, BATCH_BYTES) as archive:
+        yield from records(archive)
+
+
 def _parsed_columns(rows: list[tuple]) -> Columns:
     return dict(zip((*_HEADERS, "status", "block"), zip(*rows)))
 

@@ -66,9 +66,12 @@ def segments(headers: Mapping[str, object], block: bytes, segment_bytes: int) ->
         yield _record(continuation, block[start : start + segment_bytes])
 
 
-def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The headers, by lower-case name, and the block of each record of a plain or gzipped archive."""
-    stream = gzip.open(io.BytesIO(archive)) if archive.startswith(b"\x1f\x8b") else io.BytesIO(archive)
+def records(archive: io.BufferedReader) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The headers, by lower-case name, and the block of each record of a plain or gzipped archive.
+
+    Only one record is held at a time. A failure of the storage is no damage to the archive, and is passed on.
+    """
+    stream = gzip.open(archive) if archive.peek(2).startswith(b"\x1f\x8b") else archive
     try:
         while line := stream.readline():
             if line.startswith(b"WARC/"):
@@ -76,7 +79,7 @@ def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
                 yield headers, _read_block(stream, int(headers["content-length"]))
             elif line.strip():
                 raise FormatError("A record does not start with its version.")
-    except (EOFError, KeyError, OSError, ValueError, zlib.error) as error:
+    except (EOFError, KeyError, ValueError, gzip.BadGzipFile, zlib.error) as error:
         raise FormatError(f"The archive is damaged: {error}") from error
 
 

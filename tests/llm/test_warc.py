@@ -1,15 +1,16 @@
 import gzip
 import hashlib
+import io
 from datetime import UTC, datetime
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from bellwether.llm.warc import NO_URL, catalogue, read_warc, write_warc
+from bellwether.llm.warc import MAX_LOADED_BYTES, NO_URL, catalogue, read_warc, write_warc
 from bellwether.llm.warc_format import FormatError, chunked, http_payload, records, segments
 from tests.llm.corpora import ODD_TEXTS, table, with_clashing_columns
-from tests.support import rows_of
+from tests.support import rows_of, session_settings
 
 PAGES = "page_id bigint, url string, html string"
 NOON = datetime(2024, 6, 26, 12, tzinfo=UTC)
@@ -45,7 +46,28 @@ def test_broken_chunks_are_refused(body):
 
 def test_headers_may_be_folded_and_in_any_case():
     archive = b"WARC/1.0\r\nwarc-TYPE:\r\n  meta\r\n\tdata\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
-    assert list(records(archive)) == [({"warc-type": "meta data", "content-length": "2"}, b"hi")]
+    found = records(io.BufferedReader(io.BytesIO(archive)))
+    assert list(found) == [({"warc-type": "meta data", "content-length": "2"}, b"hi")]
+
+
+def test_a_failing_disk_is_not_taken_for_a_damaged_archive():
+    class FailingDisk(io.BytesIO):
+        def readinto(self, buffer):
+            if self.tell():
+                raise OSError("staged failure")
+            return super().readinto(buffer)
+
+    with pytest.raises(OSError, match="staged failure"):
+        list(records(io.BufferedReader(FailingDisk(b"WARC/1.1\r\n"))))
+
+
+def test_archives_too_large_for_spark_to_load_are_streamed(spark, tmp_path):
+    first, *rest = record_parts("page", CHUNKED + chunked(bytes(range(256)) * 9, 100))
+    (tmp_path / "small.warc").write_bytes(first)
+    (tmp_path / "large é%41+.warc.gz").write_bytes(b"".join(map(gzip.compress, rest)))
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        found = read_warc(spark, str(tmp_path), max_loaded_bytes=1000)
+        assert rows_of(found, "record_id", "status", "payload") == [("page", "ok", bytes(range(256)) * 9)]
 
 
 def test_pages_come_back_from_many_small_segments(spark, tmp_path):
@@ -77,7 +99,8 @@ def test_revisits_with_ties_nulls_and_repeated_rows(spark, tmp_path, as_if_huge)
     ]
 
 
-def test_segments_are_found_across_files_and_faults_reported(spark, tmp_path):
+@pytest.mark.parametrize("max_loaded_bytes", [MAX_LOADED_BYTES, 0], ids=["loaded", "streamed"])
+def test_segments_are_found_across_files_and_faults_reported(spark, tmp_path, max_loaded_bytes):
     # These records are deliberately corrupted for the test.
     message = CHUNKED + chunked(b"the whole payload", 5)
     parts = {name: record_parts(name, message) for name in ("good", "gap", "headless", "endless", "twice", "short")}
@@ -97,7 +120,7 @@ def test_segments_are_found_across_files_and_faults_reported(spark, tmp_path):
     ][::-1]
     (tmp_path / "a.warc").write_bytes(b"".join(broken[::2]) + b"WARC/1.1\r\nContent-Length: 99999999999\r\n\r\nx")
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(broken[1::2])))
-    found = read_warc(spark, str(tmp_path))
+    found = read_warc(spark, str(tmp_path), max_loaded_bytes)
     assert rows_of(found, "record_id", "status", "payload") == [
         ("cut", "bad_framing", None),
         ("endless", "missing_segments", None),
