@@ -99,8 +99,8 @@ def _forecast(warehouse: Warehouse, forecast: forecasts.Forecast, holdout_start:
     if retrain:
         examples = checkpointed(examples)
         model = forecast.fit(examples.where(~held_out))
-        if model is not None:
-            save_model(warehouse, forecast.name, model)
-    else:
-        model = load_model(warehouse, forecast.name, forecast.model_type)
-    return forecast.predict(model, examples.where(held_out))
+        if model is None:
+            return forecast.predict(None, examples.where(held_out))
+        save_model(warehouse, forecast.name, model)
+    # Only the saved model is fit to send to tasks: a fresh one holds the session, which may not be serialisable.
+    return forecast.predict(load_model(warehouse, forecast.name, forecast.model_type), examples.where(held_out))

@@ -11,6 +11,7 @@ from bellwether.models import clusters, correlated, factor
 from bellwether.plans import research, stock_reports
 from bellwether.plans.common import read_memberships
 from bellwether.plans.sample_dates import HOLDOUT_START
+from bellwether.runtime import checkpointed_with
 from bellwether.sources.tables import MARKET_INDEXES, OBSERVATIONS
 from bellwether.sources.warehouse import read_table
 from tests.support import assert_same, bar, rows_of, write_tables
@@ -206,6 +207,14 @@ def test_forecasts_with_nothing_or_only_a_constant_to_learn_from(spark, tmp_path
         job(spark, flat, retrain=False)
 
 
+def test_large_moves_are_scored_in_a_session_that_has_observed_metrics(spark, tmp_path):
+    checkpointed_with(spark.range(3), "max(id)")
+    folder = write_tables(tmp_path, observations=bars(1, np.random.default_rng(0).normal(0, 0.03, 240)))
+    found = research.predict_large_moves(spark, folder).collect()
+    assert sorted(row.observation_date for row in found) == [day for day in DAYS if day >= HOLDOUT_START]
+    assert all(0 < row.probability < 1 for row in found)
+
+
 def test_a_basket_recovers_the_stocks_that_make_up_an_index_or_says_why_not(spark, tmp_path):
     returns = np.random.default_rng(0).normal(0, 0.02, (40, 240))
     truth = {3: 0.5, 17: 0.3, 29: 0.2}
