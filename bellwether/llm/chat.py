@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bellwether.functions.expressions import evaluated_once
-from bellwether.operators.skew import rank_in_groups, salted_join
-from bellwether.runtime import stored
+from bellwether.operators.skew import rank_in_groups
 
 SYSTEM, UNKNOWN_SPEAKER = "system", "unknown"
 # What a turn counts towards the size of a part besides its text and name, which bounds a part's turns as well.
 TURN_CHARS = 256
+# Appending to an array copies it, so spans are gathered in a short one and moved on so many at a time.
+_SPANS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,7 @@ class ChatTemplate:
 
 
 def rotate_perspectives(
-    conversations: DataFrame, template: ChatTemplate | None = None, part_chars: int = 1_000_000
+    conversations: DataFrame, template: ChatTemplate | None = None, part_chars: int | None = None
 ) -> DataFrame:
     """Render each dialogue once per participant, with that one as the assistant and the others as named users.
 
@@ -37,8 +38,9 @@ def rotate_perspectives(
     ``turn_mask`` (which turns are the speaker's), ``loss_spans`` (code-point offsets of their content and end marker,
     stop excluded) and ``n_loss_chars``. Masks come from positions, so markers inside a text cannot shift them.
 
-    A dialogue longer than ``part_chars`` is cut between turns into parts, numbered by their offset in units of that
-    size, and each is rendered for those who speak in it. No turn is ever cut or dropped.
+    A dialogue of any length is rendered whole, as part 0, and must fit into one row. Only if ``part_chars`` is given
+    are dialogues cut between turns into parts, numbered by their offset in units of that size, and each is rendered
+    for those who speak in it. No turn is ever cut or dropped.
 
     Turns sort by number, nulls last, and ties by speaker and text; a repeated row counts once. A null text is empty,
     a null role is the speaker ``unknown``, and the rows with a null ``conv_id`` are one dialogue. Nothing is returned
@@ -50,9 +52,9 @@ def rotate_perspectives(
         f"coalesce(role, '{UNKNOWN_SPEAKER}') AS name",
         "coalesce(text, '') AS content",
     )
+    parted = turns.withColumn("part", F.expr("0L")) if part_chars is None else _with_parts(turns, part_chars)
     perspectives = (
-        _with_parts(turns, part_chars)
-        .groupBy("dialogue", "part")
+        parted.groupBy("dialogue", "part")
         .agg(F.expr("sort_array(collect_set(struct(turn IS NULL AS unnumbered, turn, name, content))) AS turns"))
         .withColumn("speaker", F.explode(F.array_remove(F.array_distinct("turns.name"), SYSTEM)))
     )
@@ -60,19 +62,11 @@ def rotate_perspectives(
 
 
 def _with_parts(turns: DataFrame, part_chars: int) -> DataFrame:
-    """Add each turn's ``part``. Only long dialogues need a running total, and theirs is spread over tasks."""
+    """Add each turn's ``part``, from a running total that is spread over tasks."""
     size = f"length(content) + length(name) + {TURN_CHARS}L"
-    totals = turns.groupBy("dialogue").agg(F.expr(f"sum({size}) AS size"))
-    long = stored(totals.where(F.col("size") > part_chars).select("dialogue"))
-    if long.isEmpty():
-        return turns.withColumn("part", F.expr("0L"))
-    of_short, of_long = (
-        salted_join(turns, long, ["dialogue"], how, salt_by=["turn", "content"]) for how in ("left_anti", "left_semi")
-    )
     order = [F.asc_nulls_last("turn"), F.asc("name"), F.asc("content")]
-    ranked = rank_in_groups(of_long.distinct(), ["dialogue"], order, size)
-    parted = ranked.selectExpr(*turns.columns, f"amount_before DIV {part_chars} AS part")
-    return of_short.withColumn("part", F.expr("0L")).unionByName(parted)
+    ranked = rank_in_groups(turns.distinct(), ["dialogue"], order, size)
+    return ranked.selectExpr(*turns.columns, f"amount_before DIV {part_chars} AS part")
 
 
 def _render(perspectives: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -89,14 +83,21 @@ def _render(perspectives: DataFrame, template: ChatTemplate) -> DataFrame:
     def add_span(so_far: Column, one: Column) -> Column:
         start = so_far["length"] + F.length(one["header"])
         stop = start + F.length(one["body"])
-        spans = F.when(one["own"], F.array_append(so_far["spans"], F.struct(start.alias("start"), stop.alias("stop"))))
+        is_full = F.size(so_far["recent"]) == _SPANS_AT_ONCE
+        older = F.when(is_full, all_spans(so_far)).otherwise(so_far["older"])
+        recent = F.when(is_full, no_spans).otherwise(so_far["recent"])
+        added = F.when(one["own"], F.array_append(recent, F.struct(start.alias("start"), stop.alias("stop"))))
         length = stop + len(template.separator)
-        return F.struct(length.alias("length"), spans.otherwise(so_far["spans"]).alias("spans"))
+        return F.struct(length.alias("length"), older.alias("older"), added.otherwise(recent).alias("recent"))
+
+    def all_spans(so_far: Column) -> Column:
+        return F.concat(so_far["older"], so_far["recent"])
 
-    no_spans = F.expr("struct(0L AS length, CAST(array() AS array<struct<start: bigint, stop: bigint>>) AS spans)")
+    no_spans = F.expr("CAST(array() AS array<struct<start: bigint, stop: bigint>>)")
+    at_start = F.struct(F.expr("0L").alias("length"), no_spans.alias("older"), no_spans.alias("recent"))
     rendered = F.transform("messages", lambda one: F.concat(one["header"], one["body"], F.lit(template.separator)))
     messages = evaluated_once(perspectives, messages=F.transform("turns", message))
-    return evaluated_once(messages, loss_spans=F.aggregate("messages", no_spans, add_span)["spans"]).select(
+    return evaluated_once(messages, loss_spans=F.aggregate("messages", at_start, add_span, all_spans)).select(
         "dialogue.conv_id",
         "part",
         "speaker",

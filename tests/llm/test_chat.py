@@ -43,6 +43,15 @@ def test_a_long_dialogue_is_cut_into_parts_and_loses_nothing(spark, as_if_huge):
     assert parts == {*((part, 10) for part in range(10)), (10, 1)}
 
 
+def test_a_long_dialogue_stays_whole_for_every_participant_unless_parts_are_asked_for(spark):
+    turns = [(1, number, "ab"[number % 2] if number else "c", f"{number:0400}") for number in range(3000)]
+    rows = sorted(rotate_perspectives(table(spark, turns, TURNS), TERSE).collect())
+    assert [(row.part, row.speaker, row.n_turns) for row in rows] == [(0, speaker, 3000) for speaker in "abc"]
+    for row in rows:
+        assert row.text == "".join(f"{'A' if role == row.speaker else role}:{text}.|" for *_, role, text in turns)
+        assert trained_on(row) == [f"{text}." for *_, role, text in turns if role == row.speaker]
+
+
 def test_the_sample_table_equals_a_plain_rendering(spark, sample_dir):
     dialogues = defaultdict(list)
     for conv_id, _, role, text in rows_of(read_corpus_table(spark, sample_dir, "conversations")):
