@@ -1,8 +1,9 @@
 """Small long-only baskets that track an index.
 
 With weights that sum to 1, a basket's daily gap to its index is the weighted sum of its members' gaps. Baskets grow
-greedily, all indexes at once: in each turn Spark scores every member against its index's remaining gap and picks the
-best, and only the few stocks chosen so far are refitted. No task ever holds all members of an index.
+greedily: in each turn every member is scored against its index's remaining gap, the best is picked, and only the few
+stocks chosen so far are refitted. An index of up to ``TASK_MEMBERS`` is shuffled once and takes all its turns in one
+task. The members of the few larger ones stay spread over tasks, with one job per turn. The baskets are the same.
 """
 
 from __future__ import annotations
@@ -10,14 +11,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 from datetime import date
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bellwether.batches import Columns, map_groups
 from bellwether.functions.expressions import evaluated_once
-from bellwether.models.vectors import dot, return_vectors
+from bellwether.models.vectors import as_matrix, dot, return_vectors
 from bellwether.operators.bars import INDEX
 from bellwether.operators.indicators import TRADING_DAYS_PER_YEAR
 from bellwether.operators.listings import active_indexes, active_stocks
@@ -30,7 +34,16 @@ ship_with_tasks(__name__)
 
 # A stock joins a basket only if it takes at least this share off the squared gap, which also ends the search.
 MIN_IMPROVEMENT = 1e-9
-
+TASK_MEMBERS = 2048
+
+_FINISHED = {
+    "index_id": "bigint",
+    "fit_days": "int",
+    "stock_ids": "array<bigint>",
+    "weights": "array<double>",
+    "squared_gap": "double",
+    "holdout_variance": "double",
+}
 _BASKET = """index_id bigint, fit_days int, stock_ids array<bigint>, weights array<double>, gaps array<double>,
     basket_gap array<double>, squared_gap double, holdout_variance double, growing boolean"""
 
@@ -93,7 +106,38 @@ def _member_gaps(candidates: DataFrame, targets: DataFrame, memberships: DataFra
 
 def _grow_baskets(members: DataFrame, basket_size: int) -> DataFrame:
     """Start from each index's closest member; keep adding the one towards which a shift of weight helps most."""
-
+    large = stored(members.groupBy("index_id").count().where(f"count > {TASK_MEMBERS}").select("index_id"))
+    of_small, of_large = (
+        salted_join(members, large, ["index_id"], how, salt_by=["stock_id"]) for how in ("left_anti", "left_semi")
+    )
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in _FINISHED.items())
+    baskets = stored(map_groups(of_small, "index_id", partial(_grow_in_task, basket_size), schema, order=["stock_id"]))
+    if large.isEmpty():
+        return baskets
+    return baskets.union(_grow_across_tasks(stored(of_large), basket_size).select(*_FINISHED))
+
+
+def _grow_in_task(basket_size: int, batch: pa.RecordBatch) -> Iterator[Columns]:
+    _, starts = np.unique(batch["index_id"].to_numpy(), return_index=True)
+    baskets = [_grow_one(batch[first:stop], basket_size) for first, stop in pairwise([*starts, batch.num_rows])]
+    yield {name: [basket[name] for basket in baskets] for name in _FINISHED}
+
+
+def _grow_one(members: pa.RecordBatch, basket_size: int) -> dict:
+    """The finished basket of one index. Its members are sorted by id, so that ties go to the lowest."""
+    stock_ids, own_squares = members["stock_id"].to_numpy(), members["own_square"].to_numpy()
+    basket = {name: members[name][0].as_py() for name in ("index_id", "fit_days")}
+    gaps, pick = as_matrix(members["gap"]), own_squares.argmin()
+    while (basket := _add_pick(basket | {"stock_id": stock_ids[pick], "gap": gaps[pick]}, basket_size))["growing"]:
+        # A running sum adds in the same order as ``dot``, so near ties fall as they do across tasks.
+        overlaps = np.cumsum(gaps[:, : basket["fit_days"]] * basket["basket_gap"], axis=1)[:, -1]
+        squared_gap = basket["squared_gap"]
+        gains = np.maximum(squared_gap - overlaps, 0) ** 2 / np.maximum(own_squares - 2 * overlaps + squared_gap, 1e-30)
+        pick = np.where(np.isin(stock_ids, basket["stock_ids"]), -1, gains).argmax()
+    return basket
+
+
+def _grow_across_tasks(members: DataFrame, basket_size: int) -> DataFrame:
     def best(scored: DataFrame, gain: str) -> DataFrame:
         pick = F.expr(f"max_by(struct(fit_days, stock_id, gap), struct({gain}, ~stock_id)) AS pick")
         return scored.groupBy("index_id").agg(pick)

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from bellwether.models import clusters, correlated, factor
+from bellwether.models import basket, clusters, correlated, factor
 from bellwether.plans import research, stock_reports
 from bellwether.plans.common import read_memberships
 from bellwether.plans.sample_dates import HOLDOUT_START
@@ -266,6 +266,29 @@ def test_the_basket_of_a_very_large_index_equals_a_plain_search_over_all_members
     assert dict(found) == pytest.approx(dict(zip(chosen, weights)))
 
 
+def test_small_indexes_skip_the_shuffle_per_turn_and_get_the_same_baskets(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(0)
+    returns, levels = rng.normal(0, 0.02, (6, 30)), np.round(1e6 * np.cumprod(1 + rng.normal(0, 0.01, 31)), 2)
+    folder = write_tables(
+        tmp_path,
+        stocks=[{"id": stock_id} for stock_id in range(12)],
+        observations=[row for stock_id in range(12) for row in bars(stock_id, returns[stock_id // 2])],
+        market_indexes=[{"id": size} for size in (1, 8, 12)],
+        index_members=[{"index_id": size, "stock_id": stock_id} for size in (1, 8, 12) for stock_id in range(size)],
+        index_observations=[
+            {"index_id": size, "observation_date": day, "close_value": level}
+            for size in (1, 8, 12)
+            for day, level in zip(DAYS, levels)
+        ],
+    )
+    with monkeypatch.context() as patch:
+        patch.delattr(basket, "_add_picks")
+        in_tasks = research.index_tracking_basket(spark, folder, 3, DAYS[25]).toArrow()
+    monkeypatch.setattr(basket, "TASK_MEMBERS", 1)
+    assert_same(in_tasks, research.index_tracking_basket(spark, folder, 3, DAYS[25]))
+    assert in_tasks.num_rows == 7 and all(stock_id % 2 == 0 for stock_id in in_tasks["stock_id"].to_pylist())
+
+
 def test_a_model_that_has_not_converged_is_an_error(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(factor, "MAX_PASSES", 1)
     monkeypatch.setattr(clusters, "MAX_ITERATIONS", 1)
