@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from bellwether import runtime
-from bellwether.plans import index_reports, stock_reports
+from bellwether.plans import index_reports, membership_history, stock_reports
 from bellwether.sources.tables import OBSERVATIONS
 from bellwether.sources.warehouse import read_table
 from tests.support import assert_matches_definition, bar, page, write_tables
@@ -46,6 +46,7 @@ def session(spark, monkeypatch):
         stock_reports.new_52w_extremes,
         stock_reports.stock_rolling_52w_range,
         index_reports.chain_linked_index,
+        membership_history.index_rebalance_impact,
     ],
 )
 def test_a_report_splits_a_long_history_into_small_tasks(session, market_dir, report):
