@@ -49,6 +49,7 @@ def session(spark, monkeypatch):
         membership_history.index_rebalance_impact,
         index_reports.index_breadth,
         index_reports.index_history_reconciliation,
+        index_reports.index_history_replay,
     ],
 )
 def test_a_report_splits_a_long_history_into_small_tasks(session, market_dir, report):
