@@ -13,7 +13,7 @@ from bellwether.functions.symbols import page_symbol
 from bellwether.operators.bars import STOCK, daily_bars
 from bellwether.operators.keys import latest_per_key
 from bellwether.operators.listings import active_stocks, to_stocks
-from bellwether.operators.skew import salted_join
+from bellwether.operators.skew import salted_join, sieved
 from bellwether.sources.tables import BAR_VALUES
 
 BAR_PROBLEMS = {
@@ -83,7 +83,7 @@ def set_aside_by_compaction(observations: DataFrame, compacted: DataFrame) -> Da
     """The rows whose information compaction loses: ``no_date`` rows, and dropped copies in ``conflict``."""
     values = f"struct({', '.join(BAR_VALUES)})"
     kept = compacted.where("conflicting").selectExpr(*STOCK.day_key, f"{values} AS kept")
-    dated = observations.where("observation_date IS NOT NULL")
+    dated, _ = sieved(observations.where("observation_date IS NOT NULL"), kept, STOCK.day_key)
     conflicts = salted_join(dated, kept, STOCK.day_key, salt_by=["id"]).where(f"{values} IS DISTINCT FROM kept")
     undated = observations.where("observation_date IS NULL").withColumn("reason", F.lit("no_date"))
     return undated.unionByName(conflicts.drop("kept").withColumn("reason", F.lit("conflict")))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bellwether.operators import audits, bars, integrity, issuers, listings, trading_days
 from bellwether.plans.sample_dates import LAST_FINISHED_DAY
-from bellwether.runtime import checkpointed, concurrently
+from bellwether.runtime import concurrently
 from bellwether.sources.months import by_month
 from bellwether.sources.tables import MARKET_INDEXES, OBSERVATIONS, STOCKS, STORED_TABLES, Table
 from bellwether.sources.warehouse import Warehouse, read_table, read_tables
@@ -52,7 +52,7 @@ def compact_observations(spark: SparkSession, input_dir: str, output_dir: str |
     """
     warehouse = Warehouse.open(spark, input_dir, output_dir)
     observations = warehouse.read(OBSERVATIONS)
-    compacted = checkpointed(bars.compact(observations))
+    compacted = bars.compact(observations)
     warehouse.upsert(REJECTED_OBSERVATIONS, audits.set_aside_by_compaction(observations, compacted))
     warehouse.replace(OBSERVATIONS, by_month(compacted))
     return compacted.drop(*OBSERVATIONS.bookkeeping)

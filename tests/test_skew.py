@@ -107,3 +107,12 @@ def test_indexes_with_equal_hashes_are_not_taken_for_copies(spark, monkeypatch):
     memberships = spark.createDataFrame(pairs, "index_id bigint, stock_id bigint")
     found = similar_indexes(memberships, spark.range(8).selectExpr("id", "false AS inactive"), Fraction(1, 2))
     assert rows_of(found) == [(1, 4, 2, 0.5), (1, 5, 3, 1.0), (2, 3, 3, 1.0), (4, 5, 2, 0.5)]
+
+
+@pytest.mark.parametrize(("words", "most_suspects"), [(1, 4000), (skew.SIEVE_WORDS, 200)])
+def test_a_sieve_misses_no_key_and_loses_no_row(skewed, monkeypatch, words, most_suspects):
+    monkeypatch.setattr(skew, "SIEVE_WORDS", words)
+    listed = skewed.where("id < 200")
+    suspects, others = map(rows_of, skew.sieved(skewed, listed, ["key", "id"]))
+    assert set(rows_of(listed)) <= set(suspects) and len(suspects) <= most_suspects
+    assert sorted(suspects + others) == rows_of(skewed)

@@ -1,9 +1,11 @@
 from datetime import date
+from unittest import mock
 
+from bellwether.operators import audits, bars
 from bellwether.plans import index_reports, stock_reports, upkeep
 from bellwether.sources.tables import INDEX_MEMBERS, OBSERVATIONS, REPLAYED_INDEX_BARS, STOCKS, STORED_TABLES
 from bellwether.sources.warehouse import read_table
-from tests.support import bar, failing_writes_to, rows_of, write_tables
+from tests.support import bar, failing_writes_to, frame, rows_of, write_tables
 
 
 def test_repeated_ids_and_missing_required_values_are_violations(spark, tmp_path):
@@ -58,3 +60,15 @@ def test_rebuilt_results_replace_earlier_ones_and_leave_the_stored_tables_alone(
     past = read_table(spark, folder, stock_reports.PAST_STOCK_SNAPSHOTS).where("stock_id = 1")
     assert rows_of(past, "as_of", "current_price") == [(date(2024, 6, 3), 1), (date(2024, 6, 4), 2)]
     assert rows_of(read_table(spark, folder, STOCKS), "current_price") == [(9,), (9,)]
+
+
+def test_compaction_compares_only_repeated_days_and_joins_only_conflicting_ones(spark, as_if_huge):
+    singles = [bar(stock_id, "2024-01-02", 5) for stock_id in range(1, 101)]
+    history = frame(spark, OBSERVATIONS, [*singles, singles[0], bar(2, "2024-01-02", None), bar(3, None, 5)])
+    with mock.patch.object(bars, "daily_bars", wraps=bars.daily_bars) as compare:
+        compacted = bars.compact(history)
+    with mock.patch.object(audits, "salted_join", wraps=audits.salted_join) as join:
+        set_aside = audits.set_aside_by_compaction(history, compacted)
+    assert rows_of(compacted, "id", "copies", "conflicting") == [(i, 1 + (i < 3), i == 2) for i in range(1, 101)]
+    assert rows_of(set_aside, "id", "reason") == [(102, "conflict"), (103, "no_date")]
+    assert (compare.call_args.args[0].count(), join.call_args.args[0].count()) == (4, 2)
