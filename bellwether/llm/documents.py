@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bellwether.operators.skew import sieved
+from bellwether.runtime import will_be_broadcast
+
 KEY = ("doc_id", "variant")
 KEY_SCHEMA = "doc_id bigint, variant int"
 
@@ -36,4 +39,10 @@ def among(documents: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _filtered(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    return join_by_key(keyed(documents, F.struct("*").alias("row")), keys.select(*KEY), how).select("row.*")
+    """However long the list of keys, only the texts that may be on it are shuffled."""
+    rows, keys = keyed(documents, F.struct("*").alias("row")), keys.select(*KEY)
+    if will_be_broadcast(keys):
+        return join_by_key(rows, keys, how).select("row.*")
+    suspects, unlisted = sieved(rows, keys, KEY)
+    checked = join_by_key(suspects, keys, how)
+    return (checked.union(unlisted) if how == "left_anti" else checked).select("row.*")

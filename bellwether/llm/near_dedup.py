@@ -27,7 +27,7 @@ from bellwether.llm.arrays import bounds_of, owners, ranges, starts_run
 from bellwether.llm.documents import KEY, KEY_SCHEMA, among, keyed, without
 from bellwether.llm.minhash import MinHasher
 from bellwether.operators.components import connected_components
-from bellwether.operators.skew import salted_join
+from bellwether.operators.skew import salted_join, sieved
 from bellwether.runtime import checkpointed, ship_with_tasks, stored
 
 ship_with_tasks(__name__)
@@ -89,7 +89,8 @@ def _components(distinct_sets: DataFrame, texts: DataFrame, hasher: MinHasher) -
     )
     members = checkpointed(salted_join(buckets, pivots, ["band"], salt_by=["doc_id"]).drop("band").distinct())
     wanted = distinct_sets.select(*KEY, "n_shingles", "signature").join(members, "doc_id", "left_semi")
-    candidates = checkpointed(texts.join(wanted, list(KEY)).distinct())
+    suspects, _ = sieved(texts, members, ["doc_id"])
+    candidates = checkpointed(suspects.join(wanted, list(KEY)).distinct())
 
     sized = members.join(candidates.select("doc_id", "n_shingles"), "doc_id")
     large = stored(sized.groupBy("pivot").agg(_blocks("true").alias("blocks")).where("blocks > 1"))
