@@ -116,3 +116,9 @@ def test_a_sieve_misses_no_key_and_loses_no_row(skewed, monkeypatch, words, most
     suspects, others = map(rows_of, skew.sieved(skewed, listed, ["key", "id"]))
     assert set(rows_of(listed)) <= set(suspects) and len(suspects) <= most_suspects
     assert sorted(suspects + others) == rows_of(skewed)
+
+
+def test_a_batch_too_large_to_broadcast_still_narrows_the_history_to_its_keys(spark, as_if_huge):
+    history = spark.range(4000).selectExpr("id DIV 10 AS stock_id", "date_from_unix_date(id % 10) AS observation_date")
+    batch = history.where("stock_id < 20")
+    assert_same(skew.narrowed(batch, history, history.columns)[1], batch)
