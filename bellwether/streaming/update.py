@@ -172,7 +172,7 @@ def _stock_writes(warehouse: Warehouse, days: DataFrame, today: date) -> list[Ca
 
 
 def _store_bars(warehouse: Warehouse, days: DataFrame) -> None:
-    changes = incremental.changed_bars(days)
+    changes = checkpointed(incremental.changed_bars(days))
     append_bars(warehouse, STOCK, changes.where("id IS NULL"))
     displaced = changes.where("id IS NOT NULL")
     if not displaced.isEmpty():

@@ -122,6 +122,15 @@ def test_months_without_pending_upserts_are_read_without_a_join(spark, tmp_path)
     assert rows_of(read_table(spark, folder, OBSERVATIONS), "close_price") == [(1,), (3,)]
 
 
+def test_a_few_pending_upserts_are_merged_in_one_scan_of_the_history(spark, tmp_path):
+    folder = write_tables(tmp_path, observations=[bar(1, "2024-05-31", 1), bar(1, "2024-06-03", 2), bar(1, None, 4)])
+    Warehouse.create(spark, folder).upsert(OBSERVATIONS, frame(spark, OBSERVATIONS, [bar(1, "2024-06-03", 3, id=2)]))
+    current = read_table(spark, folder, OBSERVATIONS)
+    assert rows_of(current, "id", "close_price") == [(1, 1), (2, 3), (3, 4)]
+    plan = current._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum("Relation" in step and "write#" not in step for step in plan) == 1
+
+
 def test_new_ids_need_no_scan_of_the_history_and_are_never_reused(spark, tmp_path):
     warehouse = Warehouse.create(spark, write_tables(tmp_path, observations=[bar(1, "2024-06-03", 1, id=2**40)]))
 
