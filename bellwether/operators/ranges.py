@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bellwether.functions.dates import LOOKBACK_DAYS
 from bellwether.operators.bars import STOCK, Series
+from bellwether.runtime import partitioned_for_sorts
 
 _BLOCK_DAYS = LOOKBACK_DAYS + 1
 
@@ -62,13 +63,14 @@ def _trailing_extremes(
     Spark rescans a sliding frame for every row, 250 times the work here. Instead, time is cut into blocks
     as long as the window. A window is then the start of its own block plus the part of the block before that
     lies at a greater offset, and both are running extremes. A block shares a partition with its predecessor
-    in one of two pairings, depending on its parity. All three sorts follow a single shuffle by entity.
+    in one of two pairings, depending on its parity. All three sorts follow a single shuffle by entity. A task
+    holds its rows once for each of them, so the number of tasks follows the number of rows.
     """
     days = (
         history.where("observation_date IS NOT NULL")
         .groupBy(*series.day_key)
         .agg(F.max(series.high).alias(series.high), F.min(series.low).alias(series.low))
-        .repartition(series.id)
+        .transform(partitioned_for_sorts, series.id, sized_by=history)
         .selectExpr(
             "*",
             f"floor(unix_date(observation_date) / {_BLOCK_DAYS}) AS block",

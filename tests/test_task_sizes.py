@@ -65,3 +65,13 @@ def test_stricter_settings_are_kept(session, market_dir):
     read_table(session, market_dir, OBSERVATIONS)
     assert session.conf.get(SPLIT_BYTES) == "1k"
     assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") is None
+
+
+@pytest.mark.parametrize("report", [stock_reports.stock_rolling_52w_range, stock_reports.new_52w_extremes])
+def test_rolling_ranges_limit_the_rows_of_a_task_however_few_bytes_they_take(session, market_dir, monkeypatch, report):
+    monkeypatch.setattr(runtime, "HISTORY_TASK_BYTES", 2**30)
+    monkeypatch.setattr(runtime, "SORT_TASK_ROWS", 200, raising=False)
+    stocks_per_task = report(session, market_dir).rdd.glom().map(lambda rows: len({row.stock_id for row in rows}))
+    # 200 rows are five stocks, which hashing deals out unevenly.
+    assert max(stocks_per_task.collect()) <= 15
+    assert_matches_definition(session, report, market_dir)
