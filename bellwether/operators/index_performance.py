@@ -15,7 +15,7 @@ from bellwether.functions.money import price_ratio
 from bellwether.operators.bars import INDEX, STOCK, daily_bars, log_returns, positive_closes
 from bellwether.operators.index_levels import priced_bars
 from bellwether.operators.listings import active_indexes, active_stocks
-from bellwether.operators.memberships import to_indexes
+from bellwether.operators.memberships import series_to_indexes, to_indexes
 from bellwether.operators.trading_days import carry_forward, trading_calendar
 
 BASE_LEVEL = 1000
@@ -86,7 +86,7 @@ def chain_linked(observations: DataFrame, stocks: DataFrame, memberships: DataFr
         .selectExpr(*STOCK.day_key, "growth", "CAST(previous_close AS DOUBLE) * shares_outstanding AS previous_cap")
     )
     factors = (
-        to_indexes(caps, memberships)
+        series_to_indexes(caps, memberships)
         .groupBy(*INDEX.day_key)
         .agg(
             F.expr("count(*) AS member_count"),

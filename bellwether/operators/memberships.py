@@ -21,3 +21,20 @@ def active_memberships(indexes: DataFrame, members: DataFrame) -> DataFrame:
 def to_indexes(stock_rows: DataFrame, memberships: DataFrame) -> DataFrame:
     """Hand each stock's rows to every index that holds it. A widely held stock is split over tasks."""
     return salted_join(memberships, stock_rows, ["stock_id"], salt_by=["index_id"], fan_out=SERIES_FAN_OUT)
+
+
+def series_to_indexes(stock_days: DataFrame, memberships: DataFrame) -> DataFrame:
+    """:func:`to_indexes` for one row per stock and date, arranged for totals by index and date.
+
+    Straight after a join by stock, a task would keep a total for every day of every index that holds any of its
+    stocks. So the series travel on to their indexes first, packed into one row per stock and quarter, and a task
+    totals only its own indexes. Adaptive execution cuts up an index that holds too many stocks for one task.
+    """
+    columns = stock_days.drop("stock_id").columns
+    quarters = (
+        stock_days.groupBy("stock_id", F.expr("trunc(observation_date, 'quarter') AS _quarter"))
+        .agg(F.collect_list(F.struct(*columns)).alias("days"))
+        .select("stock_id", "_quarter", *(f"days.{column}" for column in columns))
+    )
+    by_index = to_indexes(quarters, memberships).hint("rebalance", "index_id", "_quarter")
+    return by_index.select(*memberships.columns, F.inline(F.arrays_zip(*columns)))

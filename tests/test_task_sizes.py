@@ -1,5 +1,6 @@
 """A longer history makes more tasks, not larger ones."""
 
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -12,6 +13,7 @@ from tests.support import assert_matches_definition, bar, page, write_tables
 
 TASK_BYTES = 2**15
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+CROWD = 20
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +31,23 @@ def market_dir(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    """As many stocks, indexes and days as ``CROWD``, with every stock in every index."""
+    ids = range(1, CROWD + 1)
+    days = [date(2023, 1, day) for day in ids]
+    members = [{"index_id": index_id, "stock_id": stock_id} for index_id in ids for stock_id in ids]
+    return write_tables(
+        tmp_path_factory.mktemp("crowded"),
+        stocks=[{"symbol": f"S{i}", "shares_outstanding": 10**7} for i in ids],
+        quote_pages=[page(f"S{i}", 10**7, fetched_at=days[0]) for i in ids],
+        observations=[bar(i, day, 100 + i * day.day % 7) for i in ids for day in days],
+        market_indexes=[{} for _ in ids],
+        index_members=members,
+        index_member_periods=[member | {"valid_from": days[member["stock_id"] % 5]} for member in members],
+    )
+
+
 @pytest.fixture
 def session(spark, monkeypatch):
     """A session of its own in which, as on large tables, only sizes decide the number of tasks."""
@@ -75,3 +94,35 @@ def test_rolling_ranges_limit_the_rows_of_a_task_however_few_bytes_they_take(ses
     # 200 rows are five stocks, which hashing deals out unevenly.
     assert max(stocks_per_task.collect()) <= 15
     assert_matches_definition(session, report, market_dir)
+
+
+def executed_steps(step):
+    """The operators of a physical plan that has run, those inside adaptive stages included."""
+    yield step
+    if step.nodeName() == "AdaptiveSparkPlan":
+        yield from executed_steps(step.executedPlan())
+    elif step.nodeName().endswith("QueryStage"):
+        yield from executed_steps(step.plan())
+    for position in range(step.children().size()):
+        yield from executed_steps(step.children().apply(position))
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        index_reports.chain_linked_index,
+    ],
+)
+def test_a_task_keeps_totals_only_for_its_own_indexes(session, crowded_dir, report):
+    session.conf.set("spark.sql.shuffle.partitions", 8)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    result = report(session, crowded_dir)
+    result.collect()
+    totals_of_all_tasks = [
+        step.metrics().apply("numOutputRows").value()
+        for step in executed_steps(result._jdf.queryExecution().executedPlan())
+        if re.match(r"HashAggregate\(keys=\[index_id", step.simpleString(10))
+    ]
+    assert 0 < max(totals_of_all_tasks) <= CROWD * CROWD
+    assert_matches_definition(session, report, crowded_dir)
