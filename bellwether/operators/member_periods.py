@@ -18,7 +18,7 @@ from bellwether.operators.bars import INDEX, STOCK
 from bellwether.operators.index_levels import CAPS
 from bellwether.operators.keys import with_new_ids
 from bellwether.operators.listings import active_indexes, active_stocks
-from bellwether.operators.memberships import to_indexes
+from bellwether.operators.memberships import series_to_indexes
 from bellwether.operators.skew import rank_in_groups, salted_join
 from bellwether.operators.trading_days import carry_forward, on_next_trading_day
 from bellwether.runtime import stored
@@ -147,7 +147,7 @@ def _held_totals(changes: DataFrame, points: DataFrame, calendar: DataFrame, val
     """
     steps = (f"{value} - lag({value}, 1, 0) {STOCK.over_dates} AS {name}" for name, value in values.items())
     running = (
-        to_indexes(points.selectExpr(*STOCK.day_key, *steps), changes)
+        series_to_indexes(points.selectExpr(*STOCK.day_key, *steps), changes)
         .groupBy("index_id", F.expr("greatest(observation_date, changed_on) AS observation_date"))
         .agg(*(F.expr(f"sum(change * {name}) AS {name}") for name in values))
         .selectExpr(*INDEX.day_key, *(f"sum({name}) {INDEX.over_dates} AS {name}" for name in values))

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import pytest
 
 from bellwether import runtime
+from bellwether.operators import member_periods
 from bellwether.plans import index_reports, membership_history, stock_reports
 from bellwether.sources.tables import OBSERVATIONS
 from bellwether.sources.warehouse import read_table
@@ -111,9 +112,12 @@ def executed_steps(step):
     "report",
     [
         index_reports.chain_linked_index,
+        membership_history.index_rebalance_impact,
     ],
 )
-def test_a_task_keeps_totals_only_for_its_own_indexes(session, crowded_dir, report):
+def test_a_task_keeps_totals_only_for_its_own_indexes(session, crowded_dir, monkeypatch, report):
+    # Without stored intermediate results, one plan shows all of the work.
+    monkeypatch.setattr(member_periods, "stored", lambda rows: rows)
     session.conf.set("spark.sql.shuffle.partitions", 8)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
