@@ -49,7 +49,7 @@ def breadth(observations: DataFrame, stocks: DataFrame, memberships: DataFrame)
         .selectExpr(*STOCK.day_key, "close_price > previous_close AS rose", "close_price < previous_close AS fell")
     )
     return (
-        to_indexes(moves, memberships)
+        series_to_indexes(moves, memberships)
         .groupBy(*INDEX.day_key)
         .agg(
             F.expr("count_if(rose) AS advancers"),
