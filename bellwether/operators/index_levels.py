@@ -15,7 +15,7 @@ from bellwether.functions.expressions import all_filled
 from bellwether.functions.money import index_points
 from bellwether.operators.bars import INDEX, STOCK, daily_bars
 from bellwether.operators.listings import active_indexes, active_stocks
-from bellwether.operators.memberships import to_indexes
+from bellwether.operators.memberships import series_to_indexes
 from bellwether.operators.skew import salted_join
 from bellwether.operators.snapshots import close_before
 from bellwether.operators.trading_days import calendar_of, carry_forward, distinct_dates
@@ -70,7 +70,7 @@ def stock_steps(priced: DataFrame) -> DataFrame:
 def index_steps(steps: DataFrame, memberships: DataFrame) -> DataFrame:
     """Per index and date, the sum of its members' steps, each as often as the member is listed."""
     totals = (F.expr(f"sum({side}_step * copies) AS {side}_step") for side in CAPS)
-    return to_indexes(steps, memberships).groupBy(*INDEX.day_key).agg(*totals)
+    return series_to_indexes(steps, memberships).groupBy(*INDEX.day_key).agg(*totals)
 
 
 def levels_from_steps(steps: DataFrame, calendar: DataFrame) -> DataFrame:
