@@ -74,11 +74,15 @@ def index_steps(steps: DataFrame, memberships: DataFrame) -> DataFrame:
 
 
 def levels_from_steps(steps: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Index bars on every trading day from an index's first step onward: the running sum of its steps."""
+    """Index bars on every trading day from an index's first step onward: the running sum of its steps.
+
+    Steps must lie on trading days. A day without one opens at its own close, so the filled-in days need no sort.
+    """
     running = (f"sum({side}_step) {INDEX.over_dates} AS {side}" for side in CAPS)
+    moved = steps.selectExpr(*INDEX.day_key, *running).withColumn("open", F.lag("close").over(INDEX.by_date()))
     return (
-        carry_forward(steps.selectExpr(*INDEX.day_key, *running), calendar, INDEX)
-        .withColumn("open", F.lag("close").over(INDEX.by_date()))
+        carry_forward(moved, calendar, INDEX)
+        .withColumn("open", F.expr("if(observation_date = bar_date, open, close)"))
         .selectExpr(*INDEX.day_key, *(f"try_cast({side} AS {LEVEL}) AS {side}_value" for side in ("open", *CAPS)))
     )
 

@@ -6,11 +6,12 @@ from datetime import date, timedelta
 import pytest
 
 from bellwether import runtime
-from bellwether.operators import member_periods
+from bellwether.operators import index_levels, member_periods
+from bellwether.operators.trading_days import calendar_of
 from bellwether.plans import index_reports, membership_history, stock_reports
 from bellwether.sources.tables import OBSERVATIONS
 from bellwether.sources.warehouse import read_table
-from tests.support import assert_matches_definition, bar, page, write_tables
+from tests.support import assert_matches_definition, bar, page, rows_of, write_tables
 
 TASK_BYTES = 2**15
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -132,3 +133,22 @@ def test_a_task_keeps_totals_only_for_its_own_indexes(session, crowded_dir, monk
     ]
     assert 0 < max(totals_of_all_tasks) <= CROWD * CROWD
     assert_matches_definition(session, report, crowded_dir)
+
+
+def test_a_replay_sorts_the_steps_but_not_the_days_between_them(session):
+    days = [date(2023, 1, day) for day in range(1, 7)]
+    steps = session.createDataFrame(
+        [(1, days[1], 12, 8, 10), (1, days[4], 3, 1, 2)],
+        "index_id bigint, observation_date date, high_step bigint, low_step bigint, close_step bigint",
+    )
+    levels = index_levels.levels_from_steps(steps, calendar_of(session, days))
+    assert rows_of(levels) == [
+        (1, days[1], None, 12, 8, 10),
+        (1, days[2], 10, 12, 8, 10),
+        (1, days[3], 10, 12, 8, 10),
+        (1, days[4], 10, 15, 9, 12),
+        (1, days[5], 12, 15, 9, 12),
+    ]
+    sorts = (step for step in executed_steps(levels._jdf.queryExecution().executedPlan()) if step.nodeName() == "Sort")
+    below_sorts = {step.nodeName() for sort in sorts for step in executed_steps(sort)}
+    assert below_sorts and "Generate" not in below_sorts
