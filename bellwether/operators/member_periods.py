@@ -6,7 +6,7 @@ or reversed period covers nothing. An index's *holding* of a stock is the number
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from bellwether.operators.bars import INDEX, STOCK
 from bellwether.operators.index_levels import CAPS
 from bellwether.operators.keys import with_new_ids
 from bellwether.operators.listings import active_indexes, active_stocks
-from bellwether.operators.memberships import series_to_indexes
+from bellwether.operators.memberships import by_quarter, series_to_indexes
 from bellwether.operators.skew import rank_in_groups, salted_join
 from bellwether.operators.trading_days import carry_forward, on_next_trading_day
 from bellwether.runtime import stored
@@ -26,6 +26,11 @@ from bellwether.sources.tables import INDEX_MEMBER_PERIODS, LEVEL
 
 PAIR = ["index_id", "stock_id"]
 
+# Later than any trading day.
+_NEVER = "DATE '10000-01-01'"
+# Whether a row of quarterly steps counts on any date from ``since`` up to but excluding ``until``.
+_OVERLAPS = "array_min(observation_date) < until AND ends_on > since"
+
 
 def period_changes(
     periods: DataFrame, members: DataFrame, stocks: DataFrame, indexes: DataFrame, day: date, highest_id: int
@@ -65,7 +70,7 @@ def holding_changes(periods: DataFrame, indexes: DataFrame, dates: set[date]) ->
     """By how much each holding of a known index did ``change`` from ``previous_date`` to trading day ``changed_on``.
 
     What is held from the start changes on the first trading day, which has no previous date. However often a pair
-    is repeated, it has at most one row per day here.
+    is repeated, it has at most one row per day here. The new ``holding`` lasts ``until`` the pair's next change.
     """
     bounds = (
         periods.where("valid_from IS NULL OR valid_to IS NULL OR valid_from < valid_to")
@@ -79,7 +84,10 @@ def holding_changes(periods: DataFrame, indexes: DataFrame, dates: set[date]) ->
         .where("change != 0")
     )
     known = indexes.selectExpr("id AS index_id")
-    return salted_join(changes, known, ["index_id"], "left_semi", salt_by=["stock_id"], sized_by=periods)
+    changes = salted_join(changes, known, ["index_id"], "left_semi", salt_by=["stock_id"], sized_by=periods)
+    in_order = "OVER (PARTITION BY index_id, stock_id ORDER BY changed_on)"
+    until = f"lead(changed_on, 1, {_NEVER}) {in_order} AS until"
+    return changes.selectExpr("*", f"sum(change) {in_order} AS holding", until)
 
 
 def cap_points(caps: DataFrame) -> DataFrame:
@@ -96,7 +104,7 @@ def replay_holdings(changes: DataFrame, points: DataFrame, calendar: DataFrame)
     values = {"member_count": "1L", **{side: f"{side}_points" for side in CAPS}}
     levels = (f"try_cast({side} AS {LEVEL}) AS {side}_value" for side in ("open", *CAPS))
     return (
-        _held_totals(changes, points, calendar, values)
+        _held_totals(changes, _quarterly_steps(points, values), calendar, values)
         .where("member_count > 0")
         .withColumn("open", F.lag("close").over(INDEX.by_date()))
         .selectExpr(*INDEX.day_key, "member_count", *levels)
@@ -110,14 +118,14 @@ def rebalance_impact(changes: DataFrame, points: DataFrame, calendar: DataFrame)
     The stocks whose holding stays are all rescaled alike, so they enter as one total and are never listed.
     """
     closes = carry_forward(points, calendar).selectExpr("stock_id", "observation_date AS previous_date", "close_points")
-    holding = F.expr("sum(change) OVER (PARTITION BY index_id, stock_id ORDER BY changed_on)")
-    later = changes.withColumn("holding", holding).where("previous_date IS NOT NULL")
+    later = changes.where("previous_date IS NOT NULL").drop("until")
     moves = stored(
         salted_join(later, closes, ["stock_id", "previous_date"], "left", salt_by=["index_id"], sized_by=changes)
         .fillna({"close_points": 0})
         .selectExpr("*", "(holding - change) * close_points AS old_points", "holding * close_points AS new_points")
     )
-    held = _held_totals(changes, points, calendar, {"points_before": "close_points", "gross": "abs(close_points)"})
+    values = {"points_before": "close_points", "gross": "abs(close_points)"}
+    held = _held_totals(changes, _quarterly_steps(points, values), calendar, values)
     totals = stored(
         moves.groupBy("index_id", "changed_on", "previous_date")
         .agg(F.expr("sum(new_points - old_points) AS jump"), F.expr("sum(abs(old_points)) AS moved"))
@@ -139,18 +147,35 @@ def rebalance_impact(changes: DataFrame, points: DataFrame, calendar: DataFrame)
     )
 
 
-def _held_totals(changes: DataFrame, points: DataFrame, calendar: DataFrame, values: Mapping[str, str]) -> DataFrame:
-    """Per index and trading day, the sum over its holdings of some whole-number values of each stock's latest bar.
+def _quarterly_steps(points: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """How far each bar moves some whole-number values of its stock, packed by quarter.
+
+    Every quarter starts again from zero and ``ends_on`` the stock's first bar after it, so the values on any date
+    follow from a single row, however old the latest bar is.
+    """
+    by_date = STOCK.over_dates
+    continues = f"lag(observation_date) {by_date} >= trunc(observation_date, 'quarter')"
+    steps = (f"{value} - if({continues}, lag({value}) {by_date}, 0) AS {name}" for name, value in values.items())
+    days = points.selectExpr(*STOCK.day_key, *steps, f"lead(observation_date, 1, {_NEVER}) {by_date} AS next_date")
+    return by_quarter(days).withColumn("ends_on", F.array_max("next_date")).drop("next_date")
+
+
+def _held_totals(changes: DataFrame, steps: DataFrame, calendar: DataFrame, names: Collection[str]) -> DataFrame:
+    """Per index and trading day, the sum over its holdings of the values behind some :func:`_quarterly_steps`.
 
-    A holding is the sum of its changes and a value the sum of its steps. Their product therefore gains one change
-    times one step on the later of the two dates, and a running sum gives the totals without a member-by-date grid.
+    An index gets only the quarters in which it holds a stock. Each step is added once both it and the holding have
+    begun, and taken off when either ends, so a running sum gives the totals without a member-by-date grid.
     """
-    steps = (f"{value} - lag({value}, 1, 0) {STOCK.over_dates} AS {name}" for name, value in values.items())
+    holdings = changes.where("holding != 0").selectExpr(*PAIR, "holding", "changed_on AS since", "until")
+    on_and_off = "stack(2, greatest(observation_date, since), holding, least(ends_on, until), -holding)"
     running = (
-        series_to_indexes(points.selectExpr(*STOCK.day_key, *steps), changes)
-        .groupBy("index_id", F.expr("greatest(observation_date, changed_on) AS observation_date"))
-        .agg(*(F.expr(f"sum(change * {name}) AS {name}") for name in values))
-        .selectExpr(*INDEX.day_key, *(f"sum({name}) {INDEX.over_dates} AS {name}" for name in values))
+        series_to_indexes(steps, holdings, needed=_OVERLAPS)
+        .where("observation_date < until")
+        .selectExpr("index_id", *names, f"{on_and_off} AS (day, change)")
+        .where(f"day < {_NEVER}")
+        .groupBy("index_id", F.col("day").alias("observation_date"))
+        .agg(*(F.expr(f"sum(change * {name}) AS {name}") for name in names))
+        .selectExpr(*INDEX.day_key, *(f"sum({name}) {INDEX.over_dates} AS {name}" for name in names))
     )
     return carry_forward(running, calendar, INDEX).drop("bar_date")
 

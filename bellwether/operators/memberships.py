@@ -23,18 +23,31 @@ def to_indexes(stock_rows: DataFrame, memberships: DataFrame) -> DataFrame:
     return salted_join(memberships, stock_rows, ["stock_id"], salt_by=["index_id"], fan_out=SERIES_FAN_OUT)
 
 
-def series_to_indexes(stock_days: DataFrame, memberships: DataFrame) -> DataFrame:
+def series_to_indexes(series: DataFrame, memberships: DataFrame, needed: str = "true") -> DataFrame:
     """:func:`to_indexes` for one row per stock and date, arranged for totals by index and date.
 
     Straight after a join by stock, a task would keep a total for every day of every index that holds any of its
     stocks. So the series travel on to their indexes first, packed into one row per stock and quarter, and a task
     totals only its own indexes. Adaptive execution cuts up an index that holds too many stocks for one task.
+
+    The series may be packed :func:`by_quarter` already. A quarter travels only with the memberships for which the
+    SQL condition ``needed`` holds.
     """
+    quarters = series if "_quarter" in series.columns else by_quarter(series)
+    return by_day(to_indexes(quarters, memberships).where(needed).hint("rebalance", "index_id", "_quarter"))
+
+
+def by_quarter(stock_days: DataFrame) -> DataFrame:
+    """One row per stock and ``_quarter``, in which every other column is an array of the days' values."""
     columns = stock_days.drop("stock_id").columns
-    quarters = (
+    return (
         stock_days.groupBy("stock_id", F.expr("trunc(observation_date, 'quarter') AS _quarter"))
         .agg(F.collect_list(F.struct(*columns)).alias("days"))
         .select("stock_id", "_quarter", *(f"days.{column}" for column in columns))
     )
-    by_index = to_indexes(quarters, memberships).hint("rebalance", "index_id", "_quarter")
-    return by_index.select(*memberships.columns, F.inline(F.arrays_zip(*columns)))
+
+
+def by_day(quarters: DataFrame) -> DataFrame:
+    """Undo :func:`by_quarter`. Columns that are not arrays are repeated for every day."""
+    arrays = [column for column, data_type in quarters.dtypes if data_type.startswith("array")]
+    return quarters.select(*quarters.drop("_quarter", *arrays).columns, F.inline(F.arrays_zip(*arrays)))

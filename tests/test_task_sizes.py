@@ -10,7 +10,7 @@ from bellwether.operators import index_levels, member_periods
 from bellwether.operators.trading_days import calendar_of
 from bellwether.plans import index_reports, membership_history, stock_reports
 from bellwether.sources.tables import OBSERVATIONS
-from bellwether.sources.warehouse import read_table
+from bellwether.sources.warehouse import Warehouse, read_table
 from tests.support import assert_matches_definition, bar, page, rows_of, write_tables
 
 TASK_BYTES = 2**15
@@ -135,6 +135,31 @@ def test_a_task_keeps_totals_only_for_its_own_indexes(session, crowded_dir, monk
     assert_matches_definition(session, report, crowded_dir)
 
 
+def shuffled_rows(result, pattern):
+    """The rows written by each of the shuffles whose description matches, once ``result`` is computed."""
+    result.collect()
+    return [
+        step.metrics().apply("shuffleRecordsWritten").value()
+        for step in executed_steps(result._jdf.queryExecution().executedPlan())
+        if step.nodeName() == "Exchange" and re.search(pattern, step.simpleString(10))
+    ]
+
+
+def test_an_index_gets_only_the_quarters_in_which_it_holds_a_stock(session, tmp_path, monkeypatch):
+    monkeypatch.setattr(Warehouse, "replace", lambda warehouse, table, rows: rows)
+    folder = write_tables(
+        tmp_path,
+        stocks=[{"symbol": "A"}],
+        quote_pages=[page("A", 10**6, fetched_at="2023-01-01")],
+        observations=[bar(1, date(2023, month, 1), month) for month in range(1, 13)],
+        market_indexes=[{}],
+        index_member_periods=[{"index_id": 1, "stock_id": 1, "valid_from": "2023-05-01", "valid_to": "2023-07-01"}],
+    )
+    replayed = membership_history.point_in_time_index_replay(session, folder)
+    assert shuffled_rows(replayed, r"index_id#\w+, _quarter") == [1]
+    assert rows_of(replayed, "close_value") == [(5,), (6,)]
+
+
 def test_a_replay_sorts_the_steps_but_not_the_days_between_them(session):
     days = [date(2023, 1, day) for day in range(1, 7)]
     steps = session.createDataFrame(
