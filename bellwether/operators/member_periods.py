index_rebalance_impact: keep packed steps instead of daily points

Symptom: The report shuffled 553 MB for 78 MB of input.
Evidence: Daily points were stored and shuffled by stock twice more (52 and 49 MB), and every stock's close on every day was shuffled (39 MB) to price the few days before a change.
Fix: Pack the points by quarter while they are still together by stock, store that, and look closes up only for the days before a stock's changes. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1314 -> 1167 s, shuffle 5.94 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.92 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 171 -> 135 MB; at 6 GB of input CPU 4812 -> 4161 s, shuffle 38.78 -> 26.47 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 5.61 GB, longest task 21 -> 31 s, peak JVM execution memory of a task 719 -> 411 MB; with hot keys, at 1 GB of input CPU 1156 -> 1101 s, shuffle 5.22 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.91 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 135 -> 126 MB.

@@ -18,7 +18,7 @@ from bellwether.operators.bars import INDEX, STOCK
 from bellwether.operators.index_levels import CAPS
 from bellwether.operators.keys import with_new_ids
 from bellwether.operators.listings import active_indexes, active_stocks
-from bellwether.operators.memberships import by_quarter, series_to_indexes
+from bellwether.operators.memberships import by_day, by_quarter, series_to_indexes
 from bellwether.operators.skew import rank_in_groups, salted_join
 from bellwether.operators.trading_days import carry_forward, on_next_trading_day
 from bellwether.runtime import stored
@@ -116,16 +116,24 @@ def rebalance_impact(changes: DataFrame, points: DataFrame, calendar: DataFrame)
 
     ``weight_turnover`` is half the sum of all absolute changes in weight, and null unless both totals are positive.
     The stocks whose holding stays are all rescaled alike, so they enter as one total and are never listed.
+    ``points`` are read once, and a stock's close is looked up only for the days before its changes.
     """
-    closes = carry_forward(points, calendar).selectExpr("stock_id", "observation_date AS previous_date", "close_points")
+    values = {"points_before": "close_points", "gross": "abs(close_points)"}
+    steps = stored(_quarterly_steps(points, values))
     later = changes.where("previous_date IS NOT NULL").drop("until")
+    eves = later.selectExpr("stock_id", "previous_date AS since", "changed_on AS until").distinct()
+    closes = (
+        by_day(steps.join(eves, "stock_id").where(_OVERLAPS))
+        .where("observation_date < until")
+        .groupBy("stock_id", F.col("since").alias("previous_date"))
+        .agg(F.expr("sum(points_before) AS close_points"))
+    )
     moves = stored(
         salted_join(later, closes, ["stock_id", "previous_date"], "left", salt_by=["index_id"], sized_by=changes)
         .fillna({"close_points": 0})
         .selectExpr("*", "(holding - change) * close_points AS old_points", "holding * close_points AS new_points")
     )
-    values = {"points_before": "close_points", "gross": "abs(close_points)"}
-    held = _held_totals(changes, _quarterly_steps(points, values), calendar, values)
+    held = _held_totals(changes, steps, calendar, values)
     totals = stored(
         moves.groupBy("index_id", "changed_on", "previous_date")
         .agg(F.expr("sum(new_points - old_points) AS jump"), F.expr("sum(abs(old_points)) AS moved"))

@@ -66,7 +66,7 @@ def index_rebalance_impact(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure every change of an index's members: who came and went, the jump in level, and the weight traded."""
     warehouse = Warehouse.open(spark, input_dir, input_dir)
     changes, calendar = _changes_and_calendar(warehouse)
-    return member_periods.rebalance_impact(changes, stored(_points(warehouse)), calendar)
+    return member_periods.rebalance_impact(changes, _points(warehouse), calendar)
 
 
 def _changes_and_calendar(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:

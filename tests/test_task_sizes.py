@@ -160,6 +160,15 @@ def test_an_index_gets_only_the_quarters_in_which_it_holds_a_stock(session, tmp_
     assert rows_of(replayed, "close_value") == [(5,), (6,)]
 
 
+def test_a_rebalance_looks_up_closes_only_for_the_days_before_changes(session, crowded_dir, monkeypatch):
+    monkeypatch.setattr(member_periods, "stored", lambda rows: rows)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 8)
+    impact = membership_history.index_rebalance_impact(session, crowded_dir)
+    # Each stock joins all of its indexes on one day, so the closes are the smaller side of this join.
+    assert 0 < min(shuffled_rows(impact, r"\(stock_id#\w+, previous_date#\w+, \d")) <= CROWD
+
+
 def test_a_replay_sorts_the_steps_but_not_the_days_between_them(session):
     days = [date(2023, 1, day) for day in range(1, 7)]
     steps = session.createDataFrame(
