stream_update: stop reading the same rows again within a batch

Symptom: Four micro-batches over 4.9 million stored bars read 57.0 million rows in 194 Parquet scans.
Evidence: A batch with late bars scanned the older history twice, the first batch scanned it separately for its dates and its highest id, index bars with many upserts were scanned twice in full, and six steps of each batch read and merged the stock table anew.
Fix: One scan serves late stocks and 52-week extremes, one finds dates and highest id, the unchanged months of an upserted table are chosen by folder, and the stocks are read once per batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4379 -> 2877 s, shuffle 10.94 -> 10.88 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 4.90 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 438 -> 438 MB; at 6 GB of input CPU 20440 -> 15044 s, shuffle 95.67 -> 96.84 GB, spill 0.00 -> 0.00 GB, read 53.78 -> 38.27 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 1 GB of input CPU 3840 -> 3042 s, shuffle 9.65 -> 9.79 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 4.83 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 438 -> 438 MB.

@@ -54,11 +54,11 @@ def overlay(history: DataFrame, arrived: DataFrame) -> DataFrame:
 def overlay_where_needed(
     history: Callable[[tuple[date, date]], DataFrame], arrived: DataFrame, since: date, last: date
 ) -> DataFrame:
-    """Like :func:`overlay` for a history split at ``since``, but only for stocks that may change, and shortened.
+    """Like :func:`overlay` for a history split at ``since``, but with bars only for stocks that may change.
 
-    ``history`` reads a range of dates. Stocks that do not need their older days keep just the extremes for their
-    52-week range, and if none does, nothing older is read. Days that lie in every range ending between ``since`` and
-    the ``last`` date are merged into one, ahead of the shuffle.
+    ``history`` reads a range of dates, and is asked once for each side of the split. Stocks that do not need their
+    older days keep just the extremes for their 52-week range, and if none does, nothing older is read. Days that lie
+    in every range ending between ``since`` and the ``last`` date are merged into one, ahead of the shuffle.
     """
     is_recent = f"observation_date >= DATE '{since}'"
     late = arrived.where(f"NOT {is_recent}")
@@ -75,19 +75,28 @@ def overlay_where_needed(
         .selectExpr("stock_id", "(first_priced < first_change) IS NOT TRUE AS needs_past"),
         "bool_or(needs_past)",
     )
-    in_every_range = trailing_year(last)[0]
-    extremes = (
-        history(trailing_year(since))
-        .where(f"NOT {is_recent}")
-        .groupBy("stock_id", F.expr(f"least(observation_date, DATE '{in_every_range}') AS observation_date"))
-        .agg(F.expr("struct(max(high_price) AS day_high, min(low_price) AS day_low) AS old"))
-    )
-    days = recent_days.join(stocks, "stock_id", "left_semi")
+    year = trailing_year(since)
+    merged_date = f"least(observation_date, DATE '{trailing_year(last)[0]}')"
     if any_needs_past:
         older = history((date.min, since)).where(f"NOT {is_recent}")
-        days = days.unionByName(overlay(rows_of_stocks(older, stocks.where("needs_past")), late))
-    shortened = extremes.join(stocks.where("NOT needs_past"), "stock_id", "left_semi")
-    return days.unionByName(shortened, allowMissingColumns=True)
+        # A row without an id is never its day's bar, and so counts only towards the extremes.
+        shortened = {"id": "if(chosen, id, NULL)", "observation_date": f"if(chosen, observation_date, {merged_date})"}
+        older_days = (
+            rows_of_stocks(older, stocks.where("needs_past"), keep_others=True)
+            .where(f"chosen OR observation_date >= DATE '{year[0]}'")
+            .withColumns({column: F.expr(value) for column, value in shortened.items()})
+            .drop("chosen")
+            .transform(overlay, late)
+        )
+    else:
+        older_days = (
+            history(year)
+            .where(f"NOT {is_recent}")
+            .groupBy("stock_id", F.expr(f"{merged_date} AS observation_date"))
+            .agg(F.expr("struct(max(high_price) AS day_high, min(low_price) AS day_low) AS old"))
+            .join(stocks, "stock_id", "left_semi")
+        )
+    return recent_days.join(stocks, "stock_id", "left_semi").unionByName(older_days, allowMissingColumns=True)
 
 
 def changed_bars(days: DataFrame) -> DataFrame:

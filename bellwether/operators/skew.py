@@ -93,12 +93,17 @@ def sieved(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> tuple[DataFr
     return rows.join(words, is_set, "left_semi"), rows.join(words, is_set, "left_anti")
 
 
-def rows_of_stocks(history: DataFrame, stocks: DataFrame) -> DataFrame:
-    """The history rows of the stocks in a checkpointed frame. If those are few, the history is not shuffled."""
-    ids = stocks.select("stock_id")
+def rows_of_stocks(history: DataFrame, stocks: DataFrame, keep_others: bool = False) -> DataFrame:
+    """The history rows of the stocks in a checkpointed frame. If those are few, the history is not shuffled.
+
+    With ``keep_others``, the frame must list each stock once. All rows then stay, and ``chosen`` is null in the others.
+    """
+    ids, how = stocks.select("stock_id"), "left_semi"
+    if keep_others:
+        ids, how = ids.withColumn("chosen", F.lit(True)), "left"
     if ids.count() <= MAX_BROADCAST_KEYS:
-        return history.join(F.broadcast(ids), "stock_id", "left_semi")
-    return salted_join(history, ids.distinct(), ["stock_id"], "left_semi", salt_by=["id"])
+        return history.join(F.broadcast(ids), "stock_id", how)
+    return salted_join(history, ids.distinct(), ["stock_id"], how, salt_by=["id"])
 
 
 def rank_in_groups(rows: DataFrame, group: Sequence[str], order: Sequence[Column], amount: str = "1") -> DataFrame:

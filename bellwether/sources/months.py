@@ -40,11 +40,16 @@ def in_range(column: str, dated: DateRange) -> Column:
 
 def in_months(column: str, months: set[str]) -> Column:
     """Likewise for some months, given by their folder names. This is never null."""
-    starts = [F.expr(f"DATE '{month}'") for month in sorted(months - {NO_MONTH})]
-    in_folder = F.when(F.isnull("month"), NO_MONTH in months).otherwise(F.col("month").isin(starts))
+    in_folder = in_folders(months)
     return in_folder if NO_MONTH in months or not months else in_folder & F.expr(f"{column} >= DATE '{min(months)}'")
 
 
+def in_folders(months: set[str]) -> Column:
+    """The same test by folder alone, which unlike :func:`in_months` still lets scans skip folders when negated."""
+    starts = [F.expr(f"DATE '{month}'") for month in sorted(months - {NO_MONTH})]
+    return F.when(F.isnull("month"), NO_MONTH in months).otherwise(F.col("month").isin(starts))
+
+
 def overlapping(months: set[str], dated: DateRange) -> set[str]:
     """Those of the months that have a day in the range."""
     return {month for month in months if str(dated[0].replace(day=1)) <= month <= str(dated[1])}

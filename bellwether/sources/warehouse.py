@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellwether.runtime import in_small_tasks, scratch_dir, will_be_broadcast
-from bellwether.sources.months import DateRange, by_month, in_months, in_range, overlapping, with_month
+from bellwether.sources.months import DateRange, by_month, in_folders, in_months, in_range, overlapping, with_month
 from bellwether.sources.tables import Table
 
 MAX_PENDING_WRITES = 16
@@ -196,7 +196,7 @@ class Warehouse:
                 if will_be_broadcast(changes.select(*table.key)):
                     rows = _merged(rows, changes, table, touched)
                 else:
-                    rows = rows.where(~touched).unionByName(_merged(rows.where(touched), changes, table))
+                    rows = rows.where(~in_folders(months)).unionByName(_merged(rows.where(touched), changes, table))
         return rows.where(in_range(table.monthly_by, dated)) if dated else rows
 
     def _without_upserts(self, table: Table, writes: list[_Write]) -> DataFrame:

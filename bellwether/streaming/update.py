@@ -25,6 +25,7 @@ from bellwether.operators.memberships import active_memberships
 from bellwether.operators.trading_days import calendar_of, date_array, distinct_dates
 from bellwether.plans.common import append_bars, quarantine_records
 from bellwether.runtime import cached, checkpointed, checkpointed_with, concurrently
+from bellwether.sources.ids import note_highest_id
 from bellwether.sources.months import by_month
 from bellwether.sources.records import parse_records
 from bellwether.sources.tables import (
@@ -48,12 +49,6 @@ PROGRESS = Table(
 )
 
 _MAINTAINED = (OBSERVATIONS, STOCKS, MARKET_INDEXES, REPLAYED_INDEX_BARS)
-# Everything but bars that index levels depend on.
-_LEVEL_INPUTS = (
-    (STOCKS, "id, inactive, shares_outstanding"),
-    (MARKET_INDEXES, "id, inactive"),
-    (INDEX_MEMBERS, "index_id, stock_id"),
-)
 
 
 def stream_update(
@@ -74,14 +69,16 @@ def stream_update(
     process_available(warehouse, STREAM_NAME, arrivals(spark, BAR_RECORDS, records_dir, files_per_batch), _apply_batch)
     if warehouse.version(PROGRESS) == before:
         progress = warehouse.read(PROGRESS).first()
-        if not _can_build_on(progress, warehouse, _checksum(warehouse)):
+        if not _can_build_on(progress, warehouse, _checksum(warehouse, warehouse.read_before(STOCKS))):
             _apply_batch(warehouse.labelled(f"{STREAM_NAME}-{uuid.uuid4()}"), BAR_RECORDS.empty(spark))
     return warehouse.read(REPLAYED_INDEX_BARS)
 
 
 def _apply_batch(warehouse: Warehouse, batch: DataFrame) -> None:
+    # Nearly every step needs the stocks, and each read would merge the earlier batches' snapshots again.
+    stocks = checkpointed(warehouse.read_before(STOCKS))
     with cached(parse_records(batch)) as records:
-        stocks, valid = warehouse.read_before(STOCKS), records.where("status = 'ok'")
+        valid = records.where("status = 'ok'")
         earliest = first_per_key(valid, SYMBOL_DAY, "record_id", BAR_VALUES)
         listed = to_stocks(earliest, active_stocks(stocks, "marketsymbol"), "marketsymbol")
         (arrived, arrived_dates), since, received_on, progress, checksum, _ = concurrently(
@@ -90,18 +87,18 @@ def _apply_batch(warehouse: Warehouse, batch: DataFrame) -> None:
             lambda: incremental.recent_start(valid),
             lambda: records.selectExpr("max(least(CAST(received_at AS DATE), current_date()))").first()[0],
             warehouse.read_before(PROGRESS).first,
-            lambda: _checksum(warehouse),
+            lambda: _checksum(warehouse, stocks),
             lambda: quarantine_records(warehouse, records, stocks),
         )
     builds_on_last = _can_build_on(progress, warehouse, checksum)
-    stored_dates = set(progress.dates) if builds_on_last else distinct_dates(warehouse.read_before(OBSERVATIONS))
+    stored_dates = set(progress.dates) if builds_on_last else _stored_dates(warehouse)
     dates = stored_dates.union(arrived_dates or ())
     received_on = max(filter(None, (received_on, progress and progress.received_on)), default=None)
     today = received_on or date.today()
     if not builds_on_last:
-        _replay_everything(warehouse, arrived, dates, today)
+        _replay_everything(warehouse, stocks, arrived, dates, today)
     elif arrived_dates:
-        _apply_differences(warehouse, arrived, since, stored_dates, dates, today)
+        _apply_differences(warehouse, stocks, arrived, since, stored_dates, dates, today)
     state = {
         "versions": F.lit([warehouse.version(table) for table in _MAINTAINED]),
         "checksum": F.lit(checksum),
@@ -111,11 +108,14 @@ def _apply_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     warehouse.replace(PROGRESS, warehouse.spark.range(0, 1, 1, 1).withColumns(state))
 
 
-def _checksum(warehouse: Warehouse) -> str:
-    hashes = (
-        warehouse.read_before(table).selectExpr(f"xxhash64('{table.name}', {columns}) AS hash")
-        for table, columns in _LEVEL_INPUTS
+def _checksum(warehouse: Warehouse, stocks: DataFrame) -> str:
+    """A checksum of everything but bars that index levels depend on."""
+    inputs = (
+        (STOCKS, stocks, "id, inactive, shares_outstanding"),
+        (MARKET_INDEXES, warehouse.read_before(MARKET_INDEXES), "id, inactive"),
+        (INDEX_MEMBERS, warehouse.read_before(INDEX_MEMBERS), "index_id, stock_id"),
     )
+    hashes = (rows.selectExpr(f"xxhash64('{table.name}', {columns}) AS hash") for table, rows, columns in inputs)
     return str(reduce(DataFrame.union, hashes).selectExpr("sum(CAST(hash AS DECIMAL(38)))").first()[0])
 
 
@@ -124,21 +124,39 @@ def _can_build_on(progress: Row | None, warehouse: Warehouse, checksum: str) ->
     return progress is not None and (progress.versions, progress.checksum) == (versions, checksum)
 
 
-def _replay_everything(warehouse: Warehouse, arrived: DataFrame, dates: set[date], today: date) -> None:
+def _stored_dates(warehouse: Warehouse) -> set[date]:
+    """The history's dates. If it is still as supplied, the same scan finds the highest id for the first append."""
+    history = warehouse.read_before(OBSERVATIONS)
+    if warehouse.version(OBSERVATIONS):
+        return distinct_dates(history)
+    days, highest = checkpointed_with(history.groupBy("observation_date").agg(F.max("id").alias("id")), "max(id)")
+    note_highest_id(warehouse, OBSERVATIONS, max(highest or 0, 0))
+    return distinct_dates(days)
+
+
+def _replay_everything(
+    warehouse: Warehouse, stocks: DataFrame, arrived: DataFrame, dates: set[date], today: date
+) -> None:
     days = checkpointed(incremental.overlay(warehouse.read_before(OBSERVATIONS), arrived))
 
     def store_indexes() -> None:
-        priced = index_levels.priced_bars(incremental.days_after(days), warehouse.read_before(STOCKS))
+        priced = index_levels.priced_bars(incremental.days_after(days), stocks)
         steps = _index_steps(warehouse, index_levels.stock_steps(priced))
         levels = index_levels.levels_from_steps(steps, calendar_of(warehouse.spark, dates))
         warehouse.replace(REPLAYED_INDEX_BARS, by_month(levels))
         _store_index_snapshots(warehouse, max(dates, default=today), today)
 
-    concurrently(warehouse.spark, store_indexes, *_stock_writes(warehouse, days, today))
+    concurrently(warehouse.spark, store_indexes, *_stock_writes(warehouse, stocks, days, today))
 
 
 def _apply_differences(
-    warehouse: Warehouse, arrived: DataFrame, since: date, stored_dates: set[date], dates: set[date], today: date
+    warehouse: Warehouse,
+    stocks: DataFrame,
+    arrived: DataFrame,
+    since: date,
+    stored_dates: set[date],
+    dates: set[date],
+    today: date,
 ) -> None:
     history = partial(warehouse.read_before, OBSERVATIONS)
     days = checkpointed(incremental.overlay_where_needed(history, arrived, since, max(dates)))
@@ -147,7 +165,7 @@ def _apply_differences(
     settled = max((day for day in stored_dates if day < first_open_day), default=date.min)
 
     def store_indexes() -> None:
-        steps = _index_steps(warehouse, incremental.step_changes(days, warehouse.read_before(STOCKS)))
+        steps = _index_steps(warehouse, incremental.step_changes(days, stocks))
         is_late = f"observation_date <= DATE '{settled}'"
         steps, any_late = checkpointed_with(steps, f"bool_or({is_late})")
         stored = warehouse.read_before(REPLAYED_INDEX_BARS, (settled, date.max))
@@ -158,7 +176,7 @@ def _apply_differences(
         warehouse.upsert(REPLAYED_INDEX_BARS, corrected)
         _store_index_snapshots(warehouse, max(dates), today)
 
-    concurrently(warehouse.spark, store_indexes, *_stock_writes(warehouse, days, today))
+    concurrently(warehouse.spark, store_indexes, *_stock_writes(warehouse, stocks, days, today))
 
 
 def _index_steps(warehouse: Warehouse, stock_steps: DataFrame) -> DataFrame:
@@ -166,9 +184,9 @@ def _index_steps(warehouse: Warehouse, stock_steps: DataFrame) -> DataFrame:
     return index_levels.index_steps(stock_steps, memberships)
 
 
-def _stock_writes(warehouse: Warehouse, days: DataFrame, today: date) -> list[Callable[[], None]]:
-    latest = incremental.latest_stock_snapshots(days, warehouse.read_before(STOCKS))
-    return [partial(_store_bars, warehouse, days), partial(_store_snapshots, warehouse, STOCKS, latest, today)]
+def _stock_writes(warehouse: Warehouse, stocks: DataFrame, days: DataFrame, today: date) -> list[Callable[[], None]]:
+    latest = incremental.latest_stock_snapshots(days, stocks)
+    return [partial(_store_bars, warehouse, days), partial(_store_snapshots, warehouse, STOCKS, stocks, latest, today)]
 
 
 def _store_bars(warehouse: Warehouse, days: DataFrame) -> None:
@@ -181,10 +199,10 @@ def _store_bars(warehouse: Warehouse, days: DataFrame) -> None:
 
 def _store_index_snapshots(warehouse: Warehouse, last_day: date, today: date) -> None:
     latest = incremental.latest_index_snapshots(warehouse.read(REPLAYED_INDEX_BARS, trailing_year(last_day)))
-    _store_snapshots(warehouse, MARKET_INDEXES, latest, today)
+    _store_snapshots(warehouse, MARKET_INDEXES, warehouse.read_before(MARKET_INDEXES), latest, today)
 
 
-def _store_snapshots(warehouse: Warehouse, table: Table, latest: DataFrame, today: date) -> None:
+def _store_snapshots(warehouse: Warehouse, table: Table, before: DataFrame, latest: DataFrame, today: date) -> None:
     """Write the snapshots that change. A date in the future is not recorded, as it would hold up the daily runs."""
     credible = latest.withColumn("refreshed_on", F.when(F.col("refreshed_on") <= today, F.col("refreshed_on")))
-    warehouse.upsert(table, changed_rows(warehouse.read_before(table), credible))
+    warehouse.upsert(table, changed_rows(before, credible))

@@ -2,16 +2,18 @@
 
 import os
 import uuid
+from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from bellwether.functions.money import market_caps
-from bellwether.operators import incremental, snapshots
+from bellwether.operators import incremental, skew, snapshots
 from bellwether.operators.bars import INDEX, STOCK
 from bellwether.operators.listings import active_stocks
 from bellwether.plans import daily, index_reports, loads
@@ -292,3 +294,40 @@ def test_an_on_time_batch_reads_no_old_months_and_writes_only_changed_snapshots(
     assert closes(warehouse.read(REPLAYED_INDEX_BARS, (date(2024, 6, 1), date.max))) == [1, 2, 3]
     last_write = max(Path(two_stocks_dir).glob("stocks/write=*"))
     assert rows_of(spark.read.parquet(str(last_write)), "id", "current_price") == [(1, 3)]
+
+
+@pytest.mark.parametrize("max_broadcast_keys", [0, 10], ids=["many late stocks", "few late stocks"])
+def test_a_batch_does_not_read_the_same_rows_again(spark, tmp_path, deliver, monkeypatch, max_broadcast_keys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+    monkeypatch.setattr(incremental, "LATE_SHARE", 0.6)
+    last = date(2024, 6, 25)
+    ages = (0, 1, 100, 361, 362, 400)
+    stored = [bar(stock_id, last - timedelta(days=age), 10 + age) for stock_id in (1, 2, 3) for age in ages]
+    odd = [bar(1, last - timedelta(days=100), 1), bar(1, last - timedelta(days=50), None), bar(1, None, 999, id=10**6)]
+    folder = write_tables(
+        tmp_path,
+        stocks=[{"marketsymbol": symbol, "shares_outstanding": 10**6} for symbol in "ABC"],
+        observations=stored + odd,
+        market_indexes=[{}],
+        index_members=[{"index_id": 1, "stock_id": stock_id} for stock_id in (1, 2, 3)],
+    )
+    run = partial(update.stream_update, spark, folder, deliver(BAR_RECORDS), folder)
+
+    def reads_of_a_run():
+        with mock.patch.object(Warehouse, "_supplied", autospec=True, side_effect=Warehouse._supplied) as read:
+            run()
+        return Counter(call.args[1].name for call in read.call_args_list)
+
+    # The history is read for its dates and highest id, and for the replay.
+    first = reads_of_a_run()
+    assert (first[OBSERVATIONS.name], first[STOCKS.name]) == (2, 1)
+
+    # A and B are on time, B has a late bar too, and C has none. The history is read in a recent and an older part.
+    on_time = [record(symbol, last + timedelta(days=1), 5) for symbol in "AB"]
+    deliver(BAR_RECORDS, *on_time, record("B", last - timedelta(days=380), 7))
+    second = reads_of_a_run()
+    assert (second[OBSERVATIONS.name], second[STOCKS.name]) == (2, 1)
+    assert_tables_follow_from_the_history(spark, folder)
+    ranges = rows_of(read_table(spark, folder, STOCKS), "id", "low_price_52_weeks", "high_price_52_weeks")
+    assert ranges == [(1, 1, 371), (2, 5, 371), (3, 10, 372)]
+    assert min(rows_of(Warehouse.create(spark, folder).read_written(OBSERVATIONS), "id")) > (10**6,)

@@ -9,9 +9,9 @@ from bellwether import runtime
 from bellwether.operators import index_levels, member_periods
 from bellwether.operators.trading_days import calendar_of
 from bellwether.plans import index_reports, membership_history, stock_reports
-from bellwether.sources.tables import OBSERVATIONS
+from bellwether.sources.tables import OBSERVATIONS, REPLAYED_INDEX_BARS
 from bellwether.sources.warehouse import Warehouse, read_table
-from tests.support import assert_matches_definition, bar, page, rows_of, write_tables
+from tests.support import assert_matches_definition, bar, frame, page, rows_of, write_tables
 
 TASK_BYTES = 2**15
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -169,6 +169,21 @@ def test_a_rebalance_looks_up_closes_only_for_the_days_before_changes(session, c
     assert 0 < min(shuffled_rows(impact, r"\(stock_id#\w+, previous_date#\w+, \d")) <= CROWD
 
 
+def test_a_month_with_many_upserts_is_scanned_once(session, tmp_path):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    warehouse, table = Warehouse.create(session, str(tmp_path)), REPLAYED_INDEX_BARS
+    days = [date(2023, 1, 31), date(2023, 2, 1), date(2023, 2, 2), date(2023, 3, 1), None]
+    bars = [{"index_id": 1, "observation_date": day, "close_value": 1} for day in days]
+    warehouse.replace(table, frame(session, table, bars))
+    warehouse.upsert(table, frame(session, table, [bars[1] | {"close_value": 2}]))
+    merged = warehouse.read(table)
+    assert {row.observation_date: row.close_value for row in merged.collect()} == dict(zip(days, [1, 2, 1, 1, 1]))
+    steps = executed_steps(merged._jdf.queryExecution().executedPlan())
+    scanned = [step.metrics().apply("numOutputRows").value() for step in steps if step.nodeName().startswith("Scan")]
+    # The upsert is read for its key and for its values.
+    assert sum(scanned) == len(bars) + 2
+
+
 def test_a_replay_sorts_the_steps_but_not_the_days_between_them(session):
     days = [date(2023, 1, day) for day in range(1, 7)]
     steps = session.createDataFrame(
